@@ -1,7 +1,9 @@
-"""Referring to columns whose names come from the data."""
+"""Expressions over columns that are known only by name."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -12,6 +14,12 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
+    """A 64-bit hash of the columns. Spark's own skips nulls, and so confuses where they stand."""
+    parts = [part for name in columns for part in (named(name).isNull(), named(name))]
+    return F.xxhash64(F.lit(seed), *parts)
+
+
 def numeric_columns(df: DataFrame) -> list[str]:
     """The names of all columns of a number type, in schema order."""
     return [field.name for field in df.schema if isinstance(field.dataType, NumericType)]

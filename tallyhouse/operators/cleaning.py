@@ -13,9 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from tallyhouse.functions.columns import named
+from tallyhouse.functions.columns import named, row_hash
 from tallyhouse.functions.numbers import finite
 
+FINGERPRINT = ["_fingerprint_low", "_fingerprint_high"]
+
+
+def with_fingerprint(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``FINGERPRINT``, 128 bits that stand for ``columns`` where only their equality matters.
+
+    It spares a shuffle the columns that nothing reads afterwards. Among a trillion rows, the chance
+    that any two different ones share a fingerprint is about one in 10^15.
+    """
+    return df.withColumns({name: row_hash(columns, seed) for seed, name in enumerate(FINGERPRINT)})
+
 
 def drop_repeats(
     df: DataFrame, columns: Sequence[str], position: str, count_as: str | None = None
@@ -31,9 +42,9 @@ def drop_repeats(
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
     """Keep the row with the lowest ``order`` of each key. The order must have no ties in a key."""
-    others = [name for name in df.columns if name not in keys]
-    firsts = [F.min_by(name, order).alias(name) for name in others]
-    return df.groupBy(*keys).agg(*firsts).select(*df.columns)
+    others = F.struct(*[name for name in df.columns if name not in keys])
+    firsts = df.groupBy(*keys).agg(F.min_by(others, order).alias("_first"))
+    return firsts.select(*[name if name in keys else f"_first.{name}" for name in df.columns])
 
 
 def fill_with_zero(df: DataFrame) -> DataFrame:

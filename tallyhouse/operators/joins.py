@@ -50,8 +50,10 @@ def lookup(
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"A lookup cannot be of type {how!r}")
+    if fits_broadcast(table):
+        return _join(rows, F.broadcast(table), keys, how, nulls_match)
     counted = rows if keyed_like is None else keyed_like
-    hot = [] if fits_broadcast(table) or fits_broadcast(counted) else hot_key_hashes(counted, keys)
+    hot = [] if fits_broadcast(counted) else hot_key_hashes(counted, keys)
     if not hot:
         return _join(rows, table, keys, how, nulls_match)
 

@@ -28,7 +28,7 @@ STAGES: dict[str, Callable[[Erp, DataFrame], Changes]] = {
 def load_inbox(
     erp: TableStore, lines: DataFrame, feeds: Iterable[str] = STAGES, run_id: str | None = None
 ) -> DataFrame:
-    """Load the ``feeds`` of an inbox in turn; return the ``rows_written`` per stage and table.
+    """Load the ``feeds`` of an inbox in turn; return the rows written per stage and table.
 
     Each stage is stored whole or not at all. The delivery is known by ``run_id``, by default by its
     content, so a restart goes on after the last stored stage.
@@ -37,8 +37,8 @@ def load_inbox(
     counts = []
     for feed in feeds:
         written = erp.run_once(f"{feed} {run_id}", partial(STAGES[feed], erp, lines))
-        counts += [rows.agg(F.lit(feed), F.lit(name), F.count("*")) for name, rows in written.items()]
-    return reduce(DataFrame.union, counts).toDF("stage", "table_name", "rows_written")
+        counts.append(written.row_counts().select(F.lit(feed).alias("stage"), "*"))
+    return reduce(DataFrame.union, counts)
 
 
 def load_csv(erp: TableStore, feed: str, path: str, run_id: str | None = None) -> DataFrame:

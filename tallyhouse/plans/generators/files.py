@@ -12,7 +12,11 @@ from tallyhouse.sources import headers
 from tallyhouse.sources.csv_files import write_csv
 
 # The rows of a shop of size 1.
-EMPLOYEES, PRODUCTS, REPEAT_PURCHASES, SALES = 35, 40, 10, 100
+EMPLOYEES = 35
+PRODUCTS = 40
+REPEAT_PURCHASES = 10
+SALES = 100
+BASKETS = 100
 
 
 def _write(shop: Shop, folder: str, files: Mapping[str, tuple[DataFrame, Mapping[str, str]]]) -> None:

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import parse_day_first
-from tallyhouse.operators.cleaning import drop_repeats, fill_with_zero, first_per_key
+from tallyhouse.operators.cleaning import (
+    FINGERPRINT,
+    drop_repeats,
+    fill_with_zero,
+    first_per_key,
+    with_fingerprint,
+)
 from tallyhouse.operators.constraints import Rule, first_broken_rule, length_rules
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.schemas import SALES_FIELDS
@@ -22,6 +30,8 @@ STAR_NAMES = {
     "shipping_region": "region",
 }
 
+CUSTOMER_COLUMNS = ("gender", "age")
+
 # The longest text, in code points, that the warehouse stores of each column.
 MAX_LENGTHS = {
     "customer_gender": 20,
@@ -47,25 +57,25 @@ def as_orders(rows: DataFrame) -> DataFrame:
     return fill_and_parse(rows).withColumnsRenamed(STAR_NAMES)
 
 
-def customers_of(orders: DataFrame) -> DataFrame:
-    """One row per customer, with the gender and age on their first line."""
-    described = orders.select("line_no", "customer_id", "gender", "age")
-    return first_per_key(described, ["customer_id"], "line_no").drop("line_no")
-
-
-def clean_orders(raw: DataFrame) -> DataFrame:
-    """One order per distinct row of the file, whether or not the warehouse would accept it."""
-    return as_orders(distinct_rows(raw))
+def customers_of(orders: DataFrame, columns: Sequence[str] = CUSTOMER_COLUMNS) -> DataFrame:
+    """One row per customer, as their first line describes them. Repeated rows change nothing."""
+    return orders.groupBy("customer_id").agg(*[F.min_by(c, "line_no").alias(c) for c in columns])
 
 
-def clean_orders_with_customers(raw: DataFrame) -> DataFrame:
-    """``clean_orders``, each with the first gender and age seen of its customer.
+def clean_orders(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One order per distinct row of the file, whether or not the warehouse would accept it.
 
-    A customer's first line is never a repeat, so it is found without removing repeats.
+    Only ``line_no`` and ``columns``, under the names of the analysis, are shuffled and returned.
+    ``gender`` and ``age`` are the first seen of the order's customer.
     """
-    every_row = as_orders(raw)
-    orders = clean_orders(raw).drop("gender", "age")
-    return lookup(orders, customers_of(every_row), ["customer_id"], keyed_like=every_row)
+    every_row = as_orders(with_fingerprint(raw, FILE_COLUMNS))
+    of_customer = [name for name in columns if name in CUSTOMER_COLUMNS]
+    own = dict.fromkeys("customer_id" if name in of_customer else name for name in columns)
+    orders = drop_repeats(every_row, [*FINGERPRINT, *own], "line_no")
+    if of_customer:
+        customers = customers_of(every_row, of_customer)
+        orders = lookup(orders, customers, ["customer_id"], keyed_like=every_row)
+    return orders.select("line_no", *columns)
 
 
 def column_rules() -> list[Rule]:
@@ -81,16 +91,18 @@ def column_rules() -> list[Rule]:
 def accepted_orders(raw: DataFrame) -> DataFrame:
     """The first row of each order id among those that keep the column rules.
 
-    Repeats need no step of their own: a repeat has the order id of an earlier row.
+    Repeats need no step of their own: a repeat has the order id of an earlier row. Each order keeps
+    the fingerprint of its row, by which ``rejected_rows`` tells repeats from rivals.
     """
-    sound = fill_with_zero(
-        raw.select("line_no", *FILE_COLUMNS).where(first_broken_rule(column_rules()).isNull())
-    )
-    return as_orders(first_per_key(sound, ["order_id"], "line_no"))
+    sound = raw.select("line_no", *FILE_COLUMNS).where(first_broken_rule(column_rules()).isNull())
+    keyed = sound.withColumn("filled_id", F.coalesce("order_id", F.lit(0)))
+    firsts = first_per_key(keyed, ["filled_id"], "line_no").drop("filled_id")
+    return as_orders(with_fingerprint(firsts, FILE_COLUMNS))
 
 
 def rejected_rows(raw: DataFrame, accepted: DataFrame) -> DataFrame:
     """The distinct rows that aren't ``accepted``, as they came, with the ``reason``."""
     reason = F.coalesce(first_broken_rule(column_rules()), F.lit("order_id: repeated_key"))
-    left_over = distinct_rows(raw).join(accepted.select("line_no"), "line_no", "anti")
-    return left_over.withColumn("reason", reason)
+    left_over = distinct_rows(raw.join(accepted, "line_no", "anti"))
+    rejected = with_fingerprint(left_over, FILE_COLUMNS).join(accepted, FINGERPRINT, "anti")
+    return rejected.drop(*FINGERPRINT).withColumn("reason", reason)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from datetime import date
 from itertools import pairwise
@@ -43,17 +42,8 @@ def _every_row(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.as_orders(_raw(spark, data_dir))
 
 
-def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders.clean_orders(_raw(spark, data_dir))
-
-
-def _orders_with_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders.clean_orders_with_customers(_raw(spark, data_dir))
-
-
-def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    """A new, empty warehouse whose files last as long as the application."""
-    return Warehouse(spark, f"sales_{uuid.uuid4().hex}", scratch_path(spark, "warehouse"))
+def _orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return orders.clean_orders(_raw(spark, data_dir), columns)
 
 
 def clean_shop_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +111,7 @@ def warehouse_load(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Load the sales file into a validated star, and return the stored fact table."""
-    warehouse = warehouse or scratch_warehouse(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     warehouse.load(_raw(spark, data_dir))
     return warehouse.star()[star.FACT_SALES.name]
 
@@ -133,7 +123,7 @@ def warehouse_incremental_load(
     delivery_starts: Sequence[date] = DELIVERY_STARTS,
 ) -> DataFrame:
     """Load the sales file in deliveries, by day of arrival, and show how each table grew."""
-    warehouse = warehouse or scratch_warehouse(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     for start, end in pairwise([None, *delivery_starts, None]):
         delivery = _raw(spark, data_dir)
         if start:
@@ -161,82 +151,86 @@ def sales_analysis_report(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Load the warehouse, write the sales report from the stored star, and return its findings."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = Warehouse.scratch(spark)
     warehouse.load(_raw(spark, data_dir))
     return write_sales_report(warehouse, folder or scratch_path(spark, "sales-report"))
 
 
 def sales_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, median and mode of age, unit price, quantity and order total."""
-    return analysis.statistics(_orders_with_customers(spark, data_dir))
+    return analysis.statistics(_orders(spark, data_dir, *analysis.MEASURES))
 
 
 def sales_by_category_and_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per product category and per shipping region, with the leader of each."""
-    return analysis.totals_by_category_and_region(_orders(spark, data_dir))
+    sales = _orders(spark, data_dir, "category", "region", "order_total")
+    return analysis.totals_by_category_and_region(sales)
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly sales trend, with the best and the worst month."""
-    return analysis.monthly_trend(_orders(spark, data_dir))
+    return analysis.monthly_trend(_orders(spark, data_dir, "purchase_date", "order_total"))
 
 
 def units_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units sold of every product name."""
-    return analysis.units_by_product(_orders(spark, data_dir))
+    return analysis.units_by_product(_orders(spark, data_dir, "product_name", "quantity"))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products by units."""
-    return analysis.best_sellers(_orders(spark, data_dir))
+    return analysis.best_sellers(_orders(spark, data_dir, "product_name", "quantity"))
 
 
 def top_products_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's ten best sellers of each month, to guide stock and shipping."""
-    return analysis.best_sellers_per_region(_orders(spark, data_dir))
+    columns = ["region", "purchase_date", "product_name", "quantity", "order_total"]
+    return analysis.best_sellers_per_region(_orders(spark, data_dir, *columns))
 
 
 def order_value_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order totals compared between genders: the mean and the numbers of a box plot."""
-    return analysis.order_value_boxes(_orders_with_customers(spark, data_dir))
+    return analysis.order_value_boxes(_orders(spark, data_dir, "gender", "order_total"))
 
 
 def order_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose total lies beyond the whiskers of their gender's box plot."""
-    return analysis.outlying_orders(_orders_with_customers(spark, data_dir))
+    return analysis.outlying_orders(_orders(spark, data_dir, "order_id", "gender", "order_total"))
 
 
 def sales_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of age, unit price, quantity and order total."""
-    return analysis.correlations(_orders_with_customers(spark, data_dir))
+    return analysis.correlations(_orders(spark, data_dir, *analysis.MEASURES))
 
 
 def age_total_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted points of the scatter plot of customer age against order total."""
-    return analysis.age_total_points(_orders_with_customers(spark, data_dir))
+    return analysis.age_total_points(_orders(spark, data_dir, "age", "order_total"))
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales at every combination of category, region and month, for drilling into the report."""
-    return analysis.cube(_orders(spark, data_dir))
+    columns = ["category", "region", "purchase_date", "customer_id", "quantity", "order_total"]
+    return analysis.cube(_orders(spark, data_dir, *columns))
 
 
 def customer_segment_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which gender and age segments spend most in which product categories."""
     customers = orders.customers_of(_every_row(spark, data_dir))
-    return analysis.segment_spend(_orders(spark, data_dir), customers)
+    sales = _orders(spark, data_dir, "customer_id", "category", "order_total")
+    return analysis.segment_spend(sales, customers)
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The many prices of each product name as dated periods of its prevailing price."""
-    return analysis.price_periods(_orders(spark, data_dir))
+    sales = _orders(spark, data_dir, "product_name", "purchase_date", "unit_price")
+    return analysis.price_periods(sales)
 
 
 def approx_order_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's quartiles and 99th percentile of order totals, within 0.05% in rank."""
-    return approx_percentiles(
-        _orders(spark, data_dir), "order_total", ["category"], [25, 50, 75, 99], rank_error=0.0005
-    )
+    sales = _orders(spark, data_dir, "category", "order_total")
+    return approx_percentiles(sales, "order_total", ["category"], [25, 50, 75, 99], 0.0005)
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,20 +251,21 @@ def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_order_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The density curve of order totals, from cells of a fiftieth of the kernel's bandwidth."""
-    counts = materialize(value_counts(_orders(spark, data_dir), ["order_total"]))
+    counts = materialize(value_counts(_orders(spark, data_dir, "order_total"), ["order_total"]))
     return kernel_density(counts, cells_per_bandwidth=50).select("point_no", "x", "density")
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of customers, by how often, how much and how expensively they buy."""
-    return segment_customers(_orders(spark, data_dir))
+    return segment_customers(_orders(spark, data_dir, "customer_id", "quantity", "unit_price"))
 
 
 def category_demand_forecast(
     spark: SparkSession, data_dir: str, first_day: date = date(2024, 12, 1), days: int = 31
 ) -> DataFrame:
     """A month of daily units per category, forecast from the days before it, beside the outcome."""
-    return forecast_units(_orders(spark, data_dir), first_day, days)
+    sales = _orders(spark, data_dir, "category", "purchase_date", "quantity")
+    return forecast_units(sales, first_day, days)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

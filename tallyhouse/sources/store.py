@@ -11,13 +11,14 @@ import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import files
-from tallyhouse.functions.columns import named
+from tallyhouse.functions.columns import row_hash
 from tallyhouse.scratch import scratch_scope
 from tallyhouse.session import side_by_side, small_table
 from tallyhouse.sources.tables import conform
@@ -33,9 +34,7 @@ class Changes:
 
 def fingerprint(df: DataFrame) -> str:
     """A name for the content of ``df``, by which a restarted job recognises its input."""
-    # Hashing skips nulls, so each value is preceded by whether it is there.
-    parts = [part for name in df.columns for part in (named(name).isNull(), named(name))]
-    rows, checksum = df.agg(F.count("*"), F.sum(F.xxhash64(*parts).cast("decimal(28,0)"))).first()
+    rows, checksum = df.agg(F.count("*"), F.sum(row_hash(df.columns).cast("decimal(28,0)"))).first()
     return f"{rows}:{checksum or 0}"
 
 
@@ -63,6 +62,11 @@ class ParquetTables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._folders)
 
+    def row_counts(self) -> DataFrame:
+        """One row per table: its ``table_name`` and ``row_count``."""
+        counts = [rows.agg(F.lit(name), F.count("*")) for name, rows in self.items()]
+        return reduce(DataFrame.union, counts).toDF("table_name", "row_count")
+
 
 class TableStore(ParquetTables):
     """The tables under ``root``, as they stood when it was opened plus this object's own runs.

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.plans.erp.tables import BILLS, ORDERS, VENDOR_TOTALS, open_erp
-from tallyhouse.plans.sales.queries import scratch_warehouse
 from tallyhouse.plans.sales.star import FACT_SALES
+from tallyhouse.plans.sales.warehouse import Warehouse
 from tallyhouse.scratch import scratch_path
 from tallyhouse.sources.schemas import SALES_FIELDS
 from tallyhouse.sources.tables import read_table
@@ -45,7 +45,7 @@ def stream_order_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of a star that was loaded delivery by delivery."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = Warehouse.scratch(spark)
     _backfill(spark, data_dir, ["shop_orders"], sales.keep_warehouse_loaded, warehouse)
     return warehouse.star()[FACT_SALES.name]
 
