@@ -43,8 +43,11 @@ def parse_amount(text: Column, data_type: DecimalType = MONEY) -> Column:
 
 
 def finite(value: Column) -> Column:
-    """A floating-point value, with NaN and the infinities turned into null."""
-    return F.when(F.abs(value) < float("inf"), value)
+    """A floating-point value, with NaN and the infinities turned into null.
+
+    Adding zero turns -0.0 into 0.0, which a stream's state would take for another value.
+    """
+    return F.when(F.abs(value) < float("inf"), value + 0)
 
 
 def line_total(quantity: Column, unit_price: Column) -> Column:

@@ -30,13 +30,15 @@ def _count_by_tiles(members: DataFrame) -> DataFrame:
         .withColumn("tile", F.struct("basket", low.alias("low"), high.alias("high")))
         .repartition(shuffle_partitions(members.sparkSession), "tile")
         .groupBy("tile")
-        .agg(F.min_by("items", "slice").alias("left"), F.max_by("items", "slice").alias("right"))
+        .agg(F.collect_list("items").alias("sides"))
     )
+    # A slice can be empty. Its tiles then lack their second side, and give no pairs.
+    two_slices = F.col("tile.low") < F.col("tile.high")
     return (
-        tiles.select((F.col("tile.low") < F.col("tile.high")).alias("two_slices"), "left", "right")
-        .withColumn("x", F.explode("left"))
+        tiles.withColumn("right", F.get("sides", two_slices.cast("int")))
+        .withColumn("x", F.explode(F.get("sides", 0)))
         .withColumn("y", F.explode("right"))
-        .where(F.col("two_slices") | (F.col("x") < F.col("y")))
+        .where(two_slices | (F.col("x") < F.col("y")))
         .groupBy(F.least("x", "y").alias("item_a"), F.greatest("x", "y").alias("item_b"))
         .agg(F.count("*").alias("together"))
     )

@@ -70,6 +70,7 @@ class Shop:
     seed: int = 42
     first_day: date = date(2025, 1, 1)
     last_day: date = date(2025, 12, 31)
+    rows_per_task: int = 2_000_000
 
     def __post_init__(self) -> None:
         if self.last_day < self.first_day:
@@ -157,7 +158,8 @@ class Shop:
         )
 
     def _numbers(self, name: str, count: int) -> DataFrame:
-        return self.spark.range(1, count + 1).toDF(name)
+        tasks = max(self.spark.sparkContext.defaultParallelism, count // self.rows_per_task)
+        return self.spark.range(1, count + 1, numPartitions=tasks).toDF(name)
 
     def _order_date(self, draws: Draws) -> Column:
         return draws.day("order date", self.first_day, self.last_day).alias("order_date")

@@ -52,7 +52,9 @@ def write_csv(
 def read_export(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
     """Read what ``write_csv`` wrote as text columns, line breaks included; empty fields are null."""
     schema = columns(**dict.fromkeys(names, TEXT))
-    return spark.read.csv(folder, schema, header=True, escape='"', multiLine=True, lineSep="\n")
+    # Left at its default, the second escape character is NUL, which would vanish from the text.
+    escapes = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+    return spark.read.csv(folder, schema, header=True, multiLine=True, lineSep="\n", **escapes)
 
 
 def read_csv(

@@ -21,11 +21,11 @@ SHOP_DATES = [
     *[" 03/04/2023", "03/04/2023\n", "03/04/2023 10:00", "0", "", None],
 ]
 ARRIVALS = ["2023-04-10", "2023-04-11", "2024-06-30", "2024-07-01", "2024-12-01"]
-LABELS = ["Norte"] * 8 + ["norte", "Norte ", "Sur", "0", "", "é", "é", "￮", "🍷" * 20, None]
+LABELS = ["Norte"] * 8 + ["norte", "Norte ", "Sur", "0", "", "é", "e\u0301", "\uffee", "🍷" * 20, None]
 LONG_LABELS = LABELS * 2 + ["x" * 21, "x" * 50, "x" * 51, "x" * 101]
 MONEY = ["1.50"] * 3 + ["0", "-2.25", "2.25", "19.99", "250", "99999.99", None]
 
-PRODUCTS = ["Cable"] * 4 + ["cable", "Cámara", "Ratón, óptico", 'TV 32"', "🍷", "￮"]
+PRODUCTS = ["Cable"] * 4 + ["cable", "Cámara", "Ratón, óptico", 'TV 32"', "🍷", "\uffee"]
 PARTIES = ["Ana"] * 6 + ["ana", "Ana ", "", None, *[f"Socio {number}" for number in range(12)]]
 AMOUNTS = ["1", "2", " 3 ", "0.5", "-0.05", "10.01", "0"] * 4 + ["99999999.99", "100000000"]
 AMOUNTS += ["1,5", "1.234", "1.", "+1", "1e2", "\t1", "1\n", "", None]
