@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, narrowed_to
 
 _EXAMPLES_IN_ERROR = 10
 
@@ -106,27 +106,29 @@ def _key_faults(
     specs: Sequence[TableSpec], new: Mapping[str, DataFrame], stored: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Check all keys and references in one aggregation: each key in use needs exactly one row."""
+    key = ["table_name", "key"]
 
     def mentions(df: DataFrame, column: str, table: str, rows: int) -> DataFrame:
-        return df.select(
-            F.lit(table).alias("table_name"), F.col(column).alias("key"), F.lit(rows).alias("rows")
-        )
+        return df.select(F.lit(table), column, F.lit(rows)).toDF(*key, "rows")
 
-    parts = []
-    for spec in specs:
-        added = new[spec.name]
-        parts.append(mentions(added, spec.key, spec.name, 1))
-        if spec.name in stored:
-            parts.append(mentions(stored[spec.name], spec.key, spec.name, 1))
-        for column, target in spec.references.items():
-            parts.append(mentions(added.dropna(subset=column), column, target, 0))
+    def own_keys(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+        return [mentions(tables[spec.name], spec.key, spec.name, rows=1) for spec in specs]
+
+    referred_to = [
+        mentions(new[spec.name].dropna(subset=column), column, target, rows=0)
+        for spec in specs
+        for column, target in spec.references.items()
+    ]
+    keys = reduce(DataFrame.union, own_keys(new) + referred_to)
+    if stored:
+        taken = narrowed_to(reduce(DataFrame.union, own_keys(stored)), keys, key)
+        keys = keys.union(taken.withColumn("rows", F.lit(1)))
     fault = (
         F.when(F.col("key").isNull(), "null key")
         .when(F.sum("rows") > 1, "repeated key")
         .when(F.sum("rows") == 0, "referred to, but absent")
     )
-    keys = reduce(DataFrame.unionByName, parts).groupBy("table_name", "key")
-    return keys.agg(fault.alias("fault"))
+    return keys.groupBy(*key).agg(fault.alias("fault"))
 
 
 def enforce(

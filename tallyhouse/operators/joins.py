@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Sequence, Set
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.session import shuffle_partitions
@@ -19,14 +19,16 @@ def fits_broadcast(df: DataFrame) -> bool:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def hot_key_hashes(df: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that alone would overfill a shuffle partition.
+def hot_key_hashes(df: DataFrame, key_hash: Column) -> set[int]:
+    """Hashes of the keys that alone would overfill a shuffle partition; none in a small table.
 
     There are always fewer such keys than partitions, which bounds what is collected.
     """
-    counts = df.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    if fits_broadcast(df):
+        return set()
+    counts = df.groupBy(key_hash.alias("key_hash")).count()
     fair_share = counts.agg(F.sum("count") / shuffle_partitions(df.sparkSession)).scalar()
-    return [row.key_hash for row in counts.where(F.col("count") > fair_share).collect()]
+    return {row.key_hash for row in counts.where(F.col("count") > fair_share).collect()}
 
 
 def lookup(
@@ -51,39 +53,63 @@ def lookup(
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"A lookup cannot be of type {how!r}")
     if fits_broadcast(table):
-        return _join(rows, F.broadcast(table), keys, how, nulls_match)
-    counted = rows if keyed_like is None else keyed_like
-    hot = [] if fits_broadcast(counted) else hot_key_hashes(counted, keys)
+        return equi_join(rows, F.broadcast(table), keys, how, nulls_match)
+    key_hash = _key_hash(rows, keys)
+    hot = hot_key_hashes(rows if keyed_like is None else keyed_like, key_hash)
     if not hot:
-        return _join(rows, table, keys, how, nulls_match)
-
-    slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    key_hash = F.xxhash64(*[F.col(key).try_cast(counted.schema[key].dataType) for key in keys])
-    slice_count = F.when(key_hash.isin(hot), slices).otherwise(1)
-    spread = rows.withColumn("_slice", F.pmod(F.hash("*"), slice_count))
-    copied = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), slice_count - 1)))
-    return _join(spread, copied, [*keys, "_slice"], how, nulls_match).drop("_slice")
-
-
-def _join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, nulls_match: bool
-) -> DataFrame:
-    renamed = {key: f"_table_{key}" for key in keys}
-    condition = [
-        F.col(ours).eqNullSafe(F.col(theirs)) if nulls_match else F.col(ours) == F.col(theirs)
-        for ours, theirs in renamed.items()
-    ]
-    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+        return equi_join(rows, table, keys, how, nulls_match)
+    sides = _sliced(rows, key_hash, spread=hot), _sliced(table, key_hash, copied=hot)
+    return equi_join(*sides, [*keys, "_slice"], how, nulls_match).drop("_slice")
 
 
 def with_children(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join ``parents`` to ``children``, of which one parent may have most.
+    """Left-join ``parents`` to ``children``, where a key may be hot on either side.
 
     The right side of an outer join cannot be spread over tasks, so the matches and the childless
     parents are found separately.
     """
+    key_hash = _key_hash(parents, keys)
+    many_children = hot_key_hashes(children, key_hash)
+    many_parents = hot_key_hashes(parents, key_hash) - many_children
+    matches = equi_join(
+        _sliced(parents, key_hash, spread=many_parents, copied=many_children),
+        _sliced(children, key_hash, spread=many_children, copied=many_parents),
+        [*keys, "_slice"],
+        "inner",
+    )
     childless = lookup(parents, children.select(*keys).distinct(), keys, "anti")
-    return childless.unionByName(lookup(children, parents, keys, "inner"), allowMissingColumns=True)
+    return matches.drop("_slice").unionByName(childless, allowMissingColumns=True)
+
+
+def narrowed_to(history: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``keys`` of a long ``history``, cut down to those of ``rows`` if that is cheap.
+
+    A small delivery is broadcast to the scan of the history, which is then never shuffled.
+    """
+    history, wanted = history.select(*keys), rows.select(*keys)
+    if fits_broadcast(history) or not fits_broadcast(wanted):
+        return history
+    return equi_join(history, F.broadcast(wanted), keys, "semi", nulls_match=True)
+
+
+def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Those of ``rows``, one per key, whose key isn't in ``history``; null is a key like others."""
+    seen = narrowed_to(history, rows, keys)
+    if not fits_broadcast(seen):
+        seen = seen.distinct()
+    return equi_join(rows, seen, keys, "anti", nulls_match=True)
+
+
+def equi_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False
+) -> DataFrame:
+    """A plain join that keeps the left side's key columns, and can let null match null."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    condition = [
+        F.col(ours).eqNullSafe(F.col(theirs)) if nulls_match else F.col(ours) == F.col(theirs)
+        for ours, theirs in renamed.items()
+    ]
+    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def lowest_id_by_name(master: DataFrame, id_column: str, name_as: str) -> DataFrame:
@@ -109,3 +135,20 @@ def lookup_as_of(
     so_far = Window.partitionBy(*keys).orderBy(day)
     in_force = timeline.withColumn(value, F.last(value, ignorenulls=True).over(so_far))
     return lookup(rows, in_force, key_and_day)
+
+
+def _key_hash(df: DataFrame, keys: Sequence[str]) -> Column:
+    """Hash the keys in the types that ``df`` gives them, so that both sides of a join agree."""
+    return F.xxhash64(*[F.col(key).try_cast(df.schema[key].dataType) for key in keys])
+
+
+def _sliced(
+    df: DataFrame, key_hash: Column, spread: Set[int] = frozenset(), copied: Set[int] = frozenset()
+) -> DataFrame:
+    """Add ``_slice``: any one for the ``spread`` keys, every one for the ``copied``, else 0."""
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession)
+    first = F.when(key_hash.isin(*spread), F.pmod(F.hash("*"), slices)).otherwise(0)
+    if not copied:
+        return df.withColumn("_slice", first)
+    last = F.when(key_hash.isin(*copied), slices - 1).otherwise(first)
+    return df.withColumn("_slice", F.explode(F.sequence(first, last)))

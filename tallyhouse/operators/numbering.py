@@ -15,24 +15,20 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import unseen
 from tallyhouse.scratch import materialize
 
-RANGE = "_range"
+_RANGE = "_range"
 
 # monotonically_increasing_id() holds the row's index within its partition in its low 33 bits.
 _INDEX_MASK = 2**33 - 1
 
 
-def cut_into_ranges(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Store ``df`` with a column ``RANGE`` that rises with ``order`` and divides it evenly."""
-    return materialize(df.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id()))
-
-
 def _total_of_earlier_ranges(ranges: DataFrame, weight: Column) -> Column:
     """Collect one total per range, so per shuffle partition, and make offsets of them."""
-    totals = dict(ranges.groupBy(RANGE).agg(F.sum(weight)).collect())
+    totals = dict(ranges.groupBy(_RANGE).agg(F.sum(weight)).collect())
     offsets = accumulate((totals.get(each, 0) for each in range(max(totals, default=0))), initial=0)
-    return F.get(F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})"), F.col(RANGE))
+    return F.get(F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})"), F.col(_RANGE))
 
 
 def number_rows(
@@ -43,18 +39,18 @@ def number_rows(
     ranges = materialize(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns({RANGE: F.spark_partition_id(), name: index})
+        .withColumns({_RANGE: F.spark_partition_id(), name: index})
     )
     number = _total_of_earlier_ranges(ranges, F.lit(1)) + F.col(name) + (after + 1)
-    return ranges.withColumn(name, number).drop(RANGE)
+    return ranges.withColumn(name, number).drop(_RANGE)
 
 
 def total_before(df: DataFrame, order: Sequence[str], weight: str, name: str) -> DataFrame:
     """Add a column ``name`` that sums the whole-number ``weight`` over all earlier rows."""
-    ranges = cut_into_ranges(df, order)
-    in_range = F.sum(weight).over(Window.partitionBy(RANGE).orderBy(*order)) - F.col(weight)
+    ranges = materialize(df.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()))
+    in_range = F.sum(weight).over(Window.partitionBy(_RANGE).orderBy(*order)) - F.col(weight)
     earlier = _total_of_earlier_ranges(ranges, F.col(weight))
-    return ranges.withColumn(name, earlier + in_range).drop(RANGE)
+    return ranges.withColumn(name, earlier + in_range).drop(_RANGE)
 
 
 def highest_ids(tables: Mapping[str, DataFrame]) -> dict[str, int]:
@@ -80,7 +76,5 @@ def surrogate_keys(
     after = 0
     if known is not None:
         after = known.agg(F.max(id_column)).first()[0] or 0
-        taken = known.select(*[F.col(key).alias(f"_known_{key}") for key in keys]).distinct()
-        same = [F.col(key).eqNullSafe(F.col(f"_known_{key}")) for key in keys]
-        members = members.join(taken, same, "anti")
+        members = unseen(members, known, keys)
     return number_rows(members, ["_first_seen"], id_column, after).select(id_column, *keys)

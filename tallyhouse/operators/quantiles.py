@@ -1,20 +1,28 @@
 """Exact order statistics for columns of any cardinality.
 
 Spark's ``percentile``, ``median`` and ``mode`` hold all distinct values of a group in one buffer.
-Here each distinct value becomes a row that knows its rank, and a quantile is a plain aggregate
-that picks out two of those rows.
+Here the distinct values are rows, sorted across the cluster and cut into blocks. The blocks' totals
+tell which of them hold a quantile, and only in those is each value given its rank.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.numbers import finite
-from tallyhouse.operators.numbering import RANGE, cut_into_ranges
+from tallyhouse.operators.joins import lookup
+from tallyhouse.scratch import materialize
+
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+
+# A block holds at most 2^16 distinct values.
+_BLOCK_BITS = 16
 
 
 def stack_measures(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -33,36 +41,53 @@ def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     return values.agg(F.count("value").alias("weight"))
 
 
-def rank_values(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add to ``value_counts`` the weight ``below`` each value, and its group's ``n`` and ``mean``.
-
-    A group is spread over as many ranges as its size calls for. One window runs within a range,
-    the other over a group's one row per range.
-    """
-    group = [*by, "measure"]
-    ranges = cut_into_ranges(counts, [*group, "value"])
-    ranges = ranges.withColumn("_part", F.struct(*group, RANGE))
-
-    whole = Window.partitionBy(*[F.col("_part")[name] for name in group])
-    so_far = whole.orderBy(F.col("_part")[RANGE])
-    parts = (
-        ranges.groupBy("_part")
+def _in_blocks(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Give each value its ``block``, the ranks which that spans, and the group's n and mean."""
+    order = [*group, "value"]
+    values = materialize(
+        counts.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("block", F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS))
+    )
+    whole = Window.partitionBy(*group)
+    n, block_end = F.sum("weight").over(whole), F.sum("weight").over(whole.orderBy("block"))
+    blocks = (
+        values.groupBy(*group, "block")
         .agg(F.sum("weight").alias("weight"), F.sum(F.col("value") * F.col("weight")).alias("sum"))
         .select(
-            "_part",
-            (F.sum("weight").over(so_far) - F.col("weight")).alias("below"),
-            F.sum("weight").over(whole).alias("n"),
-            F.try_divide(F.sum("sum").over(whole), F.sum("weight").over(whole)).alias("mean"),
+            *group,
+            "block",
+            (block_end - F.col("weight")).alias("block_start"),
+            block_end.alias("block_end"),
+            n.alias("n"),
+            F.try_divide(F.sum("sum").over(whole), n).alias("mean"),
         )
     )
-    in_part = F.sum("weight").over(Window.partitionBy("_part").orderBy("value")) - F.col("weight")
-    return ranges.join(parts, "_part").select(
-        *group, "value", "weight", (F.col("below") + in_part).alias("below"), "n", "mean"
-    )
+    return lookup(values, materialize(blocks), [*group, "block"], "inner", nulls_match=True)
+
+
+def rank_values(
+    counts: DataFrame, by: Sequence[str] = (), near: Sequence[float] | None = tuple(QUARTILES.values())
+) -> DataFrame:
+    """Add to ``value_counts`` the group's ``n`` and ``mean``, and the weight ``below`` each value.
+
+    ``below`` is worked out only ``near`` the given quantiles, or everywhere for ``None``.
+    """
+    group = [*by, "measure"]
+    values = _in_blocks(counts, group)
+    touched = [
+        ((F.col("n") - 1) * p).between(F.col("block_start") - 1, F.col("block_end"))
+        for p in near or ()
+    ]
+    wanted = reduce(or_, touched, F.lit(near is None))
+    so_far = F.sum("weight").over(Window.partitionBy(*group, "block").orderBy("value"))
+    ranked = values.where(wanted).withColumn("below", F.col("block_start") + so_far - F.col("weight"))
+    everything = ranked.unionByName(values.where(~wanted), allowMissingColumns=True)
+    return everything.select(*group, "value", "weight", "below", "n", "mean")
 
 
 def quantile(p: float) -> Column:
-    """Aggregate a group of ``rank_values`` to its quantile ``p``, interpolating linearly."""
+    """Aggregate a group of values ranked near ``p`` to that quantile, interpolating linearly."""
     position = (F.col("n") - 1) * p
 
     def value_at(rank: Column) -> Column:
@@ -75,4 +100,4 @@ def quantile(p: float) -> Column:
 
 def quartiles() -> list[Column]:
     """The aggregates ``q1``, ``median`` and ``q3`` over a group of ``rank_values``."""
-    return [quantile(0.25).alias("q1"), quantile(0.5).alias("median"), quantile(0.75).alias("q3")]
+    return [quantile(p).alias(name) for name, p in QUARTILES.items()]

@@ -13,7 +13,7 @@ from tallyhouse.plans.erp.master_data import load_employees, merge_catalogue
 from tallyhouse.plans.erp.order_lines import PURCHASES, SALES, from_inbox
 from tallyhouse.plans.erp.tables import Erp
 from tallyhouse.scratch import scratch_scope
-from tallyhouse.sources.csv_files import read_lines
+from tallyhouse.sources.inbox import read_files
 from tallyhouse.sources.store import Changes, TableStore, fingerprint
 
 # What is done with each feed, in the order of a full load: orders need their products.
@@ -44,4 +44,4 @@ def load_inbox(
 def load_csv(erp: TableStore, feed: str, path: str, run_id: str | None = None) -> DataFrame:
     """``load_inbox`` for the UTF-8 CSV files of one feed, each with a header."""
     with scratch_scope(erp.spark):
-        return load_inbox(erp, read_lines(erp.spark, path, feed), [feed], run_id)
+        return load_inbox(erp, read_files(erp.spark, path, feed), [feed], run_id)

@@ -39,7 +39,7 @@ def from_inbox(lines: DataFrame, feed: str) -> DataFrame:
 
 def names_its_party() -> Column:
     """True of a screened line that gets its partner, even if its product or date is then refused."""
-    return ~F.col("status").isin("malformed", "bad_number", "no_party")
+    return F.col("status").isin("ok", "unknown_product", "bad_date")
 
 
 def screen(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def screen(lines: DataFrame, products: DataFrame) -> DataFrame:
     Names match exactly, and the lowest id wins. Zero and negative numbers pass.
     """
     status = (
-        F.when(F.col("status") == "malformed", "malformed")
+        F.when(F.col("status") != "ok", F.col("status"))
         .when(F.col("quantity").isNull() | F.col("unit_price").isNull(), "bad_number")
         .when(F.col("party_name").isNull(), "no_party")
         .when(F.col("product_id").isNull(), "unknown_product")

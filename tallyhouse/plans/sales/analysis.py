@@ -13,6 +13,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.quantiles import stack_measures, value_counts
 from tallyhouse.operators.ranking import leader, top_k
 from tallyhouse.operators.summaries import statistics_table
+from tallyhouse.plans.sales.orders import dated
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.schemas import TOTAL
 
@@ -29,11 +30,6 @@ def _units() -> Column:
     return F.sum("quantity").alias("units")
 
 
-def dated(orders: DataFrame) -> DataFrame:
-    """The orders whose purchase date could be read."""
-    return orders.where(F.col("purchase_date").isNotNull())
-
-
 def statistics(orders: DataFrame) -> DataFrame:
     """Mean, median and mode of the four measures, over orders rather than customers."""
     return statistics_table(orders, MEASURES)

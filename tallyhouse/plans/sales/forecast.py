@@ -11,7 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.sales.analysis import dated
+from tallyhouse.plans.sales.orders import dated
 from tallyhouse.scratch import materialize
 
 # Both are whole weeks, so that every weekday counts equally.

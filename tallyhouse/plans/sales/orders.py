@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import parse_day_first
@@ -57,9 +57,31 @@ def as_orders(rows: DataFrame) -> DataFrame:
     return fill_and_parse(rows).withColumnsRenamed(STAR_NAMES)
 
 
+def dated(orders: DataFrame) -> DataFrame:
+    """The orders whose purchase date could be read.
+
+    A plain filter would be pushed below the parsing, and so have every date parsed twice.
+    """
+    day = F.col("purchase_date")
+    return orders.withColumn("purchase_date", F.explode(F.when(day.isNotNull(), F.array(day))))
+
+
+def _first_seen(columns: Sequence[str]) -> list[Column]:
+    return [F.min_by(name, "line_no").alias(name) for name in columns]
+
+
 def customers_of(orders: DataFrame, columns: Sequence[str] = CUSTOMER_COLUMNS) -> DataFrame:
     """One row per customer, as their first line describes them. Repeated rows change nothing."""
-    return orders.groupBy("customer_id").agg(*[F.min_by(c, "line_no").alias(c) for c in columns])
+    return orders.groupBy("customer_id").agg(*_first_seen(columns))
+
+
+def customers_with_variants(orders: DataFrame) -> DataFrame:
+    """``customers_of``, and in ``variant_count`` how many different descriptions each has."""
+    return (
+        drop_repeats(orders, ["customer_id", *CUSTOMER_COLUMNS], "line_no")
+        .groupBy("customer_id")
+        .agg(*_first_seen(CUSTOMER_COLUMNS), F.count("*").alias("variant_count"))
+    )
 
 
 def clean_orders(raw: DataFrame, columns: Sequence[str]) -> DataFrame:

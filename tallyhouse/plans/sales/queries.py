@@ -66,24 +66,20 @@ def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_violations(_raw(spark, data_dir), "line_no", orders.column_rules())
 
 
+def rejected_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a load into an empty warehouse would quarantine, each with its reason."""
+    raw = _raw(spark, data_dir)
+    return orders.rejected_rows(raw, materialize(orders.accepted_orders(raw)))
+
+
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observed purchase day, numbered by first appearance, with its calendar parts."""
-    return star.new_members(analysis.dated(_every_row(spark, data_dir)), star.DIM_DATE)
+    return star.new_members(orders.dated(_every_row(spark, data_dir)), star.DIM_DATE)
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's first gender and age, and how many different pairs of them their rows give."""
-    return (
-        _every_row(spark, data_dir)
-        .groupBy("customer_id", "gender", "age")
-        .agg(F.min("line_no").alias("line_no"))
-        .groupBy("customer_id")
-        .agg(
-            F.min_by("gender", "line_no").alias("gender"),
-            F.min_by("age", "line_no").alias("age"),
-            F.count("*").alias("variant_count"),
-        )
-    )
+    return orders.customers_with_variants(_every_row(spark, data_dir))
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,7 +232,7 @@ def approx_order_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's estimated distinct customers, per month and up to that month."""
     visits = (
-        analysis.dated(_every_row(spark, data_dir))
+        orders.dated(_every_row(spark, data_dir))
         .where(F.col("customer_id") != NO_CUSTOMER)
         .select("region", month_start("purchase_date"), "customer_id")
     )

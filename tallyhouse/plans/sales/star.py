@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import calendar_parts
 from tallyhouse.functions.numbers import MONEY
 from tallyhouse.operators.constraints import TableSpec
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, unseen
 from tallyhouse.operators.numbering import surrogate_keys
 from tallyhouse.plans.sales.orders import MAX_LENGTHS, customers_of
 from tallyhouse.scratch import materialize
@@ -98,7 +98,7 @@ def new_members(orders: DataFrame, spec: TableSpec, stored: DataFrame | None = N
     """The rows that ``orders`` add to a dimension; ids follow the stored ones by first appearance."""
     if spec is DIM_CUSTOMER:
         customers = customers_of(orders)
-        return materialize(customers if stored is None else customers.join(stored, spec.key, "anti"))
+        return materialize(customers if stored is None else unseen(customers, stored, [spec.key]))
     members = surrogate_keys(orders, NATURAL_KEYS[spec.name], "line_no", spec.key, stored)
     if spec is DIM_DATE:
         return members.withColumns(calendar_parts(F.col("purchase_date")))

@@ -12,9 +12,8 @@ from tallyhouse.operators.quantiles import stack_measures, value_counts
 from tallyhouse.operators.summaries import describe_counts, summary_line
 from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.sources import inbox
-from tallyhouse.sources.csv_files import read_lines
 from tallyhouse.sources.schemas import WINE_FIELDS
-from tallyhouse.sources.tables import write_report
+from tallyhouse.sources.tables import write_report, write_table
 
 MEASURES = WINE_FIELDS.names
 LAB_MEASURES = [name for name in MEASURES if name != "quality"]
@@ -65,6 +64,6 @@ def write_profile_report(readings: DataFrame, folder: str) -> DataFrame:
 def write_profile_report_of_csv(spark: SparkSession, path: str, folder: str) -> DataFrame:
     """Profile semicolon-separated laboratory files. Bad lines go to the table ``rejected_lines``."""
     with scratch_scope(spark):
-        records = inbox.scan(read_lines(spark, path, "wine"), inbox.WINE)
-        write_report(spark, folder, {"rejected_lines": lambda: inbox.unreadable(records)})
+        records = inbox.scan(inbox.read_files(spark, path, "wine"), inbox.WINE)
+        write_table(inbox.unreadable(records), f"{folder}/rejected_lines")
         return write_profile_report(inbox.readable(records), folder)

@@ -20,6 +20,9 @@ from tallyhouse.sources.schemas import TEXT, columns
 # A file whose fields may hold line breaks can be read by one task only, so files stay modest.
 ROWS_PER_FILE = 2_000_000
 
+# A quote is escaped by doubling it. Left at its default the second option swallows NUL characters.
+_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 def write_csv(
     df: DataFrame,
@@ -50,11 +53,9 @@ def write_csv(
 
 
 def read_export(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
-    """Read what ``write_csv`` wrote as text columns, line breaks included; empty fields are null."""
-    schema = columns(**dict.fromkeys(names, TEXT))
-    # Left at its default, the second escape character is NUL, which would vanish from the text.
-    escapes = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-    return spark.read.csv(folder, schema, header=True, multiLine=True, lineSep="\n", **escapes)
+    """Read what ``write_csv`` wrote as text, line breaks included; empty fields are null."""
+    reader = spark.read.schema(columns(**dict.fromkeys(names, TEXT)))
+    return reader.csv(folder, header=True, multiLine=True, lineSep="\n", **_DOUBLED_QUOTES)
 
 
 def read_csv(
@@ -63,42 +64,43 @@ def read_csv(
     schema: StructType | None = None,
     separator: str = ",",
     missing_words: Sequence[str] = MISSING_WORDS,
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Read any delimited files with a header, as an analyst would want them.
 
     Empty fields and ``missing_words`` are null. Columns are found by their header names. Without
     a ``schema``, each is ``bigint``, ``double`` or ``string`` by its whole content; with one,
-    values that don't fit are null. To have bad lines reported, use ``inbox.scan``.
+    values that don't fit are null. To have bad lines reported, use ``inbox.scan``. Allowing
+    ``line_breaks`` within quotes means that each file is read by one task.
     """
-    raw = spark.read.csv(path, sep=separator, header=True, escape='"', enforceSchema=False)
-    text = raw.select(
-        *[F.when(~named(c).isin(list(missing_words)), named(c)).alias(c) for c in raw.columns]
-    )
+    reader = spark.read.options(header=True, enforceSchema=False, **_DOUBLED_QUOTES)
+    raw = reader.csv(path, sep=separator, multiLine=line_breaks)
+    texts = {name: F.when(~named(name).isin(*missing_words), named(name)) for name in raw.columns}
     if schema is None:
-        types = text.agg(*[inferred_type(named(c)).alias(c) for c in text.columns]).first().asDict()
+        types = dict(zip(texts, raw.agg(*map(inferred_type, texts.values())).first()))
     else:
         types = {field.name: field.dataType for field in schema}
-    return text.select(*[named(name).try_cast(kind).alias(name) for name, kind in types.items()])
+    return raw.select(*[texts[name].try_cast(kind).alias(name) for name, kind in types.items()])
 
 
-def read_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """Read text files as inbox lines: ``line_no``, ``feed``, ``file_name`` and ``body``.
+def with_line_numbers(scanned: DataFrame) -> DataFrame:
+    """Add ``line_no`` and ``file_name`` to rows that come straight from a scan of text files.
 
     ``line_no`` counts from 1 through the files in the order of their paths. Each split of a file
-    counts its own lines, so large files are read in parallel and the numbers don't depend on how.
+    counts its own rows, so large files are read in parallel and the numbers don't depend on how.
     """
-    split = ["file_name", "split_start"]
-    lines = materialize(
-        spark.read.text(path).select(
+    split = ["file_name", "_split_start"]
+    rows = materialize(
+        scanned.select(
+            "*",
             F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("index"),
-            F.col("value").alias("body"),
+            F.col("_metadata.file_block_start").alias("_split_start"),
+            F.monotonically_increasing_id().alias("_index"),
         )
     )
-    sizes = lines.groupBy(*split).agg(F.min("index").alias("first"), F.count("*").alias("size"))
-    starts = total_before(sizes, split, "size", "earlier")
-    line_no = F.col("earlier") + F.col("index") - F.col("first") + 1
-    return lookup(lines, starts, split).select(
-        line_no.alias("line_no"), F.lit(feed).alias("feed"), "file_name", "body"
+    sizes = rows.groupBy(*split).agg(F.min("_index").alias("_first"), F.count("*").alias("_size"))
+    starts = total_before(sizes, split, "_size", "_earlier")
+    line_no = F.col("_earlier") + F.col("_index") - F.col("_first") + 1
+    return lookup(rows, starts, split).select(
+        line_no.alias("line_no"), "file_name", *map(named, scanned.columns)
     )

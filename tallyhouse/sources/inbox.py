@@ -1,7 +1,7 @@
 """Turning the raw lines of delivered CSV files into typed records. No bad line stops a read.
 
 The input is a table of lines (``line_no``, ``feed``, ``file_name``, ``body``): the ``inbox_lines``
-table, or what ``csv_files.read_lines`` makes of real files. A file's lowest line is its header.
+table, or what ``read_files`` makes of real files. A file's lowest line is its header.
 """
 
 from __future__ import annotations
@@ -9,9 +9,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,11 +24,15 @@ from tallyhouse.functions.csv_fields import (
     without_byte_order_mark,
 )
 from tallyhouse.functions.dates import parse_iso_day
-from tallyhouse.functions.numbers import MONEY, parse_amount, parse_number
+from tallyhouse.functions.numbers import parse_amount, parse_number
+from tallyhouse.functions.text import comparable_name
 from tallyhouse.operators.cleaning import where_equal
 from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import materialize
+from tallyhouse.sources import headers
+from tallyhouse.sources.csv_files import with_line_numbers
 from tallyhouse.sources.schemas import (
+    CATALOGUE_FIELDS,
     EMPLOYEE_FIELDS,
     ORDER_FIELDS,
     SALES_FIELDS,
@@ -42,33 +46,91 @@ FILE = ["feed", "file_name"]
 
 @dataclass(frozen=True)
 class Layout:
-    """The fields of a kind of file, in order. ``patterns`` narrows how a number may be spelt."""
+    """The fields of a kind of file, in their usual order, and how they are written.
+
+    ``patterns`` narrows how a number may be spelt. A header may give a field its own name or its
+    title in one of ``headers``, and may lack the ``optional`` ones.
+    """
 
     feeds: Sequence[str]
     fields: StructType
     separator: str = ","
     missing_words: Sequence[str] = ()
     patterns: Mapping[str, str] = field(default_factory=dict)
+    headers: Sequence[Mapping[str, str]] = ()
+    optional: Sequence[str] = ()
+
+    def titles(self, index: int) -> list[str]:
+        """The lower-case titles under which a header may list the field at ``index``."""
+        name = self.fields.names[index]
+        translations = [list(header.values())[index].lower() for header in self.headers]
+        return [name, name.replace("_", " "), *translations]
 
 
 SHOP = Layout(["shop"], SALES_FIELDS, missing_words=MISSING_WORDS)
-WINE = Layout(["wine"], WINE_FIELDS, ";", MISSING_WORDS, {"quality": "-?[0-9]{1,9}"})
-ORDERS = Layout(["purchases", "sales"], columns(columns(party_name=TEXT), ORDER_FIELDS))
-EMPLOYEES = Layout(["employees"], EMPLOYEE_FIELDS)
+WINE = Layout(["wine"], WINE_FIELDS, ";", MISSING_WORDS, patterns={"quality": "-?[0-9]{1,9}"})
+ORDERS = Layout(
+    ["purchases", "sales"],
+    columns(columns(party_name=TEXT), ORDER_FIELDS),
+    headers=[headers.PURCHASE_HEADER, headers.SALES_HEADER],
+    optional=["total_price"],
+)
+EMPLOYEES = Layout(["employees"], EMPLOYEE_FIELDS, headers=[headers.EMPLOYEE_HEADER])
 PRODUCTS = Layout(
-    ["products"],
-    columns(name=TEXT, category=TEXT, list_price=MONEY, available=TEXT, description=TEXT, type=TEXT),
+    ["products"], CATALOGUE_FIELDS, headers=[headers.STOCKED_CATALOGUE_HEADER], optional=["type"]
 )
+LAYOUTS = {feed: each for each in (SHOP, WINE, ORDERS, EMPLOYEES, PRODUCTS) for feed in each.feeds}
+
+
+def _fields_of_any_feed(line: Column) -> Column:
+    is_wine = F.col("feed").isin(*WINE.feeds)
+    return F.when(is_wine, split_fields(line, WINE.separator)).otherwise(split_fields(line, ","))
+
+
+def _file_headers(lines: DataFrame) -> DataFrame:
+    """Each file's ``header_no`` and ``titles``; an empty or broken header has null for those."""
+    text = without_byte_order_mark(F.min_by("body", "line_no"))
+    titles = F.when(text != "", F.transform(_fields_of_any_feed(text), unquote))
+    return lines.groupBy(*FILE).agg(F.min("line_no").alias("header_no"), titles.alias("titles"))
+
+
+def read_files(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """Read a feed's UTF-8 files as lines whose fields ``scan`` finds by their file's header.
+
+    So columns may come in any order, among others. For that each line carries the ``places`` of the
+    layout's fields in its file, null if the header lacks one, and the header's ``width``.
+    """
+    layout = LAYOUTS[feed]
+    lines = with_line_numbers(spark.read.text(path)).select(
+        "line_no", F.lit(feed).alias("feed"), "file_name", F.col("value").alias("body")
+    )
+
+    def place_of(index: int) -> Column:
+        known = layout.titles(index)
+        hits = F.transform("titles", lambda title: comparable_name(title).isin(known))
+        return (F.array_position(hits, True) - 1).cast("int")
+
+    places = {name: place_of(index) for index, name in enumerate(layout.fields.names)}
+    listed = [place >= 0 for name, place in places.items() if name not in layout.optional]
+    files = _file_headers(lines).select(
+        "file_name",
+        F.when(reduce(and_, listed), F.array(*places.values())).alias("places"),
+        F.array_size("titles").alias("width"),
+    )
+    return lookup(lines, materialize(files), ["file_name"])
 
 
 def _records(lines: DataFrame, layout: Layout) -> DataFrame:
+    names = layout.fields.names
     lines = where_equal(lines, "feed", *layout.feeds)
-    headers = lines.groupBy(*FILE).agg(F.min("line_no").alias("line_no")).select("line_no")
-    well_formed = F.col("fields").isNotNull() & (F.size("fields") <= len(layout.fields))
-    texts = [
-        F.when(well_formed, field_value(F.get("fields", index), layout.missing_words)).alias(name)
-        for index, name in enumerate(layout.fields.names)
-    ]
+    if "places" not in lines.columns:
+        usual_order = {"places": F.lit(list(range(len(names)))), "width": F.lit(len(names))}
+        lines = lines.withColumns(usual_order)
+    header_lines = materialize(_file_headers(lines).select(F.col("header_no").alias("line_no")))
+
+    well_formed = F.array_size("fields") <= F.col("width")
+    cells = [F.when(well_formed, F.get("fields", F.get("places", i))) for i in range(len(names))]
+    texts = {name: field_value(F.col(name), layout.missing_words) for name in names}
     numbers = {
         each.name: parse_number(F.col(each.name), each.dataType, layout.patterns.get(each.name))
         for each in layout.fields
@@ -76,17 +138,19 @@ def _records(lines: DataFrame, layout: Layout) -> DataFrame:
     }
     misfits = [F.col(name).isNotNull() & number.isNull() for name, number in numbers.items()]
     status = (
-        F.when(~F.col("well_formed"), "malformed")
+        F.when(F.col("places").isNull(), "bad_header")
+        .when(~well_formed.eqNullSafe(True), "malformed")
         .when(reduce(or_, misfits, F.lit(False)), "bad_value")
         .otherwise("ok")
     )
     return (
         lines.where(F.col("body") != "")
-        .join(materialize(headers), "line_no", "anti")
+        .join(header_lines, "line_no", "anti")
         .withColumn("fields", split_fields(F.col("body"), layout.separator))
-        .select("line_no", *FILE, "body", well_formed.alias("well_formed"), *texts)
+        .withColumns(dict(zip(names, cells)))
+        .withColumns(texts)
         .withColumns({"status": status, **numbers})
-        .select("line_no", *FILE, "body", "status", *layout.fields.names)
+        .select("line_no", *FILE, "body", "status", *names)
     )
 
 
@@ -114,7 +178,7 @@ def with_order_types(order_lines: DataFrame) -> DataFrame:
 def scan_order_lines(lines: DataFrame) -> DataFrame:
     """Parse purchase and sales files into typed order lines; the sender's total is ignored."""
     status = (
-        F.when(F.col("status") == "malformed", "malformed")
+        F.when(F.col("status") != "ok", F.col("status"))
         .when(F.col("quantity").isNull() | F.col("unit_price").isNull(), "bad_number")
         .when(F.col("order_date").isNull(), "bad_date")
         .otherwise("ok")
@@ -134,23 +198,10 @@ def unreadable(records: DataFrame) -> DataFrame:
     return bad.select("line_no", *FILE, "body", F.col("status").alias("reason"))
 
 
-def _fields_of_any_feed(line: Column) -> Column:
-    is_wine = F.col("feed").isin(*WINE.feeds)
-    return F.when(is_wine, split_fields(line, WINE.separator)).otherwise(split_fields(line, ","))
-
-
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """Name and type every column of every file, judging by all its well-formed records."""
-    headers = materialize(
-        lines.groupBy(*FILE)
-        .agg(
-            F.min("line_no").alias("header_no"),
-            without_byte_order_mark(F.min_by("body", "line_no")).alias("header"),
-        )
-        .where(F.col("header") != "")
-        .select(*FILE, "header_no", _fields_of_any_feed(F.col("header")).alias("names"))
-    )
-    widths = headers.select(*FILE, "header_no", F.array_size("names").alias("width"))
+    files = materialize(_file_headers(lines))
+    widths = files.select(*FILE, "header_no", F.array_size("titles").alias("width"))
     fitting = F.when(F.array_size("fields") <= F.col("width"), F.col("fields"))
     value = F.col("value")
     found = materialize(
@@ -169,14 +220,14 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     # Short records lack their last fields, but every record has a first one.
     records = where_equal(found, "index", 0).select(*FILE, "records")
     return (
-        headers.join(records, FILE, "left")
-        .select(*FILE, "records", F.posexplode("names").alias("index", "name"))
+        files.join(records, FILE, "left")
+        .select(*FILE, "records", F.posexplode("titles").alias("index", "column_name"))
         .join(found.drop("records"), [*FILE, "index"], "left")
         .fillna({"records": 0, "values": 0, "type": "string"})
         .select(
             *FILE,
             (F.col("index") + 1).alias("column_no"),
-            unquote(F.col("name")).alias("column_name"),
+            "column_name",
             F.col("type").alias("inferred_type"),
             F.col("values").alias("value_count"),
             (F.col("records") - F.col("values")).alias("null_count"),

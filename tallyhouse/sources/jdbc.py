@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructField
 
@@ -17,6 +20,9 @@ from tallyhouse.sources.tables import conform
 SETTINGS_PREFIX = "spark.tallyhouse.jdbc."
 
 _ROWS_PER_TRIP = "10000"
+_APPEND_ATTEMPTS = 3
+
+_log = logging.getLogger(__name__)
 
 
 def create_table_statement(spec: TableSpec) -> str:
@@ -91,16 +97,17 @@ class Database:
     def append(self, df: DataFrame, spec: TableSpec) -> None:
         """Append the rows that the table doesn't hold yet, each task in one transaction.
 
-        So a run that lost an executor halfway can simply be repeated. A row that differs from the
-        stored one of its key is still sent, and the database refuses it.
+        If an executor is lost just after its commit, the repeated task breaks the primary key; the
+        next attempt then sends only what is still missing. A row that differs from the stored one
+        of its key is sent every time, and the database's refusal is raised in the end.
         """
         rows = conform(df, spec.schema)
-        if not self._reader(spec.name).load().select(spec.key).isEmpty():
-            rows = rows.subtract(self.read_table(spec))
-        options = {"batchsize": _ROWS_PER_TRIP, **self.properties}
-        # Each connection fills its own stretch of the primary key's index.
-        in_key_order = rows.repartitionByRange(self.connections, spec.key)
-        in_key_order.sortWithinPartitions(spec.key).write.jdbc(self.url, spec.name, "append", options)
+        for _ in range(_APPEND_ATTEMPTS - 1):
+            try:
+                return self._append_missing(rows, spec)
+            except (Py4JJavaError, PySparkException):
+                _log.warning("Appending to %s failed; sending the missing rows again", spec.name)
+        return self._append_missing(rows, spec)
 
     def read_table(self, spec: TableSpec) -> DataFrame:
         """Read a table, divided among the connections by its key."""
@@ -110,6 +117,14 @@ class Database:
         """Read the result of a query that the database runs, divided by a whole-number column."""
         return self._read_in_parts(f"({query}) AS query_result", split_by)
 
+    def _append_missing(self, rows: DataFrame, spec: TableSpec) -> None:
+        if not self._reader(spec.name).load().isEmpty():
+            rows = rows.subtract(self.read_table(spec))
+        # Each connection fills its own stretch of the primary key's index.
+        ordered = rows.repartitionByRange(self.connections, spec.key).sortWithinPartitions(spec.key)
+        options = {"batchsize": _ROWS_PER_TRIP, **self.properties}
+        ordered.write.jdbc(self.url, spec.name, "append", options)
+
     def _read_in_parts(self, source: str, split_by: str) -> DataFrame:
         extremes = f'SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {source}'
         low, high = self._reader(f"({extremes}) AS extremes").load().first()

@@ -13,7 +13,7 @@ from tallyhouse.sources.csv_files import read_export, write_csv
 from tallyhouse.sources.headers import PURCHASE_HEADER
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.schemas import DAY, ID, columns
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import read_table, write_table
 
 MIRRORED_TABLES = {
     "erp_purchase_orders": TableSpec(
@@ -33,9 +33,9 @@ LINES_WITH_ORDERS = """
 
 
 def _quarantine(records: DataFrame, folder: str | None) -> DataFrame:
-    """Add the lines that aren't ``ok`` to the quarantine; return all without their raw text."""
+    """Write the lines that aren't ``ok`` to the quarantine; return all without their raw text."""
     folder = folder or scratch_path(records.sparkSession, "quarantine")
-    inbox.unreadable(records).write.parquet(folder, mode="append")
+    write_table(inbox.unreadable(records), folder)
     return records.drop("file_name", "body")
 
 

@@ -73,6 +73,10 @@ ORDER_FIELDS = columns(
 
 EMPLOYEE_FIELDS = columns(name=TEXT, email=TEXT, phone=TEXT, job_title=TEXT, department=TEXT)
 
+CATALOGUE_FIELDS = columns(
+    name=TEXT, category=TEXT, list_price=MONEY, available=TEXT, description=TEXT, type=TEXT
+)
+
 TABLE_SCHEMAS = {
     "shop_orders": columns(LINE_NO, columns(received_on=DAY), SALES_FIELDS),
     "wine_samples": columns(LINE_NO, WINE_FIELDS),

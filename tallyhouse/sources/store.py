@@ -88,7 +88,8 @@ class TableStore(ParquetTables):
     def start_from(self, paths: Mapping[str, str]) -> None:
         """Let a new store begin with existing Parquet tables, which are read where they lie."""
         if not self._runs:
-            self._publish({"run_id": "opening", "folders": dict(paths), "replaced": []})
+            folders = {name: files.qualified(self.spark, path) for name, path in paths.items()}
+            self._publish({"run_id": "opening", "folders": folders, "replaced": []})
 
     def run_once(self, run_id: str | None, plan: Callable[[], Changes]) -> ParquetTables:
         """Store the changes that ``plan`` returns, unless a run of this id is stored already.

@@ -30,19 +30,18 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def write_report(
-    spark: SparkSession, folder: str, tables: Mapping[str, Callable[[], DataFrame]]
-) -> dict[str, DataFrame]:
-    """Build and write the tables side by side, each to ``folder/<name>``, and return them as stored.
+def write_table(df: DataFrame, folder: str) -> DataFrame:
+    """Write a Parquet table in place of an earlier one, and return it as stored.
 
-    An earlier report's tables are replaced. Nothing else in the folder is touched.
+    A folder that holds other files is refused.
     """
+    require_replaceable(df.sparkSession, folder, "parquet")
+    df.write.parquet(folder, mode="overwrite")
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
-    def write(name: str) -> DataFrame:
-        path = f"{folder}/{name}"
-        require_replaceable(spark, path, "parquet")
-        table = tables[name]()
-        table.write.parquet(path, mode="overwrite")
-        return spark.read.schema(table.schema).parquet(path)
 
-    return side_by_side(spark, write, tables)
+def write_report(
+    spark: SparkSession, folder: str, tables: Mapping[str, Callable[[], DataFrame]]
+) -> dict[str, DataFrame]:
+    """Build the tables side by side, and ``write_table`` each to ``folder/<name>``."""
+    return side_by_side(spark, lambda name: write_table(tables[name](), f"{folder}/{name}"), tables)

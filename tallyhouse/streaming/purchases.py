@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +17,7 @@ from tallyhouse.plans.erp.tables import PURCHASE_LOG, VENDOR_TOTALS
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.schemas import COUNT, DAY, ID, INT, TEXT, columns
 from tallyhouse.sources.store import Changes, TableStore
-from tallyhouse.streaming.runner import into_store, start
+from tallyhouse.streaming.runner import start_storing
 
 _AMOUNT = DecimalType(24, 2)
 
@@ -60,7 +62,7 @@ def keep_purchases_imported(
         )
         return Changes(append=documents, replace={VENDOR_TOTALS: totals})
 
-    return start(into_store(feed, erp, import_delivery), checkpoint, every)
+    return start_storing(feed, erp, import_delivery, checkpoint, every)
 
 
 def open_billing(spark: SparkSession, folder: str) -> TableStore:
@@ -110,14 +112,12 @@ def keep_billing_status(
     An outer join of the two streams would need a bound on their delay, and would report an order as
     unbilled only after it. Here an order has a status at once, which any later bill revises.
     """
-    arrivals = orders.select("order_id", F.col("order_name").alias("origin"), "order_date").unionByName(
-        where_equal(bills, "state", "posted").select(
-            "origin",
-            F.lit(1).alias("posted_bills"),
-            F.col("amount_untaxed").alias("posted_amount"),
-            "invoice_date",
-        ),
-        allowMissingColumns=True,
+    named_orders = orders.select("order_id", F.col("order_name").alias("origin"), "order_date")
+    posted = where_equal(bills, "state", "posted").select(
+        "origin",
+        F.lit(1).alias("posted_bills"),
+        F.col("amount_untaxed").alias("posted_amount"),
+        "invoice_date",
     )
-    writer = into_store(arrivals, store, lambda batch, number: _match_arrivals(store, batch, number))
-    return start(writer, checkpoint, every)
+    arrivals = named_orders.unionByName(posted, allowMissingColumns=True)
+    return start_storing(arrivals, store, partial(_match_arrivals, store), checkpoint, every)

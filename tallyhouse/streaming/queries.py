@@ -11,7 +11,7 @@ from tallyhouse.plans.erp.tables import BILLS, ORDERS, VENDOR_TOTALS, open_erp
 from tallyhouse.plans.sales.star import FACT_SALES
 from tallyhouse.plans.sales.warehouse import Warehouse
 from tallyhouse.scratch import scratch_path
-from tallyhouse.sources.schemas import SALES_FIELDS
+from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming import purchases, sales, wine
 from tallyhouse.streaming.replay import replay
@@ -23,7 +23,7 @@ def _backfill(
     data_dir: str,
     tables: list[str],
     job: Callable[..., StreamingQuery],
-    target: object,
+    target: TableStore | Warehouse,
 ) -> None:
     """Replay ``tables`` through a job that takes their streams, its target and a checkpoint."""
     work = scratch_path(spark, "stream")
@@ -38,9 +38,9 @@ def _backfill(
 
 def stream_order_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct sales row, passed on exactly once however late it is sent again."""
-    folder = scratch_path(spark, "distinct-sales")
-    _backfill(spark, data_dir, ["shop_orders"], sales.pass_on_new_rows, folder)
-    return spark.read.schema(SALES_FIELDS).parquet(folder)
+    store = sales.open_distinct_sales(spark, scratch_path(spark, "distinct-sales"))
+    _backfill(spark, data_dir, ["shop_orders"], sales.pass_on_new_rows, store)
+    return store[sales.DISTINCT_SALES]
 
 
 def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.session import default_settings
+from tallyhouse.session import default_settings, runs_in_one_process
 from tallyhouse.sources.schemas import TABLE_SCHEMAS
 from tallyhouse.sources.store import Changes, TableStore
 
 # A repeat must be recognised however late it comes, so no watermark may end the state. RocksDB
-# keeps it on the executors' disks instead of their heaps, and checkpoints only what changed.
+# keeps it on the executors' disks instead of their heaps. Counting its rows costs a read per write.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -26,21 +27,53 @@ def read_deliveries(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(folder)
 
 
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Start a stream from its saved progress.
+def first_arrivals(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Each distinct key of a stream once, in the batch that first brings it.
+
+    Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a row sent a
+    billion times doesn't swamp one task; and ``aggregates`` can choose among a batch's copies. In a
+    stream ``current_timestamp`` is the batch's own time, and the same if the batch is run again.
+    """
+    this_batch = F.current_timestamp()
+    return (
+        stream.withColumn("_batch", this_batch)
+        .groupBy(*keys)
+        .agg(F.min("_batch").alias("_first_batch"), *aggregates)
+        .where(F.col("_first_batch") == this_batch)
+        .drop("_first_batch")
+    )
+
+
+def start(
+    stream: DataFrame,
+    on_batch: Callable[[DataFrame, int], object],
+    checkpoint: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Start a stream from its saved progress, passing each batch and its number to ``on_batch``.
 
     It looks for new files at the interval ``every``, such as ``"1 minute"``. Without one it works
     off what has arrived and ends, which suits a scheduled job.
     """
+    spark = stream.sparkSession
+    settings = dict(STATE_SETTINGS)
+    if runs_in_one_process(spark):
+        # Each partition is a state store, and Spark's default of 200 is meant for a cluster.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with default_settings(writer._spark, STATE_SETTINGS):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
+    with default_settings(spark, settings):
+        return writer.start(checkpointLocation=checkpoint)
 
 
-def into_store(
-    stream: DataFrame, store: TableStore, plan: Callable[[DataFrame, int], Changes]
-) -> DataStreamWriter:
-    """A writer that stores the changes which ``plan`` makes of each batch and its number.
+def start_storing(
+    stream: DataFrame,
+    store: TableStore,
+    plan: Callable[[DataFrame, int], Changes],
+    checkpoint: str,
+    every: str | None,
+) -> StreamingQuery:
+    """``start`` a stream that stores the changes which ``plan`` makes of each batch.
 
     After a stop Spark offers its last batch again; if the store has it already, nothing is added.
     """
@@ -53,4 +86,4 @@ def into_store(
             batch.write.format("noop").mode("append").save()
         store.run_once(run_id, lambda: plan(batch, number))
 
-    return stream.writeStream.foreachBatch(store_batch)
+    return start(stream, store_batch, checkpoint, every)

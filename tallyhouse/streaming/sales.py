@@ -7,27 +7,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import month_start
-from tallyhouse.plans.sales.analysis import dated
-from tallyhouse.plans.sales.orders import FILE_COLUMNS, as_orders
+from tallyhouse.operators.cleaning import FINGERPRINT, with_fingerprint
+from tallyhouse.plans.sales.orders import FILE_COLUMNS, as_orders, dated
 from tallyhouse.plans.sales.warehouse import Warehouse
-from tallyhouse.sources.schemas import COUNT, DAY, TEXT, TOTAL, columns
+from tallyhouse.sources.schemas import COUNT, DAY, SALES_FIELDS, TEXT, TOTAL, columns
 from tallyhouse.sources.store import Changes, TableStore
-from tallyhouse.streaming.runner import into_store, start
+from tallyhouse.streaming.runner import first_arrivals, start, start_storing
 
 # An order is late if its file arrives more than this many days after the purchase.
 LATE_AFTER_DAYS = 7
 
+DISTINCT_SALES = "distinct_sales"
 MONTHLY_SALES = "monthly_sales"
 
 _FIGURES = columns(order_count=COUNT, total=TOTAL, late_count=COUNT, late_total=TOTAL)
 
 
+def open_distinct_sales(spark: SparkSession, folder: str) -> TableStore:
+    """Open the store in which ``pass_on_new_rows`` keeps the table ``DISTINCT_SALES``."""
+    return TableStore(spark, folder, {DISTINCT_SALES: SALES_FIELDS})
+
+
 def pass_on_new_rows(
-    raw: DataFrame, folder: str, checkpoint: str, every: str | None = None
+    raw: DataFrame, store: TableStore, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each distinct sales row to the Parquet table ``folder`` once, as it first arrives."""
-    new_rows = raw.select(*FILE_COLUMNS).dropDuplicates()
-    return start(new_rows.writeStream.format("parquet").option("path", folder), checkpoint, every)
+    """Append each distinct sales row once, unchanged, as it first arrives."""
+
+    def append(rows: DataFrame, _: int) -> Changes:
+        return Changes(append={DISTINCT_SALES: rows})
+
+    return start_storing(first_arrivals(raw, FILE_COLUMNS), store, append, checkpoint, every)
 
 
 def keep_warehouse_loaded(
@@ -38,7 +47,7 @@ def keep_warehouse_loaded(
     The warehouse is the only state: it rejects stored order ids, and knows a repeated batch.
     """
     warehouse.create()
-    return start(raw.writeStream.foreachBatch(lambda batch, _: warehouse.load(batch)), checkpoint, every)
+    return start(raw, lambda batch, _: warehouse.load(batch), checkpoint, every)
 
 
 def open_monthly_sales(spark: SparkSession, folder: str) -> TableStore:
@@ -47,29 +56,19 @@ def open_monthly_sales(spark: SparkSession, folder: str) -> TableStore:
     return TableStore(spark, folder, {MONTHLY_SALES: schema})
 
 
-def _first_arrivals(raw: DataFrame) -> DataFrame:
-    """Each distinct row with the ``received_on`` of its lowest line, in the batch that brings it.
-
-    ``dropDuplicates`` would keep any one of a batch's copies, and they arrive on different days.
-    In a stream, ``current_timestamp`` is the batch's own time, and the same when it is run again.
-    """
-    this_batch = F.current_timestamp()
-    return (
-        raw.withColumn("batch", this_batch)
-        .groupBy(*FILE_COLUMNS)
-        .agg(F.min_by("received_on", "line_no").alias("received_on"), F.min("batch").alias("batch"))
-        .where(F.col("batch") == this_batch)
-    )
-
-
 def keep_monthly_sales(
     raw: DataFrame, store: TableStore, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep sales per purchase month and category current, correcting past months for late orders."""
+    """Keep sales per purchase month and category current; late orders correct past months."""
+    new_orders = first_arrivals(
+        dated(as_orders(with_fingerprint(raw, FILE_COLUMNS))),
+        [*FINGERPRINT, "purchase_date", "category", "order_total"],
+        F.min_by("received_on", "line_no").alias("received_on"),
+    )
 
-    def add_orders(rows: DataFrame, _: int) -> Changes:
+    def add_orders(orders: DataFrame, _: int) -> Changes:
         late = (F.datediff("received_on", "purchase_date") > LATE_AFTER_DAYS).cast("int")
-        figures = dated(as_orders(rows)).select(
+        figures = orders.select(
             month_start("purchase_date"),
             "category",
             F.lit(1).alias("order_count"),
@@ -84,5 +83,4 @@ def keep_monthly_sales(
         )
         return Changes(replace={MONTHLY_SALES: totals})
 
-    writer = into_store(_first_arrivals(raw), store, add_orders)
-    return start(writer.outputMode("update"), checkpoint, every)
+    return start_storing(new_orders, store, add_orders, checkpoint, every)

@@ -7,41 +7,69 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.cleaning import blank_non_finite
-from tallyhouse.operators.correlation import pearson
+from tallyhouse.operators.moments import (
+    MOMENTS,
+    correlation,
+    merge_moments,
+    moments,
+    sample_deviation,
+)
 from tallyhouse.operators.quantiles import stack_measures
 from tallyhouse.operators.summaries import row_for_each
 from tallyhouse.plans.wine.profile import MEASURES
-from tallyhouse.sources.schemas import COUNT, REAL, TEXT, columns
+from tallyhouse.scratch import materialize
+from tallyhouse.sources.schemas import COUNT, FLAG, REAL, TEXT, columns
 from tallyhouse.sources.store import Changes, TableStore
-from tallyhouse.streaming.runner import into_store, start
+from tallyhouse.streaming.runner import first_arrivals, start_storing
 
 SUMMARY = "wine_summary"
 
+_RUNNING_MOMENTS = "wine_moments"
+_FIGURES = ["mean", "std", "min_value", "max_value", "quality_correlation"]
+_SCHEMAS = {
+    SUMMARY: columns(measure=TEXT, n=COUNT, **dict.fromkeys(_FIGURES, REAL)),
+    _RUNNING_MOMENTS: columns(measure=TEXT, graded=FLAG, n=COUNT, **dict.fromkeys(MOMENTS, REAL)),
+}
+
 
 def open_summary(spark: SparkSession, folder: str) -> TableStore:
     """Open the store in which ``keep_summary`` keeps the table ``SUMMARY``."""
-    figures = dict.fromkeys(["mean", "std", "min_value", "max_value", "quality_correlation"], REAL)
-    return TableStore(spark, folder, {SUMMARY: columns(measure=TEXT, n=COUNT, **figures)})
+    return TableStore(spark, folder, _SCHEMAS)
+
+
+def _summary(running: DataFrame) -> DataFrame:
+    overall = merge_moments(running, ["measure"]).select(
+        "measure",
+        "n",
+        F.col("mean_x").alias("mean"),
+        sample_deviation().alias("std"),
+        F.col("min_x").alias("min_value"),
+        F.col("max_x").alias("max_value"),
+    )
+    graded = running.where("graded").select("measure", correlation().alias("quality_correlation"))
+    found = overall.join(graded, "measure", "left")
+    return row_for_each(found, "measure", MEASURES).fillna({"n": 0})
 
 
 def keep_summary(
     readings: DataFrame, store: TableStore, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each measure's moments, and its correlation with quality, over the distinct readings.
+    """Keep each measure's summary, and its correlation with quality, over the distinct readings.
 
-    The moments are running state, so a delivery costs the same however many came before it.
+    A delivery's moments are merged into the stored ones, so no earlier reading is read again.
     """
-    samples = blank_non_finite(readings.select(*MEASURES)).dropDuplicates()
-    summary = stack_measures(samples, MEASURES, keep=["quality"]).groupBy("measure").agg(
-        F.count("value").alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        pearson(F.col("value"), F.col("quality")).alias("quality_correlation"),
-    )
 
-    def publish(rows: DataFrame, _: int) -> Changes:
-        return Changes(replace={SUMMARY: row_for_each(rows, "measure", MEASURES).fillna({"n": 0})})
+    def add_samples(samples: DataFrame, _: int) -> Changes:
+        pairs = (
+            stack_measures(samples, MEASURES, keep=["quality"])
+            .withColumnsRenamed({"value": "x", "quality": "y"})
+            .withColumn("graded", F.col("y").isNotNull())
+            .dropna(subset="x")
+        )
+        group = ["measure", "graded"]
+        parts = moments(pairs, group).unionByName(store[_RUNNING_MOMENTS])
+        running = materialize(merge_moments(parts, group))
+        return Changes(replace={_RUNNING_MOMENTS: running, SUMMARY: _summary(running)})
 
-    return start(into_store(summary, store, publish).outputMode("complete"), checkpoint, every)
+    new_samples = first_arrivals(blank_non_finite(readings), MEASURES)
+    return start_storing(new_samples, store, add_samples, checkpoint, every)

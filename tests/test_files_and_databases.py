@@ -7,14 +7,15 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from tallyhouse.plans.sales import queries as sales
 from tallyhouse.plans.sales.star import DIM_REGION, FACT_SALES, STAR_TABLES
 from tallyhouse.plans.wine.profile import MEASURES, write_profile_report_of_csv
 from tallyhouse.session import default_settings
-from tallyhouse.sources import queries
-from tallyhouse.sources.csv_files import read_csv, read_export, read_lines, write_csv
+from tallyhouse.sources import inbox, queries
+from tallyhouse.sources.csv_files import read_csv, read_export, with_line_numbers, write_csv
 from tallyhouse.sources.jdbc import SETTINGS_PREFIX, Database
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -68,10 +69,29 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path, spli
     for name, lines in bodies.items():
         (tmp_path / f"{name}.csv").write_text("\n".join(lines) + "\n")
     with default_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        found = rows_of(read_lines(spark, str(tmp_path), "shop"), "line_no", "body")
+        found = rows_of(with_line_numbers(spark.read.text(str(tmp_path))), "line_no", "value")
     assert found == list(enumerate(bodies["a"] + bodies["b"], start=1))
 
 
+def test_records_with_line_breaks_are_numbered_in_file_order(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('note\n"two\nlines"\none\n')
+    numbered = with_line_numbers(read_csv(spark, str(tmp_path), line_breaks=True))
+    assert rows_of(numbered, "line_no", "note") == [(1, "two\nlines"), (2, "one")]
+
+
+def test_fields_of_real_files_are_found_by_their_header(spark, tmp_path):
+    files = {
+        "a.csv": "Fecha Orden,Nota,PRODUCTO,Cliente,unit price,Cantidad\n2024-03-01,x,TV,Ana,9,2",
+        "b.csv": "Cliente,Producto,Cantidad,Precio Unitario,Fecha Orden\nAna,TV,2,9,18,2024-03-01",
+        "c.csv": "Cliente,Producto\nAna,TV",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text, encoding="utf-8-sig")
+    records = inbox.scan(inbox.read_files(spark, str(tmp_path), "sales"), inbox.ORDERS)
+    assert rows_of(inbox.readable(records)) == [(2, "Ana", "TV", "2", "9", None, "2024-03-01")]
+    assert rows_of(inbox.unreadable(records), "reason") == [("bad_header",), ("malformed",)]
+
+
 @pytest.mark.parametrize("scan", [queries.shop_csv_scan, queries.wine_csv_scan, queries.order_csv_scan])
 def test_scans_quarantine_their_bad_lines_as_they_came(spark, odd_dir, tmp_path, scan):
     bad = scan(spark, odd_dir, str(tmp_path)).where("status <> 'ok'").select("line_no", "status")
@@ -111,6 +131,20 @@ def test_a_database_load_can_be_repeated(spark, odd_dir, database):
     assert first == second
 
 
+def test_an_append_that_breaks_off_sends_the_rest(spark, database, monkeypatch):
+    append_missing = Database._append_missing
+
+    def send_some_and_fail(self, rows, spec):
+        monkeypatch.undo()
+        append_missing(self, rows.where("region_id < 4"), spec)
+        raise PySparkException("An executor was lost")
+
+    monkeypatch.setattr(Database, "_append_missing", send_some_and_fail)
+    regions = [(key, "West") for key in range(9)]
+    database.append(frame(spark, DIM_REGION.schema, regions), DIM_REGION)
+    assert rows_of(database.read_table(DIM_REGION)) == regions
+
+
 def test_the_database_enforces_keys_and_references(spark, database):
     database.append(frame(spark, DIM_REGION.schema, [(1, "West")]), DIM_REGION)
     with pytest.raises(Exception, match="duplicate key"):

@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import hot_key_hashes, lookup, lookup_as_of, with_children
+from tallyhouse.operators.joins import (
+    hot_key_hashes,
+    lookup,
+    lookup_as_of,
+    narrowed_to,
+    unseen,
+    with_children,
+)
 from tests.support import frame, plan_of, rows_of
 
 
@@ -40,9 +48,10 @@ def test_no_task_gets_a_hot_key_whole(rows, table):
     assert "Broadcast" not in plan_of(joined)
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
 def test_only_keys_above_a_fair_share_are_hot(rows):
-    assert len(hot_key_hashes(rows, ["key"])) == 2
-    assert hot_key_hashes(rows, ["id"]) == []
+    assert len(hot_key_hashes(rows, F.xxhash64("key"))) == 2
+    assert hot_key_hashes(rows, F.xxhash64("id")) == set()
 
 
 def test_a_small_table_is_broadcast(rows, table):
@@ -57,8 +66,15 @@ def test_a_join_that_would_keep_the_copies_is_refused(rows, table):
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_parents_keep_all_children_or_stand_alone(rows, table):
     columns = ["key", "label", "id"]
-    expected = rows_of(table.join(rows, "key", "left"), *columns)
-    assert rows_of(with_children(table, rows, ["key"]), *columns) == expected
+    for parents, children in permutations([rows, table.union(table)]):
+        expected = rows_of(parents.join(children, "key", "left"), *columns)
+        assert rows_of(with_children(parents, children, ["key"]), *columns) == expected
+
+
+def test_a_small_delivery_is_checked_without_shuffling_the_history(spark):
+    history, delivery = spark.range(5_000_000), spark.range(4_999_998, 5_000_001)
+    assert "hashpartitioning" not in plan_of(narrowed_to(history, delivery, ["id"]))
+    assert rows_of(unseen(delivery, history, ["id"])) == [(5_000_000,)]
 
 
 def test_the_value_in_force_is_the_latest_on_or_before_the_day(spark):

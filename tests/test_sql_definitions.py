@@ -15,7 +15,7 @@ SAME_NAME = """
     dim_customer dim_product dim_method_and_region star_join sales_statistics
     sales_by_category_and_region monthly_sales units_by_product top_products top_products_per_region
     order_value_by_gender order_outliers sales_correlations age_total_scatter sales_cube
-    customer_segment_spend product_price_history
+    customer_segment_spend product_price_history rejected_sales_rows
     wine_deduplicate describe_numeric_table wine_correlations wine_histograms wine_density_curves
     wine_box_stats wine_outliers alcohol_quality_scatter wine_profile_by_quality
     purchase_import sales_order_import employee_master_load product_master_upsert

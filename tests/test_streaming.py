@@ -57,11 +57,21 @@ SALES_DELIVERIES = [
 def test_a_repeat_is_dropped_however_late(spark, inbox):
     for rows, expected in zip(SALES_DELIVERIES, ([(1,)], [(1,), (2,)], [(1,), (2,)])):
         stream = inbox.deliver("shop_orders", *rows)
-        sales.pass_on_new_rows(stream, inbox.output, inbox.checkpoint).awaitTermination()
-        assert rows_of(spark.read.parquet(inbox.output), "order_id") == expected
+        store = sales.open_distinct_sales(spark, inbox.output)
+        sales.pass_on_new_rows(stream, store, inbox.checkpoint).awaitTermination()
+        assert rows_of(store[sales.DISTINCT_SALES], "order_id") == expected
         inbox.lose_last_commit()
 
 
+def test_two_streams_into_one_store_are_told_apart(spark, tmp_path):
+    store = sales.open_distinct_sales(spark, str(tmp_path / "output"))
+    for order_id in (1, 2):
+        inbox = Inbox(spark, tmp_path / str(order_id))
+        stream = inbox.deliver("shop_orders", sale(1, "2024-03-01", order_id))
+        sales.pass_on_new_rows(stream, store, inbox.checkpoint).awaitTermination()
+    assert rows_of(store[sales.DISTINCT_SALES], "order_id") == [(1,), (2,)]
+
+
 def test_late_orders_correct_a_past_month(spark, inbox):
     for rows, expected in zip(SALES_DELIVERIES, [(1, 10, 0, 0), (2, 20, 1, 10), (2, 20, 1, 10)]):
         store = sales.open_monthly_sales(spark, inbox.output)
