@@ -35,7 +35,7 @@ def _contract(links: DataFrame, hubs: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label each ``node`` that a link ``(a, b)`` joins to another with one node of its component."""
+    """Give each ``node`` of the links ``(a, b)`` a label that its whole ``component`` shares."""
     links = _distinct_links(links, "a", "b")
     passes = []
     while not links.isEmpty():

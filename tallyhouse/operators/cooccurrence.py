@@ -68,15 +68,17 @@ def frequent_pairs(
     others = members.where(basket_bit == 0)
     slicing = sizes.select("basket", F.ceil(F.col("size") / slice_items).alias("slices"))
     sliced = lookup(others, slicing, ["basket"], "inner")
-    counted = materialize(_count_by_tiles(lookup(sliced, items, ["item"], "semi", keyed_like=others)))
+    eligible = lookup(sliced, items, ["item"], "semi", keyed_like=others)
+    counted = materialize(_count_by_tiles(eligible))
 
     pairs = counted
     for side in "ab":
         facts = items.toDF(*[f"{name}_{side}" for name in items.columns])
         pairs = lookup(pairs, facts, [f"item_{side}"], keyed_like=counted)
     together = F.col("together")
+    in_largest = F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
     return (
-        pairs.withColumn("together", together + F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b"))))
+        pairs.withColumn("together", together + in_largest)
         .where(together >= min_together)
         .withColumn("lift", together / F.col("baskets_a") * sizes.count() / F.col("baskets_b"))
         .drop("mask_a", "mask_b")

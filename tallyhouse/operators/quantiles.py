@@ -67,7 +67,9 @@ def _in_blocks(counts: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def rank_values(
-    counts: DataFrame, by: Sequence[str] = (), near: Sequence[float] | None = tuple(QUARTILES.values())
+    counts: DataFrame,
+    by: Sequence[str] = (),
+    near: Sequence[float] | None = tuple(QUARTILES.values()),
 ) -> DataFrame:
     """Add to ``value_counts`` the group's ``n`` and ``mean``, and the weight ``below`` each value.
 
@@ -81,7 +83,8 @@ def rank_values(
     ]
     wanted = reduce(or_, touched, F.lit(near is None))
     so_far = F.sum("weight").over(Window.partitionBy(*group, "block").orderBy("value"))
-    ranked = values.where(wanted).withColumn("below", F.col("block_start") + so_far - F.col("weight"))
+    below = F.col("block_start") + so_far - F.col("weight")
+    ranked = values.where(wanted).withColumn("below", below)
     everything = ranked.unionByName(values.where(~wanted), allowMissingColumns=True)
     return everything.select(*group, "value", "weight", "below", "n", "mean")
 

@@ -36,11 +36,13 @@ def one_edit_links(spellings: DataFrame) -> DataFrame:
     head_length = F.shiftright(way, 1)
     head = F.left(text, head_length)
     tail = text.substr(head_length + way % 2 + 1, F.length(text))
+    frame = {"low": F.xxhash64(head, tail), "high": F.xxhash64(F.lit(1), tail, head)}
+    lowest_node = F.min("node").over(Window.partitionBy(*frame))
     return (
         _spread(spellings)
         .withColumn("way", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
-        .select("node", F.xxhash64(head, tail).alias("low"), F.xxhash64(F.lit(1), tail, head).alias("high"))
-        .select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy("low", "high")).alias("b"))
+        .withColumns(frame)
+        .select(F.col("node").alias("a"), lowest_node.alias("b"))
         .where(F.col("a") != F.col("b"))
     )
 

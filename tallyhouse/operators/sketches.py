@@ -14,7 +14,7 @@ _REGISTER_BITS = 14
 def approx_percentiles(
     df: DataFrame, column: str, by: Sequence[str], percents: Sequence[int], rank_error: float
 ) -> DataFrame:
-    """Per group and ``pct``: the exact ``n``, and a value within ``rank_error * n`` of that rank."""
+    """Per group and ``pct``: the exact ``n``, and a value within ``rank_error * n`` in rank."""
     estimates = F.percentile_approx(
         F.col(column).cast("double"), [pct / 100 for pct in percents], round(1 / rank_error)
     )

@@ -49,7 +49,7 @@ def _order_names(erp: Erp) -> DataFrame:
 
 
 def billing_status(erp: Erp) -> DataFrame:
-    """Each order as ``billed`` or ``no_invoice``, with its number of bills and the first of them."""
+    """Each order as ``billed`` or ``no_invoice``, with its number of bills and its first bill."""
     return lookup(_order_names(erp), bills_by_origin(erp[BILLS]), ["origin"]).select(
         "order_id",
         "order_name",

@@ -71,7 +71,7 @@ def _new_ids(erp: Erp, *tables: str) -> dict[str, Column]:
 
 
 def import_purchases(erp: Erp, lines: DataFrame) -> Changes:
-    """Turn each purchase line into a vendor, a confirmed order, a done receipt and a posted bill."""
+    """Turn each line into a vendor, a confirmed order, a done receipt and a posted bill."""
     outcome, side_effects = _resolve(erp, lines, PURCHASES)
     order_name = document_name("P", F.col("order_id"))
     outcome = outcome.withColumns(

@@ -80,7 +80,10 @@ def merge_catalogue(erp: Erp, lines: DataFrame) -> Changes:
 def new_partners(partners: DataFrame, lines: DataFrame, feed: str) -> DataFrame:
     """One partner for each party of the lines whose exact name no partner has, in any role."""
     named = lines.select(F.col("party_name").alias("name"), "line_no").dropna()
-    ranks = {"customer_rank": F.lit(int(feed == SALES)), "supplier_rank": F.lit(int(feed == PURCHASES))}
+    ranks = {
+        "customer_rank": F.lit(int(feed == SALES)),
+        "supplier_rank": F.lit(int(feed == PURCHASES)),
+    }
     return surrogate_keys(named, ["name"], "line_no", "partner_id", partners).withColumns(ranks)
 
 

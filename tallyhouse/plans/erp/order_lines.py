@@ -38,7 +38,7 @@ def from_inbox(lines: DataFrame, feed: str) -> DataFrame:
 
 
 def names_its_party() -> Column:
-    """True of a screened line that gets its partner, even if its product or date is then refused."""
+    """True of a screened line that gets its partner, even if its product or date is refused."""
     return F.col("status").isin("ok", "unknown_product", "bad_date")
 
 

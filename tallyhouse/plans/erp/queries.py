@@ -49,7 +49,9 @@ def _erp(spark: SparkSession, data_dir: str, erp_dir: str | None) -> TableStore:
     return tables.open_erp(spark, erp_dir or scratch_path(spark, "erp"), data_dir)
 
 
-def _apply(erp: TableStore, job: Callable[..., Changes], *inputs: DataFrame) -> Mapping[str, DataFrame]:
+def _apply(
+    erp: TableStore, job: Callable[..., Changes], *inputs: DataFrame
+) -> Mapping[str, DataFrame]:
     """Store a job's changes once per input; a job without input is safe to run at any time."""
     run_id = " ".join([job.__name__, *map(fingerprint, inputs)]) if inputs else None
     return erp.run_once(run_id, lambda: job(erp, *inputs))
@@ -68,14 +70,18 @@ def sales_order_import(spark: SparkSession, data_dir: str, erp_dir: str | None =
     return _apply(erp, imports.import_sales, _sales(spark, data_dir))[tables.SALES_LOG]
 
 
-def employee_master_load(spark: SparkSession, data_dir: str, erp_dir: str | None = None) -> DataFrame:
+def employee_master_load(
+    spark: SparkSession, data_dir: str, erp_dir: str | None = None
+) -> DataFrame:
     """Load the delivered employee files, and return the stored employees."""
     erp = _erp(spark, data_dir, erp_dir)
     _apply(erp, master_data.load_employees, read_table(spark, data_dir, "inbox_lines"))
     return erp[tables.EMPLOYEES]
 
 
-def product_master_upsert(spark: SparkSession, data_dir: str, erp_dir: str | None = None) -> DataFrame:
+def product_master_upsert(
+    spark: SparkSession, data_dir: str, erp_dir: str | None = None
+) -> DataFrame:
     """Merge the delivered catalogue files; return each product as updated, inserted or kept."""
     erp = _erp(spark, data_dir, erp_dir)
     written = _apply(erp, master_data.merge_catalogue, read_table(spark, data_dir, "inbox_lines"))
@@ -83,7 +89,9 @@ def product_master_upsert(spark: SparkSession, data_dir: str, erp_dir: str | Non
     return products.fillna({"action": "kept"})
 
 
-def partner_get_or_create(spark: SparkSession, data_dir: str, erp_dir: str | None = None) -> DataFrame:
+def partner_get_or_create(
+    spark: SparkSession, data_dir: str, erp_dir: str | None = None
+) -> DataFrame:
     """Add each unseen vendor and customer of the feeds once, and return the stored partners."""
     erp = _erp(spark, data_dir, erp_dir)
     feeds = _purchases(spark, data_dir), _sales(spark, data_dir)
@@ -97,7 +105,9 @@ def erp_full_load(spark: SparkSession, data_dir: str, erp_dir: str | None = None
     return load_inbox(_erp(spark, data_dir, erp_dir), read_table(spark, data_dir, "inbox_lines"))
 
 
-def confirm_purchase_orders(spark: SparkSession, data_dir: str, erp_dir: str | None = None) -> DataFrame:
+def confirm_purchase_orders(
+    spark: SparkSession, data_dir: str, erp_dir: str | None = None
+) -> DataFrame:
     """Confirm all draft purchase orders, and tell which receipt each one opened."""
     return _apply(_erp(spark, data_dir, erp_dir), workflow.confirm_orders)[tables.CONFIRM_LOG]
 
@@ -112,7 +122,9 @@ def post_vendor_bills(spark: SparkSession, data_dir: str, erp_dir: str | None =
     return _apply(_erp(spark, data_dir, erp_dir), workflow.post_bills)[tables.BILLING_LOG]
 
 
-def purchase_workflow_resume(spark: SparkSession, data_dir: str, erp_dir: str | None = None) -> DataFrame:
+def purchase_workflow_resume(
+    spark: SparkSession, data_dir: str, erp_dir: str | None = None
+) -> DataFrame:
     """Finish the half-done purchase orders, and tell at which step each one was taken up."""
     return _apply(_erp(spark, data_dir, erp_dir), workflow.resume_workflow)[tables.RESUME_LOG]
 

@@ -1,5 +1,6 @@
 WITH latest AS (
-    SELECT fields[1] AS given_name, fields, min(line_no) OVER (PARTITION BY fields[1]) AS first_line,
+    SELECT fields[1] AS given_name, fields,
+        min(line_no) OVER (PARTITION BY fields[1]) AS first_line,
         (SELECT min(product_id) FROM erp_products WHERE name = fields[1]) AS known_id
     FROM (${inbox_records})
     WHERE feed = 'products' AND fields[1] IS NOT NULL

@@ -31,6 +31,8 @@ from tallyhouse.sources.store import Changes
 
 ORDER_PRODUCT = ["order_id", "product_id"]
 
+_MOVE = ["move_id", "receipt_id", "product_id"]
+
 
 def product_lines(erp: Erp) -> DataFrame:
     """The order lines that order something; the others are notes."""
@@ -46,125 +48,163 @@ def bills_by_origin(bills: DataFrame) -> DataFrame:
     )
 
 
+def confirm_orders(erp: Erp) -> Changes:
+    """Confirm all draft orders, and open an uncounted receipt for each that orders a product."""
+    contents = (
+        product_lines(erp)
+        .groupBy("order_id")
+        .agg(F.count("*").alias("line_count"), F.sum("quantity").alias("units"))
+    )
+    orders = _orders(erp).withColumn("confirmed", F.col("state").eqNullSafe("draft"))
+    orders = _update(orders, F.col("confirmed"), state="purchase")
+    confirmed = orders.where("confirmed").select("order_id", "origin")
+    receipts, lines = _open_receipts(erp, confirmed.join(contents, "order_id"))
+    return Changes(
+        replace={ORDERS: orders},
+        append={
+            RECEIPTS: receipts.withColumn("state", F.lit("ready")),
+            RECEIPT_LINES: lines.withColumn("qty_done", F.lit(0)),
+            CONFIRM_LOG: orders.join(receipts, "order_id", "left"),
+        },
+    )
+
+
+def receive_goods(erp: Erp) -> Changes:
+    """Validate the ready receipts of confirmed orders, counting each product as it was ordered."""
+    receipts, lines = _validate_receipts(erp, _confirmed_owners(erp))
+    return Changes(replace={RECEIPTS: receipts, RECEIPT_LINES: lines}, append={RECEIVE_LOG: lines})
+
+
+def post_bills(erp: Erp) -> Changes:
+    """Create and post a bill for each confirmed order that has received goods and has no bill."""
+    received = where_equal(erp[RECEIPTS], "state", "done").select("origin").distinct()
+    billed = erp[BILLS].select("origin").distinct()
+    due = _confirmed_owners(erp).join(received, "origin").join(billed, "origin", "anti")
+    bills = _new_bills(erp, materialize(due))
+    return Changes(append={BILLS: bills, BILLING_LOG: bills})
+
+
+def resume_workflow(erp: Erp) -> Changes:
+    """Finish the orders that a stopped import left half done, each from its first missing step."""
+    steps = materialize(_open_steps(erp))
+    unfinished = steps.where(~F.col("resume_at").isin("blocked", "complete"))
+
+    orders = erp[ORDERS].join(unfinished.select("order_id", "resume_at"), "order_id", "left")
+    orders = _update(orders, F.col("resume_at") == "confirm", state="purchase")
+
+    receipts, lines = _validate_receipts(erp, unfinished)
+    new_receipts, new_lines = _open_receipts(erp, unfinished.where("receipts_created = 1"))
+    received = {
+        RECEIPTS: receipts.union(new_receipts.select("receipt_id", "origin", F.lit("done"))),
+        RECEIPT_LINES: lines.select(*_MOVE, "qty_done").union(new_lines.select(*_MOVE, "quantity")),
+    }
+
+    day = F.col("order_date")
+    drafts = unfinished.where("bill_state = 'draft'").select("bill_id", day)
+    bills = erp[BILLS].join(drafts, "bill_id", "left")
+    bills = _update(bills, day.isNotNull(), state="posted", invoice_date=day, due_date=day)
+    new_bills = _new_bills({**erp, **received}, unfinished.where("bills_created = 1"))
+    bills = bills.unionByName(new_bills.select(*bills.columns))
+
+    return Changes(replace={ORDERS: orders, **received, BILLS: bills}, append={RESUME_LOG: steps})
+
+
 def _orders(erp: Erp) -> DataFrame:
     return erp[ORDERS].withColumn("origin", F.col("order_name"))
 
 
 def _confirmed_owners(erp: Erp) -> DataFrame:
     """The confirmed orders that own their name: of orders sharing one, the lowest id does."""
-    return where_equal(first_per_key(_orders(erp), ["origin"], "order_id"), "state", "purchase")
+    named = erp[ORDERS].withColumnRenamed("order_name", "origin")
+    return where_equal(first_per_key(named, ["origin"], "order_id"), "state", "purchase")
 
 
-def _set_where(condition: Column, **values: Column | str) -> dict[str, Column]:
-    return {name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()}
+def _update(df: DataFrame, where: Column, **values: Column | str) -> DataFrame:
+    """Set columns in the rows that meet a condition, as SQL's ``UPDATE`` would."""
+    return df.withColumns(
+        {name: F.when(where, value).otherwise(F.col(name)) for name, value in values.items()}
+    )
 
 
 def _open_receipts(erp: Erp, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Give each order a new ``receipt_id``, and each of its product lines a new ``move_id``."""
     highest = last_ids(erp, RECEIPTS, RECEIPT_LINES)
     receipts = number_rows(orders, ["order_id"], "receipt_id", highest[RECEIPTS])
-    lines = lookup(
-        product_lines(erp).select("line_id", *ORDER_PRODUCT, "quantity"),
-        receipts.select("order_id", "receipt_id"),
-        ["order_id"],
-        "inner",
-    )
-    return receipts, number_rows(lines, ["receipt_id", "line_id"], "move_id", highest[RECEIPT_LINES])
+    ordered = product_lines(erp).select("line_id", *ORDER_PRODUCT, "quantity")
+    expected = lookup(ordered, receipts.select("order_id", "receipt_id"), ["order_id"], "inner")
+    lines = number_rows(expected, ["receipt_id", "line_id"], "move_id", highest[RECEIPT_LINES])
+    return receipts, lines
 
 
 def _validate_receipts(erp: Erp, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All receipts and their lines, after the ready receipts of ``orders`` have been validated."""
-    validated = F.col("state").eqNullSafe("ready") & F.col("order_id").isNotNull()
-    receipts = materialize(
-        lookup(erp[RECEIPTS], orders.select("origin", "order_id"), ["origin"]).withColumns(
-            {"order_id": F.when(validated, F.col("order_id")), **_set_where(validated, state="done")}
-        )
-    )
+    # From here on, only what is being validated has an order id.
+    receipts = lookup(erp[RECEIPTS], orders.select("origin", "order_id"), ["origin"])
+    receipts = receipts.withColumn("order_id", F.when(F.col("state") == "ready", F.col("order_id")))
+    validated = F.col("order_id").isNotNull()
+    receipts = materialize(_update(receipts, validated, state="done"))
+
     headers = receipts.select("receipt_id", "order_id", F.col("state").alias("receipt_state"))
     ordered = product_lines(erp).groupBy(*ORDER_PRODUCT).agg(F.sum("quantity").alias("ordered"))
-    lines = lookup(lookup(erp[RECEIPT_LINES], headers, ["receipt_id"]), ordered, ORDER_PRODUCT)
-    counted = {"qty_done": F.coalesce("ordered", "qty_done"), "validated": F.col("order_id").isNotNull()}
-    return receipts.drop("order_id"), materialize(lines.withColumns(counted).drop("order_id", "ordered"))
+    lines = lookup(erp[RECEIPT_LINES], headers, ["receipt_id"])
+    counted = lookup(lines, ordered, ORDER_PRODUCT).select(
+        *_MOVE,
+        F.coalesce("ordered", "qty_done").alias("qty_done"),
+        "receipt_state",
+        validated.alias("validated"),
+    )
+    return receipts.drop("order_id"), materialize(counted)
 
 
 def _new_bills(erp: Erp, orders: DataFrame) -> DataFrame:
-    """A posted bill for each order, charging what its done receipts counted at the ordered price."""
-    orders = materialize(orders.select("order_id", "origin", "partner_id", "order_date"))
-    done = where_equal(erp[RECEIPTS], "state", "done")
-    receipts = materialize(lookup(done, orders, ["origin"], "inner").select("receipt_id", "order_id"))
-    prices = first_per_key(
-        product_lines(erp).select(*ORDER_PRODUCT, "line_id", "unit_price"), ORDER_PRODUCT, "line_id"
-    )
+    """A posted bill for each order, charging what its done receipts counted at ordered prices."""
+    orders = orders.select("order_id", "origin", "partner_id", "order_date")
+    done = lookup(where_equal(erp[RECEIPTS], "state", "done"), orders, ["origin"], "inner")
+    receipts = materialize(done.select("receipt_id", "order_id"))
+    priced = product_lines(erp).select(*ORDER_PRODUCT, "line_id", "unit_price")
     received = lookup(erp[RECEIPT_LINES], receipts, ["receipt_id"], "inner")
     amounts = (
-        lookup(received, prices, ORDER_PRODUCT, "inner")
+        lookup(received, first_per_key(priced, ORDER_PRODUCT, "line_id"), ORDER_PRODUCT, "inner")
         .groupBy("order_id")
         .agg(F.sum(line_total(F.col("qty_done"), F.col("unit_price"))).alias("amount"))
     )
-    bills = orders.join(amounts, "order_id", "left").withColumns(
-        {
-            "amount_untaxed": F.coalesce("amount", F.lit(0)),
-            "invoice_date": F.col("order_date"),
-            "due_date": F.col("order_date"),
-            "state": F.lit("posted"),
-        }
+    bills = orders.join(amounts, "order_id", "left").select(
+        *orders.columns,
+        F.col("order_date").alias("invoice_date"),
+        F.col("order_date").alias("due_date"),
+        F.coalesce("amount", F.lit(0)).alias("amount_untaxed"),
+        F.lit("posted").alias("state"),
     )
     return number_rows(bills, ["order_id"], "bill_id", last_ids(erp, BILLS)[BILLS])
 
 
-def confirm_orders(erp: Erp) -> Changes:
-    """Confirm all draft orders, and open an uncounted receipt for each that orders a product."""
-    contents = product_lines(erp).groupBy("order_id").agg(
-        F.count("*").alias("line_count"), F.sum("quantity").alias("units")
-    )
-    is_draft = F.col("state").eqNullSafe("draft")
-    drafts = _orders(erp).where(is_draft).select("order_id", "origin")
-    receipts, lines = _open_receipts(erp, drafts.join(contents, "order_id"))
-    orders = erp[ORDERS].withColumns({"confirmed": is_draft, **_set_where(is_draft, state="purchase")})
-    return Changes(
-        replace={ORDERS: orders},
-        append={
-            RECEIPTS: receipts.withColumn("state", F.lit("ready")),
-            RECEIPT_LINES: lines.withColumn("qty_done", F.lit(0)),
-            CONFIRM_LOG: orders.join(receipts, "order_id", "left"),
-        },
-    )
-
-
-def receive_goods(erp: Erp) -> Changes:
-    """Validate the ready receipts of confirmed orders, counting each product as it was ordered."""
-    receipts, lines = _validate_receipts(erp, _confirmed_owners(erp))
-    return Changes(replace={RECEIPTS: receipts, RECEIPT_LINES: lines}, append={RECEIVE_LOG: lines})
-
-
-def post_bills(erp: Erp) -> Changes:
-    """Create and post a bill for each confirmed order that has received goods and has no bill."""
-    received = where_equal(erp[RECEIPTS], "state", "done").select("origin").distinct()
-    billed = erp[BILLS].select("origin").distinct()
-    due = _confirmed_owners(erp).join(received.subtract(billed), "origin")
-    bills = _new_bills(erp, due)
-    return Changes(append={BILLS: bills, BILLING_LOG: bills})
-
+def _workable_orders(erp: Erp) -> DataFrame:
+    """The orders that order a product and don't share their name, with their live documents.
 
-def _open_steps(erp: Erp) -> DataFrame:
-    """Each draft or confirmed order with the step to ``resume_at``, and the documents it needs."""
-    live_receipts = where_equal(erp[RECEIPTS], "state", "ready", "done")
-    ready = live_receipts.groupBy("origin").agg(F.count_if(F.col("state") == "ready").alias("ready"))
-    # Documents cannot tell orders of one name apart, so only a name's sole bearer is workable.
-    workable = (
+    ``ready`` counts the ready receipts, and is null for an order with no live receipt.
+    """
+    receipts = where_equal(erp[RECEIPTS], "state", "ready", "done")
+    ready = receipts.groupBy("origin").agg(F.count_if(F.col("state") == "ready").alias("ready"))
+    bills = bills_by_origin(where_equal(erp[BILLS], "state", "draft", "posted"))
+    return (
         _orders(erp)
         .groupBy("origin")
         .agg(F.min("order_id").alias("order_id"), (F.count("*") == 1).alias("workable"))
         .where("workable")
         .join(ready, "origin", "left")
-        .join(bills_by_origin(where_equal(erp[BILLS], "state", "draft", "posted")), "origin", "left")
+        .join(bills, "origin", "left")
         .join(product_lines(erp).select("order_id").distinct(), "order_id")
         .drop("origin")
     )
+
+
+def _open_steps(erp: Erp) -> DataFrame:
+    """Each draft or confirmed order with the step to ``resume_at``, and the documents it needs."""
+    workable = F.col("workable")
     no_receipt, no_bill = F.col("ready").isNull(), F.col("bill_id").isNull()
     unposted = F.col("bill_state") == "draft"
     resume_at = (
-        F.when(F.col("workable").isNull(), "blocked")
+        F.when(workable.isNull(), "blocked")
         .when((F.col("state") == "draft") | no_receipt, "confirm")
         .when(F.col("ready") > 0, "receive")
         .when(no_bill, "bill")
@@ -177,39 +217,9 @@ def _open_steps(erp: Erp) -> DataFrame:
         "bills_created": no_bill,
         "bills_posted": no_bill | unposted,
     }
-    counts = {
-        name: F.when(F.col("workable"), need.cast("long")).otherwise(0) for name, need in needs.items()
-    }
-    open_orders = where_equal(_orders(erp), "state", "draft", "purchase")
-    return open_orders.join(workable, "order_id", "left").withColumns({"resume_at": resume_at, **counts})
-
-
-def resume_workflow(erp: Erp) -> Changes:
-    """Finish the orders that a stopped import left half done, each from its first missing step."""
-    steps = materialize(_open_steps(erp))
-    unfinished = steps.where(~F.col("resume_at").isin("blocked", "complete"))
-
-    resumed = unfinished.select("order_id", F.lit(True).alias("resumed"))
-    orders = erp[ORDERS].join(resumed, "order_id", "left").withColumns(
-        _set_where(F.col("resumed"), state="purchase")
-    )
-
-    receipts, lines = _validate_receipts(erp, unfinished)
-    new_receipts, new_lines = _open_receipts(erp, unfinished.where("receipts_created = 1"))
-    receipts = receipts.union(new_receipts.select("receipt_id", "origin", F.lit("done")))
-    move = ["move_id", "receipt_id", "product_id"]
-    lines = lines.select(*move, "qty_done").union(new_lines.select(*move, "quantity"))
-
-    drafts = unfinished.where("bill_state = 'draft'").select("bill_id", "order_date")
-    day = F.col("order_date")
-    bills = erp[BILLS].join(drafts, "bill_id", "left").withColumns(
-        _set_where(day.isNotNull(), state="posted", invoice_date=day, due_date=day)
-    )
-    received = {**erp, RECEIPTS: receipts, RECEIPT_LINES: lines}
-    new_bills = _new_bills(received, unfinished.where("bills_created = 1"))
-    bills = bills.unionByName(new_bills.select(*bills.columns))
-
-    return Changes(
-        replace={ORDERS: orders, RECEIPTS: receipts, RECEIPT_LINES: lines, BILLS: bills},
-        append={RESUME_LOG: steps},
+    counts = {name: F.when(workable, n.cast("long")).otherwise(0) for name, n in needs.items()}
+    return (
+        where_equal(_orders(erp), "state", "draft", "purchase")
+        .join(_workable_orders(erp), "order_id", "left")
+        .withColumns({"resume_at": resume_at, **counts})
     )

@@ -19,7 +19,9 @@ SALES = 100
 BASKETS = 100
 
 
-def _write(shop: Shop, folder: str, files: Mapping[str, tuple[DataFrame, Mapping[str, str]]]) -> None:
+def _write(
+    shop: Shop, folder: str, files: Mapping[str, tuple[DataFrame, Mapping[str, str]]]
+) -> None:
     def write(name: str) -> None:
         rows, header = files[name]
         write_csv(rows, f"{folder}/{name}", header)
@@ -42,7 +44,7 @@ def write_shop_files(shop: Shop, size: int, folder: str) -> DataFrame:
 
 
 def write_basket_files(shop: Shop, baskets: int, products: int, folder: str) -> DataFrame:
-    """Write a catalogue as ``products`` and baskets from it as ``sales``; return the basket lines."""
+    """Write a catalogue as ``products`` and baskets from it as ``sales``; return their lines."""
     lines = shop.baskets(baskets, products)
     files = {
         "products": (shop.retail_catalogue(products), headers.CATALOGUE_HEADER),

@@ -132,7 +132,8 @@ class Shop:
         """Sales lines over the distinct ``name``s of an existing catalogue, each equally likely."""
         distinct = catalogue.select(F.col("name").alias("product_name")).distinct()
         names = number_rows(distinct, ["product_name"], "product_no")
-        return self._as_sales(lookup(self._sold_products(count, names.count()), names, ["product_no"]))
+        sold = self._sold_products(count, names.count())
+        return self._as_sales(lookup(sold, names, ["product_no"]))
 
     def baskets(self, count: int, products: int) -> DataFrame:
         """Baskets of one customer and, with equal chance, one or two different products."""
@@ -187,7 +188,8 @@ class Shop:
 
     def _sold_products(self, count: int, products: int) -> DataFrame:
         product_no = Draws(self.seed, "sales", F.col("sale_no")).integer("product", 1, products)
-        return self._numbers("sale_no", count if products else 0).withColumn("product_no", product_no)
+        sales = self._numbers("sale_no", count if products else 0)
+        return sales.withColumn("product_no", product_no)
 
     def _as_sales(self, rows: DataFrame) -> DataFrame:
         draws = Draws(self.seed, "sales", F.col("sale_no"))

@@ -73,5 +73,6 @@ def phone(draws: Draws) -> Column:
 
 def sentence(draws: Draws) -> Column:
     """A short sentence of invented words."""
-    first, *rest = [word(draws, f"word {place}", size) for place, size in enumerate((3, 2, 1, 3, 2))]
+    sizes = (3, 2, 1, 3, 2)
+    first, *rest = [word(draws, f"word {place}", size) for place, size in enumerate(sizes)]
     return F.concat(F.concat_ws(" ", F.initcap(first), *rest), F.lit("."))

@@ -57,7 +57,8 @@ def totals_by_category_and_region(orders: DataFrame) -> DataFrame:
 
 def monthly_trend(orders: DataFrame) -> DataFrame:
     """Sales per month that has any, with the best and worst marked; ties go to the earliest."""
-    months = materialize(dated(orders).groupBy(month_start("purchase_date")).agg(*_count_and_total()))
+    by_month = dated(orders).groupBy(month_start("purchase_date"))
+    months = materialize(by_month.agg(*_count_and_total()))
 
     def leads_in(measure: Column) -> Column:
         return F.col("month_start") == months.agg(leader("month_start", measure)).scalar()
@@ -169,15 +170,19 @@ def price_periods(orders: DataFrame) -> DataFrame:
         .groupBy("product_name", "purchase_date", "unit_price")
         .count()
         .groupBy("product_name", "purchase_date")
-        .agg(leader("unit_price", F.col("count")).alias("unit_price"), F.sum("count").alias("orders"))
+        .agg(
+            leader("unit_price", F.col("count")).alias("unit_price"),
+            F.sum("count").alias("orders"),
+        )
     )
     by_day = Window.partitionBy("product_name").orderBy("purchase_date")
     changed = ~F.lag("unit_price").over(by_day).eqNullSafe(F.col("unit_price"))
-    next_period = F.lead("valid_from").over(Window.partitionBy("product_name").orderBy("valid_from"))
+    by_period = Window.partitionBy("product_name").orderBy("valid_from")
     return (
         days.withColumn("change_day", F.when(changed, F.col("purchase_date")))
         .withColumn("valid_from", F.max("change_day").over(by_day))
         .groupBy("product_name", "valid_from", "unit_price")
         .agg(F.sum("orders").alias("order_count"))
-        .select("product_name", "valid_from", next_period.alias("valid_to"), "unit_price", "order_count")
+        .withColumn("valid_to", F.lead("valid_from").over(by_period))
+        .select("product_name", "valid_from", "valid_to", "unit_price", "order_count")
     )

@@ -68,7 +68,8 @@ def forecast_units(orders: DataFrame, first_day: date, days: int) -> DataFrame:
     )
     history = daily.where(F.col("sales_date") < first_day)
     factor = F.get(F.lit(_weekday_factors(history, first_day, days)), F.weekday("sales_date"))
-    recent_units = F.greatest(_units_within(first_day - timedelta(RECENT_DAYS), RECENT_DAYS), F.lit(0))
+    recent_start = first_day - timedelta(RECENT_DAYS)
+    recent_units = F.greatest(_units_within(recent_start, RECENT_DAYS), F.lit(0))
     days_on_sale = F.least(F.datediff(F.lit(first_day), F.min("sales_date")), F.lit(RECENT_DAYS))
     coming_days = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days - 1)))
     return (

@@ -58,7 +58,8 @@ def shop_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order ids that are null, or on rows that differ, and so cannot be a primary key."""
-    return primary_key_violations(orders.distinct_rows(_raw(spark, data_dir)), "order_id", "line_no")
+    rows = orders.distinct_rows(_raw(spark, data_dir))
+    return primary_key_violations(rows, "order_id", "line_no")
 
 
 def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's first gender and age, and how many different pairs of them their rows give."""
+    """Each customer's first gender and age, and how many different pairs their rows give."""
     return orders.customers_with_variants(_every_row(spark, data_dir))
 
 

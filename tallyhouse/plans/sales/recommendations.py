@@ -53,9 +53,10 @@ def _neighbours(owned: DataFrame, sizes: DataFrame) -> DataFrame:
     history_slice = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / HISTORY_SLICE))
     history = Window.partitionBy("customer_id", history_slice).orderBy("line_no")
     steps = [step for step in range(-NEIGHBOUR_SPAN, NEIGHBOUR_SPAN + 1) if step]
+    near = F.array([F.lead("item", step).over(history) for step in steps])
     meetings = materialize(
         lookup(owned, sizes, ["customer_id"])
-        .select("item", F.array([F.lead("item", step).over(history) for step in steps]).alias("near"))
+        .select("item", near.alias("near"))
         .select("item", F.explode("near").alias("candidate"))
         .dropna()
         .groupBy("item", "candidate")

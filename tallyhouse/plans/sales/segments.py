@@ -46,7 +46,9 @@ def segment_customers(orders: DataFrame, k: int = SEGMENTS, seed: int = 1) -> Da
     if habits.isEmpty():
         return habits.withColumn("segment", F.lit(1))
     features = [F.log("order_count"), F.col("mean_quantity"), F.col("mean_price")]
-    points = habits.withColumn("features", array_to_vector(F.array(_standardized(habits, features))))
+    scaled = F.array(_standardized(habits, features))
+    points = habits.withColumn("features", array_to_vector(scaled))
     # The default block solver fails when there are fewer distinct points than segments.
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.005, solver="row").fit(points)
-    return model.transform(points).select(*habits.columns, (F.col("prediction") + 1).alias("segment"))
+    segment = (F.col("prediction") + 1).alias("segment")
+    return model.transform(points).select(*habits.columns, segment)

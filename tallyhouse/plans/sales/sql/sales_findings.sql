@@ -17,7 +17,8 @@ rivals (topic, label, figure, merit, tie_break) AS (
     SELECT 'top_product', product_name, sum(quantity)::DECIMAL(20, 2), sum(quantity), product_name
     FROM sales GROUP BY product_name
     UNION ALL
-    SELECT 'top_gender', gender, round(avg(order_total)::DECIMAL(20, 9), 2), avg(order_total), gender
+    SELECT 'top_gender', gender, round(avg(order_total)::DECIMAL(20, 9), 2), avg(order_total),
+        gender
     FROM sales GROUP BY gender)
 SELECT topic, label, figure::DECIMAL(20, 2) AS value
 FROM rivals

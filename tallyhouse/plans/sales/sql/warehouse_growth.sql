@@ -1,5 +1,6 @@
 WITH accepted AS (
-    SELECT *, 1 + (received_on >= '2024-07-01')::INT + (received_on >= '2024-12-01')::INT AS delivery
+    SELECT *,
+        1 + (received_on >= '2024-07-01')::INT + (received_on >= '2024-12-01')::INT AS delivery
     FROM (${filled_sales_rows})
     WHERE purchase_date IS NOT NULL AND length(customer_gender) <= 20
         AND length(product_name) <= 100 AND length(product_category) <= 50

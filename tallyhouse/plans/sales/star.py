@@ -49,7 +49,8 @@ DIM_REGION = TableSpec(
     max_lengths={"region": MAX_LENGTHS["shipping_region"]},
 )
 DIMENSIONS = {
-    spec.name: spec for spec in (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT, DIM_PAYMENT_METHOD, DIM_REGION)
+    spec.name: spec
+    for spec in (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT, DIM_PAYMENT_METHOD, DIM_REGION)
 }
 FACT_SALES = TableSpec(
     "fact_sales",
@@ -95,7 +96,7 @@ WIDE_COLUMNS = [
 
 
 def new_members(orders: DataFrame, spec: TableSpec, stored: DataFrame | None = None) -> DataFrame:
-    """The rows that ``orders`` add to a dimension; ids follow the stored ones by first appearance."""
+    """The rows that ``orders`` add to a dimension, numbered on by first appearance."""
     if spec is DIM_CUSTOMER:
         customers = customers_of(orders)
         return materialize(customers if stored is None else unseen(customers, stored, [spec.key]))

@@ -27,7 +27,9 @@ def score_samples(training: DataFrame, unseen: DataFrame) -> DataFrame:
     if good_share in (None, 0.0, 1.0):
         return unseen.withColumn("probability", F.lit(0.5 if good_share is None else good_share))
 
-    centred = [F.coalesce(F.col(name) - mean, F.lit(0.0)) for name, mean in zip(LAB_MEASURES, means)]
+    centred = [
+        F.coalesce(F.col(name) - mean, F.lit(0.0)) for name, mean in zip(LAB_MEASURES, means)
+    ]
     features = array_to_vector(F.array(centred)).alias("features")
     model = LogisticRegression().fit(training.select(features, label.alias("label")))
     scored = model.transform(unseen.select("*", features))

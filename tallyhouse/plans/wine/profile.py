@@ -62,7 +62,7 @@ def write_profile_report(readings: DataFrame, folder: str) -> DataFrame:
 
 
 def write_profile_report_of_csv(spark: SparkSession, path: str, folder: str) -> DataFrame:
-    """Profile semicolon-separated laboratory files. Bad lines go to the table ``rejected_lines``."""
+    """Profile semicolon-separated laboratory files. Bad lines go to ``rejected_lines``."""
     with scratch_scope(spark):
         records = inbox.scan(inbox.read_files(spark, path, "wine"), inbox.WINE)
         write_table(inbox.unreadable(records), f"{folder}/rejected_lines")

@@ -38,7 +38,9 @@ def wine_profile_report(spark: SparkSession, data_dir: str, folder: str | None =
     return profile.write_profile_report(readings, folder or scratch_path(spark, "wine-report"))
 
 
-def describe_numeric_table(spark: SparkSession, data_dir: str, table: str = "lineitem") -> DataFrame:
+def describe_numeric_table(
+    spark: SparkSession, data_dir: str, table: str = "lineitem"
+) -> DataFrame:
     """The exact summary of every numeric column of any table, with repeated rows counted once."""
     rows = read_table(spark, data_dir, table).distinct()
     return describe(rows).withColumnRenamed("measure", "column_name")

@@ -60,11 +60,13 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """Turn a few Python rows into a table that is part of the plan and needs no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = list(zip(*rows)) or [[] for _ in schema]
-    return spark.createDataFrame(pa.table([pa.array(each) for each in columns], schema.names), schema)
+    return spark.createDataFrame(pa.table(list(map(pa.array, columns)), schema.names), schema)
 
 
 def side_by_side(

@@ -76,7 +76,7 @@ def database_query_scan(
     query: str = LINES_WITH_ORDERS,
     split_by: str = "line_id",
 ) -> DataFrame:
-    """Mirror the purchase orders and their lines in a database, and read a query that runs there."""
+    """Mirror the purchase orders and their lines in a database; read a query that runs there."""
     database = database or Database.from_session(spark)
     database.create_tables(list(MIRRORED_TABLES.values()))
 

@@ -42,7 +42,7 @@ _BILLING_SCHEMAS = {
 def keep_purchases_imported(
     feed: DataFrame, erp: TableStore, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Import each delivery of purchase lines, and keep the ERP's ``VENDOR_TOTALS`` in step with it."""
+    """Import each delivery of purchase lines, and keep the ERP's ``VENDOR_TOTALS`` in step."""
 
     def import_delivery(rows: DataFrame, _: int) -> Changes:
         documents = import_purchases(erp, from_feed_table(rows, PURCHASES)).append
@@ -58,7 +58,10 @@ def keep_purchases_imported(
             lines.select(*stored.columns)
             .unionByName(stored)
             .groupBy("partner_id", "vendor_name")
-            .agg(F.bool_or("is_new").alias("is_new"), *[F.sum(name).alias(name) for name in figures])
+            .agg(
+                F.bool_or("is_new").alias("is_new"),
+                *[F.sum(name).alias(name) for name in figures],
+            )
         )
         return Changes(append=documents, replace={VENDOR_TOTALS: totals})
 
@@ -94,18 +97,23 @@ def _match_arrivals(store: TableStore, arrivals: DataFrame, batch_no: int) -> Ch
     names = touched.select("origin").distinct()
     earlier_bills = store[_BILLS_SEEN].join(names, "origin", "semi")
     totals = new_bills.unionByName(earlier_bills).groupBy("origin").agg(*_bill_totals())
-    statuses = lookup(touched, totals, ["origin"]).fillna(0).withColumns(
-        {
-            "status": F.when(F.col("posted_bills") > 0, "billed").otherwise("no_invoice"),
-            "days_to_bill": F.datediff("invoice_date", "order_date"),
-            "batch_no": F.lit(batch_no),
-        }
+    status = {
+        "status": F.when(F.col("posted_bills") > 0, "billed").otherwise("no_invoice"),
+        "days_to_bill": F.datediff("invoice_date", "order_date"),
+        "batch_no": F.lit(batch_no),
+    }
+    statuses = lookup(touched, totals, ["origin"]).fillna(0).withColumns(status)
+    return Changes(
+        append={_ORDERS_SEEN: new_orders, _BILLS_SEEN: new_bills, _STATUS_CHANGES: statuses}
     )
-    return Changes(append={_ORDERS_SEEN: new_orders, _BILLS_SEEN: new_bills, _STATUS_CHANGES: statuses})
 
 
 def keep_billing_status(
-    orders: DataFrame, bills: DataFrame, store: TableStore, checkpoint: str, every: str | None = None
+    orders: DataFrame,
+    bills: DataFrame,
+    store: TableStore,
+    checkpoint: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Match arriving posted bills with arriving orders by name, whichever comes first.
 

@@ -21,7 +21,8 @@ SHOP_DATES = [
     *[" 03/04/2023", "03/04/2023\n", "03/04/2023 10:00", "0", "", None],
 ]
 ARRIVALS = ["2023-04-10", "2023-04-11", "2024-06-30", "2024-07-01", "2024-12-01"]
-LABELS = ["Norte"] * 8 + ["norte", "Norte ", "Sur", "0", "", "é", "e\u0301", "\uffee", "🍷" * 20, None]
+LABELS = ["Norte"] * 8 + ["norte", "Norte ", "Sur", "0", ""]
+LABELS += ["é", "é", "￮", "🍷" * 20, None]
 LONG_LABELS = LABELS * 2 + ["x" * 21, "x" * 50, "x" * 51, "x" * 101]
 MONEY = ["1.50"] * 3 + ["0", "-2.25", "2.25", "19.99", "250", "99999.99", None]
 
@@ -41,8 +42,8 @@ QUANTITIES = ["1", "1", "2", "-1", "0", "0.5", "99999999.99"]
 READINGS = [1.0] * 6 + [0.0, -0.0, 0.1, 0.3, 0.7, 1.1, 2.5, 40.0, -9.0, NAN, INF, -INF, None]
 
 CSV_FIELDS = ["1", "-7", "007", "1.5", '"2"', "Cable", "Cámara", "2024-02-29", "", '""'] * 5
-CSV_FIELDS += ["NA", '"NULL"', '"a,b;c"', '"a ""b"""', " 3 ", "1e5", "1.234", "3000000000", "9" * 19]
-CSV_FIELDS += ['"cut', 'a"b', '"a"b', "back\\slash"]
+CSV_FIELDS += ["NA", '"NULL"', '"a,b;c"', '"a ""b"""', " 3 ", "1e5", "1.234", "3000000000"]
+CSV_FIELDS += ["9" * 19, '"cut', 'a"b', '"a"b', "back\\slash"]
 FEED_WIDTHS = {"shop": 12, "wine": 12, "purchases": 6, "sales": 6, "employees": 5, "products": 6}
 
 # By table, what the columns after the first draw from.

@@ -22,7 +22,9 @@ _FROM_LITERAL = {
 }
 
 
-def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence | Mapping]) -> DataFrame:
+def frame(
+    spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence | Mapping]
+) -> DataFrame:
     """A table from tuples, or dicts whose absent columns are null. Dates and money may be text.
 
     ``schema`` may also be the name of an input table.

@@ -29,7 +29,8 @@ def test_a_query_is_written_whole(spark, run, small_dir, tmp_path):
 def test_sales_go_from_files_to_report(spark, run, small_dir, tmp_path):
     sales = read_table(spark, small_dir, "shop_orders").drop("line_no", "received_on")
     write_csv(sales, str(tmp_path / "files"))
-    assert "|fact_sales|true|0|" in run("warehouse", "create", "shop", "--location", tmp_path / "db")
+    location = tmp_path / "database"
+    assert "|fact_sales|true|0|" in run("warehouse", "create", "shop", "--location", location)
     assert "|fact_sales|true|0|" not in run("load-sales", tmp_path / "files", "shop")
     assert "|top_category|" in run("report-sales", "shop", tmp_path / "report")
     assert "|fact_sales|false|NULL|" in run("warehouse", "drop", "shop")

@@ -27,7 +27,7 @@ LINES = [
     (30, "Known", "Cable", "0.5", "5.35", "999", "2024-03-01"),
     (40, "Known", "Cable", "0.5", "5.35", "999", "2024-03-01"),
 ]
-BUSINESS_TABLES = [*tables.EXTRACTS, tables.EMPLOYEES, tables.SALES_ORDERS, tables.SALES_ORDER_LINES]
+BUSINESS_TABLES = [name for name in tables.SCHEMAS if name.startswith("erp_")]
 
 
 def erp_with(spark, folder, rows: dict[str, list]):
@@ -42,7 +42,10 @@ def contents(erp, names=BUSINESS_TABLES) -> dict[str, list]:
 
 
 def test_a_purchase_line_becomes_one_document_of_each_kind(spark, tmp_path):
-    standing = {tables.ORDERS: [(99999, "P99999", 4, DAY, "cancel")], tables.RECEIPTS: [(7, None, None)]}
+    standing = {
+        tables.ORDERS: [(99999, "P99999", 4, DAY, "cancel")],
+        tables.RECEIPTS: [(7, None, None)],
+    }
     erp = erp_with(spark, tmp_path, MASTER_DATA | standing)
     lines = from_feed_table(frame(spark, "purchase_feed", LINES), PURCHASES)
     added = erp.run_once("file 1", lambda: import_purchases(erp, lines))
@@ -87,7 +90,10 @@ def half_done(spark, tmp_path):
             ],
             tables.RECEIPTS: [(1, "P2", "ready"), (2, "P3", "done"), (3, "P1", "cancel")],
             tables.RECEIPT_LINES: [(1, 1, 2, 0), (2, 2, 2, 4), (3, 3, 2, 9)],
-            tables.BILLS: [(1, "P3", 4, None, None, 40, "draft"), (2, "P2", 4, None, None, 1, "cancel")],
+            tables.BILLS: [
+                (1, "P3", 4, None, None, 40, "draft"),
+                (2, "P2", 4, None, None, 1, "cancel"),
+            ],
         },
     )
 
@@ -103,7 +109,7 @@ def test_resuming_finishes_each_order_from_where_it_stopped(half_done):
     half_done.run_once(None, lambda: workflow.resume_workflow(half_done))
     stored = contents(half_done)
     assert [order[-1] for order in stored[tables.ORDERS]] == ["purchase"] * 3 + ["draft"]
-    assert [receipt[-1] for receipt in stored[tables.RECEIPTS]] == ["done", "done", "cancel", "done"]
+    assert [row[-1] for row in stored[tables.RECEIPTS]] == ["done", "done", "cancel", "done"]
     assert [line[-1] for line in stored[tables.RECEIPT_LINES]] == [5, 4, 9, 3, 1]
     assert stored[tables.BILLS] == [
         (1, "P3", 4, DAY, DAY, 40, "posted"),
@@ -151,7 +157,7 @@ def test_a_stopped_full_load_goes_on_after_its_last_stage(spark, small_dir, tmp_
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setitem(full_load.STAGES, SALES, stop)
         queries.erp_full_load(spark, small_dir, stopped)
-    reports = [rows_of(queries.erp_full_load(spark, small_dir, folder)) for folder in (whole, stopped)]
+    reports = [rows_of(queries.erp_full_load(spark, small_dir, each)) for each in (whole, stopped)]
 
     assert reports[0] == reports[1]
     names = [*BUSINESS_TABLES, tables.QUARANTINE]

@@ -22,7 +22,7 @@ from tests.support import assert_same_rows, frame, rows_of
 
 def test_any_text_survives_an_export(spark, tmp_path):
     rng = random.Random(1)
-    pieces = ["a", " ", ",", '"', "\\", "\n", "\r", "\r\n", "\t", "#", "NA", "é", "🍷", "\ufeff", "\0"]
+    pieces = [*'a ,"\\\n\r\t#é🍷﻿\0', "\r\n", "NA"]
     rows = [["".join(rng.choices(pieces, k=rng.randrange(4))) for _ in "ab"] for _ in range(3000)]
     rows += [[None, None], ["x" * 100_000, None]]
     write_csv(frame(spark, "a string, b string", rows), str(tmp_path))
@@ -60,7 +60,8 @@ def test_types_are_inferred_past_missing_words(spark, tmp_path):
     assert rows_of(table) == [(2023, None, 'a "b"; c'), (None, 7.5, "1")]
 
     declared = StructType.fromDDL("note int, `fixed acidity` decimal(3,1)")
-    assert rows_of(read_csv(spark, str(tmp_path), declared, ";")) == [(1, Decimal("7.5")), (None, None)]
+    typed = read_csv(spark, str(tmp_path), declared, ";")
+    assert rows_of(typed) == [(1, Decimal("7.5")), (None, None)]
 
 
 @pytest.mark.parametrize("split_bytes", ["700", "128m"])
@@ -92,7 +93,9 @@ def test_fields_of_real_files_are_found_by_their_header(spark, tmp_path):
     assert rows_of(inbox.unreadable(records), "reason") == [("bad_header",), ("malformed",)]
 
 
-@pytest.mark.parametrize("scan", [queries.shop_csv_scan, queries.wine_csv_scan, queries.order_csv_scan])
+@pytest.mark.parametrize(
+    "scan", [queries.shop_csv_scan, queries.wine_csv_scan, queries.order_csv_scan]
+)
 def test_scans_quarantine_their_bad_lines_as_they_came(spark, odd_dir, tmp_path, scan):
     bad = scan(spark, odd_dir, str(tmp_path)).where("status <> 'ok'").select("line_no", "status")
     expected = spark.read.parquet(f"{odd_dir}/inbox_lines.parquet").join(bad, "line_no")
@@ -149,8 +152,9 @@ def test_the_database_enforces_keys_and_references(spark, database):
     database.append(frame(spark, DIM_REGION.schema, [(1, "West")]), DIM_REGION)
     with pytest.raises(Exception, match="duplicate key"):
         database.append(frame(spark, DIM_REGION.schema, [(1, "East")]), DIM_REGION)
+    orphan = frame(spark, FACT_SALES.schema, [{"order_id": 1, "region_id": 2}])
     with pytest.raises(Exception, match="foreign key"):
-        database.append(frame(spark, FACT_SALES.schema, [{"order_id": 1, "region_id": 2}]), FACT_SALES)
+        database.append(orphan, FACT_SALES)
 
 
 def test_a_divided_read_loses_no_row(spark, database):
@@ -164,7 +168,7 @@ def test_a_divided_read_loses_no_row(spark, database):
 
 def test_connection_settings_come_from_the_session_and_are_not_shown(spark):
     # The address and the password are made up for the test.
-    given = {"url": "jdbc:postgresql://db.example.com/shop", "password": "hunter2", "connections": "3"}
+    given = {"url": "jdbc:postgresql://example.com/shop", "password": "hunter2", "connections": "3"}
     with default_settings(spark, {SETTINGS_PREFIX + key: value for key, value in given.items()}):
         database = Database.from_session(spark)
     assert database == Database(spark, given["url"], {"password": "hunter2"}, 3)

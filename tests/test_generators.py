@@ -105,7 +105,8 @@ def test_generated_files_fill_an_empty_erp_without_a_reject(spark, tmp_path):
         full_load.load_csv(erp, feed, str(tmp_path / feed))
 
     counts = dict(erp.row_counts().collect())
-    expected = {tables.EMPLOYEES: 70, tables.PRODUCTS: 80, tables.BILLS: 100, tables.SALES_ORDERS: 200}
-    assert expected.items() <= counts.items() and counts[tables.QUARANTINE] == 0
+    assert (counts[tables.EMPLOYEES], counts[tables.PRODUCTS]) == (70, 80)
+    assert (counts[tables.BILLS], counts[tables.SALES_ORDERS]) == (100, 200)
+    assert counts[tables.QUARANTINE] == 0
     assert audits.broken_references(erp).isEmpty()
     assert set(rows_of(audits.three_way_match(erp), "verdict")) == {("matched",)}

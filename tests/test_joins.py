@@ -78,7 +78,8 @@ def test_a_small_delivery_is_checked_without_shuffling_the_history(spark):
 
 
 def test_the_value_in_force_is_the_latest_on_or_before_the_day(spark):
-    history = frame(spark, "k int, day date, cost int", [(1, "2024-01-05", 10), (1, "2024-01-09", 8)])
+    prices = [(1, "2024-01-05", 10), (1, "2024-01-09", 8)]
+    history = frame(spark, "k int, day date, cost int", prices)
     asked = [(1, date(2024, 1, day)) for day in (4, 5, 8, 9, 30)] + [(2, date(2024, 1, 30))]
     found = lookup_as_of(frame(spark, "k int, day date", asked), history, ["k"], "day", "cost")
     assert [cost for _, _, cost in rows_of(found)] == [None, 10, 10, 8, 8, None]

@@ -1,4 +1,4 @@
-"""Fuzzy names, connected groups and shared baskets, against comparing everything with everything."""
+"""Fuzzy names, connected groups and shared baskets, against brute force."""
 
 from __future__ import annotations
 

@@ -49,7 +49,8 @@ def test_the_classifier_ranks_as_well_as_newtons_method(spark, medium_dir):
 def test_held_out_grades_do_not_reach_the_classifier(spark, odd_dir):
     samples = wine.wine_deduplicate(spark, odd_dir)
     regraded = samples.withColumn("quality", F.expr("if(line_no % 5 = 0, 9, quality)"))
-    before, after = (dict(rows_of(score_held_out(s), "line_no", "probability")) for s in (samples, regraded))
+    before = dict(rows_of(score_held_out(samples), "line_no", "probability"))
+    after = dict(rows_of(score_held_out(regraded), "line_no", "probability"))
     assert after == approx(before, abs=1e-4)
     assert all(0 <= probability <= 1 for probability in before.values())
 
@@ -95,21 +96,27 @@ def test_the_forecast_beats_last_years_mean(spark, medium_dir):
     days = sales.category_demand_forecast(spark, medium_dir).toPandas()
     flat = days.category.map(dict(means)).fillna(0)
     assert set(days.groupby("category").size()) == {31}
-    assert ((days.forecast_units - days.actual_units) ** 2).sum() <= 0.8 * ((flat - days.actual_units) ** 2).sum()
+    error = ((days.forecast_units - days.actual_units) ** 2).sum()
+    assert error <= 0.8 * ((flat - days.actual_units) ** 2).sum()
 
 
 def test_the_forecast_learns_weekday_and_season_from_the_past_alone(spark):
     days = [date(2023, 1, 1) + timedelta(offset) for offset in range(700)]
-    history = [("toys", day, (30 if day.weekday() == 5 else 10) * (1 + day.month // 12)) for day in days]
+    history = [
+        ("toys", day, (30 if day.weekday() == 5 else 10) * (2 if day.month == 12 else 1))
+        for day in days
+    ]
     future = [("toys", "2024-12-02", 999), ("new", "2024-12-02", 5)]
     orders = frame(spark, DAILY_SALES, history + future)
-    forecast = {row.sales_date.day: row for row in forecast_units(orders, date(2024, 12, 1), 28).collect()}
+    december = forecast_units(orders, date(2024, 12, 1), 28)
+    forecast = {row.sales_date.day: row for row in december.collect()}
     assert forecast[2][:3] == ("toys", date(2024, 12, 2), 999)
     assert (forecast[2].forecast_units, forecast[7].forecast_units) == approx((20, 60), rel=0.05)
 
 
 def test_forecasts_are_never_negative(spark, odd_dir):
-    returns = forecast_units(frame(spark, DAILY_SALES, [("a", "2024-11-30", -4)]), date(2024, 12, 1), 2)
+    only_returns = frame(spark, DAILY_SALES, [("a", "2024-11-30", -4)])
+    returns = forecast_units(only_returns, date(2024, 12, 1), 2)
     assert rows_of(returns, "forecast_units") == [(0.0,), (0.0,)]
     forecasts = sales.category_demand_forecast(spark, odd_dir).toPandas().forecast_units
     assert np.isfinite(forecasts).all() and (forecasts >= 0).all()

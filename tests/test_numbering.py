@@ -14,7 +14,8 @@ from tests.support import frame, plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
-POSITIONS = sorted([-(2**63), 2**63 - 1, *range(300), *random.Random(1).sample(range(10**3, 10**15), 300)])
+FAR_APART = random.Random(1).sample(range(10**3, 10**15), 300)
+POSITIONS = sorted([-(2**63), 2**63 - 1, *range(300), *FAR_APART])
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
@@ -36,7 +37,8 @@ def test_totals_run_across_ranges(spark):
 
 
 def test_keys_are_numbered_by_first_appearance(spark):
-    rows = frame(spark, "line int, region string", enumerate(["West", "East", "West", None, "North"]))
+    regions = ["West", "East", "West", None, "North"]
+    rows = frame(spark, "line int, region string", enumerate(regions))
     keys = surrogate_keys(rows, ["region"], "line", "id")
     assert rows_of(keys) == [(1, "West"), (2, "East"), (3, None), (4, "North")]
 
@@ -44,7 +46,8 @@ def test_keys_are_numbered_by_first_appearance(spark):
 def test_known_keys_are_skipped_and_their_ids_continued(spark):
     rows = frame(spark, "line int, region string", enumerate(["West", None, "East", "North"]))
     known = frame(spark, "id int, region string", [(9, "East"), (3, None), (4, None)])
-    assert rows_of(surrogate_keys(rows, ["region"], "line", "id", known)) == [(10, "West"), (11, "North")]
+    keys = surrogate_keys(rows, ["region"], "line", "id", known)
+    assert rows_of(keys) == [(10, "West"), (11, "North")]
 
 
 def test_an_empty_table_has_highest_id_zero(spark):

@@ -39,14 +39,15 @@ def test_describe_agrees_with_numpy(spark, rng):
     }
     for name, n, *figures in describe(table(spark, **columns)).collect():
         values = columns[name]
-        expected = [values.mean(), values.std(ddof=1), *np.quantile(values, [0, 0.25, 0.5, 0.75, 1])]
+        spread = np.quantile(values, [0, 0.25, 0.5, 0.75, 1])
+        expected = [values.mean(), values.std(ddof=1), *spread]
         assert (n, figures) == (1001, approx(expected, rel=1e-11))
 
 
 def test_describe_finds_numeric_columns_of_any_name(spark):
     rows = [(1.0, "a", None), (float("nan"), "b", None), (float("inf"), "c", None)]
     summary = describe(frame(spark, "`free so2.mg` double, note string, value int", rows))
-    assert rows_of(summary.withColumn("line", summary_line()), "measure", "n", "median", "line") == [
+    assert rows_of(summary.select("measure", "n", "median", summary_line())) == [
         ("free so2.mg", 1, 1.0, "free so2.mg: mean = 1.00, standard deviation = n/a"),
         ("value", 0, None, "value: mean = n/a, standard deviation = n/a"),
     ]
@@ -83,7 +84,8 @@ def test_density_agrees_with_the_sum_over_all_values(spark, rng, cells, toleranc
     values = np.append(rng.lognormal(3, 1, 3000), 20_000)
     grid = np.linspace(values.min(), values.max(), 200)
     h = values.std(ddof=1) * len(values) ** -0.2
-    true = np.exp(-(((grid[:, None] - values) / h) ** 2) / 2).mean(axis=1) / (h * np.sqrt(2 * np.pi))
+    kernels = np.exp(-(((grid[:, None] - values) / h) ** 2) / 2)
+    true = kernels.mean(axis=1) / (h * np.sqrt(2 * np.pi))
     curve = kernel_density(counts(spark, x=values), cells_per_bandwidth=cells)
     x, density = zip(*rows_of(curve, "x", "density"))
     assert x == approx(grid)

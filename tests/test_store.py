@@ -32,8 +32,9 @@ def test_runs_append_or_replace_and_are_made_once(spark, open_store):
 def test_a_run_that_fails_on_one_table_changes_none(spark, open_store):
     open_store().run_once("first", lambda: Changes(append={"a": spark.range(1)}))
     failing = spark.range(1).select(F.raise_error("disk full").alias("id"))
+    changes = Changes(replace={"a": spark.range(9), "b": failing})
     with pytest.raises(Exception, match="disk full"):
-        open_store().run_once("second", lambda: Changes(replace={"a": spark.range(9), "b": failing}))
+        open_store().run_once("second", lambda: changes)
     assert rows_of(open_store().row_counts()) == [("a", 1), ("b", 0)]
     assert not open_store().has_run("second")
 

@@ -93,10 +93,12 @@ def test_the_star_takes_each_delivery_once(spark, inbox):
 
 def test_a_new_vendor_is_reused_by_later_deliveries(spark, inbox):
     catalogue = frame(spark, tables.PRODUCTS, [{"product_id": 1, "name": "Cable"}])
-    tables.open_erp(spark, inbox.output).run_once(None, lambda: Changes({tables.PRODUCTS: catalogue}))
+    opening = Changes(append={tables.PRODUCTS: catalogue})
+    tables.open_erp(spark, inbox.output).run_once(None, lambda: opening)
     for line_no, product in enumerate(["Cable", "Hovercraft", "Cable"]):
         erp = tables.open_erp(spark, inbox.output)
-        stream = inbox.deliver("purchase_feed", (line_no, "Acme", product, "2", "3", None, "2024-03-01"))
+        line = (line_no, "Acme", product, "2", "3", None, "2024-03-01")
+        stream = inbox.deliver("purchase_feed", line)
         purchases.keep_purchases_imported(stream, erp, inbox.checkpoint).awaitTermination()
         inbox.lose_last_commit()
     assert rows_of(erp[tables.VENDOR_TOTALS]) == [(1, "Acme", True, 2, 1, 12)]

@@ -74,7 +74,8 @@ def test_rejects_are_quarantined_with_load_and_reason(warehouse):
 
 
 def test_a_later_load_reuses_keys_and_changes_no_stored_row(warehouse):
-    assert rows_of(warehouse.table("dim_region")) == [(1, "West", 1), (2, "East", 1), (3, "North", 2)]
+    regions = rows_of(warehouse.table("dim_region"))
+    assert regions == [(1, "West", 1), (2, "East", 1), (3, "North", 2)]
     assert rows_of(warehouse.table("dim_customer")) == [(7, "F", 30, 1), (8, "F", 0, 1)]
     assert rows_of(warehouse.table("fact_sales"))[-1] == (5, 1, 7, 2, 1, 3, 2, Decimal(10), 2)
 
@@ -181,5 +182,6 @@ def test_csv_files_load_with_their_bad_lines_quarantined(spark, tmp_path):
 def test_the_report_writes_every_section_and_names_its_winners(warehouse, tmp_path):
     findings = {row.topic: row for row in write_sales_report(warehouse, str(tmp_path)).collect()}
     assert {path.name for path in tmp_path.iterdir()} == {*SECTIONS, "findings"}
-    assert findings["top_region"].finding == "East is the region that buys most, with sales of 25.00."
+    sentence = findings["top_region"].finding
+    assert sentence == "East is the region that buys most, with sales of 25.00."
     assert len(findings) == 6 and all(row.label in row.finding for row in findings.values())
