@@ -24,6 +24,7 @@ from tallyhouse.plans.wine.profile import write_profile_report_of_csv
 from tallyhouse.session import build_session
 from tallyhouse.sources import queries as source_queries
 from tallyhouse.sources.csv_files import read_csv
+from tallyhouse.streaming import jobs
 from tallyhouse.streaming import queries as streaming_queries
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -44,6 +45,15 @@ _WORKFLOW_STEPS = {
     "resume": workflow.resume_workflow,
 }
 
+_STREAMS = {
+    "distinct-sales": jobs.DISTINCT_SALES,
+    "warehouse": jobs.WAREHOUSE,
+    "monthly-sales": jobs.MONTHLY_SALES,
+    "purchases": jobs.PURCHASES,
+    "billing": jobs.BILLING,
+    "wine-summary": jobs.WINE_SUMMARY,
+}
+
 
 def named_queries() -> dict[str, Query]:
     """The functions of the ``queries`` modules that run on a data folder."""
@@ -93,6 +103,17 @@ def _import(spark: SparkSession, args: Namespace) -> DataFrame:
     return full_load.load_csv(erp, args.feed, args.files, args.run_id)
 
 
+def _load_erp(spark: SparkSession, args: Namespace) -> DataFrame:
+    return erp_queries.erp_full_load(spark, args.data_dir, args.erp_dir)
+
+
+def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    job = _STREAMS[args.job]
+    target = job.open_target(spark, args.target)
+    job.start(args.inbox, target, args.checkpoint, args.every).awaitTermination()
+    return target.inventory() if isinstance(target, Warehouse) else target.row_counts()
+
+
 def _workflow(spark: SparkSession, args: Namespace) -> DataFrame:
     erp = open_erp(spark, args.erp_dir, args.extracts)
     return erp.run_once(None, lambda: _WORKFLOW_STEPS[args.step](erp)).row_counts()
@@ -110,9 +131,9 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyhouse", description="Retail data jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, purpose: str, catalog: bool = False) -> ArgumentParser:
+    def command(name: str, run: Callable, purpose: str) -> ArgumentParser:
         subparser = commands.add_parser(name, help=purpose, description=purpose)
-        subparser.set_defaults(run=run, uses_catalog=catalog)
+        subparser.set_defaults(run=run)
         return subparser
 
     query = command("query", _query, "run a named query on a folder of Parquet tables")
@@ -120,16 +141,16 @@ def _parser() -> ArgumentParser:
     query.add_argument("data_dir")
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
 
-    warehouse = command("warehouse", _warehouse, "manage the star's tables", catalog=True)
+    warehouse = command("warehouse", _warehouse, "manage the star's tables")
     warehouse.add_argument("action", choices=["create", "verify", "drop"])
     warehouse.add_argument("database")
     warehouse.add_argument("--location", help="the folder of a new database")
 
-    load = command("load-sales", _load_sales, "add sales CSV files to the star", catalog=True)
+    load = command("load-sales", _load_sales, "add sales CSV files to the star")
     load.add_argument("files")
     load.add_argument("database")
 
-    report = command("report-sales", _report_sales, "analyse the stored star", catalog=True)
+    report = command("report-sales", _report_sales, "analyse the stored star")
     report.add_argument("database")
     report.add_argument("folder")
 
@@ -154,6 +175,17 @@ def _parser() -> ArgumentParser:
     for loading in (load, importing):
         loading.add_argument("--run-id", help="names the delivery; by default its content does")
 
+    whole = command("load-erp", _load_erp, "load all feeds of a data folder's inbox into the ERP")
+    whole.add_argument("data_dir")
+    whole.add_argument("erp_dir")
+
+    stream = command("stream", _stream, "keep a result current as Parquet files arrive")
+    stream.add_argument("job", choices=list(_STREAMS))
+    stream.add_argument("inbox", help="holds a folder of arriving files for each input table")
+    stream.add_argument("target", help="the folder to keep, or the warehouse's database")
+    stream.add_argument("checkpoint")
+    stream.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")
+
     generate = command("generate", _generate, "write invented shop data as CSV files")
     generate.add_argument("kind", choices=["shop", "baskets"])
     generate.add_argument("folder")
@@ -167,6 +199,9 @@ def _parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and print the first rows of its result."""
     args = _parser().parse_args(argv)
+    uses_catalog = args.run in (_warehouse, _load_sales, _report_sales) or (
+        args.run is _stream and _STREAMS[args.job] is jobs.WAREHOUSE
+    )
     # Spark's default catalog forgets its tables when the process ends.
-    settings = {"spark.sql.catalogImplementation": "hive"} if args.uses_catalog else {}
+    settings = {"spark.sql.catalogImplementation": "hive"} if uses_catalog else {}
     args.run(build_session(settings=settings), args).show(truncate=False)

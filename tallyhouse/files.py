@@ -48,14 +48,13 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def require_replaceable(spark: SparkSession, folder: str, extension: str) -> None:
-    """Refuse an output folder that holds anything but an earlier output of the same format."""
+def holds_only_output(spark: SparkSession, folder: str, extension: str) -> bool:
+    """Tell whether a folder is absent, or holds nothing but what Spark writes in one format."""
     file_system, target = _locate(spark, folder)
     if not file_system.exists(target):
-        return
-    own_files = f"/{{part-*.{extension},.part-*.crc,_SUCCESS,._SUCCESS.crc,_temporary}}"
-    if len(file_system.listStatus(target)) != len(file_system.globStatus(target.suffix(own_files))):
-        raise FileExistsError(f"{folder} holds other files than an earlier {extension} output")
+        return True
+    output = target.suffix(f"/{{part-*.{extension},.part-*.crc,_SUCCESS,._SUCCESS.crc,_temporary}}")
+    return len(file_system.listStatus(target)) == len(file_system.globStatus(output))
 
 
 class TemporaryFolder:

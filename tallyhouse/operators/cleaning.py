@@ -8,6 +8,7 @@ repeated a billion times costs one shuffled row per task.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,3 +67,12 @@ def select_as(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
 def where_equal(df: DataFrame, column: str, *values: object) -> DataFrame:
     """Keep the rows whose ``column`` is exactly one of ``values``; case and spaces count."""
     return df.where(named(column).isin(*values))
+
+
+def split_at(df: DataFrame, column: str, starts: Sequence) -> list[DataFrame]:
+    """Split a table by a column without nulls; a new part begins at each rising value given."""
+    parts = []
+    for start, end in pairwise([None, *starts, None]):
+        part = df if start is None else df.where(named(column) >= start)
+        parts.append(part if end is None else part.where(named(column) < end))
+    return parts

@@ -14,7 +14,7 @@ from tallyhouse.plans.erp.order_lines import PURCHASES, SALES, from_inbox
 from tallyhouse.plans.erp.tables import Erp
 from tallyhouse.scratch import scratch_scope
 from tallyhouse.sources.inbox import read_files
-from tallyhouse.sources.store import Changes, TableStore, fingerprint
+from tallyhouse.sources.store import Changes, TableStore, content_id
 
 # What is done with each feed, in the order of a full load: orders need their products.
 STAGES: dict[str, Callable[[Erp, DataFrame], Changes]] = {
@@ -33,7 +33,7 @@ def load_inbox(
     Each stage is stored whole or not at all. The delivery is known by ``run_id``, by default by its
     content, so a restart goes on after the last stored stage.
     """
-    run_id = run_id or fingerprint(lines.select("line_no", "body"))
+    run_id = run_id or content_id(lines.select("line_no", "body"))
     counts = []
     for feed in feeds:
         written = erp.run_once(f"{feed} {run_id}", partial(STAGES[feed], erp, lines))

@@ -17,7 +17,7 @@ from tallyhouse.plans.erp import audits, catalogue, imports, master_data, stock,
 from tallyhouse.plans.erp.full_load import load_inbox
 from tallyhouse.plans.erp.order_lines import PURCHASES, SALES, from_feed_table
 from tallyhouse.scratch import scratch_path
-from tallyhouse.sources.store import Changes, TableStore, fingerprint
+from tallyhouse.sources.store import Changes, TableStore, content_id
 from tallyhouse.sources.tables import read_table
 
 
@@ -53,7 +53,7 @@ def _apply(
     erp: TableStore, job: Callable[..., Changes], *inputs: DataFrame
 ) -> Mapping[str, DataFrame]:
     """Store a job's changes once per input; a job without input is safe to run at any time."""
-    run_id = " ".join([job.__name__, *map(fingerprint, inputs)]) if inputs else None
+    run_id = " ".join([job.__name__, *map(content_id, inputs)]) if inputs else None
     return erp.run_once(run_id, lambda: job(erp, *inputs))
 
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
+from tallyhouse.operators.cleaning import split_at
 from tallyhouse.operators.constraints import primary_key_violations, rule_violations
 from tallyhouse.operators.distributions import kernel_density
 from tallyhouse.operators.quantiles import value_counts
@@ -28,6 +28,7 @@ from tallyhouse.plans.sales.warehouse import Warehouse, append_to_database, reco
 from tallyhouse.scratch import materialize, scratch_path
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.jdbc import Database
+from tallyhouse.sources.store import content_id
 from tallyhouse.sources.tables import read_table
 
 # The days on which the second and the third delivery of the incremental load begin.
@@ -121,13 +122,9 @@ def warehouse_incremental_load(
 ) -> DataFrame:
     """Load the sales file in deliveries, by day of arrival, and show how each table grew."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    for start, end in pairwise([None, *delivery_starts, None]):
-        delivery = _raw(spark, data_dir)
-        if start:
-            delivery = delivery.where(F.col("received_on") >= start)
-        if end:
-            delivery = delivery.where(F.col("received_on") < end)
-        warehouse.load(delivery, run_id=f"{data_dir}, received {start or ''}..{end or ''}")
+    deliveries = split_at(_raw(spark, data_dir), "received_on", delivery_starts)
+    for number, delivery in enumerate(deliveries, start=1):
+        warehouse.load(delivery, run_id=f"delivery {number} {content_id(delivery)}")
     return warehouse.growth()
 
 

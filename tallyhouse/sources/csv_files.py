@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.files import require_replaceable
+from tallyhouse.files import holds_only_output
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.csv_fields import BYTE_ORDER_MARK, MISSING_WORDS, inferred_type
 from tallyhouse.operators.cleaning import select_as
@@ -29,20 +29,22 @@ def write_csv(
     folder: str,
     header: Mapping[str, str] | None = None,
     byte_order_mark: bool = True,
+    replace: bool = False,
 ) -> None:
-    """Write UTF-8 RFC 4180 files, each with the header, replacing an earlier export in ``folder``.
+    """Write UTF-8 RFC 4180 files, each with the header, to a new ``folder``.
 
     ``header`` picks the columns and gives their titles. Text is written as it is, outer spaces
-    included. The byte-order mark makes spreadsheets read accents correctly. A folder that holds
-    other files is refused.
+    included. The byte-order mark makes spreadsheets read accents correctly. With ``replace`` the
+    folder may hold an earlier export, but nothing else.
     """
-    require_replaceable(df.sparkSession, folder, "csv")
+    if replace and not holds_only_output(df.sparkSession, folder, "csv"):
+        raise FileExistsError(f"{folder} holds other files than an earlier export")
     titled = select_as(df, header) if header else df
     if byte_order_mark:
         titled = titled.toDF(BYTE_ORDER_MARK + titled.columns[0], *titled.columns[1:])
     titled.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
         folder,
-        mode="overwrite",
+        mode="overwrite" if replace else "errorifexists",
         header=True,
         escape='"',
         emptyValue="",

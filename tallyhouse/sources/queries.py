@@ -13,7 +13,7 @@ from tallyhouse.sources.csv_files import read_export, write_csv
 from tallyhouse.sources.headers import PURCHASE_HEADER
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.schemas import DAY, ID, columns
-from tallyhouse.sources.tables import read_table, write_table
+from tallyhouse.sources.tables import append_missing, read_table
 
 MIRRORED_TABLES = {
     "erp_purchase_orders": TableSpec(
@@ -33,9 +33,9 @@ LINES_WITH_ORDERS = """
 
 
 def _quarantine(records: DataFrame, folder: str | None) -> DataFrame:
-    """Write the lines that aren't ``ok`` to the quarantine; return all without their raw text."""
+    """Add the lines that aren't ``ok`` to the quarantine; return all without their raw text."""
     folder = folder or scratch_path(records.sparkSession, "quarantine")
-    write_table(inbox.unreadable(records), folder)
+    append_missing(inbox.unreadable(records), folder)
     return records.drop("file_name", "body")
 
 
@@ -63,9 +63,9 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_csv_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Export the purchase lines as CSV, and return what the written files hold."""
+    """Export the purchase lines as CSV in place of an earlier export; return what it holds."""
     folder = folder or scratch_path(spark, "purchases")
-    write_csv(read_table(spark, data_dir, "purchase_feed"), folder, PURCHASE_HEADER)
+    write_csv(read_table(spark, data_dir, "purchase_feed"), folder, PURCHASE_HEADER, replace=True)
     return read_export(spark, folder, list(PURCHASE_HEADER))
 
 

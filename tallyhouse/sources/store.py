@@ -32,7 +32,7 @@ class Changes:
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
 
 
-def fingerprint(df: DataFrame) -> str:
+def content_id(df: DataFrame) -> str:
     """A name for the content of ``df``, by which a restarted job recognises its input."""
     rows, checksum = df.agg(F.count("*"), F.sum(row_hash(df.columns).cast("decimal(28,0)"))).first()
     return f"{rows}:{checksum or 0}"

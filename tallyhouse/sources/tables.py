@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.files import require_replaceable
+from tallyhouse.files import exists
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.schemas import TABLE_SCHEMAS
 
@@ -30,18 +30,25 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def write_table(df: DataFrame, folder: str) -> DataFrame:
-    """Write a Parquet table in place of an earlier one, and return it as stored.
-
-    A folder that holds other files is refused.
-    """
-    require_replaceable(df.sparkSession, folder, "parquet")
-    df.write.parquet(folder, mode="overwrite")
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+def append_missing(df: DataFrame, folder: str) -> None:
+    """Add to a Parquet table those rows that it doesn't hold yet, so that a rerun adds none."""
+    spark = df.sparkSession
+    if exists(spark, folder):
+        df = df.subtract(spark.read.schema(df.schema).parquet(folder))
+    df.write.parquet(folder, mode="append")
 
 
 def write_report(
     spark: SparkSession, folder: str, tables: Mapping[str, Callable[[], DataFrame]]
 ) -> dict[str, DataFrame]:
-    """Build the tables side by side, and ``write_table`` each to ``folder/<name>``."""
-    return side_by_side(spark, lambda name: write_table(tables[name](), f"{folder}/{name}"), tables)
+    """Build the tables side by side, write each to ``folder/<name>``, and return them as stored.
+
+    An earlier report in the same folder is an error, and stays as it is.
+    """
+
+    def write(name: str) -> DataFrame:
+        table, path = tables[name](), f"{folder}/{name}"
+        table.write.parquet(path)
+        return spark.read.schema(table.schema).parquet(path)
+
+    return side_by_side(spark, write, tables)

@@ -1,78 +1,54 @@
-"""Streaming jobs, backfilled from the tables of a data folder. Each returns its final result."""
+"""Streaming jobs, replayed over the tables of a data folder. Each returns its final result."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.plans.erp.tables import BILLS, ORDERS, VENDOR_TOTALS, open_erp
+from tallyhouse.plans.erp.tables import VENDOR_TOTALS, open_erp
 from tallyhouse.plans.sales.star import FACT_SALES
 from tallyhouse.plans.sales.warehouse import Warehouse
 from tallyhouse.scratch import scratch_path
-from tallyhouse.sources.store import TableStore
-from tallyhouse.sources.tables import read_table
-from tallyhouse.streaming import purchases, sales, wine
+from tallyhouse.streaming import jobs, purchases, sales, wine
 from tallyhouse.streaming.replay import replay
-from tallyhouse.streaming.runner import read_deliveries
-
-
-def _backfill(
-    spark: SparkSession,
-    data_dir: str,
-    tables: list[str],
-    job: Callable[..., StreamingQuery],
-    target: TableStore | Warehouse,
-) -> None:
-    """Replay ``tables`` through a job that takes their streams, its target and a checkpoint."""
-    work = scratch_path(spark, "stream")
-    inboxes = {name: f"{work}/{name}" for name in tables}
-
-    def run() -> StreamingQuery:
-        streams = [read_deliveries(spark, folder, name) for name, folder in inboxes.items()]
-        return job(*streams, target, f"{work}/checkpoint")
-
-    replay({folder: read_table(spark, data_dir, name) for name, folder in inboxes.items()}, run)
 
 
 def stream_order_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct sales row, passed on exactly once however late it is sent again."""
     store = sales.open_distinct_sales(spark, scratch_path(spark, "distinct-sales"))
-    _backfill(spark, data_dir, ["shop_orders"], sales.pass_on_new_rows, store)
+    replay(jobs.DISTINCT_SALES, data_dir, store)
     return store[sales.DISTINCT_SALES]
 
 
 def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of a star that was loaded delivery by delivery."""
     warehouse = Warehouse.scratch(spark)
-    _backfill(spark, data_dir, ["shop_orders"], sales.keep_warehouse_loaded, warehouse)
+    replay(jobs.WAREHOUSE, data_dir, warehouse)
     return warehouse.star()[FACT_SALES.name]
 
 
 def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running sales per month and category, and the part of them that arrived late."""
     store = sales.open_monthly_sales(spark, scratch_path(spark, "monthly-sales"))
-    _backfill(spark, data_dir, ["shop_orders"], sales.keep_monthly_sales, store)
+    replay(jobs.MONTHLY_SALES, data_dir, store)
     return store[sales.MONTHLY_SALES]
 
 
 def stream_purchase_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's bills and billed amount, after importing the purchase lines as they arrive."""
     erp = open_erp(spark, scratch_path(spark, "erp"), data_dir)
-    _backfill(spark, data_dir, ["purchase_feed"], purchases.keep_purchases_imported, erp)
+    replay(jobs.PURCHASES, data_dir, erp)
     return erp[VENDOR_TOTALS]
 
 
 def stream_billing_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is billed of each purchase order and how promptly, from streams of orders and bills."""
     store = purchases.open_billing(spark, scratch_path(spark, "billing"))
-    _backfill(spark, data_dir, [ORDERS, BILLS], purchases.keep_billing_status, store)
+    replay(jobs.BILLING, data_dir, store)
     return purchases.current_billing_status(store)
 
 
 def stream_wine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each laboratory measure's running summary, and its correlation with quality."""
     store = wine.open_summary(spark, scratch_path(spark, "wine-summary"))
-    _backfill(spark, data_dir, ["wine_samples"], wine.keep_summary, store)
+    replay(jobs.WINE_SUMMARY, data_dir, store)
     return store[wine.SUMMARY]

@@ -1,39 +1,38 @@
-"""Backfilling a streaming job from a table, as if its rows had arrived in several deliveries."""
+"""Running a streaming job over stored tables, as if their rows arrived in several deliveries."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from itertools import pairwise
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+
+from tallyhouse.operators.cleaning import split_at
+from tallyhouse.scratch import scratch_path
+from tallyhouse.sources.tables import read_table
+from tallyhouse.streaming.jobs import StreamJob, Target
 
 DELIVERIES = 3
 
 
 def split_in_order(table: DataFrame, parts: int) -> list[DataFrame]:
     """Cut a table into about equal, consecutive stretches of its first column."""
-    position = F.col(table.columns[0])
+    position = table.columns[0]
     shares = [part / parts for part in range(parts)]
     starts = table.agg(F.percentile_approx(position, shares, 1000)).first()[0] or [0] * parts
-    stretches = []
-    for start, end in pairwise([None, *starts[1:], None]):
-        stretch = table if start is None else table.where(position >= start)
-        stretches.append(stretch if end is None else stretch.where(position < end))
-    return stretches
+    return split_at(table, position, starts[1:])
 
 
-def replay(
-    tables: Mapping[str, DataFrame], run: Callable[[], StreamingQuery], deliveries: int = DELIVERIES
-) -> None:
-    """Deliver each table, stretch by stretch, to the folder that is its key.
+def replay(job: StreamJob, data_dir: str, target: Target, deliveries: int = DELIVERIES) -> None:
+    """Deliver the job's tables from a data folder, stretch by stretch, to a scratch inbox.
 
-    After each delivery, ``run`` starts the stream from its checkpoint to work it off. So a delivery
-    of any number of files is one batch, and batches follow the tables' order.
+    After each delivery the stream is started from its checkpoint to work it off. So a delivery of
+    any number of files is one batch, and the batches follow the tables' order.
     """
-    stretches = {folder: split_in_order(table, deliveries) for folder, table in tables.items()}
+    spark = target.spark
+    inbox, checkpoint = scratch_path(spark, "inbox"), scratch_path(spark, "progress")
+    stretches = {
+        name: split_in_order(read_table(spark, data_dir, name), deliveries) for name in job.tables
+    }
     for delivery in range(deliveries):
-        for folder, parts in stretches.items():
-            parts[delivery].write.parquet(folder, mode="append")
-        run().awaitTermination()
+        for name, parts in stretches.items():
+            parts[delivery].write.parquet(f"{inbox}/{name}", mode="append")
+        job.start(inbox, target, checkpoint).awaitTermination()

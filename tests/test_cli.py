@@ -43,3 +43,13 @@ def test_generated_files_are_described_and_imported(run, tmp_path):
     assert "|erp_products|40|" in run("import", "products", tmp_path / "products", erp)
     assert "|erp_vendor_bills|50|" in run("import", "purchases", tmp_path / "purchases", erp)
     assert "|erp_vendor_bills|0|" in run("workflow", "bill", erp)
+
+
+def test_an_inbox_fills_the_erp(run, small_dir, tmp_path):
+    assert "|sales|erp_sales_orders|" in run("load-erp", small_dir, tmp_path)
+
+
+def test_a_stream_catches_up_and_stops(spark, run, small_dir, tmp_path):
+    read_table(spark, small_dir, "wine_samples").write.parquet(str(tmp_path / "wine_samples"))
+    printed = run("stream", "wine-summary", tmp_path, tmp_path / "summary", tmp_path / "progress")
+    assert "|wine_summary|12|" in printed

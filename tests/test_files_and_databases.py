@@ -25,7 +25,7 @@ def test_any_text_survives_an_export(spark, tmp_path):
     pieces = [*'a ,"\\\n\r\t#é🍷﻿\0', "\r\n", "NA"]
     rows = [["".join(rng.choices(pieces, k=rng.randrange(4))) for _ in "ab"] for _ in range(3000)]
     rows += [[None, None], ["x" * 100_000, None]]
-    write_csv(frame(spark, "a string, b string", rows), str(tmp_path))
+    write_csv(frame(spark, "a string, b string", rows), str(tmp_path), replace=True)
 
     expected = [[text or None for text in row] for row in rows]
     assert_same_rows(read_export(spark, str(tmp_path), ["a", "b"]).collect(), expected)
@@ -48,10 +48,17 @@ def test_an_export_does_not_replace_other_files(spark, tmp_path):
     (tmp_path / "budget.csv").write_text("keep me")
     for target in (tmp_path, tmp_path / "budget.csv"):
         with pytest.raises(FileExistsError):
-            write_csv(spark.range(1), str(target))
+            write_csv(spark.range(1), str(target), replace=True)
     assert (tmp_path / "budget.csv").read_text() == "keep me"
 
 
+def test_an_earlier_export_is_replaced_only_on_request(spark, tmp_path):
+    folder = str(tmp_path / "export")
+    write_csv(spark.range(1), folder)
+    with pytest.raises(PySparkException, match="already exists"):
+        write_csv(spark.range(2), folder)
+
+
 def test_types_are_inferred_past_missing_words(spark, tmp_path):
     text = 'año;"fixed acidity";note\n2023;NA;"a ""b""; c"\nnull;7.5;1\n'
     (tmp_path / "a.csv").write_text(text, encoding="utf-8-sig")
@@ -96,7 +103,8 @@ def test_fields_of_real_files_are_found_by_their_header(spark, tmp_path):
 @pytest.mark.parametrize(
     "scan", [queries.shop_csv_scan, queries.wine_csv_scan, queries.order_csv_scan]
 )
-def test_scans_quarantine_their_bad_lines_as_they_came(spark, odd_dir, tmp_path, scan):
+def test_scans_quarantine_each_bad_line_once_as_it_came(spark, odd_dir, tmp_path, scan):
+    scan(spark, odd_dir, str(tmp_path))
     bad = scan(spark, odd_dir, str(tmp_path)).where("status <> 'ok'").select("line_no", "status")
     expected = spark.read.parquet(f"{odd_dir}/inbox_lines.parquet").join(bad, "line_no")
     assert rows_of(spark.read.parquet(str(tmp_path))) == rows_of(expected) != []

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.sources.schemas import ID, columns
-from tallyhouse.sources.store import Changes, TableStore, fingerprint
+from tallyhouse.sources.store import Changes, TableStore, content_id
 from tests.support import frame, rows_of
 
 
@@ -47,9 +47,9 @@ def test_the_second_of_two_writers_is_refused(spark, open_store):
     assert open_store()["a"].count() == 1
 
 
-def test_a_fingerprint_ignores_order_but_not_copies_or_where_nulls_stand(spark):
+def test_a_content_id_ignores_order_but_not_copies_or_where_nulls_stand(spark):
     def of(*rows):
-        return fingerprint(frame(spark, "a string, b string", rows))
+        return content_id(frame(spark, "a string, b string", rows))
 
     assert of(("x", None), ("y", "z")) == of(("y", "z"), ("x", None))
     assert len({of(), of(("x", None)), of((None, "x")), of(("x", None), ("x", None))}) == 4
