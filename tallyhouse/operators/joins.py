@@ -86,7 +86,7 @@ def narrowed_to(history: DataFrame, rows: DataFrame, keys: Sequence[str]) -> Dat
 
     A small delivery is broadcast to the scan of the history, which is then never shuffled.
     """
-    history, wanted = history.select(*keys), rows.select(*keys)
+    history, wanted = history.select(*keys), rows.select(*keys).distinct()
     if fits_broadcast(history) or not fits_broadcast(wanted):
         return history
     return equi_join(history, F.broadcast(wanted), keys, "semi", nulls_match=True)

@@ -8,6 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.cleaning import where_equal
 from tallyhouse.plans.erp.imports import import_purchases, import_sales
 from tallyhouse.plans.erp.master_data import load_employees, merge_catalogue
 from tallyhouse.plans.erp.order_lines import PURCHASES, SALES, from_inbox
@@ -30,13 +31,14 @@ def load_inbox(
 ) -> DataFrame:
     """Load the ``feeds`` of an inbox in turn; return the rows written per stage and table.
 
-    Each stage is stored whole or not at all. The delivery is known by ``run_id``, by default by its
-    content, so a restart goes on after the last stored stage.
+    Each stage is stored whole or not at all. A feed's delivery is known by ``run_id``, by default
+    by its content, so a restart goes on after the last stored stage.
     """
-    run_id = run_id or content_id(lines.select("line_no", "body"))
     counts = []
     for feed in feeds:
-        written = erp.run_once(f"{feed} {run_id}", partial(STAGES[feed], erp, lines))
+        own_lines = where_equal(lines, "feed", feed)
+        delivery = run_id or content_id(own_lines.select("line_no", "body"))
+        written = erp.run_once(f"{feed} {delivery}", partial(STAGES[feed], erp, own_lines))
         counts.append(written.row_counts().select(F.lit(feed).alias("stage"), "*"))
     return reduce(DataFrame.union, counts)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import line_total
 from tallyhouse.functions.text import document_name
+from tallyhouse.operators.cleaning import where_equal
 from tallyhouse.operators.joins import lookup, lowest_id_by_name
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.plans.erp.master_data import new_partners
@@ -39,46 +40,19 @@ from tallyhouse.sources.store import Changes
 UNITS = 1
 
 
-def _resolve(erp: Erp, lines: DataFrame, feed: str) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Return each line's outcome, and the partners and rejected lines to store with it.
+def import_purchases(erp: Erp, lines: DataFrame) -> Changes:
+    """Turn each line into a vendor, a confirmed order, a done receipt and a posted bill.
 
-    Accepted lines have a ``sequence`` from 1. The others keep only their status and partner.
+    ``lines`` come from ``order_lines``; to import CSV files, use ``full_load.load_csv``.
     """
     screened = screen(lines, erp[PRODUCTS])
-    accepted = F.col("status") == "ok"
-    details = ["product_id", "description", "quantity", "unit_price", "order_date"]
-    judged = screened.withColumnRenamed("product_name", "description").select(
-        "line_no",
-        "status",
-        F.when(names_its_party(), F.col("party_name")).alias("name"),
-        *[F.when(accepted, F.col(name)).alias(name) for name in details],
-    )
-    numbered = number_rows(judged, [~accepted, "line_no"], "sequence")
-    added = new_partners(erp[PARTNERS], numbered.withColumnRenamed("name", "party_name"), feed)
-    directory = lowest_id_by_name(erp[PARTNERS], "partner_id", "name").withColumn(
-        "is_new", F.lit(False)
-    ).union(added.select("name", "partner_id", F.lit(True)))
-    outcome = lookup(numbered, directory, ["name"]).withColumn(
-        "sequence", F.when(accepted, F.col("sequence"))
-    )
-    return materialize(outcome), {PARTNERS: added, QUARANTINE: inbox.unreadable(screened)}
-
-
-def _new_ids(erp: Erp, *tables: str) -> dict[str, Column]:
-    """Each table's id column, counting on from its highest id."""
-    highest = last_ids(erp, *tables)
-    return {erp[name].columns[0]: F.col("sequence") + highest[name] for name in tables}
-
-
-def import_purchases(erp: Erp, lines: DataFrame) -> Changes:
-    """Turn each line into a vendor, a confirmed order, a done receipt and a posted bill."""
-    outcome, side_effects = _resolve(erp, lines, PURCHASES)
-    order_name = document_name("P", F.col("order_id"))
+    outcome, vendors = _with_partners(erp, _number_accepted(screened), PURCHASES)
+    ids = _new_ids(erp, ORDERS, ORDER_LINES, RECEIPTS, RECEIPT_LINES, BILLS)
+    order_name = document_name("P", ids["order_id"])
     outcome = outcome.withColumns(
-        _new_ids(erp, ORDERS, ORDER_LINES, RECEIPTS, RECEIPT_LINES, BILLS)
-    ).withColumns(
         {
-            "vendor_name": F.col("name"),
+            **ids,
+            "vendor_name": F.col("party_name"),
             "order_name": order_name,
             "origin": order_name,
             "uom_id": F.lit(UNITS),
@@ -88,30 +62,66 @@ def import_purchases(erp: Erp, lines: DataFrame) -> Changes:
             "due_date": F.col("order_date"),
         }
     )
-    billed = outcome.where(F.col("status") == "ok")
+    billed = where_equal(outcome, "status", "ok")
     return Changes(
         append={
+            PARTNERS: vendors,
             ORDERS: billed.withColumn("state", F.lit("purchase")),
             ORDER_LINES: billed,
             RECEIPTS: billed.withColumn("state", F.lit("done")),
             RECEIPT_LINES: billed,
             BILLS: billed.withColumn("state", F.lit("posted")),
+            QUARANTINE: inbox.unreadable(screened),
             PURCHASE_LOG: outcome.replace("ok", "billed", "status"),
-            **side_effects,
         }
     )
 
 
 def import_sales(erp: Erp, lines: DataFrame) -> Changes:
     """Turn each sales line into a customer and an unconfirmed sales order with one line."""
-    outcome, side_effects = _resolve(erp, lines, SALES)
+    screened = screen(lines, erp[PRODUCTS])
+    outcome, customers = _with_partners(erp, _number_accepted(screened), SALES)
     outcome = outcome.withColumns(_new_ids(erp, SALES_ORDERS, SALES_ORDER_LINES))
-    created = outcome.where(F.col("status") == "ok")
+    created = where_equal(outcome, "status", "ok")
     return Changes(
         append={
+            PARTNERS: customers,
             SALES_ORDERS: created.withColumn("state", F.lit("draft")),
             SALES_ORDER_LINES: created,
+            QUARANTINE: inbox.unreadable(screened),
             SALES_LOG: outcome.replace("ok", "created", "status"),
-            **side_effects,
         }
     )
+
+
+def _number_accepted(screened: DataFrame) -> DataFrame:
+    """Give the accepted lines a ``sequence`` from 1, and blank the details of the others.
+
+    Sorting the rejected lines last numbers the accepted ones without parting the two.
+    """
+    accepted = F.col("status") == "ok"
+    details = ["product_id", "description", "quantity", "unit_price", "order_date"]
+    judged = screened.withColumnRenamed("product_name", "description").select(
+        "line_no",
+        "status",
+        F.when(names_its_party(), F.col("party_name")).alias("party_name"),
+        *[F.when(accepted, F.col(name)).alias(name) for name in details],
+    )
+    numbered = number_rows(judged, [~accepted, "line_no"], "sequence")
+    return numbered.withColumn("sequence", F.when(accepted, F.col("sequence")))
+
+
+def _with_partners(erp: Erp, lines: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
+    """The lines with their ``partner_id`` and whether it ``is_new``, and those new partners."""
+    added = new_partners(erp[PARTNERS], lines, feed)
+    known = lowest_id_by_name(erp[PARTNERS], "partner_id", "party_name")
+    directory = known.withColumn("is_new", F.lit(False)).union(
+        added.select("name", "partner_id", F.lit(True))
+    )
+    return materialize(lookup(lines, directory, ["party_name"])), added
+
+
+def _new_ids(erp: Erp, *tables: str) -> dict[str, Column]:
+    """Each table's id column, counting on from its highest id."""
+    highest = last_ids(erp, *tables)
+    return {erp[name].columns[0]: F.col("sequence") + highest[name] for name in tables}

@@ -72,8 +72,9 @@ def _neighbours(owned: DataFrame, sizes: DataFrame) -> DataFrame:
 def recommend(purchases: DataFrame, customers: DataFrame, k: int = RECOMMENDATIONS) -> DataFrame:
     """Recommend to each of ``customers`` the ``k`` best products that they haven't bought.
 
-    A candidate's score sums over the customer's products to which it is a neighbour. The most
-    popular products fill any places left. Products travel as their rank in popularity.
+    A product's score sums over the customer's products to which it is a neighbour, and popularity
+    breaks ties. All other products score 0, so offering just the most popular of them ranks the
+    whole catalogue exactly. Products travel as their rank in popularity.
     """
     buyers = purchases.groupBy("product_name").count()
     products = number_rows(buyers, [F.desc("count"), "product_name"], "item").drop("count")

@@ -28,6 +28,7 @@ def write_csv(
     df: DataFrame,
     folder: str,
     header: Mapping[str, str] | None = None,
+    separator: str = ",",
     byte_order_mark: bool = True,
     replace: bool = False,
 ) -> None:
@@ -45,6 +46,7 @@ def write_csv(
     titled.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
         folder,
         mode="overwrite" if replace else "errorifexists",
+        sep=separator,
         header=True,
         escape='"',
         emptyValue="",
@@ -54,10 +56,11 @@ def write_csv(
     )
 
 
-def read_export(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+def read_export(spark: SparkSession, folder: str, header: Mapping[str, str]) -> DataFrame:
     """Read what ``write_csv`` wrote as text, line breaks included; empty fields are null."""
-    reader = spark.read.schema(columns(**dict.fromkeys(names, TEXT)))
-    return reader.csv(folder, header=True, multiLine=True, lineSep="\n", **_DOUBLED_QUOTES)
+    reader = spark.read.schema(columns(**dict.fromkeys(header.values(), TEXT)))
+    titled = reader.csv(folder, header=True, multiLine=True, lineSep="\n", **_DOUBLED_QUOTES)
+    return titled.toDF(*header)
 
 
 def read_csv(

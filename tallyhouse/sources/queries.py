@@ -66,7 +66,7 @@ def purchase_csv_export(spark: SparkSession, data_dir: str, folder: str | None =
     """Export the purchase lines as CSV in place of an earlier export; return what it holds."""
     folder = folder or scratch_path(spark, "purchases")
     write_csv(read_table(spark, data_dir, "purchase_feed"), folder, PURCHASE_HEADER, replace=True)
-    return read_export(spark, folder, list(PURCHASE_HEADER))
+    return read_export(spark, folder, PURCHASE_HEADER)
 
 
 def database_query_scan(

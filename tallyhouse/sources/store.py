@@ -26,7 +26,10 @@ from tallyhouse.sources.tables import conform
 
 @dataclass(frozen=True)
 class Changes:
-    """What a run stores, by table name: rows to ``append``, and tables to ``replace`` whole."""
+    """What a run stores, by table name: rows to ``append``, and tables to ``replace`` whole.
+
+    Each table takes the columns of its schema from its DataFrame, which may hold more.
+    """
 
     append: Mapping[str, DataFrame] = field(default_factory=dict)
     replace: Mapping[str, DataFrame] = field(default_factory=dict)

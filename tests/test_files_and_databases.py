@@ -28,7 +28,7 @@ def test_any_text_survives_an_export(spark, tmp_path):
     write_csv(frame(spark, "a string, b string", rows), str(tmp_path), replace=True)
 
     expected = [[text or None for text in row] for row in rows]
-    assert_same_rows(read_export(spark, str(tmp_path), ["a", "b"]).collect(), expected)
+    assert_same_rows(read_export(spark, str(tmp_path), {"a": "a", "b": "b"}).collect(), expected)
     by_python = []
     for path in tmp_path.glob("*.csv"):
         with path.open(encoding="utf-8-sig", newline="") as file:
