@@ -45,7 +45,7 @@ def number_rows(
     return ranges.withColumn(name, number).drop(_RANGE)
 
 
-def total_before(df: DataFrame, order: Sequence[str], weight: str, name: str) -> DataFrame:
+def total_before(df: DataFrame, order: Sequence[Column | str], weight: str, name: str) -> DataFrame:
     """Add a column ``name`` that sums the whole-number ``weight`` over all earlier rows."""
     ranges = materialize(df.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()))
     in_range = F.sum(weight).over(Window.partitionBy(_RANGE).orderBy(*order)) - F.col(weight)

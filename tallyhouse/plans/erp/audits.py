@@ -128,3 +128,20 @@ def three_way_match(erp: Erp) -> DataFrame:
         products_off.alias("products_off"),
         verdict.alias("verdict"),
     )
+
+
+def vendor_scorecard(erp: Erp) -> DataFrame:
+    """The ``three_way_match`` per vendor: how fully they deliver, and how exactly they bill."""
+    ordered, received = (F.sum(name).cast("double") for name in ("ordered_units", "received_units"))
+    return (
+        three_way_match(erp)
+        .join(erp[ORDERS].select("order_id", "partner_id"), "order_id")
+        .groupBy("partner_id")
+        .agg(
+            F.count("*").alias("order_count"),
+            F.count_if(F.col("verdict") == "matched").alias("matched_count"),
+            F.try_divide(received, ordered).alias("fill_rate"),
+            F.sum("ordered_amount").cast(GRAND_TOTAL).alias("ordered_amount"),
+            F.sum("billed_amount").cast(GRAND_TOTAL).alias("billed_amount"),
+        )
+    )

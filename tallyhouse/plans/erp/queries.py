@@ -149,6 +149,11 @@ def three_way_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.three_way_match(_extracts(spark, data_dir))
 
 
+def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's record of delivering and billing what was ordered."""
+    return audits.vendor_scorecard(_extracts(spark, data_dir))
+
+
 def partner_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partners that were entered again, respelt or mistyped, with a survivor for each group."""
     return near_duplicate_groups(read_table(spark, data_dir, tables.PARTNERS), "partner_id", "name")

@@ -10,10 +10,11 @@ from tallyhouse.operators.boxplots import box_stats, boxes_of, outliers
 from tallyhouse.operators.correlation import correlation_matrix
 from tallyhouse.operators.distributions import scatter_points
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.numbering import total_before
 from tallyhouse.operators.quantiles import stack_measures, value_counts
 from tallyhouse.operators.ranking import leader, top_k
 from tallyhouse.operators.summaries import statistics_table
-from tallyhouse.plans.sales.orders import dated
+from tallyhouse.plans.sales.orders import NO_CUSTOMER, dated
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.schemas import TOTAL
 
@@ -21,6 +22,8 @@ MEASURES = ["age", "unit_price", "quantity", "order_total"]
 
 BEST_SELLERS = 10
 
+CLASS_A_SHARE, CLASS_B_SHARE = 0.8, 0.95
+
 
 def _count_and_total() -> list[Column]:
     return [F.count("*").alias("order_count"), F.sum("order_total").alias("total")]
@@ -186,3 +189,48 @@ def price_periods(orders: DataFrame) -> DataFrame:
         .withColumn("valid_to", F.lead("valid_from").over(by_period))
         .select("product_name", "valid_from", "valid_to", "unit_price", "order_count")
     )
+
+
+def abc_classes(orders: DataFrame) -> DataFrame:
+    """Class the product names with positive sales by their part in the total, for stock priority.
+
+    Going from the highest sales down, class ``A`` runs until 80% of all sales are covered, ``B``
+    until 95%, and ``C`` is the rest. Ties go to the smallest name.
+    """
+    products = materialize(
+        orders.groupBy("product_name")
+        .agg(F.sum("order_total").alias("total"))
+        .where(F.col("total") > 0)
+        .withColumn("cents", (F.col("total") * 100).cast("long"))
+    )
+    ranked = total_before(products, [F.desc("total"), "product_name"], "cents", "cents_before")
+    all_cents = products.agg(F.sum("cents")).scalar()
+    covered = F.col("cents_before") / all_cents
+    abc_class = F.when(covered < CLASS_A_SHARE, "A").when(covered < CLASS_B_SHARE, "B")
+    return ranked.select(
+        "product_name",
+        "total",
+        (covered + F.col("cents") / all_cents).alias("cumulative_share"),
+        abc_class.otherwise("C").alias("abc_class"),
+    )
+
+
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """Of the customers who first bought in a month, how many bought again each month after.
+
+    Orders are added up per customer and month first, so the calendar bounds both windows.
+    """
+    months = (
+        dated(orders)
+        .where(F.col("customer_id") != NO_CUSTOMER)
+        .groupBy("customer_id", month_start("purchase_date"))
+        .agg(F.sum("order_total").alias("total"))
+    )
+    months_later = F.months_between("month_start", "cohort").cast("int").alias("months_later")
+    cohort_size = F.max("customers").over(Window.partitionBy("cohort"))
+    return (
+        months.withColumn("cohort", F.min("month_start").over(Window.partitionBy("customer_id")))
+        .groupBy("cohort", months_later)
+        .agg(F.count("*").alias("customers"), F.sum("total").cast(TOTAL).alias("total"))
+        .withColumn("retention", F.col("customers") / cohort_size)
+    )

@@ -32,6 +32,9 @@ STAR_NAMES = {
 
 CUSTOMER_COLUMNS = ("gender", "age")
 
+# The id to which cleaning gives all orders without a customer.
+NO_CUSTOMER = 0
+
 # The longest text, in code points, that the warehouse stores of each column.
 MAX_LENGTHS = {
     "customer_gender": 20,

@@ -23,7 +23,7 @@ from tallyhouse.plans.sales import analysis, orders, star
 from tallyhouse.plans.sales.forecast import forecast_units
 from tallyhouse.plans.sales.recommendations import first_purchases, hold_out_latest, recommend
 from tallyhouse.plans.sales.report import write_sales_report
-from tallyhouse.plans.sales.segments import NO_CUSTOMER, segment_customers
+from tallyhouse.plans.sales.segments import segment_customers
 from tallyhouse.plans.sales.warehouse import Warehouse, append_to_database, reconcile_database
 from tallyhouse.scratch import materialize, scratch_path
 from tallyhouse.session import side_by_side
@@ -221,6 +221,17 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.price_periods(sales)
 
 
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The few products that bring most sales, and the many that bring little, as three classes."""
+    return analysis.abc_classes(_orders(spark, data_dir, "product_name", "order_total"))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How loyal each month's new customers are in the months that follow."""
+    sales = _orders(spark, data_dir, "customer_id", "purchase_date", "order_total")
+    return analysis.cohort_retention(sales)
+
+
 def approx_order_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's quartiles and 99th percentile of order totals, within 0.05% in rank."""
     sales = _orders(spark, data_dir, "category", "order_total")
@@ -231,7 +242,7 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's estimated distinct customers, per month and up to that month."""
     visits = (
         orders.dated(_every_row(spark, data_dir))
-        .where(F.col("customer_id") != NO_CUSTOMER)
+        .where(F.col("customer_id") != orders.NO_CUSTOMER)
         .select("region", month_start("purchase_date"), "customer_id")
     )
     return approx_distinct_over_time(visits, "customer_id", ["region"], "month_start", "customers")

@@ -7,13 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.sales.orders import NO_CUSTOMER
 from tallyhouse.scratch import materialize
 
 SEGMENTS = 5
 
-# The id to which cleaning gives all orders without a customer.
-NO_CUSTOMER = 0
-
 
 def buying_habits(orders: DataFrame) -> DataFrame:
     """Each known customer's number of orders, mean quantity and mean unit price."""

@@ -159,7 +159,8 @@ def scan(lines: DataFrame, layout: Layout) -> DataFrame:
 
     Adds ``status`` and the typed fields to each line. A line with broken quoting or too many
     fields is ``malformed``, and all its fields are null. A number that doesn't fit its column is
-    null and makes the line a ``bad_value``. Absent trailing fields are null, and ``ok``.
+    null and makes the line a ``bad_value``. Absent trailing fields are null, and ``ok``. The lines
+    of a file in whose header ``read_files`` missed a column are ``bad_header``.
     """
     return materialize(_records(lines, layout))
 

@@ -115,7 +115,7 @@ class Database:
 
     def read_query(self, query: str, split_by: str) -> DataFrame:
         """Read the result of a query that the database runs, divided by a whole-number column."""
-        return self._read_in_parts(f"({query}) AS query_result", split_by)
+        return self._read_in_parts(f"({query}) query_result", split_by)
 
     def _append_missing(self, rows: DataFrame, spec: TableSpec) -> None:
         if not self._reader(spec.name).load().isEmpty():
@@ -127,7 +127,7 @@ class Database:
 
     def _read_in_parts(self, source: str, split_by: str) -> DataFrame:
         extremes = f'SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {source}'
-        low, high = self._reader(f"({extremes}) AS extremes").load().first()
+        low, high = self._reader(f"({extremes}) extremes").load().first()
         parts = {
             "partitionColumn": split_by,
             "lowerBound": low or 0,

@@ -15,14 +15,15 @@ SAME_NAME = """
     dim_customer dim_product dim_method_and_region star_join sales_statistics
     sales_by_category_and_region monthly_sales units_by_product top_products top_products_per_region
     order_value_by_gender order_outliers sales_correlations age_total_scatter sales_cube
-    customer_segment_spend product_price_history rejected_sales_rows
+    customer_segment_spend product_price_history rejected_sales_rows product_abc_classes
+    customer_cohort_retention
     wine_deduplicate describe_numeric_table wine_correlations wine_histograms wine_density_curves
     wine_box_stats wine_outliers alcohol_quality_scatter wine_profile_by_quality
     purchase_import sales_order_import employee_master_load product_master_upsert
     partner_get_or_create confirm_purchase_orders receive_goods post_vendor_bills
     purchase_workflow_resume foreign_key_violations documents_by_origin billing_status
     three_way_match unknown_products products_bought_together catalog_markup_check line_total_audit
-    stock_ledger slow_moving_stock product_margins
+    stock_ledger slow_moving_stock product_margins vendor_scorecard
     shop_csv_scan wine_csv_scan order_csv_scan csv_schema_inference
 """.split()
 
