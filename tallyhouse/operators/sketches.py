@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shuffle_partitions
+
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
 
@@ -51,7 +53,9 @@ def frequent_keys(df: DataFrame, keys: Sequence[str], share: float, count_as: st
     counts only those. So the long tail of keys is never shuffled.
     """
     hashed = df.select(*keys, F.xxhash64(*keys).alias("key_hash"))
-    (candidates,) = hashed.freqItems(["key_hash"], share / 2).first()
+    # Each task leaves a sketch to merge, so their number mustn't follow that of the input's files.
+    in_few_tasks = hashed.coalesce(shuffle_partitions(df.sparkSession))
+    (candidates,) = in_few_tasks.freqItems(["key_hash"], share / 2).first()
     return (
         hashed.where(F.col("key_hash").isin(candidates))
         .groupBy(*keys)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pytest import approx
 
@@ -12,6 +13,8 @@ from tallyhouse.operators.distributions import histograms, kernel_density
 from tallyhouse.operators.linear import least_squares, principal_components
 from tallyhouse.operators.quantiles import value_counts
 from tallyhouse.operators.summaries import central_tendency, describe, summary_line
+from tallyhouse.plans.wine import queries
+from tallyhouse.plans.wine.profile import LAB_MEASURES
 from tests.support import frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -27,6 +30,17 @@ def counts(spark, **columns):
     return value_counts(table(spark, **columns), list(columns))
 
 
+def trim(values):
+    kept, trimmings = values, 0
+    while True:
+        q1, q3 = np.quantile(kept, [0.25, 0.75])
+        reach = 1.5 * (q3 - q1) + 1e-9
+        inside = kept[(kept >= q1 - reach) & (kept <= q3 + reach)]
+        if len(inside) == len(kept):
+            return trimmings, len(kept), len(values) - len(kept), kept.min(), kept.max()
+        kept, trimmings = inside, trimmings + 1
+
+
 @pytest.fixture
 def rng():
     return np.random.default_rng(3)
@@ -100,16 +114,6 @@ def test_whiskers_end_at_a_value_or_at_the_box(spark, values, expected):
 
 
 def test_trimming_agrees_with_a_plain_loop(spark, rng):
-    def trim(values):
-        kept, trimmings = values, 0
-        while True:
-            q1, q3 = np.quantile(kept, [0.25, 0.75])
-            reach = 1.5 * (q3 - q1) + 1e-9
-            inside = kept[(kept >= q1 - reach) & (kept <= q3 + reach)]
-            if len(inside) == len(kept):
-                return trimmings, len(kept), len(values) - len(kept), kept.min(), kept.max()
-            kept, trimmings = inside, trimmings + 1
-
     columns = {
         "flat": rng.random(500),
         "gridded": np.round(rng.lognormal(0, 1.5, 500), 1),
@@ -150,3 +154,33 @@ def test_principal_components_rebuild_the_correlation_matrix(spark, rng):
     assert vectors.T @ np.diag(values) @ vectors == approx(np.corrcoef(data.T))
     assert all(max(vector, key=abs) > 0 for vector in vectors)
     assert principal_components(table(spark, a=X, b=[1] * 6), ["a", "b"]).isEmpty()
+
+
+def samples_in_pandas(data_dir: str) -> pd.DataFrame:
+    readings = pd.read_parquet(f"{data_dir}/wine_samples.parquet").drop(columns="line_no")
+    return readings.replace([np.inf, -np.inf], np.nan).drop_duplicates()
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_the_normal_ranges_of_the_wines(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    measured = samples_in_pandas(data_dir)[LAB_MEASURES].dropna(axis=1, how="all")
+    expected = [(name, *trim(values.dropna().to_numpy())) for name, values in measured.items()]
+    assert rows_of(queries.wine_outlier_trimming(spark, data_dir)) == sorted(expected)
+
+
+def test_the_regression_of_wine_quality(spark, small_dir):
+    samples = samples_in_pandas(small_dir).dropna().assign(intercept=1)
+    terms = ["intercept", *LAB_MEASURES]
+    expected = dict(zip(terms, np.linalg.lstsq(samples[terms], samples.quality)[0]))
+    fit = queries.wine_quality_regression(spark, small_dir)
+    assert dict(rows_of(fit, "term", "coefficient")) == approx(expected, rel=1e-8)
+
+
+def test_the_principal_components_of_the_wines(spark, small_dir):
+    correlations = samples_in_pandas(small_dir)[LAB_MEASURES].dropna().corr()
+    components = queries.wine_principal_components(spark, small_dir).toPandas()
+    assert len(components) == 121
+    for _, rows in components.set_index("measure").groupby("component"):
+        assert (correlations @ rows.loading - rows.eigenvalue * rows.loading).abs().max() < 1e-10
+        assert (rows.loading**2).sum() == approx(1)
