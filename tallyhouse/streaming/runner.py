@@ -31,17 +31,14 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], *aggregates: Column)
     """Each distinct key of a stream once, in the batch that first brings it.
 
     Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a row sent a
-    billion times doesn't swamp one task; and ``aggregates`` can choose among a batch's copies. In a
-    stream ``current_timestamp`` is the batch's own time, and the same if the batch is run again.
+    billion times doesn't swamp one task; and ``aggregates`` can choose among a batch's copies.
+
+    A batch emits the keys that it touches. In a stream ``current_timestamp`` is the batch's own
+    time, so a key is new if it has been seen at only one time.
     """
-    this_batch = F.current_timestamp()
-    return (
-        stream.withColumn("_batch", this_batch)
-        .groupBy(*keys)
-        .agg(F.min("_batch").alias("_first_batch"), *aggregates)
-        .where(F.col("_first_batch") == this_batch)
-        .drop("_first_batch")
-    )
+    one_batch = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    return stamped.groupBy(*keys).agg(one_batch, *aggregates).where("_is_new").drop("_is_new")
 
 
 def start(

@@ -67,6 +67,10 @@ def test_describe_finds_numeric_columns_of_any_name(spark):
     ]
 
 
+def test_a_table_without_numbers_has_an_empty_summary(spark):
+    assert describe(frame(spark, "note string", [("a",)])).select("median").isEmpty()
+
+
 def test_the_mode_is_the_smallest_on_ties(spark):
     assert rows_of(central_tendency(table(spark, x=X), ["x"])) == [("x", 3.5, 3.0, 1.0)]
 
