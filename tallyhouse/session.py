@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One load compiles more than the default 100 classes, and the next load needs them again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM only interprets longer methods, which is slower than running operators one by one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

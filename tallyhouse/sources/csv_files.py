@@ -104,7 +104,7 @@ def with_line_numbers(scanned: DataFrame) -> DataFrame:
         )
     )
     sizes = rows.groupBy(*split).agg(F.min("_index").alias("_first"), F.count("*").alias("_size"))
-    starts = total_before(sizes, split, "_size", "_earlier")
+    starts = materialize(total_before(sizes, split, "_size", "_earlier"))
     line_no = F.col("_earlier") + F.col("_index") - F.col("_first") + 1
     return lookup(rows, starts, split).select(
         line_no.alias("line_no"), "file_name", *map(named, scanned.columns)

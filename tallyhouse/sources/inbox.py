@@ -120,49 +120,57 @@ def read_files(spark: SparkSession, path: str, feed: str) -> DataFrame:
     return lookup(lines, materialize(files), ["file_name"])
 
 
-def _records(lines: DataFrame, layout: Layout) -> DataFrame:
+def _with_text_fields(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Add the layout's fields as text, and a ``status`` that tells whether they could be found."""
     names = layout.fields.names
-    lines = where_equal(lines, "feed", *layout.feeds)
     if "places" not in lines.columns:
         usual_order = {"places": F.lit(list(range(len(names)))), "width": F.lit(len(names))}
         lines = lines.withColumns(usual_order)
-    header_lines = materialize(_file_headers(lines).select(F.col("header_no").alias("line_no")))
-
-    well_formed = F.array_size("fields") <= F.col("width")
-    cells = [F.when(well_formed, F.get("fields", F.get("places", i))) for i in range(len(names))]
-    texts = {name: field_value(F.col(name), layout.missing_words) for name in names}
-    numbers = {
-        each.name: parse_number(F.col(each.name), each.dataType, layout.patterns.get(each.name))
-        for each in layout.fields
-        if each.dataType != TEXT
-    }
-    misfits = [F.col(name).isNotNull() & number.isNull() for name, number in numbers.items()]
+    values = F.transform("fields", lambda each: field_value(each, layout.missing_words))
+    texts = {name: F.get("values", F.get("places", index)) for index, name in enumerate(names)}
     status = (
         F.when(F.col("places").isNull(), "bad_header")
-        .when(~well_formed.eqNullSafe(True), "malformed")
-        .when(reduce(or_, misfits, F.lit(False)), "bad_value")
+        .when(F.col("values").isNull(), "malformed")
         .otherwise("ok")
     )
     return (
-        lines.where(F.col("body") != "")
-        .join(header_lines, "line_no", "anti")
-        .withColumn("fields", split_fields(F.col("body"), layout.separator))
-        .withColumns(dict(zip(names, cells)))
-        .withColumns(texts)
-        .withColumns({"status": status, **numbers})
-        .select("line_no", *FILE, "body", "status", *names)
+        lines.withColumn("fields", split_fields(F.col("body"), layout.separator))
+        .withColumn("values", F.when(F.array_size("fields") <= F.col("width"), values))
+        .withColumns({"status": status, **texts})
     )
 
 
-def scan(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Parse the layout's feeds, once, skipping headers and empty lines.
+def _with_numbers(records: DataFrame, layout: Layout) -> DataFrame:
+    """Read the fields that aren't text, and flag the records in which one doesn't fit."""
+    numbers = {
+        each.name: parse_number(F.col(each.name), each.dataType, layout.patterns.get(each.name))
+        for each in layout.fields
+        if each.dataType != TEXT
+    }
+    given = {f"{name}_given": F.col(name).isNotNull() for name in numbers}
+    misfits = [F.col(flag) & F.col(name).isNull() for flag, name in zip(given, numbers)]
+    status = F.when(reduce(or_, misfits, F.lit(False)), "bad_value").otherwise(F.col("status"))
+    return records.withColumns(given | numbers).withColumn("status", status)
+
+
+def parse(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Parse the layout's feeds, skipping headers and empty lines.
 
     Adds ``status`` and the typed fields to each line. A line with broken quoting or too many
     fields is ``malformed``, and all its fields are null. A number that doesn't fit its column is
     null and makes the line a ``bad_value``. Absent trailing fields are null, and ``ok``. The lines
     of a file in whose header ``read_files`` missed a column are ``bad_header``.
     """
-    return materialize(_records(lines, layout))
+    lines = where_equal(lines, "feed", *layout.feeds)
+    header_lines = materialize(_file_headers(lines).select(F.col("header_no").alias("line_no")))
+    bodies = lines.where(F.col("body") != "").join(header_lines, "line_no", "anti")
+    records = _with_numbers(_with_text_fields(bodies, layout), layout)
+    return records.select("line_no", *FILE, "body", "status", *layout.fields.names)
+
+
+def scan(lines: DataFrame, layout: Layout) -> DataFrame:
+    """``parse`` once, for a job that goes on to read both the sound and the bad records."""
+    return materialize(parse(lines, layout))
 
 
 def with_order_types(order_lines: DataFrame) -> DataFrame:
@@ -184,7 +192,7 @@ def scan_order_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("order_date").isNull(), "bad_date")
         .otherwise("ok")
     )
-    records = _records(lines, ORDERS).drop("total_price")
+    records = parse(lines, ORDERS).drop("total_price")
     return materialize(with_order_types(records).withColumn("status", status))
 
 
