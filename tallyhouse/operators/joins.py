@@ -7,6 +7,7 @@ from collections.abc import Sequence, Set
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sketches import frequent_values
 from tallyhouse.session import shuffle_partitions
 
 # Hashing deals a hot key's slices out unevenly; several per partition even that out.
@@ -19,16 +20,18 @@ def fits_broadcast(df: DataFrame) -> bool:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def hot_key_hashes(df: DataFrame, key_hash: Column) -> set[int]:
-    """Hashes of the keys that alone would overfill a shuffle partition; none in a small table.
+def hot_key_hashes(df: DataFrame, *key_hashes: Column) -> list[set[int]]:
+    """For each hash, its values that alone would overfill a partition; none in a small table.
 
-    There are always fewer such keys than partitions, which bounds what is collected.
+    One sketching scan serves all hashes. Each has at most two such values per partition, which
+    bounds what is collected. They steer only the plan of a join, never its result.
     """
-    if fits_broadcast(df):
-        return set()
-    counts = df.groupBy(key_hash.alias("key_hash")).count()
-    fair_share = counts.agg(F.sum("count") / shuffle_partitions(df.sparkSession)).scalar()
-    return {row.key_hash for row in counts.where(F.col("count") > fair_share).collect()}
+    hot: list[set[int]] = [set() for _ in key_hashes]
+    if key_hashes and not fits_broadcast(df):
+        fair_share = 1 / shuffle_partitions(df.sparkSession)
+        for index, item, _ in frequent_values(df, key_hashes, fair_share, fair_share / 2).collect():
+            hot[index].add(item)
+    return hot
 
 
 def lookup(
@@ -42,24 +45,45 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``table`` that has few rows per key.
 
-    A table that is measured to be small is broadcast. Otherwise the keys of ``rows`` are counted,
-    the rows of each hot key are spread over all partitions by their other columns, and only the
-    table's rows for those keys are copied to meet them. Adaptive execution alone would not do:
-    it leaves a skewed join unsplit when one side comes straight from an aggregation.
+    A table that is measured to be small is broadcast. Otherwise the hot keys of ``rows`` are found,
+    the rows of each are spread over all partitions by their other columns, and only the table's
+    rows for those keys are copied to meet them. Adaptive execution alone would not do: it leaves a
+    skewed join unsplit when one side comes straight from an aggregation.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. ``keyed_like`` is a table with about the
-    same keys as ``rows`` that is cheaper to count, such as the input that ``rows`` came from.
+    same keys as ``rows`` that is cheaper to scan, such as the input that ``rows`` came from.
     """
+    return lookup_all(rows, [(table, keys)], how, nulls_match=nulls_match, keyed_like=keyed_like)
+
+
+def lookup_all(
+    rows: DataFrame,
+    tables: Sequence[tuple[DataFrame, Sequence[str]]],
+    how: str = "left",
+    *,
+    nulls_match: bool = False,
+    keyed_like: DataFrame | None = None,
+) -> DataFrame:
+    """``lookup`` in several tables in turn, each by its keys, with one scan for all hot keys."""
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"A lookup cannot be of type {how!r}")
-    if fits_broadcast(table):
-        return equi_join(rows, F.broadcast(table), keys, how, nulls_match)
-    key_hash = _key_hash(rows, keys)
-    hot = hot_key_hashes(rows if keyed_like is None else keyed_like, key_hash)
-    if not hot:
-        return equi_join(rows, table, keys, how, nulls_match)
-    sides = _sliced(rows, key_hash, spread=hot), _sliced(table, key_hash, copied=hot)
-    return equi_join(*sides, [*keys, "_slice"], how, nulls_match).drop("_slice")
+    hashes = {
+        place: _key_hash(rows, keys)
+        for place, (table, keys) in enumerate(tables)
+        if not fits_broadcast(table)
+    }
+    scanned = rows if keyed_like is None else keyed_like
+    hot = dict(zip(hashes, hot_key_hashes(scanned, *hashes.values())))
+    for place, (table, keys) in enumerate(tables):
+        if place not in hashes:
+            rows = equi_join(rows, F.broadcast(table), keys, how, nulls_match)
+        elif not hot[place]:
+            rows = equi_join(rows, table, keys, how, nulls_match)
+        else:
+            spread = _sliced(rows, hashes[place], spread=hot[place])
+            copied = _sliced(table, hashes[place], copied=hot[place])
+            rows = equi_join(spread, copied, [*keys, "_slice"], how, nulls_match).drop("_slice")
+    return rows
 
 
 def with_children(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,8 +93,8 @@ def with_children(parents: DataFrame, children: DataFrame, keys: Sequence[str])
     parents are found separately.
     """
     key_hash = _key_hash(parents, keys)
-    many_children = hot_key_hashes(children, key_hash)
-    many_parents = hot_key_hashes(parents, key_hash) - many_children
+    many_children = hot_key_hashes(children, key_hash)[0]
+    many_parents = hot_key_hashes(parents, key_hash)[0] - many_children
     matches = equi_join(
         _sliced(parents, key_hash, spread=many_parents, copied=many_children),
         _sliced(children, key_hash, spread=many_children, copied=many_parents),

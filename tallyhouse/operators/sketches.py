@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.session import shuffle_partitions
@@ -12,6 +13,13 @@ from tallyhouse.session import shuffle_partitions
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
 
+# Spark's frequent-items sketch errs by at most this many rows in as many as it has counters.
+_COUNTERS_PER_ERROR = 2.625
+_MOST_COUNTERS = 1_000_000
+
+# The tasks' sketches are merged into at most this many, and those into one.
+_MOST_MERGERS = 256
+
 
 def approx_percentiles(
     df: DataFrame, column: str, by: Sequence[str], percents: Sequence[int], rank_error: float
@@ -46,19 +54,46 @@ def approx_distinct_over_time(
     )
 
 
-def frequent_keys(df: DataFrame, keys: Sequence[str], share: float, count_as: str) -> DataFrame:
-    """The keys that hold at least ``share`` of the rows, with their counts.
+def frequent_values(
+    df: DataFrame, values: Sequence[Column], share: float, error: float
+) -> DataFrame:
+    """For each of ``values``, by its ``index``: the ``item``s that hold ``share`` of the rows.
 
-    A Misra-Gries sketch of ``2 / share`` counters names every key that could, and a second scan
-    counts only those. So the long tail of keys is never shuffled.
+    One scan fills a Misra-Gries sketch per task and value, and the sketches are merged in two
+    levels. No such item is missed. Its ``count`` is too high by at most ``error`` of the rows, so
+    items that fall short of ``share`` by less than that may be listed too.
     """
-    hashed = df.select(*keys, F.xxhash64(*keys).alias("key_hash"))
-    # Each task leaves a sketch to merge, so their number mustn't follow that of the input's files.
-    in_few_tasks = hashed.coalesce(shuffle_partitions(df.sparkSession))
-    (candidates,) = in_few_tasks.freqItems(["key_hash"], share / 2).first()
+    counters = min(math.ceil(_COUNTERS_PER_ERROR / error), _MOST_COUNTERS)
+    names = [f"value_{index}" for index in range(len(values))]
+
+    def sketch(name: str) -> Column:
+        return F.expr(f"approx_top_k_accumulate({name}, {counters})").alias(name)
+
+    def items(name: str) -> Column:
+        merged = f"approx_top_k_combine({name}, {counters})"
+        return F.expr(f"approx_top_k_estimate({merged}, {counters})")
+
+    merger = F.spark_partition_id() % min(shuffle_partitions(df.sparkSession), _MOST_MERGERS)
     return (
-        hashed.where(F.col("key_hash").isin(candidates))
-        .groupBy(*keys)
-        .agg(F.count("*").alias(count_as))
-        .where(F.col(count_as) / df.agg(F.count("*")).scalar() >= share)
+        df.select(merger, *values)
+        .toDF("merger", *names)
+        .groupBy("merger")
+        .agg(F.count("*").alias("rows"), *map(sketch, names))
+        .repartition(1)
+        # Spark cannot merge no sketches at all, as it would have to for an ungrouped empty table.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("rows").alias("total"), F.array(*map(items, names)).alias("found"))
+        .select("total", F.posexplode("found").alias("index", "items"))
+        .select("total", "index", F.inline("items"))
+        .where(F.col("count") / F.col("total") >= share)
+        .drop("total")
     )
+
+
+def frequent_keys(
+    df: DataFrame, keys: Sequence[str], share: float, error: float, count_as: str
+) -> DataFrame:
+    """The ``frequent_values`` of several columns taken together, with their estimated counts."""
+    found = frequent_values(df, [F.to_json(F.struct(*keys))], share, error)
+    key = F.from_json("item", df.select(*keys).schema).alias("key")
+    return found.select(key, "count").select("key.*", F.col("count").alias(count_as))

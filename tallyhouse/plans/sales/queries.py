@@ -249,9 +249,12 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products, by name, category and price, on at least one in a thousand raw rows."""
+    """The products, by name, category and price, on at least one in a thousand raw rows.
+
+    Counts are too high by at most one in five thousand rows.
+    """
     product = star.NATURAL_KEYS[star.DIM_PRODUCT.name]
-    return frequent_keys(_every_row(spark, data_dir), product, 0.001, "estimated_count")
+    return frequent_keys(_every_row(spark, data_dir), product, 0.001, 0.0002, "estimated_count")
 
 
 def approx_order_density(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import DateType, DecimalType, DoubleType, StructType
 
 from tallyhouse.session import small_table
@@ -87,3 +89,17 @@ def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """Collect the physical plan of every table that is written inside the block."""
+    plans: list[str] = []
+    create = DataFrameWriter.__init__
+
+    def record(writer: DataFrameWriter, df: DataFrame) -> None:
+        plans.append(plan_of(df))
+        create(writer, df)
+
+    with mock.patch.object(DataFrameWriter, "__init__", record):
+        yield plans

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
+from tallyhouse.operators.sketches import frequent_keys
 from tallyhouse.plans.sales import queries
 from tallyhouse.sql_definitions import definition
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, plan_of, rows_of, run_sql
 
 ORDERS = f"({definition('cleaned_sales_rows')})"
 EVERY_ROW = f"({definition('filled_sales_rows')})"
@@ -53,6 +55,15 @@ def test_the_sketch_misses_no_frequent_product(spark, data_dir):
     assert_same_rows(queries.approx_best_sellers(spark, data_dir).collect(), frequent)
 
 
+def test_frequent_keys_take_one_parallel_scan_and_keep_their_error_bound(spark):
+    key = F.when(F.col("id") % 50 == 0, -1).when(F.col("id") % 200 == 1, -2).otherwise(F.col("id"))
+    rows = spark.range(200_000, numPartitions=40).select(key.alias("key"))
+    found = frequent_keys(rows, ["key"], share=0.01, error=0.002, count_as="n")
+    assert plan_of(found).count("Range") == 1 and "Coalesce" not in plan_of(found)
+    ((key, n),) = found.collect()
+    assert key == -1 and 4000 <= n <= 4400
+
+
 def test_the_density_is_within_a_thousandth_of_its_peak(spark, data_dir):
     totals = np.array(run_sql(data_dir, f"SELECT order_total::DOUBLE FROM {ORDERS}")[1])
     grid = np.linspace(totals.min(), totals.max(), 200)

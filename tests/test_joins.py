@@ -50,8 +50,9 @@ def test_no_task_gets_a_hot_key_whole(rows, table):
 
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_only_keys_above_a_fair_share_are_hot(rows):
-    assert len(hot_key_hashes(rows, F.xxhash64("key"))) == 2
-    assert hot_key_hashes(rows, F.xxhash64("id")) == set()
+    keys, ids = hot_key_hashes(rows, F.xxhash64("key"), F.xxhash64("id"))
+    assert len(keys) == 2
+    assert ids == set()
 
 
 def test_a_small_table_is_broadcast(rows, table):
