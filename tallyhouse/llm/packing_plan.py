@@ -155,5 +155,6 @@ def plan_sequences(histogram: np.ndarray) -> Counter[Configuration]:
     for tail in _TAILS:
         if plans[-1].total() == fewest:
             break
-        plans.append(_rounded(dict(full[: so_far.searchsorted((1 - tail) * so_far[-1])]), histogram))
+        kept = so_far.searchsorted((1 - tail) * so_far[-1])
+        plans.append(_rounded(dict(full[:kept]), histogram))
     return min(plans, key=Counter.total)
