@@ -45,7 +45,8 @@ def sort_calls(calls: Column) -> Column:
             ready = F.filter(last["waiting"], lambda call: ~blocked(call))
             return state(F.concat(last["done"], ready), F.filter(last["waiting"], blocked))
 
-        return F.when(F.size(last["waiting"]) == 0, last).otherwise(let(last["waiting"]["id"], split))
+        finished = F.size(last["waiting"]) == 0
+        return F.when(finished, last).otherwise(let(last["waiting"]["id"], split))
 
     return F.aggregate(calls, state(F.array(), F.array_compact(calls)), wave)
 
@@ -129,7 +130,8 @@ class _Log:
         )
 
     def link_problems(self) -> DataFrame:
-        made, answered, has_id = F.col("times_made"), F.col("times_answered"), F.col("call_id").isNotNull()
+        made, answered = F.col("times_made"), F.col("times_answered")
+        has_id = F.col("call_id").isNotNull()
         found = _those_that_hold(
             call_without_id=~has_id,
             repeated_call_id=has_id & (made > 1),
@@ -157,9 +159,9 @@ class _Log:
             self.calls.withColumn("name", F.col("call.name")),
             materialize(schemas.withColumn("known", F.lit(True))),
             ["name"],
-        ).withColumns(
-            {"arguments": F.try_parse_json("call.arguments"), "schema": F.try_parse_json("parameters")}
         )
+        parsed = {"arguments": "call.arguments", "schema": "parameters"}
+        calls = calls.withColumns({name: F.try_parse_json(text) for name, text in parsed.items()})
         arguments, schema = F.col("arguments"), F.col("schema")
         found = _those_that_hold(
             circular_dependency=F.col("place") >= F.col("done"),

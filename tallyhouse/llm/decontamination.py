@@ -51,7 +51,7 @@ _MATCHES = "array<struct<item_id long, similarity double, start long, end long>>
 
 
 def radius_for(similarity: float, recall: float) -> int:
-    """The Hamming radius within which a pair of that Jaccard ``similarity`` lies with ``recall``."""
+    """The Hamming radius that holds a pair of that Jaccard ``similarity`` with ``recall``."""
     differs = math.acos(2 * similarity / (1 + similarity)) / math.pi
     chances = [math.comb(BITS, n) * differs**n * (1 - differs) ** (BITS - n) for n in range(BITS)]
     return int(np.cumsum(chances).searchsorted(recall))
@@ -186,7 +186,8 @@ class ItemIndex:
         common = np.zeros(len(items))
         for part in chunks(bounds_of(stops - starts), _VALUES_AT_ONCE):
             pair, places = expand(starts[part], stops[part])
-            found, entries = self.members.find(self._member_keys(shingles[places], items[part][pair]))
+            keys = self._member_keys(shingles[places], items[part][pair])
+            found, entries = self.members.find(keys)
             _, once, times = np.unique(
                 (pair[found] << 32) + entries, return_index=True, return_counts=True
             )

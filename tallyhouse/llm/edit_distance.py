@@ -20,7 +20,7 @@ class Probe:
     """A substring of a text that could be an untouched segment of a text within reach.
 
     Cut into ``edits + 1`` segments, a text keeps at least one intact. A probe supposes that the
-    other text is ``shorter_by`` so many characters, and that its ``segment`` has moved by ``shift``.
+    other text is ``shorter_by`` so many characters, and its ``segment`` has moved by ``shift``.
     """
 
     edits: int
@@ -162,7 +162,7 @@ def _banded_distance(rows: Column, columns: Column, edits: int) -> Column:
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Tell whether two texts are at most ``edits`` apart. Their common ends cost next to nothing."""
+    """Tell whether two texts are at most ``edits`` apart. Their common ends are skipped."""
     shorter = F.least(F.length(a), F.length(b))
 
     def between(head: Column, tail: Column) -> Column:

@@ -57,8 +57,8 @@ class CollisionSearch:
         spare = (1 - recall) / 2
         collides = math.erf(_WINDOW / math.sqrt(2))
         chances = [
-            math.comb(projections, count) * collides**count * (1 - collides) ** (projections - count)
-            for count in range(projections + 1)
+            math.comb(projections, n) * collides**n * (1 - collides) ** (projections - n)
+            for n in range(projections + 1)
         ]
         min_collisions = int(np.cumsum(chances).searchsorted(spare, "right"))
         hyperplanes = math.ceil(math.log2(max(cells, 2)))

@@ -58,7 +58,7 @@ class HiddenMarkov:
 
     @classmethod
     def estimated(cls, counts: np.ndarray) -> HiddenMarkov:
-        """The maximisation step: the model that the expected ``counts`` favour, a little smoothed."""
+        """The maximisation step: the model that the expected ``counts`` favour, smoothed."""
         states = counts.shape[1]
         emitted, moved = counts[: -states - 1], counts[-states - 1 :]
         overall = _shares(emitted.sum(axis=1, keepdims=True) + 0.1, 0)
@@ -76,7 +76,8 @@ class HiddenMarkov:
         beliefs, scales = np.empty_like(emitted), np.empty(len(emitted), emitted.dtype)
         expected = self.start[None].astype(emitted.dtype)
         for begin, end in pairwise(steps):
-            belief = np.multiply(emitted[begin:end], expected[: end - begin], out=beliefs[begin:end])
+            belief = beliefs[begin:end]
+            np.multiply(emitted[begin:end], expected[: end - begin], out=belief)
             belief /= np.dot(belief, ones, out=scales[begin:end])[:, None]
             expected = belief @ transitions
         return beliefs, scales

@@ -15,7 +15,7 @@ from tallyhouse.llm.steps import let
 _BOUNDS = [("minimum", "maximum"), ("minLength", "maxLength"), ("minItems", "maxItems")]
 
 # How Spark's name for the type of a variant begins, for each JSON type but the numbers.
-_JSON_TYPES = {"OBJE": "object", "ARRA": "array", "STRI": "string", "BOOL": "boolean", "VOID": "null"}
+_JSON_TYPES = {"OBJ": "object", "ARR": "array", "STR": "string", "BOO": "boolean", "VOI": "null"}
 
 
 def _keyword(schema: Column, name: str, as_type: str) -> Column:
@@ -25,7 +25,7 @@ def _keyword(schema: Column, name: str, as_type: str) -> Column:
 def _described(value: Column, schema: Column, path: Column) -> Column:
     """A value with all that is asked of it more than once."""
     names = F.create_map(*[F.lit(part) for pair in _JSON_TYPES.items() for part in pair])
-    kind = F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 4))
+    kind = F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 3))
     return F.struct(
         value.alias("value"),
         schema.alias("schema"),
@@ -52,10 +52,12 @@ def _own_violations(node: Column) -> Column:
     for (low, high), size in zip(_BOUNDS, [number, characters, F.array_size(node["items"])]):
         broken[low] = size < _keyword(schema, low, "double")
         broken[high] = size > _keyword(schema, high, "double")
-    named = [F.when(test, F.concat(node["path"], F.lit(f": {rule}"))) for rule, test in broken.items()]
+    path = node["path"]
+    named = [F.when(test, F.concat(path, F.lit(f": {rule}"))) for rule, test in broken.items()]
 
-    absent = F.array_except(_keyword(schema, "required", "array<string>"), F.map_keys(node["fields"]))
-    missing = F.transform(absent, lambda key: F.concat(node["path"], F.lit("."), key, F.lit(": required")))
+    required = _keyword(schema, "required", "array<string>")
+    absent = F.array_except(required, F.map_keys(node["fields"]))
+    missing = F.transform(absent, lambda key: F.format_string("%s.%s: required", path, key))
     return F.array_compact(F.concat(F.array(*named), F.coalesce(missing, F.array())))
 
 
@@ -64,7 +66,8 @@ def _children(node: Column) -> Column:
     schema, path = node["schema"], node["path"]
 
     def field(entry: Column) -> Column:
-        declared = F.try_element_at(_keyword(schema, "properties", "map<string, variant>"), entry["key"])
+        properties = _keyword(schema, "properties", "map<string, variant>")
+        declared = F.try_element_at(properties, entry["key"])
         own = F.coalesce(declared, _keyword(schema, "additionalProperties", "variant"))
         return _described(entry["value"], own, F.concat(path, F.lit("."), entry["key"]))
 
@@ -90,7 +93,7 @@ def violations(value: Column, schema: Column, depth: int) -> Column:
         if levels:
             deeper = F.flatten(F.transform(children, lambda child: below(child, levels - 1)))
         else:
-            deeper = F.transform(children, lambda child: F.concat(child["path"], F.lit(": too deep")))
+            deeper = F.transform(children["path"], lambda path: F.concat(path, F.lit(": too deep")))
         return F.concat(_own_violations(node), F.coalesce(deeper, F.array()))
 
     return let(_described(value, schema, F.lit("$")), lambda node: below(node, depth))

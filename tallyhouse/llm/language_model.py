@@ -15,10 +15,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import HashIndex, bounds_of, chunks, expand, mix, sums, to_binary, to_lists
+from tallyhouse.llm.arrays import (
+    HashIndex,
+    bounds_of,
+    chunks,
+    expand,
+    mix,
+    sums,
+    to_binary,
+    to_lists,
+)
 from tallyhouse.llm.hidden_markov import HiddenMarkov
 from tallyhouse.llm.steps import stored
 from tallyhouse.llm.words import slices, spaced_words
@@ -57,7 +67,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encoded = pa.array(hashes.view(np.int64)).dictionary_encode()
             which, shape = encoded.indices.to_numpy(), np.zeros(len(encoded.dictionary), np.int16)
             shape[which] = shapes
-            yield pa.record_batch({"word": encoded.dictionary, "shape": shape, "count": np.bincount(which)})
+            counts = np.bincount(which)
+            yield pa.record_batch({"word": encoded.dictionary, "shape": shape, "count": counts})
 
 
 @dataclass(frozen=True)
@@ -69,7 +80,7 @@ class Alphabet:
     types: np.ndarray
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
-        """The texts' symbols and bounds, and for each text the words that only their shape names."""
+        """The texts' symbols and bounds, and each text's words that only their shape names."""
         hashes, symbols, bounds = _words(texts)
         places, entries = self.frequent.find(hashes)
         symbols[places] = END + 1 + entries
@@ -160,7 +171,7 @@ def train_language_model(
     token.
     """
     if END + most_words > np.iinfo(_SYMBOL).max:
-        raise ValueError(f"At most {np.iinfo(_SYMBOL).max - END} words can have their own emissions")
+        raise ValueError(f"At most {np.iinfo(_SYMBOL).max - END} words can have own emissions")
     texts = docs.select("text")
     vocabulary = _vocabulary(texts)
     alphabet = _alphabet(vocabulary, texts.count(), most_words, least_count)
@@ -179,10 +190,11 @@ def _score_symbols(
     is_shape = np.arange(len(alphabet.tokens)) < END
     known = (~is_shape & (alphabet.tokens > 0)).astype(np.int64)
     log_counts = np.where(is_shape, 0, np.log10(alphabet.tokens + SMOOTHING))
-    shape_totals = np.where(is_shape, np.log10(alphabet.tokens + SMOOTHING * (alphabet.types + 1)), 0)
+    smoothed_totals = alphabet.tokens + SMOOTHING * (alphabet.types + 1)
+    shape_totals = np.where(is_shape, np.log10(smoothed_totals), 0)
     for batch in batches:
         # The recursion takes as many steps as a slice's longest text, so like goes with like.
-        by_length = batch.take(pa.compute.binary_length(batch["text"]).fill_null(0).to_numpy().argsort())
+        by_length = batch.take(pc.sort_indices(pc.binary_length(batch["text"])))
         for docs in (by_length[part] for part in slices(by_length["text"], _SCORED_BYTES)):
             symbols, bounds, rare_words = alphabet.encode(docs["text"])
             likelihoods = states.log10_likelihoods(symbols, bounds)
@@ -208,9 +220,10 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     whatever its id, and other columns are ignored.
     """
     schema = "doc_id long, n_tokens long, known long, log_counts double, likelihood double"
+    score_symbols = partial(_score_symbols, model.alphabet, model.states)
     scored = materialize(
         docs.select(F.col("doc_id").cast("long"), "text")
-        .mapInArrow(partial(_score_symbols, model.alphabet, model.states), schema + ", rare array<long>")
+        .mapInArrow(score_symbols, schema + ", rare array<long>")
         .withColumn("row", F.monotonically_increasing_id())
     )
     rare = (

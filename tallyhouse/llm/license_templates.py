@@ -44,7 +44,10 @@ _NAMES = {
     "ISC": ("permissive", ["ISC License"]),
     "BSD-2-Clause": ("permissive", ["BSD 2-Clause License"]),
     "BSD-3-Clause": ("permissive", ["BSD 3-Clause License"]),
-    "Apache-2.0": ("permissive", ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0"]),
+    "Apache-2.0": (
+        "permissive",
+        ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0"],
+    ),
     "MPL-2.0": ("copyleft", ["Mozilla Public License 2.0", "Mozilla Public License, Version 2.0"]),
 }
 

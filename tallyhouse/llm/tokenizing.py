@@ -40,7 +40,9 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.nd
         yield ids, bounds_of([len(each) for each in encoded])
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _encode_by_word(
+    tokenizer: Tokenizer, texts: pa.Array
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The same, several times faster, for a tokenizer that encodes each word by itself."""
     lists = pc.ascii_split_whitespace(texts)
     words, word_bounds = lists.flatten().dictionary_encode(), lists.offsets.to_numpy()

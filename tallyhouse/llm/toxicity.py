@@ -59,7 +59,7 @@ def _matrix(vocabulary: HashIndex, texts: pa.Array) -> SparseRows:
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many ``texts`` of each ``kind`` a feature occurs, summed up within slices."""
-    for docs in (batch[part] for batch in batches for part in slices(batch["text"], _COUNTED_BYTES)):
+    for docs in (rows[part] for rows in batches for part in slices(rows["text"], _COUNTED_BYTES)):
         features, bounds = distinct_within(*_features(docs["text"]))
         kinds = docs["kind"].to_numpy()[owners_of(bounds)]
         for kind in np.unique(docs["kind"]):
@@ -90,7 +90,8 @@ class _Sample:
         # Copies of a text share a fold, or one would give away the other's label.
         kind = F.col("bits") * folds + F.pmod(F.xxhash64("text"), folds)
         rows = with_text.join(F.broadcast(drawn), "doc_id").dropDuplicates(["doc_id"])
-        return cls(materialize(rows.select("doc_id", kind.alias("kind"), "text")), len(categories), folds)
+        rows = materialize(rows.select("doc_id", kind.alias("kind"), "text"))
+        return cls(rows, len(categories), folds)
 
     def _tallies(self, texts: Column) -> Column:
         """For each category and left-out fold, aggregate the ``texts`` labelled, and positive."""
@@ -109,7 +110,7 @@ class _Sample:
         )
 
     def telling_features(self, most: int) -> tuple[HashIndex, np.ndarray]:
-        """Pick, for each category and left-out fold, the features most in excess among positives."""
+        """For each category and left-out fold, pick the features most in excess in positives."""
         totals = self.rows.agg(self._tallies(F.lit(1))).first()[0]
         rates = F.lit([((each.positive or 0) + 1) / ((each.all or 0) + 2) for each in totals])
         rate = F.get(rates, "model")

@@ -128,16 +128,18 @@ def write_archives(
         _record(response, answered, F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload"))),
         companion("metadata", "application/warc-fields", page_field),
     )
+    latest = F.max(F.struct("page_id", "uri", "capture"))
     with scratch_scope(pages.sparkSession):
         originals = materialize(
             fetches.where(F.length("payload") >= revisit_bytes)
             .groupBy(*same_payload)
-            .agg(F.max(F.struct("page_id", "uri", "capture")).alias("original"), F.count("*").alias("n"))
+            .agg(latest.alias("original"), F.count("*").alias("n"))
             .where(F.col("n") > 1)
         )
-        lookup(fetches, originals, same_payload).select(F.explode(records).alias("record")).select(
-            F.col("record").cast("string")
-        ).write.option("zlib.compress.level", "BEST_SPEED").text(folder, "gzip", "\r\n\r\n")
+        # The text writer copies a string's bytes as they are, and its line end closes the record.
+        rows = lookup(fetches, originals, same_payload).select(F.explode(records).alias("record"))
+        writer = rows.select(F.col("record").cast("string")).write
+        writer.option("zlib.compress.level", "BEST_SPEED").text(folder, "gzip", "\r\n\r\n")
 
 
 def _read_fields(stream: BinaryIO) -> dict[str, list[str]]:
@@ -277,7 +279,7 @@ def assemble_captures(records: DataFrame, most_records: int = 1000) -> DataFrame
 
     def those(role: int) -> Column:
         listed = F.collect_list(F.when(F.col("role") == role, F.struct("record_id", "record")))
-        by_id = F.array_sort(listed, lambda a, b: F.when(a.record_id < b.record_id, -1).otherwise(1))
+        by_id = F.array_sort(listed, lambda a, b: (a.record_id > b.record_id).cast("int") * 2 - 1)
         return by_id["record"]
 
     return (

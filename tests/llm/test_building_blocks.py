@@ -43,7 +43,7 @@ def test_groups_dont_depend_on_how_links_are_dealt_to_tasks(spark, links_per_tas
 
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_tiled_join_meets_each_pair_once_and_spreads_a_hot_key(spark):
-    rows = spark.range(300).withColumn("key", F.when(F.col("id") < 200, 0).otherwise(F.col("id") % 50))
+    rows = spark.range(300).withColumn("key", F.expr("if(id < 200, 0, id % 50)"))
     joined = tiled_join(rows, rows, "key", F.col("ours.id") < F.col("theirs.id"), "inner", block=20)
     found = joined.select("ours.id", "theirs.id", F.spark_partition_id()).collect()
     keys = dict(rows_of(rows))

@@ -29,7 +29,7 @@ WEATHER = {
 
 @pytest.fixture
 def tools(spark):
-    rows = [("weather", json.dumps(WEATHER)), ("any", None), ("any", None), ("bad", "{"), (None, "{}")]
+    rows = [("weather", json.dumps(WEATHER)), *[("any", None)] * 2, ("bad", "{"), (None, "{}")]
     return frame(spark, "name string, parameters string", rows)
 
 
@@ -70,7 +70,8 @@ def test_a_conversation_is_written_canonically_without_python(spark, tools):
         {"role": "tool", "content": "warm", "name": "weather", "tool_call_id": "b"},
         {"role": "user", "content": "Well?"},
     ]
-    text = json.dumps({"messages": messages}, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    canonical = {"sort_keys": True, "separators": (",", ":"), "ensure_ascii": False}
+    text = json.dumps({"messages": messages}, **canonical)
     assert rows_of(formatted) == [(1, 0, 5, 2, True, [], text)]
 
 
@@ -79,7 +80,7 @@ def test_calls_and_results_follow_any_graph_of_dependencies(spark, tools):
     generator, log, expected = random.Random(1), [], {}
     for conv_id in range(60):
         ids = [f"c{n}" for n in range(generator.randint(1, 12))]
-        needs = {each: [o for o in ids[:n] if generator.random() < 0.3] for n, each in enumerate(ids)}
+        needs = {c: [d for d in ids[:n] if generator.random() < 0.3] for n, c in enumerate(ids)}
         generator.shuffle(ids)
         log.append(calling(conv_id, 0, *[call(each, *needs[each]) for each in ids]))
         log += [result(conv_id, generator.randint(1, 5), each) for each in ids]
@@ -103,8 +104,12 @@ def test_arguments_are_held_to_their_schema(spark):
         '{"city": "Oslo", "days": null}': [],
         '{"days": 2.5, "unit": "0"}': ["$.city: required", "$.days: type", "$.unit: enum"],
         '{"city": "O", "days": 8}': ["$.city: minLength", "$.days: maximum"],
-        '{"city": null, "days": "3", "x": {}}': ["$.city: type", "$.days: type", "$.x: not allowed"],
-        '{"city": "Oslo", "stops": [1, {"at": true}, 3]}': ["$.stops: maxItems", "$.stops[1].at: type"],
+        '{"city": null, "days": "3"}': ["$.city: type", "$.days: type"],
+        '{"city": "Oslo", "x": {}}': ["$.x: not allowed"],
+        '{"city": "Oslo", "stops": [1, {"at": true}, 3]}': [
+            "$.stops: maxItems",
+            "$.stops[1].at: type",
+        ],
         "[]": ["$: type"],
     }
     value, schema = F.parse_json("text"), F.parse_json(F.lit(json.dumps(WEATHER)))
@@ -115,21 +120,36 @@ def test_arguments_are_held_to_their_schema(spark):
 
 def test_broken_logs_are_reported_and_lose_no_message(spark, tools):
     log = [
-        *[calling(1, 0, call("a", "b"), call("b", "a"), call("c", "d", "x")), calling(1, 1, call("d"))],
+        calling(1, 0, call("a", "b"), call("b", "a"), call("c", "d", "x")),
+        calling(1, 1, call("d")),
         *[result(1, 2, each) for each in "abcd"],
         *[calling(2, 0, call("a"), call("b"), call(None), None)] * 2,
         *[result(2, 1, "a"), result(2, 1, "a"), result(2, 2, "z")],
         calling(3, 0, call("a", name="bad"), call("b", name=None), call("c", arguments=None)),
         calling(3, 0, call("d", name="weather")),
         *[result(3, None, each) for each in "abcd"],
-        *[{}, {"turn": 1, "text": "long " * 500_000}, calling(None, 2, call("a")), result(None, 3, "a")],
+        *[{}, {"turn": 1, "text": "long " * 500_000}],
+        *[calling(None, 2, call("a")), result(None, 3, "a")],
     ]
     messages = frame(spark, MESSAGE_SCHEMA, log).withColumns({"json": F.lit(1), "calls": F.lit(2)})
     rows = {row.conv_id: row for row in format_conversations(messages, tools).collect()}
     assert sum(len(json.loads(row.json)["messages"]) for row in rows.values()) == len(log)
-    assert {key: [f"{p.call_id} {p.problem}" for p in row.problems] for key, row in rows.items()} == {
-        1: ["a circular_dependency", "b circular_dependency", "c dependency_comes_later", "c unknown_dependency"],
-        2: ["None call_without_id", "a repeated_call_id", "a repeated_result", "b repeated_call_id", "b unanswered_call", "z result_without_call"],
+    found = {key: [f"{p.call_id} {p.problem}" for p in row.problems] for key, row in rows.items()}
+    assert found == {
+        1: [
+            "a circular_dependency",
+            "b circular_dependency",
+            "c dependency_comes_later",
+            "c unknown_dependency",
+        ],
+        2: [
+            "None call_without_id",
+            "a repeated_call_id",
+            "a repeated_result",
+            "b repeated_call_id",
+            "b unanswered_call",
+            "z result_without_call",
+        ],
         3: ["a unreadable_schema", "b unknown_tool", "c unreadable_arguments", "d $.city: required"],
         None: [],
     }

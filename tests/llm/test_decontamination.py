@@ -31,7 +31,7 @@ def overlaps_by_all_windows(texts: list[str], items: list[str]) -> list[tuple]:
     spread = Counter(shingle for bag in bags for shingle in bag)
 
     def weight(bag: Counter) -> int:
-        return sum(n * math.ceil(FULL_WEIGHT / (1 + math.log(spread[s] or 1))) for s, n in bag.items())
+        return sum(math.ceil(FULL_WEIGHT / (1 + math.log(spread[s] or 1))) for s in bag.elements())
 
     found = []
     for doc, shingles in enumerate(runs(bare(text), 5) for text in texts):
@@ -101,7 +101,8 @@ def test_odd_rows_and_items(spark):
     ]
     kept = drop_contaminated(docs.union(docs), items)
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id", "text")[::2] == [(0, None), (1, ""), (4, "yes and no"), (None, "clean")]
+    clean = [(0, None), (1, ""), (4, "yes and no"), (None, "clean")]
+    assert rows_of(kept, "doc_id", "text")[::2] == clean
 
 
 def test_empty_tables_give_no_overlaps(spark):

@@ -29,7 +29,8 @@ def scan(templates: list[Template], texts: list[str]) -> list[list[dict]]:
 
 def test_every_wording_is_told_from_its_relatives_at_any_place():
     templates = common_templates()
-    texts = [f"{prose(n % 150, n)}\n{t.text.upper()} {prose(9, -n)}" for n, t in enumerate(templates)]
+    wordings = [template.text.upper() for template in templates]
+    texts = [f"{prose(n % 150, n)}\n{text} {prose(9, -n)}" for n, text in enumerate(wordings)]
     for template, matches in zip(templates, scan(templates, texts)):
         assert [(m["license"], m["containment"]) for m in matches] == [(template.license, 1)]
 
@@ -62,18 +63,20 @@ def test_the_notices_in_the_given_documents_are_found_in_one_scan(spark, medium_
     assert "Exchange" not in plan_of(scanned)
     for doc_id, matches, _ in scanned.collect():
         found = {texts[doc_id][match.start : match.end]: match.license for match in matches}
-        assert found == {notice: name for notice, name in NOTICES.items() if notice in texts[doc_id]}
+        assert found == {text: name for text, name in NOTICES.items() if text in texts[doc_id]}
 
 
 def test_odd_rows_are_judged_each_by_itself(spark):
     both = "© Zoë 😀 — released under the MIT\nlicense. ALL RIGHTS RESERVED"
     texts = [None, "", both, f"{prose(300_000, 1)} under CC BY-SA 4.0"]
-    scanned = scan_licenses(documents(spark, texts, (2, both), (None, both)).withColumn("licenses", F.lit(0)))
+    docs = documents(spark, texts, (2, both), (None, both))
+    scanned = scan_licenses(docs.withColumn("licenses", F.lit(0)))
     assert rows_of(scanned, "doc_id", "license_terms") == [
         *[(0, None), (1, None), (2, "reserved"), (2, "reserved")],
         *[(3, "copyleft"), (None, "reserved")],
     ]
     matches = scanned.where("doc_id = 2").first().licenses
-    assert [both[m.start : m.end] for m in matches] == ["under the MIT\nlicense", "ALL RIGHTS RESERVED"]
+    spans = [both[match.start : match.end] for match in matches]
+    assert spans == ["under the MIT\nlicense", "ALL RIGHTS RESERVED"]
     assert scan_licenses(documents(spark, [])).isEmpty()
     assert rows_of(scan_licenses(documents(spark, [both]), templates=[]), "licenses") == [([],)]

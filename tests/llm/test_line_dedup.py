@@ -53,7 +53,7 @@ def test_the_bit_parallel_test_agrees_with_the_full_table(spark, edits):
 def test_repeats_equal_those_of_all_pairs(spark, edits, min_length, crowd):
     generator = random.Random(crowd)
     seeds = ["".join(generator.choices("abc", k=generator.randint(1, 40))) for _ in range(40)]
-    lines = [edited(generator.choice(seeds), generator.randint(0, 4), generator) for _ in range(400)]
+    lines = [edited(s, generator.randint(0, 4), generator) for s in generator.choices(seeds, k=400)]
     lines += [f"Order {generator.randrange(10**6)} has been sent to you" for _ in range(300)]
     generator.shuffle(lines)
     texts = ["\n".join(lines[start : start + 7]) for start in range(0, len(lines), 7)]
@@ -80,7 +80,7 @@ def test_odd_rows_keep_their_place_and_no_python_runs(spark):
     long, kept = prose(30_000, 1), "A line that is long enough"
     texts = [f"{kept}\n\nShort\n{long}", f"{kept}!\n \nShort\nShorts\n{long[1:]}x\n", None, ""]
     docs = documents(spark, texts, (0, texts[0]), (None, kept))
-    docs = docs.withColumns({"row": F.lit(1), "removed": F.lit(2), "near_lines_removed": F.lit("x")})
+    docs = docs.selectExpr("*", "1 AS row", "2 AS removed", "'x' AS near_lines_removed")
     with recorded_plans() as plans:
         result = remove_repeated_lines(docs)
         result.write.format("noop").mode("append").save()

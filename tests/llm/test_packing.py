@@ -53,7 +53,8 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> int:
 def test_the_knapsack_finds_the_dearest_configuration():
     generator = np.random.default_rng(0)
     for _ in range(50):
-        prices, stock, lengths = generator.random(31), np.zeros(31, int), generator.permutation(30)[:4] + 1
+        prices, stock = generator.random(31), np.zeros(31, int)
+        lengths = generator.permutation(30)[:4] + 1
         stock[lengths] = generator.integers(1, 6, size=4)
         choices = np.array(list(product(*[range(n + 1) for n in stock[lengths]])))
         dearest = (choices @ prices[lengths])[choices @ lengths <= 30].max()
@@ -70,7 +71,8 @@ def test_the_program_finds_the_optimum_where_best_fit_wastes_a_fifth():
 def test_a_plan_holds_every_piece_in_no_more_sequences_than_best_fit(low, high):
     lengths = np.random.default_rng(low).integers(low, high + 1, size=1500).tolist()
     histogram = np.bincount(lengths, minlength=257)
-    covered = sum(n * np.bincount(each, minlength=257) for each, n in fractional_cover(histogram).items())
+    uses = fractional_cover(histogram).items()
+    covered = sum(n * np.bincount(each, minlength=257) for each, n in uses)
     assert covered == pytest.approx(histogram, abs=0.01)
     plan = plan_sequences(histogram)
     assert Counter(length for each in plan.elements() for length in each) == Counter(lengths)
@@ -81,14 +83,16 @@ def test_the_size_of_a_plan_doesnt_follow_the_corpus():
     histogram = np.random.default_rng(1).integers(10**9, 10**10, size=257) * (np.arange(257) > 0)
     plan = plan_sequences(histogram)
     assert len(plan) < 10 * 256
-    assert (sum(n * np.bincount(each, minlength=257) for each, n in plan.items()) == histogram).all()
+    covered = sum(n * np.bincount(each, minlength=257) for each, n in plan.items())
+    assert (covered == histogram).all()
 
 
 def test_the_given_documents_are_packed_whole_and_tightly(spark, medium_dir):
     docs = rows_of(read_table(spark, medium_dir, "documents"), "doc_id", "text")
     pieces = plain_pieces(docs, queries.TOKENIZER, 4096)
     packed = queries.packed_documents(spark, medium_dir)
-    assert rows_of(packed.drop("sequence_id", "offset")) == [(*p[:4], zlib.crc32(p[4])) for p in pieces]
+    digests = [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces]
+    assert rows_of(packed.drop("sequence_id", "offset")) == digests
     tokens = filled(packed, 4096)
     assert len(tokens) <= math.ceil(sum(tokens) / 4096) + 1
 

@@ -59,7 +59,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     }
     texts[102] = prose(40, 102)
     for row in docs.collect():
-        assert (row.text, row.n_chars or 0, row.row) == (texts[row.doc_id], len(row.text or ""), "row")
+        assert (row.text, row.n_chars, row.row) == (texts[row.doc_id], len(row.text or ""), "row")
 
     packed = corpus_pipeline.run(spark, folder)
     assert rows_of(packed.where("piece = 0"), "doc_id") == rows_of(docs, "doc_id")

@@ -33,7 +33,8 @@ def example(seed: int) -> tuple[str, int, int, int]:
 @pytest.fixture(scope="module")
 def model(spark):
     examples = [example(seed) for seed in range(600)]
-    docs = documents(spark, [text for text, *_ in examples], (600, None), (None, "x"), (0, examples[0][0]))
+    texts = [text for text, *_ in examples]
+    docs = documents(spark, texts, (600, None), (None, "x"), (0, texts[0]))
     rows = [(n, None if n % 10 == 0 else a, b, c) for n, (_, a, b, c) in enumerate(examples)]
     rows += [rows[1], (600, 1, 1, 1), (None, 1, 1, 1), (999, 1, 1, 1), (2, None, None, None)]
     labels = frame(spark, LABELS, rows).withColumn("text", F.lit("clash"))

@@ -55,7 +55,8 @@ def test_the_given_pages_come_back(spark, small_dir):
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("pages", [ODD_PAGES + ODD_PAGES[:2], []], ids=["odd", "empty"])
 def test_equal_large_payloads_revisit_the_largest_id(spark, tmp_path, pages):
-    frame(spark, PAGES, pages).withColumn("digest", F.lit(1)).write.parquet(f"{tmp_path}/pages.parquet")
+    table = frame(spark, PAGES, pages).withColumn("digest", F.lit(1))
+    table.write.parquet(f"{tmp_path}/pages.parquet")
     assert rows_of(queries.archived_pages(spark, str(tmp_path))) == described(pages)
 
 
@@ -73,14 +74,17 @@ def test_the_files_are_well_formed_and_hold_the_payloads_byte_for_byte(spark, tm
     assert records == 3 * len(pages)
 
     captures = assemble_captures(read_records(spark, f"{tmp_path}/out")).collect()
-    assert sorted(c.response.payload.decode() for c in captures) == sorted(p[2] or "" for p in pages)
-    assert all(c.requests[0].http_head.startswith("GET /") and len(c.metadata) == 1 for c in captures)
+    payloads = [capture.response.payload.decode() for capture in captures]
+    assert sorted(payloads) == sorted(html or "" for *_, html in pages)
+    assert all(c.requests[0].http_head[:5] == "GET /" and len(c.metadata) == 1 for c in captures)
 
 
 def test_records_are_tied_whichever_names_which_and_across_files(spark, tmp_path):
-    first = [record("metadata", "m1", "q1"), record("response", "r1", "q1"), record("request", "q2", "r2")]
-    second = [record("request", "q1"), record("revisit", "r2"), record("metadata", "m2", "r2", "q2")]
-    second += [record("metadata", "m3", "r2"), record("request", "lost", "r9"), record("warcinfo", None)]
+    first = [record("metadata", "m1", "q1"), record("response", "r1", "q1")]
+    first += [record("request", "q2", "r2")]
+    second = [record("request", "q1"), record("revisit", "r2"), record("warcinfo", None)]
+    second += [record("metadata", "m2", "r2", "q2"), record("metadata", "m3", "r2")]
+    second += [record("request", "lost", "r9")]
     (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, first)))
     (tmp_path / "b.warc").write_bytes(b"".join(second + first[:1]))
     captures = assemble_captures(read_records(spark, str(tmp_path)).withColumn("role", F.lit("x")))
@@ -97,7 +101,8 @@ def test_a_capture_with_very_many_records_comes_in_parts(spark, tmp_path):
     notes = [record("metadata", name, "r") for name in names]
     (tmp_path / "a.warc").write_bytes(b"".join([*notes, record("response", "r")]))
     captures = assemble_captures(read_records(spark, str(tmp_path)), most_records=10)
-    assert ids_of(captures) == [("r", [], names[:9]), (None, [], names[9:19]), (None, [], names[19:])]
+    parts = [("r", [], names[:9]), (None, [], names[9:19]), (None, [], names[19:])]
+    assert ids_of(captures) == parts
 
 
 def test_a_damaged_file_keeps_its_sound_records_and_tells_the_error(spark, tmp_path):
