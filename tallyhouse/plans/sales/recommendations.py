@@ -1,29 +1,31 @@
-"""Product recommendations from what other customers bought next to the same products."""
+"""Product recommendations from groups of products that the same customers buy.
+
+The groups are found by label propagation between products and customers. Every purchase takes part
+in every pass, wherever it stands in however long a history, and no step pairs products up. So the
+work is linear in the purchases.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, lookup_all
 from tallyhouse.operators.numbering import number_rows
-from tallyhouse.operators.ranking import top_k
+from tallyhouse.operators.ranking import leader, top_k
 from tallyhouse.scratch import materialize
 
 RECOMMENDATIONS = 5
+PASSES = 4
 
-# Two products are neighbours if a customer first bought them at most this many products apart.
-# So a history gives evidence in proportion to its length, not to the square of it.
-NEIGHBOUR_SPAN = 2
-
-# The model keeps each product's strongest neighbours. Weaker ones only blur the ranking.
-NEIGHBOURS = 10
+# A group's votes count only beyond this many times what its size alone would bring it.
+CHANCE_FACTOR = 2
 
-# Added to a product's evidence, so that one chance meeting doesn't count as a certainty.
-SHRINKAGE = 20
+# Added to a group's purchases, so that one chance meeting doesn't count as a certainty.
+SHRINKAGE = 100
 
-# A longer history, such as a guest account's, is read as several of about this length.
-HISTORY_SLICE = 10_000
+# Overall popularity weighs as much as this many of a customer's own purchases.
+POPULARITY_WEIGHT = 4
 
 
 def first_purchases(raw: DataFrame) -> DataFrame:
@@ -48,50 +50,78 @@ def hold_out_latest(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
     return purchases.join(held_out.select("line_no"), "line_no", "anti"), held_out
 
 
-def _neighbours(owned: DataFrame, sizes: DataFrame) -> DataFrame:
-    """For each ``item``, the ``candidate``s that most often stand next to it, with a ``score``."""
-    history_slice = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / HISTORY_SLICE))
-    history = Window.partitionBy("customer_id", history_slice).orderBy("line_no")
-    steps = [step for step in range(-NEIGHBOUR_SPAN, NEIGHBOUR_SPAN + 1) if step]
-    near = F.array([F.lead("item", step).over(history) for step in steps])
-    meetings = materialize(
-        lookup(owned, sizes, ["customer_id"])
-        .select("item", near.alias("near"))
-        .select("item", F.explode("near").alias("candidate"))
-        .dropna()
-        .groupBy("item", "candidate")
+def _regroup(owned: DataFrame, products: DataFrame, purchases: int, seed: int) -> DataFrame:
+    """Customers vote for the group that they bought most of; products follow their buyers' votes.
+
+    A vote that rests on nothing but the product itself is not cast.
+    """
+    grouped = lookup(owned, products.select("item", "group"), ["item"])
+    luck = F.xxhash64("customer_id", "group", F.lit(seed))
+    favourites = (
+        grouped.groupBy("customer_id", "group")
         .count()
+        .groupBy("customer_id")
+        .agg(F.max_by("group", F.struct("count", luck)).alias("vote"), F.max("count").alias("most"))
     )
-    evidence = meetings.groupBy("item").agg((F.sum("count") + SHRINKAGE).alias("evidence"))
-    strongest = top_k(meetings, [F.desc("count"), "candidate"], NEIGHBOURS, by=["item"])
-    # Whole millionths add up to the same in any order, which keeps ties stable.
-    score = F.ceil(1e6 * F.col("count") / F.col("evidence")).alias("score")
-    return materialize(strongest.join(evidence, "item").select("item", "candidate", score))
+    votes = (
+        lookup(grouped, favourites, ["customer_id"], keyed_like=owned)
+        .where((F.col("most") > 1) | (F.col("vote") != F.col("group")))
+        .groupBy("item", F.col("vote").alias("group"))
+        .count()
+    )
+    groups = products.groupBy("group").agg(F.sum("buyers").alias("sold"))
+    sizes = [(products.drop("group"), ["item"]), (groups, ["group"])]
+    by_chance = F.col("buyers") / purchases * F.col("sold")
+    chosen = (
+        lookup_all(votes, sizes, keyed_like=grouped)
+        .groupBy("item")
+        .agg(leader("group", F.col("count") - CHANCE_FACTOR * by_chance).alias("chosen"))
+    )
+    regrouped = products.join(chosen, "item", "left")
+    return materialize(regrouped.withColumn("group", F.coalesce("chosen", "group")).drop("chosen"))
 
 
 def recommend(purchases: DataFrame, customers: DataFrame, k: int = RECOMMENDATIONS) -> DataFrame:
     """Recommend to each of ``customers`` the ``k`` best products that they haven't bought.
 
-    A product's score sums over the customer's products to which it is a neighbour, and popularity
-    breaks ties. All other products score 0, so offering just the most popular of them ranks the
-    whole catalogue exactly. Products travel as their rank in popularity.
+    A product scores its share of its group for each purchase that the customer made in that group,
+    plus its share of all purchases. Both rise with its buyers. So offering just the most popular
+    products, overall and of each of the customer's groups, ranks the whole catalogue exactly.
+    Products travel as their rank in popularity.
     """
-    buyers = purchases.groupBy("product_name").count()
-    products = number_rows(buyers, [F.desc("count"), "product_name"], "item").drop("count")
-    owned = materialize(lookup(purchases, products, ["product_name"]).drop("product_name"))
-    sizes = owned.groupBy("customer_id").agg(F.count("*").alias("size"))
-
-    related = lookup(owned, _neighbours(owned, sizes), ["item"], "inner")
-    # Of the size + k most popular products, at least k are new to the customer.
-    enough = F.sequence(F.lit(1), F.least(F.col("size") + k, F.lit(products.count())))
+    buyers = purchases.groupBy("product_name").agg(F.count("*").alias("buyers"))
+    names = number_rows(buyers, [F.desc("buyers"), "product_name"], "item")
+    items, total = names.agg(F.count("*"), F.sum("buyers")).first()
+    owned = materialize(lookup(purchases, names, ["product_name"]).select("customer_id", "item"))
+    products = names.select("item", "buyers", F.col("item").alias("group"))
+    for seed in range(PASSES):
+        products = _regroup(owned, products, total, seed)
+
+    # Seats number the products group by group, the most popular first.
+    products = number_rows(products, ["group", "item"], "seat")
+    groups = products.groupBy("group").agg(
+        F.min("seat").alias("first"), F.max("seat").alias("last"), F.sum("buyers").alias("sold")
+    )
+    interests = lookup(owned, products, ["item"]).groupBy("customer_id", "group").count()
+    interests = materialize(interests)
+
+    # Of the n + k most popular products, at least k are new to someone who has bought n.
+    seats = F.sequence("first", F.least(F.col("first") + F.col("count") + k - 1, "last"))
+    weight = (F.col("count") / (F.col("sold") + SHRINKAGE)).alias("weight")
+    related = lookup(interests, groups, ["group"])
+    related = related.select("customer_id", F.explode(seats).alias("seat"), weight)
+    enough = F.sequence(F.lit(1), F.least(F.col("bought") + k, F.lit(items)))
+    popular = interests.groupBy("customer_id").agg(F.sum("count").alias("bought"))
+    popular = popular.select("customer_id", F.explode(enough).alias("item"))
+    score = F.col("buyers") * (F.zeroifnull("weight") + F.lit(POPULARITY_WEIGHT) / total)
     offers = (
-        related.select("customer_id", "candidate", "score", F.lit(False).alias("owned"))
-        .union(sizes.select("customer_id", F.explode(enough), F.lit(0), F.lit(False)))
-        .union(owned.select("customer_id", "item", F.lit(0), F.lit(True)))
-        .groupBy("customer_id", F.col("candidate").alias("item"))
-        .agg(F.sum("score").alias("score"), F.bool_or("owned").alias("owned"))
+        lookup(related, products, ["seat"])
+        .unionByName(lookup(popular, products, ["item"]), allowMissingColumns=True)
+        .unionByName(owned, allowMissingColumns=True)
+        .groupBy("customer_id", "item")
+        .agg(F.max(score).alias("score"), F.bool_or(F.isnull("buyers")).alias("owned"))
         .where(~F.col("owned"))
     )
     best = top_k(offers, [F.desc("score"), "item"], k, by=["customer_id"])
     best = materialize(best.join(customers.select("customer_id"), "customer_id", "semi"))
-    return lookup(best, products, ["item"]).select("customer_id", "place", "product_name")
+    return lookup(best, names, ["item"]).select("customer_id", "place", "product_name")

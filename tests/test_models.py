@@ -14,6 +14,7 @@ from pytest import approx
 
 from tallyhouse.plans.sales import queries as sales
 from tallyhouse.plans.sales.forecast import forecast_units
+from tallyhouse.plans.sales.recommendations import recommend
 from tallyhouse.plans.sales.segments import segment_customers
 from tallyhouse.plans.wine import queries as wine
 from tallyhouse.plans.wine.classifier import score_held_out
@@ -157,3 +158,14 @@ def test_recommendations_beat_the_best_sellers(spark, large_dir):
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_recommendations_run_out_only_with_the_products(spark, odd_dir):
     recommendation_trial(spark, odd_dir)
+
+
+@pytest.mark.parametrize("length", [12, 10_001])
+def test_a_long_history_teaches_as_a_short_one_does(spark, length):
+    rows = [(buyer, f"series {n:05}") for buyer in (1, 2) for n in range(length)]
+    rows += [(3, f"series {n:05}") for n in range(length - 2)]
+    rows += [(10 + n, f"best seller {n % 5}") for n in range(15)]
+    purchases = frame(spark, "customer_id long, product_name string", rows)
+    offered = recommend(purchases, frame(spark, "customer_id long", [(3,)]), k=3)
+    last_two = [f"series {n:05}" for n in (length - 2, length - 1)]
+    assert [name for *_, name in rows_of(offered)] == [*last_two, "best seller 0"]
