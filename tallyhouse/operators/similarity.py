@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,9 @@ MAX_EDITS = 2
 # Of a name cut into this many segments, two edits leave all but two intact.
 _SEGMENTS = 5
 
+# A signature that more known names share than this is refined by the part in which they differ.
+_CROWD = 8
+
 
 def _spread(names: DataFrame) -> DataFrame:
     """Use all tasks for a table that is small in bytes but about to be multiplied."""
@@ -76,7 +80,9 @@ def near_duplicate_groups(df: DataFrame, id_column: str, name: str) -> DataFrame
 
 
 def _with_signatures(names: DataFrame, edits: int) -> DataFrame:
-    """File each ``text`` under what would be intact if it were ``edits`` edits from a known name.
+    """File each ``rest`` under what would be intact if it were ``edits`` edits from a known one.
+
+    That refines its ``signature``, and leaves as the new ``rest`` what may be damaged.
 
     A layout supposes which two segments of the known name were damaged, by how much the text has
     grown, and how far that moved the stretch between the two. Their number is fixed, so the work is
@@ -93,23 +99,53 @@ def _with_signatures(names: DataFrame, edits: int) -> DataFrame:
     first, second, growth = F.col("first"), F.col("second"), F.col("growth")
     known_length = F.col("length") - growth
 
-    def stretch(start: Column | int, end: Column | int, shift: Column | int) -> Column:
-        begin, stop = ((known_length * segment / _SEGMENTS).cast("int") for segment in (start, end))
-        return F.col("text").substr(begin + shift + 1, stop - begin)
-
-    intact = [
-        stretch(0, first, 0),
-        stretch(first + 1, second, F.col("shift")),
-        stretch(second + 1, _SEGMENTS, growth),
-    ]
+    def boundary(segment: Column | int) -> Column:
+        return (known_length * segment / _SEGMENTS).cast("int")
+
+    def stretch(start: Column | int, end: Column | int, moved: Column | int) -> Column:
+        return F.col("rest").substr(boundary(start) + moved + 1, boundary(end) - boundary(start))
+
+    between = stretch(first + 1, second, F.col("shift"))
+    intact = [stretch(0, first, 0), between, stretch(second + 1, _SEGMENTS, growth)]
+    begin = boundary(first)
+    damaged = F.col("rest").substr(begin + 1, boundary(second + 1) + growth - begin)
+    gap = F.greatest(boundary(first + 1) + F.col("shift") - begin, F.lit(0)) + 1
+    refined = {
+        "signature": F.xxhash64("signature", known_length, first, second, *intact),
+        "rest": F.overlay(damaged, F.lit(""), gap, F.length(between)),
+    }
     return (
-        names.withColumn("length", F.length("text"))
+        names.withColumn("length", F.length("rest"))
         .select("*", F.inline(F.expr(f"array({', '.join(layouts)})")))
         .where(known_length >= 0)
-        .select(*names.columns, F.xxhash64(known_length, first, second, *intact).alias("signature"))
+        .withColumns(refined)
+        .select(*names.columns)
     )
 
 
+def candidate_names(asked: DataFrame, known: DataFrame) -> DataFrame:
+    """Pair each ``text`` with all rows whose ``known_text`` may be within ``MAX_EDITS``.
+
+    Names with a common ending crowd the signatures that only see that ending. Without it they are
+    still as close as before, so a crowded signature is refined on the rest, as often as it takes.
+    """
+    whole = F.lit(0).cast("long")
+    asked = asked.withColumns({"rest": F.col("text"), "signature": whole})
+    known = known.withColumns({"rest": F.col("known_text"), "signature": whole})
+    pairs = []
+    while True:
+        known = materialize(_with_signatures(known, 0))
+        asked = _with_signatures(_spread(asked), MAX_EDITS)
+        divisible = known.where(F.length("rest") > MAX_EDITS).groupBy("signature").count()
+        crowded = materialize(divisible.where(F.col("count") > _CROWD).select("signature"))
+        sparse = lookup(known.drop("rest"), crowded, ["signature"], "anti")
+        pairs.append(lookup(asked.drop("rest"), sparse, ["signature"], "inner").drop("signature"))
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, pairs)
+        known = lookup(known, crowded, ["signature"], "semi")
+        asked = materialize(lookup(asked, crowded, ["signature"], "semi").distinct())
+
+
 def nearest_names(rows: DataFrame, name: str, master: DataFrame, id_column: str) -> DataFrame:
     """Add to ``rows`` the master row whose ``name`` is nearest, within ``MAX_EDITS`` edits.
 
@@ -118,14 +154,12 @@ def nearest_names(rows: DataFrame, name: str, master: DataFrame, id_column: str)
     names that share most of their text, which every true match does.
     """
     rows = materialize(rows.withColumn("text", comparable_name(F.col(name))))
-    known = master.groupBy(comparable_name(F.col("name")).alias("text")).agg(
+    known = master.groupBy(comparable_name(F.col("name")).alias("known_text")).agg(
         F.min(id_column).alias(id_column), F.min_by("name", id_column).alias("suggested_name")
     )
-    index = materialize(_with_signatures(known, 0).withColumnRenamed("text", "known_text"))
-    probes = _with_signatures(_spread(rows.select("text").distinct()), MAX_EDITS)
     distance = F.levenshtein("text", "known_text", MAX_EDITS).alias("distance")
     nearest = (
-        lookup(probes, index, ["signature"], "inner")
+        candidate_names(rows.select("text").distinct(), known)
         .select("text", F.struct(distance, id_column, "suggested_name").alias("match"))
         .groupBy("text")
         .agg(F.min(F.when(F.col("match.distance") >= 0, F.col("match"))).alias("match"))

@@ -8,11 +8,13 @@ from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.cooccurrence import frequent_pairs
-from tallyhouse.operators.similarity import near_duplicate_groups, nearest_names
+from tallyhouse.operators.similarity import candidate_names, near_duplicate_groups, nearest_names
 from tallyhouse.plans.erp import queries
+from tallyhouse.plans.generators.shop import Shop
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 
 
@@ -89,9 +91,11 @@ def test_a_long_chain_and_a_large_star_are_one_component_each(spark):
     assert len({row.component for row in labels}) == 2
 
 
-def test_the_nearest_name_is_always_found(spark):
+@pytest.mark.parametrize("longest, ending", [(24, ""), (7, " of one and the same kind")])
+def test_the_nearest_name_is_always_found(spark, longest, ending):
     rng = random.Random(2)
-    catalogue = list(enumerate([random_name(rng, 24) for _ in range(80)] + ["z" * 300]))
+    names = [random_name(rng, longest) + ending for _ in range(160 if ending else 80)]
+    catalogue = list(enumerate(names + ["z" * 300]))
     asked = {mistype(rng, rng.choice(catalogue)[1], rng.randrange(5)) for _ in range(500)}
     found = nearest_names(
         frame(spark, "asked string", [(name,) for name in asked]),
@@ -102,6 +106,16 @@ def test_the_nearest_name_is_always_found(spark):
     assert_same_rows(found.collect(), [(n, *nearest_by_brute_force(n, catalogue)) for n in asked])
 
 
+def test_candidates_per_name_dont_follow_the_size_of_the_catalogue(spark):
+    def per_name(size: int) -> float:
+        known = Shop(spark).stocked_catalogue(size).selectExpr("lower(product_name) AS known_text")
+        some = known.orderBy(F.hash("known_text")).limit(300)
+        asked = some.selectExpr("'x' || known_text AS text")
+        return candidate_names(asked, known).distinct().count() / 300
+
+    assert per_name(3000) < 10 and per_name(30_000) < 10
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_product_suggestions(spark, odd_dir):
     _, catalogue = run_sql(odd_dir, "SELECT product_id, name FROM erp_products")
