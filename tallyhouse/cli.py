@@ -18,12 +18,16 @@ from tallyhouse.plans.generators import queries as generator_queries
 from tallyhouse.plans.generators.shop import Shop
 from tallyhouse.plans.sales import queries as sales_queries
 from tallyhouse.plans.sales.report import write_sales_report
-from tallyhouse.plans.sales.warehouse import Warehouse
+from tallyhouse.plans.sales.star import STAR_TABLES
+from tallyhouse.plans.sales.warehouse import Warehouse, star_of_database
 from tallyhouse.plans.wine import queries as wine_queries
+from tallyhouse.plans.wine.any_columns import Charts, write_numeric_report_of_files
 from tallyhouse.plans.wine.profile import write_profile_report_of_csv
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, small_table
 from tallyhouse.sources import queries as source_queries
+from tallyhouse.sources import staging
 from tallyhouse.sources.csv_files import read_csv
+from tallyhouse.sources.jdbc import Database
 from tallyhouse.streaming import jobs
 from tallyhouse.streaming import queries as streaming_queries
 
@@ -87,7 +91,40 @@ def _load_sales(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _report_sales(spark: SparkSession, args: Namespace) -> DataFrame:
-    return write_sales_report(Warehouse(spark, args.database), args.folder)
+    return write_sales_report(Warehouse(spark, args.database).star(), args.folder)
+
+
+def _database(spark: SparkSession, args: Namespace) -> DataFrame:
+    database, names = _connect(spark, args), list(STAR_TABLES)
+    {"verify": database.verify, "drop": database.drop_tables}[args.action](names)
+    missing = database.missing_tables(names)
+    rows = [(name, name not in missing) for name in names]
+    return small_table(spark, rows, "table_name string, present boolean")
+
+
+def _report_database(spark: SparkSession, args: Namespace) -> DataFrame:
+    return write_sales_report(star_of_database(_connect(spark, args)), args.folder)
+
+
+def _connect(spark: SparkSession, args: Namespace) -> Database:
+    return Database.from_session(spark, args.url)
+
+
+def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
+    charts = Charts(dict.fromkeys(args.histogram, args.bins), args.box, args.scatter)
+    report = write_numeric_report_of_files(spark, args.files, args.folder, args.separator, charts)
+    return report["summary"].select("summary_line")
+
+
+def _stage(spark: SparkSession, args: Namespace) -> DataFrame:
+    area = staging.open_staging(spark, args.staging_dir)
+    return staging.stage_folder(area, args.feed, args.files).row_counts()
+
+
+def _import_staged(spark: SparkSession, args: Namespace) -> DataFrame:
+    lines = staging.as_inbox(staging.open_staging(spark, args.staging_dir))
+    feeds = [feed for feed in full_load.STAGES if feed in staging.TITLES]
+    return full_load.load_inbox(open_erp(spark, args.erp_dir, args.extracts), lines, feeds)
 
 
 def _report_wine(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -154,6 +191,23 @@ def _parser() -> ArgumentParser:
     report.add_argument("database")
     report.add_argument("folder")
 
+    relational = command("database", _database, "manage the star in a relational database")
+    relational.add_argument("action", choices=["verify", "drop"])
+    relational.add_argument("url", help="its JDBC address")
+
+    from_database = command("report-database", _report_database, "analyse a relational star")
+    from_database.add_argument("url", help="its JDBC address")
+    from_database.add_argument("folder")
+
+    profile = command("profile", _profile, "report on the numeric columns of any delimited files")
+    profile.add_argument("files")
+    profile.add_argument("folder")
+    profile.add_argument("--separator", default=",")
+    profile.add_argument("--bins", type=int, default=20)
+    for chart in ("--histogram", "--box"):
+        profile.add_argument(chart, action="append", default=[], metavar="MEASURE")
+    profile.add_argument("--scatter", action="append", default=[], nargs=2, metavar=("X", "Y"))
+
     wine = command("report-wine", _report_wine, "profile laboratory CSV files")
     wine.add_argument("files")
     wine.add_argument("folder")
@@ -166,10 +220,17 @@ def _parser() -> ArgumentParser:
     importing.add_argument("feed", choices=list(full_load.STAGES))
     importing.add_argument("files")
 
+    stage = command("stage", _stage, "stage new CSV files in any sender's layout")
+    stage.add_argument("feed", choices=list(staging.TITLES))
+    stage.add_argument("files")
+    staged = command("import-staged", _import_staged, "import newly staged files into the ERP")
+    for staging_command in (stage, staged):
+        staging_command.add_argument("staging_dir")
+
     steps = command("workflow", _workflow, "move the ERP's purchase orders on")
     steps.add_argument("step", choices=list(_WORKFLOW_STEPS))
 
-    for erp_command in (importing, steps):
+    for erp_command in (importing, staged, steps):
         erp_command.add_argument("erp_dir")
         erp_command.add_argument("--extracts", help="a data folder from which a new ERP starts")
     for loading in (load, importing):

@@ -20,12 +20,34 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # The words that analysts' tools write for a missing value.
 MISSING_WORDS = ("NA", "N/A", "NaN", "null", "NULL")
 
+# Possessive quantifiers never backtrack, so a field of any length takes linear time.
+_IN_QUOTES = '(?:[^"]++|"")*+'
+
+
+def _field(mark: str) -> str:
+    return f'(?:"{_IN_QUOTES}"|[^"{mark}]*+)'
+
+
+def quoting_roles(line: Column, separator: str) -> dict[str, Column]:
+    """What a physical line could be in a record that spans several.
+
+    It ``opens`` one if it is sound up to a field whose quotes stay open. Read from within quotes,
+    it ``continues`` the record if it ends within quotes again, or ``closes`` it if it ends soundly.
+    """
+    mark = re.escape(separator)
+    left_open, further = f'(?:{_field(mark)}{mark})*+"{_IN_QUOTES}', f"(?:{mark}{_field(mark)})*+"
+    has_quote = line.contains('"')
+    return {
+        "opens": has_quote & matches(line, left_open),
+        "continues": ~has_quote | matches(line, f'{_IN_QUOTES}(?:"{mark}{left_open})?'),
+        "closes": has_quote & matches(line, f'{_IN_QUOTES}"{further}\r?'),
+    }
+
 
 def split_fields(line: Column, separator: str) -> Column:
     """The line's fields as an array, quotes still on; null if its quoting is broken."""
     mark = re.escape(separator)
-    # Possessive quantifiers never backtrack, so a field of any length takes linear time.
-    field = f'(?:"(?:[^"]++|"")*+"|[^"{mark}]*+)'
+    field = _field(mark)
     quoted = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({field}){mark}"), 1)
     return F.when(~line.contains('"'), F.split(line, mark, -1)).when(
         matches(line, f"{field}(?:{mark}{field})*+"), quoted
@@ -38,6 +60,11 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def quote(text: Column) -> Column:
+    """A text as a quoted field; null becomes an empty one."""
+    return F.format_string('"%s"', F.replace(F.coalesce(text, F.lit("")), F.lit('"'), F.lit('""')))
+
+
 def field_value(field: Column, missing_words: Sequence[str] = ()) -> Column:
     """A field's text; null if it is empty or one of ``missing_words``, quoted or not."""
     spellings = [form for word in ("", *missing_words) for form in (word, f'"{word}"')]

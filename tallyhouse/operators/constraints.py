@@ -103,26 +103,28 @@ def dangling_references(specs: Sequence[TableSpec], tables: Mapping[str, DataFra
 
 
 def _key_faults(
-    specs: Sequence[TableSpec], new: Mapping[str, DataFrame], stored: Mapping[str, DataFrame]
+    specs: Sequence[TableSpec],
+    new: Mapping[str, DataFrame],
+    stored: Mapping[str, DataFrame],
+    whole_history: bool,
 ) -> DataFrame:
     """Check all keys and references in one aggregation: each key in use needs exactly one row."""
     key = ["table_name", "key"]
 
-    def mentions(df: DataFrame, column: str, table: str, rows: int) -> DataFrame:
-        return df.select(F.lit(table), column, F.lit(rows)).toDF(*key, "rows")
+    def mentions(df: DataFrame, spec: TableSpec, references: Mapping[str, str]) -> DataFrame:
+        """A table's own keys and the keys that it refers to, from one scan."""
+        cells = [F.lit(spec.name), F.col(spec.key), F.lit(1)]
+        for column, target in references.items():
+            cells += [F.lit(target), F.col(column), F.lit(0)]
+        stacked = df.select(F.stack(F.lit(len(references) + 1), *cells).alias(*key, "rows"))
+        return stacked.where((F.col("rows") == 1) | F.col("key").isNotNull())
 
-    def own_keys(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
-        return [mentions(tables[spec.name], spec.key, spec.name, rows=1) for spec in specs]
-
-    referred_to = [
-        mentions(new[spec.name].dropna(subset=column), column, target, rows=0)
-        for spec in specs
-        for column, target in spec.references.items()
-    ]
-    keys = reduce(DataFrame.union, own_keys(new) + referred_to)
+    keys = reduce(DataFrame.union, [mentions(new[s.name], s, s.references) for s in specs])
     if stored:
-        taken = narrowed_to(reduce(DataFrame.union, own_keys(stored)), keys, key)
-        keys = keys.union(taken.withColumn("rows", F.lit(1)))
+        taken = reduce(DataFrame.union, [mentions(stored[s.name], s, {}) for s in specs])
+        if not whole_history:
+            taken = narrowed_to(taken, keys, key).withColumn("rows", F.lit(1))
+        keys = keys.union(taken)
     fault = (
         F.when(F.col("key").isNull(), "null key")
         .when(F.sum("rows") > 1, "repeated key")
@@ -132,10 +134,17 @@ def _key_faults(
 
 
 def enforce(
-    specs: Sequence[TableSpec], new: Mapping[str, DataFrame], stored: Mapping[str, DataFrame]
+    specs: Sequence[TableSpec],
+    new: Mapping[str, DataFrame],
+    stored: Mapping[str, DataFrame],
+    whole_history: bool = True,
 ) -> None:
-    """Raise ``ConstraintError`` unless the ``new`` rows may be added to the ``stored`` ones."""
-    faults = _key_faults(specs, new, stored)
+    """Raise ``ConstraintError`` unless the ``new`` rows may be added to the ``stored`` ones.
+
+    Every stored key is checked too. Without ``whole_history``, only those that a new row has or
+    refers to are. Neither depends on the tables' sizes.
+    """
+    faults = _key_faults(specs, new, stored, whole_history)
     for spec in specs:
         rules = [Rule(name, "missing", F.col(name).isNull()) for name in spec.required]
         rules += length_rules(spec.max_lengths)

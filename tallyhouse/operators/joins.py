@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence, Set
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -105,22 +107,34 @@ def with_children(parents: DataFrame, children: DataFrame, keys: Sequence[str])
     return matches.drop("_slice").unionByName(childless, allowMissingColumns=True)
 
 
+def within_reach(history: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Filter ``history`` to a few ranges that cover the whole-number ``key`` of all ``rows``.
+
+    Parquet skips the files outside them unread. Where ids grow with time, as order ids do, a
+    delivery so reads only recent history. There is one range per doubling of the key, 130 at most.
+    """
+    magnitude = F.signum(key) * F.ceil(F.log2(F.abs(F.col(key).cast("double")) + 1))
+    ranges = rows.groupBy(magnitude).agg(F.min(key), F.max(key)).collect()
+    inside = [F.isnull(key) if a is None else F.col(key).between(a, b) for _, a, b in ranges]
+    return history.where(reduce(or_, inside, F.lit(False)))
+
+
 def narrowed_to(history: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``keys`` of a long ``history``, cut down to those of ``rows`` if that is cheap.
+    """The ``keys`` of those rows of ``history`` that have a key of ``rows``, null included.
 
     A small delivery is broadcast to the scan of the history, which is then never shuffled.
     """
-    history, wanted = history.select(*keys), rows.select(*keys).distinct()
-    if fits_broadcast(history) or not fits_broadcast(wanted):
-        return history
-    return equi_join(history, F.broadcast(wanted), keys, "semi", nulls_match=True)
+    wanted = rows.select(*keys).distinct()
+    wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
+    return equi_join(history.select(*keys), wanted, keys, "semi", nulls_match=True)
 
 
 def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Those of ``rows``, one per key, whose key isn't in ``history``; null is a key like others."""
-    seen = narrowed_to(history, rows, keys)
+    seen = history.select(*keys)
     if not fits_broadcast(seen):
-        seen = seen.distinct()
+        is_small = fits_broadcast(rows.select(*keys))
+        seen = (narrowed_to(seen, rows, keys) if is_small else seen).distinct()
     return equi_join(rows, seen, keys, "anti", nulls_match=True)
 
 

@@ -53,11 +53,11 @@ def total_before(df: DataFrame, order: Sequence[Column | str], weight: str, name
     return ranges.withColumn(name, earlier + in_range).drop(_RANGE)
 
 
-def highest_ids(tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    """The highest value in the first column of each table, 0 for an empty one, in one job."""
+def highest_ids(tables: Mapping[str, DataFrame], if_empty: int | None = 0) -> dict[str, int | None]:
+    """The highest value in the first column of each table, in one job."""
     ids = [df.select(F.lit(name).alias("table"), df[0].alias("id")) for name, df in tables.items()]
     found = reduce(DataFrame.unionByName, ids).groupBy("table").agg(F.max("id")).collect()
-    return dict.fromkeys(tables, 0) | dict(found)
+    return dict.fromkeys(tables, if_empty) | dict(found)
 
 
 def surrogate_keys(

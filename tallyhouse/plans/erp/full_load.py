@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import where_equal
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.erp.imports import import_purchases, import_sales
 from tallyhouse.plans.erp.master_data import load_employees, merge_catalogue
 from tallyhouse.plans.erp.order_lines import PURCHASES, SALES, from_inbox
-from tallyhouse.plans.erp.tables import Erp
+from tallyhouse.plans.erp.tables import LOADED_FILES, Erp
 from tallyhouse.scratch import scratch_scope
 from tallyhouse.sources.inbox import read_files
+from tallyhouse.sources.records import new_files
 from tallyhouse.sources.store import Changes, TableStore, content_id
 
 # What is done with each feed, in the order of a full load: orders need their products.
@@ -26,19 +28,29 @@ STAGES: dict[str, Callable[[Erp, DataFrame], Changes]] = {
 }
 
 
+def _load_files(erp: Erp, feed: str, lines: DataFrame, again: bool) -> Changes:
+    files = new_files(lines, erp[LOADED_FILES])
+    if not again:
+        lines = lookup(lines, files.select("file_name"), ["file_name"], "semi")
+    changes = STAGES[feed](erp, lines)
+    return Changes({**changes.append, LOADED_FILES: files}, changes.replace)
+
+
 def load_inbox(
     erp: TableStore, lines: DataFrame, feeds: Iterable[str] = STAGES, run_id: str | None = None
 ) -> DataFrame:
     """Load the ``feeds`` of an inbox in turn; return the rows written per stage and table.
 
-    Each stage is stored whole or not at all. A feed's delivery is known by ``run_id``, by default
-    by its content, so a restart goes on after the last stored stage.
+    Each stage is stored whole or not at all, together with the list of its files. A file that is
+    listed already is passed over, so a restart, or a later run on a fuller inbox, adds only what
+    is new. To load the same files once more, give the run a ``run_id`` of its own.
     """
     counts = []
     for feed in feeds:
         own_lines = where_equal(lines, "feed", feed)
-        delivery = run_id or content_id(own_lines.select("line_no", "body"))
-        written = erp.run_once(f"{feed} {delivery}", partial(STAGES[feed], erp, own_lines))
+        delivery = run_id or content_id(own_lines.select("line_no", "file_name", "body"))
+        load = partial(_load_files, erp, feed, own_lines, again=run_id is not None)
+        written = erp.run_once(f"{feed} {delivery}", load)
         counts.append(written.row_counts().select(F.lit(feed).alias("stage"), "*"))
     return reduce(DataFrame.union, counts)
 

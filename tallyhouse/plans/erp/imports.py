@@ -29,6 +29,7 @@ from tallyhouse.plans.erp.tables import (
     SALES_LOG,
     SALES_ORDER_LINES,
     SALES_ORDERS,
+    SCHEMAS,
     Erp,
     last_ids,
 )
@@ -124,4 +125,4 @@ def _with_partners(erp: Erp, lines: DataFrame, feed: str) -> tuple[DataFrame, Da
 def _new_ids(erp: Erp, *tables: str) -> dict[str, Column]:
     """Each table's id column, counting on from its highest id."""
     highest = last_ids(erp, *tables)
-    return {erp[name].columns[0]: F.col("sequence") + highest[name] for name in tables}
+    return {SCHEMAS[name].names[0]: F.col("sequence") + highest[name] for name in tables}

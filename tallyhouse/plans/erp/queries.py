@@ -16,6 +16,7 @@ from tallyhouse.operators.similarity import near_duplicate_groups
 from tallyhouse.plans.erp import audits, catalogue, imports, master_data, stock, tables, workflow
 from tallyhouse.plans.erp.full_load import load_inbox
 from tallyhouse.plans.erp.order_lines import PURCHASES, SALES, from_feed_table
+from tallyhouse.plans.erp.reconciliation import reconcile_sales
 from tallyhouse.scratch import scratch_path
 from tallyhouse.sources.store import Changes, TableStore, content_id
 from tallyhouse.sources.tables import read_table
@@ -70,6 +71,13 @@ def sales_order_import(spark: SparkSession, data_dir: str, erp_dir: str | None =
     return _apply(erp, imports.import_sales, _sales(spark, data_dir))[tables.SALES_LOG]
 
 
+def sales_import_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that a stopped import left out, or that a repeated one entered twice."""
+    needed = tables.PARTNERS, tables.PRODUCTS, tables.SALES_ORDERS, tables.SALES_ORDER_LINES
+    erp = {name: read_table(spark, data_dir, name) for name in needed}
+    return reconcile_sales(erp, _sales(spark, data_dir))
+
+
 def employee_master_load(
     spark: SparkSession, data_dir: str, erp_dir: str | None = None
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from tallyhouse.operators.numbering import highest_ids
 from tallyhouse.sources.schemas import (
     COUNT,
     DAY,
+    DELIVERED_FILE,
     EMPLOYEE_FIELDS,
     FLAG,
     GRAND_TOTAL,
@@ -39,8 +40,11 @@ EXTRACTS = (PARTNERS, PRODUCTS, ORDERS, ORDER_LINES, RECEIPTS, RECEIPT_LINES, BI
 EMPLOYEES = "erp_employees"
 SALES_ORDERS = "erp_sales_orders"
 SALES_ORDER_LINES = "erp_sales_order_lines"
-VENDOR_TOTALS = "vendor_totals"
 QUARANTINE = "rejected_lines"
+LOADED_FILES = "loaded_files"
+
+# What each delivery of a stream added to the figures of the vendors in it.
+VENDOR_CHANGES = "vendor_changes"
 
 # What each job did to each row, stored with the change itself.
 PURCHASE_LOG = "purchase_import_log"
@@ -56,15 +60,12 @@ _RECEIPT_LINE = columns(TABLE_SCHEMAS[RECEIPT_LINES], qty_done=TOTAL)
 _BILL = columns(TABLE_SCHEMAS[BILLS], amount_untaxed=GRAND_TOTAL)
 
 SCHEMAS = {
-    **{name: TABLE_SCHEMAS[name] for name in EXTRACTS},
+    **{name: TABLE_SCHEMAS[name] for name in (*EXTRACTS, SALES_ORDERS, SALES_ORDER_LINES)},
     RECEIPT_LINES: _RECEIPT_LINE,
     BILLS: _BILL,
     EMPLOYEES: columns(columns(employee_id=ID), EMPLOYEE_FIELDS),
-    SALES_ORDERS: columns(order_id=ID, partner_id=ID, order_date=DAY, state=TEXT),
-    SALES_ORDER_LINES: columns(
-        line_id=ID, order_id=ID, product_id=ID, description=TEXT, quantity=MONEY, unit_price=MONEY
-    ),
-    VENDOR_TOTALS: columns(
+    LOADED_FILES: DELIVERED_FILE,
+    VENDOR_CHANGES: columns(
         partner_id=ID,
         vendor_name=TEXT,
         is_new=FLAG,
@@ -130,4 +131,6 @@ def open_erp(spark: SparkSession, root: str, extracts: str | None = None) -> Tab
 
 def last_ids(erp: Erp, *names: str) -> dict[str, int]:
     """The highest id in each of the named tables, after which new rows are numbered."""
+    if isinstance(erp, TableStore):
+        return erp.highest_ids(names)
     return highest_ids({name: erp[name] for name in names})

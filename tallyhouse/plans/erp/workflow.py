@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import line_total
 from tallyhouse.operators.cleaning import first_per_key, where_equal
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.numbering import number_rows
+from tallyhouse.operators.numbering import number_rows, total_before
 from tallyhouse.plans.erp.tables import (
     BILLING_LOG,
     BILLS,
@@ -27,6 +27,7 @@ from tallyhouse.plans.erp.tables import (
     last_ids,
 )
 from tallyhouse.scratch import materialize
+from tallyhouse.sources.schemas import TOTAL
 from tallyhouse.sources.store import Changes
 
 ORDER_PRODUCT = ["order_id", "product_id"]
@@ -80,12 +81,17 @@ def post_bills(erp: Erp) -> Changes:
     received = where_equal(erp[RECEIPTS], "state", "done").select("origin").distinct()
     billed = erp[BILLS].select("origin").distinct()
     due = _confirmed_owners(erp).join(received, "origin").join(billed, "origin", "anti")
-    bills = _new_bills(erp, materialize(due))
+    due = materialize(due)
+    bills = _new_bills(erp, due, _at_first_prices(erp, _received_lines(erp, due)))
     return Changes(append={BILLS: bills, BILLING_LOG: bills})
 
 
 def resume_workflow(erp: Erp) -> Changes:
-    """Finish the orders that a stopped import left half done, each from its first missing step."""
+    """Finish the orders that a stopped import left half done, each from its first missing step.
+
+    A receipt that is validated holds the ordered quantity of a product once, on however many lines.
+    A new bill charges each received unit at the price of the order line that asked for it.
+    """
     steps = materialize(_open_steps(erp))
     unfinished = steps.where(~F.col("resume_at").isin("blocked", "complete"))
 
@@ -93,6 +99,7 @@ def resume_workflow(erp: Erp) -> Changes:
     orders = _update(orders, F.col("resume_at") == "confirm", state="purchase")
 
     receipts, lines = _validate_receipts(erp, unfinished)
+    lines = _counted_once(lines)
     new_receipts, new_lines = _open_receipts(erp, unfinished.where("receipts_created = 1"))
     received = {
         RECEIPTS: receipts.union(new_receipts.select("receipt_id", "origin", F.lit("done"))),
@@ -103,7 +110,8 @@ def resume_workflow(erp: Erp) -> Changes:
     drafts = unfinished.where("bill_state = 'draft'").select("bill_id", day)
     bills = erp[BILLS].join(drafts, "bill_id", "left")
     bills = _update(bills, day.isNotNull(), state="posted", invoice_date=day, due_date=day)
-    new_bills = _new_bills({**erp, **received}, unfinished.where("bills_created = 1"))
+    due = unfinished.where("bills_created = 1")
+    new_bills = _new_bills(erp, due, _at_own_prices(erp, _received_lines(received, due)))
     bills = bills.unionByName(new_bills.select(*bills.columns))
 
     return Changes(replace={ORDERS: orders, **received, BILLS: bills}, append={RESUME_LOG: steps})
@@ -152,22 +160,64 @@ def _validate_receipts(erp: Erp, orders: DataFrame) -> tuple[DataFrame, DataFram
         F.coalesce("ordered", "qty_done").alias("qty_done"),
         "receipt_state",
         validated.alias("validated"),
+        F.col("ordered").isNotNull().alias("recounted"),
     )
     return receipts.drop("order_id"), materialize(counted)
 
 
-def _new_bills(erp: Erp, orders: DataFrame) -> DataFrame:
-    """A posted bill for each order, charging what its done receipts counted at ordered prices."""
-    orders = orders.select("order_id", "origin", "partner_id", "order_date")
-    done = lookup(where_equal(erp[RECEIPTS], "state", "done"), orders, ["origin"], "inner")
+def _counted_once(lines: DataFrame) -> DataFrame:
+    """Leave a recounted product's quantity on its first line of the receipt; the others get 0."""
+    firsts = lines.where("recounted").groupBy("receipt_id", "product_id").agg(F.min("move_id"))
+    firsts = firsts.select(firsts[-1].alias("move_id"), F.lit(True).alias("is_first"))
+    again = F.col("recounted") & F.col("is_first").isNull()
+    return _update(lines.join(firsts, "move_id", "left"), again, qty_done=F.lit(0))
+
+
+def _received_lines(erp: Erp, orders: DataFrame) -> DataFrame:
+    """The lines of the orders' done receipts, with their ``order_id``."""
+    names = orders.select("order_id", "origin")
+    done = lookup(where_equal(erp[RECEIPTS], "state", "done"), names, ["origin"], "inner")
     receipts = materialize(done.select("receipt_id", "order_id"))
+    return lookup(erp[RECEIPT_LINES], receipts, ["receipt_id"], "inner")
+
+
+def _at_first_prices(erp: Erp, received: DataFrame) -> DataFrame:
+    """The ``amount`` of each received line at the price of its product's first order line."""
     priced = product_lines(erp).select(*ORDER_PRODUCT, "line_id", "unit_price")
-    received = lookup(erp[RECEIPT_LINES], receipts, ["receipt_id"], "inner")
-    amounts = (
-        lookup(received, first_per_key(priced, ORDER_PRODUCT, "line_id"), ORDER_PRODUCT, "inner")
-        .groupBy("order_id")
-        .agg(F.sum(line_total(F.col("qty_done"), F.col("unit_price"))).alias("amount"))
+    charged = lookup(received, first_per_key(priced, ORDER_PRODUCT, "line_id"), ORDER_PRODUCT)
+    return charged.withColumn("amount", line_total(F.col("qty_done"), F.col("unit_price")))
+
+
+def _at_own_prices(erp: Erp, received: DataFrame) -> DataFrame:
+    """Charge what was received of a product to its order lines, each ``amount`` at its own price.
+
+    A short delivery fills the lines in their order, and the last line takes any excess.
+    """
+    arrived = received.groupBy(*ORDER_PRODUCT).agg(F.sum("qty_done").alias("arrived"))
+    quantity, room = F.col("quantity"), F.greatest("quantity", F.lit(0))
+    lines = product_lines(erp).select(*ORDER_PRODUCT, "line_id", "quantity", "unit_price")
+    lines = lookup(lines, materialize(arrived.dropna(subset="arrived")), ORDER_PRODUCT, "inner")
+    lines = lines.withColumn("hundredths", (room * 100).cast("long"))
+    lines = total_before(lines, [*ORDER_PRODUCT, "line_id"], "hundredths", "before")
+    products = lines.groupBy(*ORDER_PRODUCT).agg(
+        F.sum(quantity).alias("ordered"),
+        F.min("before").alias("base"),
+        F.min("line_id").alias("first"),
+        F.max("line_id").alias("last"),
     )
+    line = F.col("line_id")
+    left = F.col("arrived") - ((F.col("before") - F.col("base")).cast(TOTAL) / 100).cast(TOTAL)
+    floor, ceiling = F.when(line != F.col("first"), 0), F.when(line != F.col("last"), room)
+    as_ordered = F.col("arrived") == F.col("ordered")
+    units = F.when(as_ordered, quantity).otherwise(F.least(F.greatest(left, floor), ceiling))
+    charged = lookup(lines, products, ORDER_PRODUCT)
+    return charged.withColumn("amount", line_total(units.cast(TOTAL), F.col("unit_price")))
+
+
+def _new_bills(erp: Erp, orders: DataFrame, charges: DataFrame) -> DataFrame:
+    """A posted bill for each order, over the summed ``amount`` of its ``charges``."""
+    orders = orders.select("order_id", "origin", "partner_id", "order_date")
+    amounts = charges.groupBy("order_id").agg(F.sum("amount").alias("amount"))
     bills = orders.join(amounts, "order_id", "left").select(
         *orders.columns,
         F.col("order_date").alias("invoice_date"),

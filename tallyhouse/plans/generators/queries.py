@@ -38,11 +38,6 @@ def generate_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     return Shop(spark).employees(_rows(spark, data_dir, "erp_partners"))
 
 
-def generate_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An invented catalogue with costs and marked-up prices, one product per purchase line."""
-    return Shop(spark).stocked_catalogue(_rows(spark, data_dir, "purchase_feed"))
-
-
 def generate_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many invented sales lines as the feed has, over the ERP's catalogue and fit for import."""
     catalogue = read_table(spark, data_dir, "erp_products")

@@ -58,6 +58,19 @@ def totals_by_category_and_region(orders: DataFrame) -> DataFrame:
     )
 
 
+def totals_by_section(orders: DataFrame) -> DataFrame:
+    """Orders, units and sales of every category, region, product name, month and gender."""
+    labels = {"product": F.col("product_name"), "month": F.date_format("purchase_date", "yyyy-MM")}
+    sections = ["category", "region", "product", "month", "gender"]
+    count, total = _count_and_total()
+    return (
+        orders.withColumns(labels)
+        .unpivot(["quantity", "order_total"], sections, "section", "label")
+        .groupBy("section", "label")
+        .agg(count, _units(), total)
+    )
+
+
 def monthly_trend(orders: DataFrame) -> DataFrame:
     """Sales per month that has any, with the best and worst marked; ties go to the earliest."""
     by_month = dated(orders).groupBy(month_start("purchase_date"))

@@ -12,11 +12,11 @@ from tallyhouse.operators.cleaning import (
     FINGERPRINT,
     drop_repeats,
     fill_with_zero,
-    first_per_key,
     with_fingerprint,
 )
 from tallyhouse.operators.constraints import Rule, first_broken_rule, length_rules
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, narrowed_to
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.schemas import SALES_FIELDS
 
 FILE_COLUMNS = SALES_FIELDS.names
@@ -103,31 +103,64 @@ def clean_orders(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     return orders.select("line_no", *columns)
 
 
-def column_rules() -> list[Rule]:
-    """What the warehouse's columns demand of a row of the file, as it came."""
+def column_rules(day: Column | None = None) -> list[Rule]:
+    """What the warehouse demands of a row of the file. ``day`` is its date, if already read."""
     text = F.col("purchase_date")
+    day = parse_day_first(text) if day is None else day
     return [
         Rule("purchase_date", "missing_date", text.isNull()),
-        Rule("purchase_date", "unreadable_date", text.isNotNull() & parse_day_first(text).isNull()),
+        Rule("purchase_date", "unreadable_date", text.isNotNull() & day.isNull()),
         *length_rules(MAX_LENGTHS),
     ]
 
 
-def accepted_orders(raw: DataFrame) -> DataFrame:
-    """The first row of each order id among those that keep the column rules.
+def _contested_ids(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """For each order id that is claimed more than once: the ``winner`` and its fingerprint.
 
-    Repeats need no step of their own: a repeat has the order id of an earlier row. Each order keeps
-    the fingerprint of its row, by which ``rejected_rows`` tells repeats from rivals.
+    The first sound line wins, and none if the id is ``stored`` already.
     """
-    sound = raw.select("line_no", *FILE_COLUMNS).where(first_broken_rule(column_rules()).isNull())
-    keyed = sound.withColumn("filled_id", F.coalesce("order_id", F.lit(0)))
-    firsts = first_per_key(keyed, ["filled_id"], "line_no").drop("filled_id")
-    return as_orders(with_fingerprint(firsts, FILE_COLUMNS))
-
-
-def rejected_rows(raw: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The distinct rows that aren't ``accepted``, as they came, with the ``reason``."""
-    reason = F.coalesce(first_broken_rule(column_rules()), F.lit("order_id: repeated_key"))
-    left_over = distinct_rows(raw.join(accepted, "line_no", "anti"))
-    rejected = with_fingerprint(left_over, FILE_COLUMNS).join(accepted, FINGERPRINT, "anti")
-    return rejected.drop(*FINGERPRINT).withColumn("reason", reason)
+    claims = rows.select("filled_id", F.when(F.isnull("reason"), F.col("line_no")), *FINGERPRINT)
+    claims = claims.toDF("filled_id", "line_no", *FINGERPRINT).withColumn("is_new", F.lit(True))
+    if stored is not None:
+        ids = rows.select(F.col("filled_id").alias("order_id"))
+        taken = narrowed_to(stored, ids, ["order_id"]).toDF("filled_id")
+        claims = claims.unionByName(taken.withColumn("is_new", F.lit(False)), True)
+    return (
+        claims.groupBy("filled_id")
+        .agg(
+            F.count("*").alias("claims"),
+            F.when(F.bool_and("is_new"), F.min("line_no")).alias("winner"),
+            F.struct(*[F.min_by(part, "line_no").alias(part) for part in FINGERPRINT]).alias("won"),
+        )
+        .where(F.col("claims") > 1)
+    )
+
+
+def judge_rows(raw: DataFrame, stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Part the file into accepted orders, and distinct rejected rows as they came, with a reason.
+
+    Accepted is the first row of each order id among those that keep the column rules, unless the
+    ``stored`` facts have that id. Its repeats are neither. Ids are contested on narrow columns,
+    so the rows themselves are shuffled once at most.
+    """
+    rows = (
+        with_fingerprint(raw.select("line_no", *FILE_COLUMNS), FILE_COLUMNS)
+        .withColumn("filled_id", F.coalesce("order_id", F.lit(0)))
+        .withColumn("day", parse_day_first(F.col("purchase_date")))
+        .withColumn("reason", first_broken_rule(column_rules(F.col("day"))))
+    )
+    lost = F.col("claims").isNotNull() & ~F.col("line_no").eqNullSafe(F.col("winner"))
+    repeat = lost & F.col("winner").isNotNull() & (F.struct(*FINGERPRINT) == F.col("won"))
+    reason = F.coalesce("reason", F.when(lost, "order_id: repeated_key"))
+    judged = materialize(
+        lookup(rows, materialize(_contested_ids(rows, stored)), ["filled_id"])
+        .where(~repeat)
+        .select("line_no", *FILE_COLUMNS, "day", reason.alias("reason"))
+        .withColumn("ok", F.isnull("reason")),
+        split_by="ok",
+    )
+    accepted = judged.where("ok").withColumn("purchase_date", F.col("day"))
+    return (
+        fill_with_zero(accepted.select("line_no", *FILE_COLUMNS)).withColumnsRenamed(STAR_NAMES),
+        drop_repeats(judged.where("NOT ok"), [*FILE_COLUMNS, "reason"], "line_no"),
+    )

@@ -24,9 +24,14 @@ from tallyhouse.plans.sales.forecast import forecast_units
 from tallyhouse.plans.sales.recommendations import first_purchases, hold_out_latest, recommend
 from tallyhouse.plans.sales.report import write_sales_report
 from tallyhouse.plans.sales.segments import segment_customers
-from tallyhouse.plans.sales.warehouse import Warehouse, append_to_database, reconcile_database
+from tallyhouse.plans.sales.warehouse import (
+    Warehouse,
+    append_to_database,
+    reconcile_database,
+    star_of_database,
+)
 from tallyhouse.scratch import materialize, scratch_path
-from tallyhouse.session import side_by_side
+from tallyhouse.session import side_by_side, small_table
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.store import content_id
 from tallyhouse.sources.tables import read_table
@@ -70,8 +75,8 @@ def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a load into an empty warehouse would quarantine, each with its reason."""
-    raw = _raw(spark, data_dir)
-    return orders.rejected_rows(raw, materialize(orders.accepted_orders(raw)))
+    _, rejected = orders.judge_rows(_raw(spark, data_dir))
+    return rejected
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +106,7 @@ def dim_method_and_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the accepted orders into the star, and join it back into the wide table."""
-    accepted = materialize(orders.accepted_orders(_raw(spark, data_dir)))
+    accepted, _ = orders.judge_rows(_raw(spark, data_dir))
     return star.join_star(star.build_star(accepted))
 
 
@@ -141,13 +146,33 @@ def database_append(
     return reconcile_database(database)
 
 
+def database_sales_report(
+    spark: SparkSession, data_dir: str, database: Database | None = None, folder: str | None = None
+) -> DataFrame:
+    """Load the star into a relational database, write the sales report from it, and drop it again.
+
+    Returns the totals of every section as read from the database, and the tables that it was found
+    to have after the load and to lack after the drop. Its other tables stay.
+    """
+    database, tables = database or Database.from_session(spark), list(star.STAR_TABLES)
+    append_to_database(_raw(spark, data_dir), database, scratch_path(spark, "quarantine"))
+    stored = star_of_database(database)
+    write_sales_report(stored, folder or scratch_path(spark, "sales-report"))
+    database.drop_tables(tables)
+    found = [("present_after_load", name) for name in stored]
+    found += [("missing_after_drop", name) for name in database.missing_tables(tables)]
+    return analysis.totals_by_section(star.join_star(stored)).unionByName(
+        small_table(spark, found, "section string, label string"), allowMissingColumns=True
+    )
+
+
 def sales_analysis_report(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Load the warehouse, write the sales report from the stored star, and return its findings."""
     warehouse = Warehouse.scratch(spark)
     warehouse.load(_raw(spark, data_dir))
-    return write_sales_report(warehouse, folder or scratch_path(spark, "sales-report"))
+    return write_sales_report(warehouse.star(), folder or scratch_path(spark, "sales-report"))
 
 
 def sales_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import calendar_parts
 from tallyhouse.functions.numbers import MONEY
+from tallyhouse.operators.cleaning import where_equal
 from tallyhouse.operators.constraints import TableSpec
-from tallyhouse.operators.joins import lookup, unseen
+from tallyhouse.operators.joins import lookup_all, unseen
 from tallyhouse.operators.numbering import surrogate_keys
 from tallyhouse.plans.sales.orders import MAX_LENGTHS, customers_of
 from tallyhouse.scratch import materialize
@@ -106,28 +108,44 @@ def new_members(orders: DataFrame, spec: TableSpec, stored: DataFrame | None = N
     return members
 
 
+def _first_lines(accepted: DataFrame) -> dict[str, DataFrame]:
+    """By dimension, each distinct description of a member with its first line, from one scan."""
+    described_by = {**NATURAL_KEYS, DIM_CUSTOMER.name: DIM_CUSTOMER.schema.names}
+    dimension = F.coalesce(
+        *[F.when(F.grouping(keys[0]) == 0, name) for name, keys in described_by.items()]
+    )
+    groups = accepted.groupingSets(list(described_by.values()), *chain(*described_by.values()))
+    firsts = groups.agg(F.min("line_no").alias("line_no"), dimension.alias("dimension"))
+    firsts = materialize(firsts, split_by="dimension")
+    return {name: where_equal(firsts, "dimension", name) for name in described_by}
+
+
 def build_star(accepted: DataFrame, stored: Star | None = None) -> Star:
     """Split accepted orders into the rows that each table adds to the ``stored`` star, if any.
 
-    Each dimension reads only its own columns of ``accepted``, so pass a materialized table.
+    ``accepted`` is read once for all dimensions and once for the facts, so pass a stored table.
     """
-    stored = stored or {}
+    stored, firsts = stored or {}, _first_lines(accepted)
     added = side_by_side(
         accepted.sparkSession,
-        lambda name: new_members(accepted, DIMENSIONS[name], stored.get(name)),
+        lambda name: new_members(firsts[name], DIMENSIONS[name], stored.get(name)),
         DIMENSIONS,
     )
-    facts = accepted
-    for name, keys in NATURAL_KEYS.items():
+
+    def ids(name: str) -> DataFrame:
         members = stored[name].unionByName(added[name]) if stored else added[name]
-        ids = members.select(DIMENSIONS[name].key, *keys)
-        facts = lookup(facts, ids, keys, nulls_match=True, keyed_like=accepted).drop(*keys)
+        return members.select(DIMENSIONS[name].key, *NATURAL_KEYS[name])
+
+    lookups = [(ids(name), keys) for name, keys in NATURAL_KEYS.items()]
+    facts = lookup_all(accepted, lookups, nulls_match=True)
     return {**added, FACT_SALES.name: materialize(facts.select(*FACT_SALES.schema.names))}
 
 
 def join_star(star: Star) -> DataFrame:
-    """The wide table that the analysis reads: each fact with the attributes of its dimensions."""
-    facts = wide = star[FACT_SALES.name]
-    for name, spec in DIMENSIONS.items():
-        wide = lookup(wide, star[name], [spec.key], "inner", keyed_like=facts)
-    return wide.select(*WIDE_COLUMNS)
+    """The wide table that the analysis reads: each fact with the attributes of its dimensions.
+
+    Customers and products may need a shuffle, so they are joined while the rows are narrow.
+    """
+    in_order = DIM_CUSTOMER, DIM_PRODUCT, DIM_DATE, DIM_PAYMENT_METHOD, DIM_REGION
+    lookups = [(star[spec.name], [spec.key]) for spec in in_order]
+    return lookup_all(star[FACT_SALES.name], lookups, "inner").select(*WIDE_COLUMNS)

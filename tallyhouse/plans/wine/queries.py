@@ -5,18 +5,30 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.boxplots import box_stats, boxes_of, trim_outliers
+from tallyhouse.operators.cleaning import where_equal
 from tallyhouse.operators.correlation import correlation_matrix
 from tallyhouse.operators.distributions import density_curves, histograms
 from tallyhouse.operators.linear import least_squares, principal_components
 from tallyhouse.operators.quantiles import rank_values, value_counts
 from tallyhouse.operators.summaries import describe, summarize
 from tallyhouse.plans.wine import profile
+from tallyhouse.plans.wine.any_columns import Charts, write_numeric_report
 from tallyhouse.plans.wine.classifier import score_held_out
 from tallyhouse.plans.wine.profile import BOX_MEASURES, HISTOGRAM_BINS, LAB_MEASURES, MEASURES
 from tallyhouse.scratch import materialize, scratch_path
+from tallyhouse.sources.records import line_records, lines_of
 from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.titled import table_of
+
+# The laboratory's usual charts, by the titles in its files.
+LAB_CHARTS = Charts(
+    bins={"alcohol": 20, "quality": 10, "pH": 20},
+    boxes=["volatile acidity", "total sulfur dioxide"],
+    scatters=[("alcohol", "quality")],
+)
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +50,21 @@ def wine_profile_report(spark: SparkSession, data_dir: str, folder: str | None =
     return profile.write_profile_report(readings, folder or scratch_path(spark, "wine-report"))
 
 
+def numeric_profile_report(
+    spark: SparkSession, data_dir: str, folder: str | None = None, charts: Charts = LAB_CHARTS
+) -> DataFrame:
+    """Profile the whole laboratory files, whatever their columns, and write the report.
+
+    Returns the correlation of every pair of measures, and a measure's summary beside itself.
+    """
+    files = where_equal(read_table(spark, data_dir, "inbox_files"), "feed", "lab")
+    table = table_of(line_records(lines_of(files.select("file_id", "content"))), ";", "file_id")
+    report = write_numeric_report(table, folder or scratch_path(spark, "profile"), charts)
+    itself = [F.col("measure").alias(name) for name in ("measure_a", "measure_b")]
+    summary = report["summary"].select(*itself, "mean", "std", "min_value", "median", "max_value")
+    return report["correlations"].join(summary, ["measure_a", "measure_b"], "left")
+
+
 def describe_numeric_table(
     spark: SparkSession, data_dir: str, table: str = "lineitem"
 ) -> DataFrame:

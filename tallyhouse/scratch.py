@@ -41,11 +41,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{folder.path}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now, once, and return it as a table with no lineage behind it."""
+def materialize(df: DataFrame, split_by: str | None = None) -> DataFrame:
+    """Compute ``df`` now, once, and return it as a table with no lineage behind it.
+
+    A later filter on ``split_by``, a column of a few values, reads only the rows that it keeps.
+    """
     spark = df.sparkSession
     path = scratch_path(spark, "table")
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=split_by)
     return spark.read.schema(df.schema).parquet(path)
 
 

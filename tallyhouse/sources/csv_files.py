@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DecimalType, StructType
 
 from tallyhouse.files import holds_only_output
 from tallyhouse.functions.columns import named
-from tallyhouse.functions.csv_fields import BYTE_ORDER_MARK, MISSING_WORDS, inferred_type
+from tallyhouse.functions.csv_fields import (
+    BYTE_ORDER_MARK,
+    MISSING_WORDS,
+    split_fields,
+    unquote,
+    without_byte_order_mark,
+)
+from tallyhouse.functions.numbers import finite
+from tallyhouse.functions.text import matches
 from tallyhouse.operators.cleaning import select_as
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import total_before
@@ -23,6 +32,9 @@ ROWS_PER_FILE = 2_000_000
 # A quote is escaped by doubling it. Left at its default the second option swallows NUL characters.
 _DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
+_WHOLE = "[-+]?[0-9]+"
+_REAL = "[-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][-+]?[0-9]+)?"
+
 
 def write_csv(
     df: DataFrame,
@@ -63,6 +75,49 @@ def read_export(spark: SparkSession, folder: str, header: Mapping[str, str]) ->
     return titled.toDF(*header)
 
 
+def _lossless_type(text: Column) -> Column:
+    """Aggregate texts to a type that keeps every digit of whole numbers, however long."""
+    text = F.trim(text)
+
+    def all_fit(pattern: str, number: Column) -> Column:
+        return F.bool_and(F.when(text.isNotNull(), matches(text, pattern) & number.isNotNull()))
+
+    return (
+        F.when(all_fit(_WHOLE, text.try_cast("bigint")), "bigint")
+        .when(all_fit(_WHOLE, text.try_cast("decimal(38,0)")), "decimal(38,0)")
+        .when(all_fit(_WHOLE, text), "string")
+        .when(all_fit(_REAL, finite(text.try_cast("double"))), "double")
+        .otherwise("string")
+    )
+
+
+def _unrounded(text: Column, data_type: DataType) -> Column:
+    value = text.try_cast(data_type)
+    if not isinstance(data_type, DecimalType):
+        return value
+    finest = DecimalType(38, 38 - data_type.precision + data_type.scale)
+    return F.when(value.cast(finest) == text.try_cast(finest), value)
+
+
+def _united_by_title(reader: DataFrameReader, path: str, headers: DataFrame) -> DataFrame:
+    """Read files whose ``titles`` differ in one scan, each column from where its file has it."""
+    listed = headers.select("file_name", F.posexplode("titles").alias("place", "title")).dropna()
+    firsts = listed.groupBy("title").agg(F.min(F.struct("file_name", "place")), F.max("place"))
+    titles, _, last_places = zip(*sorted(firsts.collect(), key=lambda row: row[1]))
+    by_place = columns(**{f"field_{place}": TEXT for place in range(max(last_places) + 1)})
+    rows = reader.schema(by_place).csv(path)
+    rows = rows.select(F.array("*"), "_metadata.file_path").toDF("fields", "file_name")
+    return lookup(rows, places_of(headers, titles), ["file_name"]).select(
+        *[F.get("fields", F.col("places")[n]).alias(title) for n, title in enumerate(titles)]
+    )
+
+
+def places_of(headers: DataFrame, titles: Sequence[str]) -> DataFrame:
+    """Replace each file's ``titles`` by the ``places`` at which it has the given ones, or -1."""
+    places = [(F.array_position("titles", title) - 1).cast("int") for title in titles]
+    return headers.withColumn("places", F.array(*places)).drop("titles")
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -73,19 +128,33 @@ def read_csv(
 ) -> DataFrame:
     """Read any delimited files with a header, as an analyst would want them.
 
-    Empty fields and ``missing_words`` are null. Columns are found by their header names. Without
-    a ``schema``, each is ``bigint``, ``double`` or ``string`` by its whole content; with one,
-    values that don't fit are null. To have bad lines reported, use ``inbox.scan``. Allowing
+    Empty fields and ``missing_words`` are null. Columns are found by the names in each file's own
+    header, and are null where a file lacks them. Without a ``schema``, each is ``bigint``,
+    ``decimal(38,0)``, ``double`` or ``string`` by its whole content. With one, values that don't
+    fit, or would be rounded, are null. To have bad lines reported, use ``inbox.scan``. Allowing
     ``line_breaks`` within quotes means that each file is read by one task.
     """
-    reader = spark.read.options(header=True, enforceSchema=False, **_DOUBLED_QUOTES)
-    raw = reader.csv(path, sep=separator, multiLine=line_breaks)
+    first_line = without_byte_order_mark(F.min_by("value", "index"))
+    regardless_of_quotes = F.split(first_line, re.escape(separator))
+    titles = F.coalesce(split_fields(first_line, separator), regardless_of_quotes)
+    headers = materialize(
+        spark.read.text(path)
+        .where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
+        .select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("index"))
+        .groupBy(F.col("file_path").alias("file_name"))
+        .agg(F.transform(titles, unquote).alias("titles"))
+    )
+    reader = spark.read.options(header=True, multiLine=line_breaks, sep=separator)
+    reader = reader.options(**_DOUBLED_QUOTES)
+    if headers.select("titles").distinct().count() > 1:
+        raw = _united_by_title(reader, path, headers)
+    else:
+        raw = reader.csv(path, enforceSchema=False)
     texts = {name: F.when(~named(name).isin(*missing_words), named(name)) for name in raw.columns}
     if schema is None:
-        types = dict(zip(texts, raw.agg(*map(inferred_type, texts.values())).first()))
-    else:
-        types = {field.name: field.dataType for field in schema}
-    return raw.select(*[texts[name].try_cast(kind).alias(name) for name, kind in types.items()])
+        found = raw.agg(*map(_lossless_type, texts.values())).first()
+        schema = columns(**{name: DataType.fromDDL(kind) for name, kind in zip(texts, found)})
+    return raw.select(*[_unrounded(texts[f.name], f.dataType).alias(f.name) for f in schema])
 
 
 def with_line_numbers(scanned: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from tallyhouse.operators.cleaning import where_equal
 from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import materialize
 from tallyhouse.sources import headers
-from tallyhouse.sources.csv_files import with_line_numbers
+from tallyhouse.sources.records import read_records
 from tallyhouse.sources.schemas import (
     CATALOGUE_FIELDS,
     EMPLOYEE_FIELDS,
@@ -98,12 +98,11 @@ def read_files(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """Read a feed's UTF-8 files as lines whose fields ``scan`` finds by their file's header.
 
     So columns may come in any order, among others. For that each line carries the ``places`` of the
-    layout's fields in its file, null if the header lacks one, and the header's ``width``.
+    layout's fields in its file, null if the header lacks one, and the header's ``width``. A record
+    with line breaks within quotes counts as one line.
     """
     layout = LAYOUTS[feed]
-    lines = with_line_numbers(spark.read.text(path)).select(
-        "line_no", F.lit(feed).alias("feed"), "file_name", F.col("value").alias("body")
-    )
+    lines = read_records(spark, path, layout.separator).withColumn("feed", F.lit(feed))
 
     def place_of(index: int) -> Column:
         known = layout.titles(index)

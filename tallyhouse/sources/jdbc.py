@@ -66,8 +66,8 @@ class Database:
         return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> Database:
-        """The database that ``spark.tallyhouse.jdbc.url`` names, or else one ``in_memory``.
+    def from_session(cls, spark: SparkSession, url: str | None = None) -> Database:
+        """The database at ``url`` or at ``spark.tallyhouse.jdbc.url``, or else one ``in_memory``.
 
         Other settings under that prefix, such as ``user``, become connection properties.
         """
@@ -76,23 +76,38 @@ class Database:
             for key, value in spark.conf.getAll.items()
             if key.startswith(SETTINGS_PREFIX)
         }
+        if url:
+            settings["url"] = url
         if "url" not in settings:
             return cls.in_memory(spark)
         url, connections = settings.pop("url"), settings.pop("connections", cls.connections)
         return cls(spark, url, settings, int(connections))
 
-    def create_tables(self, specs: Sequence[TableSpec]) -> None:
-        """Create, in the given order, the tables that the connection's schema lacks."""
-        with self._connection() as connection, closing(connection.createStatement()) as statement:
+    def missing_tables(self, names: Sequence[str]) -> list[str]:
+        """Those of the named tables that the connection's schema lacks."""
+        with self._connection() as connection:
             listing = connection.getMetaData().getTables(
                 connection.getCatalog(), connection.getSchema(), "%", None
             )
             present = set()
             while listing.next():
                 present.add(listing.getString("TABLE_NAME").lower())
-            for spec in specs:
-                if spec.name not in present:
-                    statement.executeUpdate(create_table_statement(spec))
+        return [name for name in names if name not in present]
+
+    def verify(self, names: Sequence[str]) -> None:
+        """Raise ``LookupError`` unless all the named tables exist."""
+        if missing := self.missing_tables(names):
+            raise LookupError(f"The database lacks the tables {', '.join(missing)}")
+
+    def create_tables(self, specs: Sequence[TableSpec]) -> None:
+        """Create, in the given order, the tables that are missing."""
+        missing = self.missing_tables([spec.name for spec in specs])
+        self._execute([create_table_statement(spec) for spec in specs if spec.name in missing])
+
+    def drop_tables(self, names: Sequence[str]) -> None:
+        """Drop those of the named tables that exist, in the reverse of their order of creation."""
+        missing = self.missing_tables(names)
+        self._execute([f"DROP TABLE {name}" for name in reversed(names) if name not in missing])
 
     def append(self, df: DataFrame, spec: TableSpec) -> None:
         """Append the rows that the table doesn't hold yet, each task in one transaction.
@@ -117,6 +132,11 @@ class Database:
         """Read the result of a query that the database runs, divided by a whole-number column."""
         return self._read_in_parts(f"({query}) query_result", split_by)
 
+    def _execute(self, statements: Sequence[str]) -> None:
+        with self._connection() as connection, closing(connection.createStatement()) as statement:
+            for text in statements:
+                statement.executeUpdate(text)
+
     def _append_missing(self, rows: DataFrame, spec: TableSpec) -> None:
         if not self._reader(spec.name).load().isEmpty():
             rows = rows.subtract(self.read_table(spec))

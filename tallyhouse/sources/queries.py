@@ -8,7 +8,7 @@ from tallyhouse.functions.numbers import MONEY
 from tallyhouse.operators.constraints import TableSpec
 from tallyhouse.scratch import scratch_path
 from tallyhouse.session import side_by_side
-from tallyhouse.sources import inbox
+from tallyhouse.sources import inbox, staging
 from tallyhouse.sources.csv_files import read_export, write_csv
 from tallyhouse.sources.headers import PURCHASE_HEADER
 from tallyhouse.sources.jdbc import Database
@@ -62,6 +62,13 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return inbox.infer_schemas(read_table(spark, data_dir, "inbox_lines"))
 
 
+def csv_record_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Stage the whole order and catalogue files by record and title; return each record's fate."""
+    area = staging.open_staging(spark, folder or scratch_path(spark, "staging"))
+    staging.stage_table(area, read_table(spark, data_dir, "inbox_files"))
+    return staging.all_records(area)
+
+
 def purchase_csv_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export the purchase lines as CSV in place of an earlier export; return what it holds."""
     folder = folder or scratch_path(spark, "purchases")

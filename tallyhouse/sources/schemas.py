@@ -77,12 +77,16 @@ CATALOGUE_FIELDS = columns(
     name=TEXT, category=TEXT, list_price=MONEY, available=TEXT, description=TEXT, type=TEXT
 )
 
+# What tells a file from those loaded before: its name without the folder, and its content.
+DELIVERED_FILE = columns(feed=TEXT, base_name=TEXT, content_id=TEXT)
+
 TABLE_SCHEMAS = {
     "shop_orders": columns(LINE_NO, columns(received_on=DAY), SALES_FIELDS),
     "wine_samples": columns(LINE_NO, WINE_FIELDS),
     "purchase_feed": columns(LINE_NO, columns(vendor_name=TEXT), ORDER_FIELDS),
     "sales_feed": columns(LINE_NO, columns(customer_name=TEXT), ORDER_FIELDS),
     "inbox_lines": columns(LINE_NO, feed=TEXT, file_name=TEXT, body=TEXT),
+    "inbox_files": columns(file_id=ID, feed=TEXT, file_name=TEXT, content=TEXT),
     "erp_products": columns(
         product_id=ID, name=TEXT, category=TEXT, list_price=MONEY, available=FLAG, description=TEXT
     ),
@@ -110,4 +114,8 @@ TABLE_SCHEMAS = {
         amount_untaxed=DecimalType(14, 2),
         state=TEXT,
     ),
+    "erp_sales_orders": columns(order_id=ID, partner_id=ID, order_date=DAY, state=TEXT),
+    "erp_sales_order_lines": columns(
+        line_id=ID, order_id=ID, product_id=ID, description=TEXT, quantity=MONEY, unit_price=MONEY
+    ),
 }

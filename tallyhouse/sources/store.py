@@ -1,14 +1,16 @@
 """A folder of Parquet tables that a job changes all together or not at all.
 
-A run writes each table's rows to a new folder, and then publishes one small file that names those
-folders. Until that file exists readers see the earlier state, and once it exists the same run is
-not made again. Nothing is ever overwritten or removed.
+A run writes each table's rows to a new folder, and then publishes one small file that names all the
+folders of every table. Until that file exists readers see the earlier state, and once it exists the
+same run is not made again. Nothing is ever overwritten or removed.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -19,10 +21,15 @@ from pyspark.sql.types import StructType
 
 from tallyhouse import files
 from tallyhouse.functions.columns import row_hash
+from tallyhouse.operators.numbering import highest_ids
 from tallyhouse.scratch import scratch_scope
 from tallyhouse.session import side_by_side, small_table
 from tallyhouse.sources.tables import conform
 
+# So many folders of one generation are merged into one of the next. A table's folders, and the
+# times that a row is rewritten, then grow only with the logarithm of the number of runs.
+MERGED_AT_ONCE = 8
+
 
 @dataclass(frozen=True)
 class Changes:
@@ -57,7 +64,7 @@ class ParquetTables(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         if not self._folders[name]:
             return small_table(self.spark, [], self.schemas[name])
-        return self.spark.read.schema(self.schemas[name]).parquet(*self._folders[name])
+        return self._read(name, self._folders[name])
 
     def __iter__(self) -> Iterator[str]:
         return iter(self._folders)
@@ -70,6 +77,9 @@ class ParquetTables(Mapping[str, DataFrame]):
         counts = [rows.agg(F.lit(name), F.count("*")) for name, rows in self.items()]
         return reduce(DataFrame.union, counts).toDF("table_name", "row_count")
 
+    def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.schemas[name]).parquet(*folders)
+
 
 class TableStore(ParquetTables):
     """The tables under ``root``, as they stood when it was opened plus this object's own runs.
@@ -80,50 +90,102 @@ class TableStore(ParquetTables):
     def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, StructType]) -> None:
         super().__init__(spark, schemas, dict.fromkeys(schemas, ()))
         self.root = files.qualified(spark, root)
-        self._runs: dict[str, ParquetTables] = {}
-        while files.exists(spark, self._next_record()):
-            self._take_in(json.loads(files.read_text(spark, self._next_record())))
+        self._runs = self._count_runs()
+        self._last = {"run_id": None, "folders": {}, "generations": {}, "highest_ids": {}}
+        if self._runs:
+            self._last = json.loads(files.read_text(spark, self._record(self._runs - 1)))
+        self._folders |= self._last["folders"]
 
     def has_run(self, run_id: str) -> bool:
         """Tell whether the run has been stored."""
-        return run_id in self._runs
+        return run_id == self._last["run_id"] or files.exists(self.spark, self._receipt(run_id))
+
+    def highest_ids(self, names: Sequence[str]) -> dict[str, int]:
+        """The highest value in the first column of each table. No folder is read for it twice."""
+        known = self._last["highest_ids"]
+        unread = {
+            folder: self._read(name, [folder])
+            for name in names
+            for folder in self._folders[name]
+            if folder not in known
+        }
+        known |= highest_ids(unread, if_empty=None) if unread else {}
+        return {
+            name: max((known[f] for f in self._folders[name] if known[f] is not None), default=0)
+            for name in names
+        }
 
     def start_from(self, paths: Mapping[str, str]) -> None:
         """Let a new store begin with existing Parquet tables, which are read where they lie."""
         if not self._runs:
-            folders = {name: files.qualified(self.spark, path) for name, path in paths.items()}
-            self._publish({"run_id": "opening", "folders": folders, "replaced": []})
+            given = {name: [files.qualified(self.spark, path)] for name, path in paths.items()}
+            self._publish("opening", given, given, {})
 
     def run_once(self, run_id: str | None, plan: Callable[[], Changes]) -> ParquetTables:
         """Store the changes that ``plan`` returns, unless a run of this id is stored already.
 
         Either way, return the rows that the run wrote. A run without an id is always made.
         """
-        attempt = f"{len(self._runs):08d}-{uuid.uuid4().hex}"
-        run_id = run_id or attempt
+        run_id = run_id or uuid.uuid4().hex
         if not self.has_run(run_id):
             with scratch_scope(self.spark):
-                changes = plan()
-                tables = {**changes.append, **changes.replace}
-                folders = {name: f"{self.root}/{name}/{attempt}" for name in tables}
-
-                def write(name: str) -> None:
-                    conform(tables[name], self.schemas[name]).write.parquet(folders[name])
-
-                side_by_side(self.spark, write, tables)
-            self._publish({"run_id": run_id, "folders": folders, "replaced": list(changes.replace)})
-        return self._runs[run_id]
-
-    def _next_record(self) -> str:
-        return f"{self.root}/_runs/{len(self._runs):08d}.json"
-
-    def _publish(self, record: dict) -> None:
-        files.publish_text(self.spark, self._next_record(), json.dumps(record, indent=2))
-        self._take_in(record)
-
-    def _take_in(self, record: dict) -> None:
-        written = {name: [folder] for name, folder in record["folders"].items()}
-        for name, folders in written.items():
-            kept = [] if name in record["replaced"] else self._folders[name]
-            self._folders[name] = kept + folders
-        self._runs[record["run_id"]] = ParquetTables(self.spark, self.schemas, written)
+                self._store(run_id, plan())
+        if run_id == self._last["run_id"]:
+            return ParquetTables(self.spark, self.schemas, self._last["written"])
+        written = json.loads(files.read_text(self.spark, self._receipt(run_id)))
+        return ParquetTables(self.spark, self.schemas, written)
+
+    def _store(self, run_id: str, changes: Changes) -> None:
+        tables, generations = {**changes.append, **changes.replace}, dict(self._last["generations"])
+
+        def write(name: str, rows: DataFrame, generation: int) -> str:
+            folder = f"{self.root}/{name}/{self._runs:08d}-{uuid.uuid4().hex}"
+            conform(rows, self.schemas[name]).write.parquet(folder)
+            generations[folder] = generation
+            return folder
+
+        def extended(name: str) -> list[str]:
+            kept = [] if name in changes.replace else list(self._folders[name])
+            while len(latest := kept[-MERGED_AT_ONCE:]) == MERGED_AT_ONCE:
+                if generations.get(latest[0]) != generations[latest[-1]]:
+                    break
+                merged = self._read(name, latest).hint("rebalance")
+                kept[-MERGED_AT_ONCE:] = [write(name, merged, generations[latest[-1]] + 1)]
+            return [*kept, write(name, tables[name], generation=0)]
+
+        folders = side_by_side(self.spark, extended, tables)
+        written = {name: each[-1:] for name, each in folders.items()}
+        self._publish(run_id, written, folders, generations)
+
+    def _record(self, number: int) -> str:
+        return f"{self.root}/_runs/{number:08d}.json"
+
+    def _receipt(self, run_id: str) -> str:
+        """The file that names what a run wrote. The run after it leaves it there."""
+        return f"{self.root}/_receipts/{hashlib.sha256(run_id.encode()).hexdigest()}.json"
+
+    def _count_runs(self) -> int:
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._record(number))
+
+        beyond = 0
+        while not is_free(beyond):
+            beyond = 2 * beyond + 1
+        return bisect_left(range(beyond), True, lo=beyond // 2, key=is_free)
+
+    def _publish(self, run_id: str, written: dict, changed: dict, generations: dict) -> None:
+        earlier = self._last["run_id"]
+        if earlier and not files.exists(self.spark, self._receipt(earlier)):
+            receipt = json.dumps(self._last["written"])
+            files.publish_text(self.spark, self._receipt(earlier), receipt)
+        folders = self._folders | changed
+        live = {folder for each in folders.values() for folder in each}
+        record = {
+            "run_id": run_id,
+            "written": written,
+            "folders": folders,
+            "generations": {f: n for f, n in generations.items() if f in live},
+            "highest_ids": {f: n for f, n in self._last["highest_ids"].items() if f in live},
+        }
+        files.publish_text(self.spark, self._record(self._runs), json.dumps(record, indent=2))
+        self._runs, self._last, self._folders = self._runs + 1, record, folders

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
@@ -13,36 +13,47 @@ from tallyhouse.operators.cleaning import first_per_key, where_equal
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.erp.imports import import_purchases
 from tallyhouse.plans.erp.order_lines import PURCHASES, from_feed_table
-from tallyhouse.plans.erp.tables import PURCHASE_LOG, VENDOR_TOTALS
+from tallyhouse.plans.erp.tables import PURCHASE_LOG, SCHEMAS, VENDOR_CHANGES
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.schemas import COUNT, DAY, ID, INT, TEXT, columns
 from tallyhouse.sources.store import Changes, TableStore
+from tallyhouse.sources.tables import conform
 from tallyhouse.streaming.runner import start_storing
 
-_AMOUNT = DecimalType(24, 2)
-
-_ORDERS_SEEN = "orders_seen"
-_BILLS_SEEN = "bills_seen"
+_NAME_SHARERS = "name_sharers"
 _STATUS_CHANGES = "status_changes"
 
 _BILLING_SCHEMAS = {
-    _ORDERS_SEEN: columns(order_id=ID, origin=TEXT, order_date=DAY),
-    _BILLS_SEEN: columns(origin=TEXT, posted_bills=COUNT, posted_amount=_AMOUNT, invoice_date=DAY),
+    _NAME_SHARERS: columns(order_id=ID, origin=TEXT, order_date=DAY),
     _STATUS_CHANGES: columns(
         order_id=ID,
         status=TEXT,
         posted_bills=COUNT,
-        posted_amount=_AMOUNT,
+        posted_amount=DecimalType(24, 2),
         days_to_bill=INT,
         batch_no=ID,
     ),
 }
 
 
+def _per_vendor(figures: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("bill_count", "skipped_count", "billed_amount")]
+    vendors = figures.groupBy("partner_id", "vendor_name")
+    return conform(vendors.agg(F.bool_or("is_new").alias("is_new"), *sums), SCHEMAS[VENDOR_CHANGES])
+
+
+def vendor_totals(erp: TableStore) -> DataFrame:
+    """Each vendor's figures over all that ``keep_purchases_imported`` has stored."""
+    return _per_vendor(erp[VENDOR_CHANGES])
+
+
 def keep_purchases_imported(
     feed: DataFrame, erp: TableStore, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Import each delivery of purchase lines, and keep the ERP's ``VENDOR_TOTALS`` in step."""
+    """Import each delivery of purchase lines, and store what it adds to the ``vendor_totals``.
+
+    A delivery reads the partners and products, but none of the earlier documents or totals.
+    """
 
     def import_delivery(rows: DataFrame, _: int) -> Changes:
         documents = import_purchases(erp, from_feed_table(rows, PURCHASES)).append
@@ -52,18 +63,8 @@ def keep_purchases_imported(
             "skipped_count": 1 - billed,
             "billed_amount": F.coalesce("amount_untaxed", F.lit(0)),
         }
-        stored = erp[VENDOR_TOTALS]
         lines = documents[PURCHASE_LOG].dropna(subset="partner_id").withColumns(figures)
-        totals = (
-            lines.select(*stored.columns)
-            .unionByName(stored)
-            .groupBy("partner_id", "vendor_name")
-            .agg(
-                F.bool_or("is_new").alias("is_new"),
-                *[F.sum(name).alias(name) for name in figures],
-            )
-        )
-        return Changes(append=documents, replace={VENDOR_TOTALS: totals})
+        return Changes(append={**documents, VENDOR_CHANGES: _per_vendor(lines)})
 
     return start_storing(feed, erp, import_delivery, checkpoint, every)
 
@@ -78,34 +79,25 @@ def current_billing_status(store: TableStore) -> DataFrame:
     return first_per_key(store[_STATUS_CHANGES], ["order_id"], -F.col("batch_no")).drop("batch_no")
 
 
-def _bill_totals() -> list[Column]:
-    return [
-        F.sum("posted_bills").alias("posted_bills"),
-        F.sum("posted_amount").cast(_AMOUNT).alias("posted_amount"),
-        F.min("invoice_date").alias("invoice_date"),
-    ]
-
+def _new_statuses(store: TableStore, batch: DataFrame, batch_no: int) -> Changes:
+    """Give a new status to every order whose name a batch touches.
 
-def _match_arrivals(store: TableStore, arrivals: DataFrame, batch_no: int) -> Changes:
-    """Remember a batch's orders and bills, and give a new status to the orders that they touch."""
-    is_order = F.col("order_id").isNotNull()
-    new_orders = arrivals.where(is_order).select(*_BILLING_SCHEMAS[_ORDERS_SEEN].names)
-    new_bills = materialize(arrivals.where(~is_order).groupBy("origin").agg(*_bill_totals()))
-    billed_now = lookup(store[_ORDERS_SEEN], new_bills, ["origin"], "semi")
-    touched = materialize(new_orders.unionByName(billed_now))
-
-    names = touched.select("origin").distinct()
-    earlier_bills = store[_BILLS_SEEN].join(names, "origin", "semi")
-    totals = new_bills.unionByName(earlier_bills).groupBy("origin").agg(*_bill_totals())
+    The batch holds the running totals of those names, and beside them its new orders.
+    """
+    batch, is_order = materialize(batch), F.col("order_id").isNotNull()
+    order_columns = _BILLING_SCHEMAS[_NAME_SHARERS].names
+    names = batch.where(~is_order).drop("order_id", "order_date")
+    firsts = names.select("first.order_id", "origin", "first.order_date").dropna(subset="order_id")
+    sharers = batch.where(is_order).select(*order_columns).join(firsts, "order_id", "anti")
     status = {
         "status": F.when(F.col("posted_bills") > 0, "billed").otherwise("no_invoice"),
+        "posted_amount": F.coalesce("posted_amount", F.lit(0)),
         "days_to_bill": F.datediff("invoice_date", "order_date"),
         "batch_no": F.lit(batch_no),
     }
-    statuses = lookup(touched, totals, ["origin"]).fillna(0).withColumns(status)
-    return Changes(
-        append={_ORDERS_SEEN: new_orders, _BILLS_SEEN: new_bills, _STATUS_CHANGES: statuses}
-    )
+    orders = firsts.unionByName(sharers).unionByName(store[_NAME_SHARERS])
+    statuses = lookup(orders, names, ["origin"], "inner").withColumns(status)
+    return Changes(append={_NAME_SHARERS: sharers, _STATUS_CHANGES: statuses})
 
 
 def keep_billing_status(
@@ -119,13 +111,22 @@ def keep_billing_status(
 
     An outer join of the two streams would need a bound on their delay, and would report an order as
     unbilled only after it. Here an order has a status at once, which any later bill revises.
+
+    The stream's state holds one row per name: the totals of its bills, and its first order. So a
+    batch touches only its own names. The rare further orders of a name are kept in a table.
     """
-    named_orders = orders.select("order_id", F.col("order_name").alias("origin"), "order_date")
-    posted = where_equal(bills, "state", "posted").select(
-        "origin",
-        F.lit(1).alias("posted_bills"),
-        F.col("amount_untaxed").alias("posted_amount"),
-        "invoice_date",
+    named = orders.select("order_id", F.col("order_name").alias("origin"), "order_date")
+    order = F.struct(F.current_timestamp().alias("arrived"), "order_id", "order_date")
+    posted = where_equal(bills, "state", "posted")
+    names = (
+        posted.unionByName(named.select("origin", order.alias("order")), allowMissingColumns=True)
+        .groupBy("origin")
+        .agg(
+            F.min("order").alias("first"),
+            F.count_if(F.col("order").isNull()).alias("posted_bills"),
+            F.sum("amount_untaxed").alias("posted_amount"),
+            F.min("invoice_date").alias("invoice_date"),
+        )
     )
-    arrivals = named_orders.unionByName(posted, allowMissingColumns=True)
-    return start_storing(arrivals, store, partial(_match_arrivals, store), checkpoint, every)
+    arrivals = names.unionByName(named, allowMissingColumns=True)
+    return start_storing(arrivals, store, partial(_new_statuses, store), checkpoint, every)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.erp.tables import VENDOR_TOTALS, open_erp
+from tallyhouse.plans.erp.tables import open_erp
 from tallyhouse.plans.sales.star import FACT_SALES
 from tallyhouse.plans.sales.warehouse import Warehouse
 from tallyhouse.scratch import scratch_path
@@ -37,7 +37,7 @@ def stream_purchase_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's bills and billed amount, after importing the purchase lines as they arrive."""
     erp = open_erp(spark, scratch_path(spark, "erp"), data_dir)
     replay(jobs.PURCHASES, data_dir, erp)
-    return erp[VENDOR_TOTALS]
+    return purchases.vendor_totals(erp)
 
 
 def stream_billing_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,12 @@ def start(
         return writer.start(checkpointLocation=checkpoint)
 
 
+def batch_id(batch: DataFrame, number: int) -> str:
+    """A name for a running stream's batch that stays the same when it is offered again."""
+    stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"stream {stream_id} batch {number}"
+
+
 def start_storing(
     stream: DataFrame,
     store: TableStore,
@@ -76,8 +82,7 @@ def start_storing(
     """
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        run_id = f"stream {stream_id} batch {number}"
+        run_id = batch_id(batch, number)
         if store.has_run(run_id):
             # The batch must still run, so that the stream's own state catches up.
             batch.write.format("noop").mode("append").save()

@@ -10,9 +10,10 @@ from tallyhouse.functions.dates import month_start
 from tallyhouse.operators.cleaning import FINGERPRINT, with_fingerprint
 from tallyhouse.plans.sales.orders import FILE_COLUMNS, as_orders, dated
 from tallyhouse.plans.sales.warehouse import Warehouse
+from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.sources.schemas import COUNT, DAY, SALES_FIELDS, TEXT, TOTAL, columns
 from tallyhouse.sources.store import Changes, TableStore
-from tallyhouse.streaming.runner import first_arrivals, start, start_storing
+from tallyhouse.streaming.runner import batch_id, first_arrivals, start, start_storing
 
 # An order is late if its file arrives more than this many days after the purchase.
 LATE_AFTER_DAYS = 7
@@ -44,10 +45,17 @@ def keep_warehouse_loaded(
 ) -> StreamingQuery:
     """Load each delivery into the star. In ``line_no`` order, they end as one batch load would.
 
-    The warehouse is the only state: it rejects stored order ids, and knows a repeated batch.
+    A row that is merely sent again is dropped, however late, and so never reaches the quarantine.
     """
+
+    def load(rows: DataFrame, number: int) -> None:
+        with scratch_scope(warehouse.spark):
+            delivery = materialize(rows)
+            warehouse.load(delivery, batch_id(rows, number), whole_history=False)
+
     warehouse.create()
-    return start(raw, lambda batch, _: warehouse.load(batch), checkpoint, every)
+    new_rows = first_arrivals(raw, FILE_COLUMNS, F.min("line_no").alias("line_no"))
+    return start(new_rows, load, checkpoint, every)
 
 
 def open_monthly_sales(spark: SparkSession, folder: str) -> TableStore:

@@ -85,6 +85,8 @@ POOLS = {
         MONEY,
         ["posted", "posted", "draft", "cancel"],
     ],
+    "erp_sales_orders": [IDS, ISO_DATES[:2], ["sale", "sale", "draft", "cancel", None]],
+    "erp_sales_order_lines": [IDS, [*IDS[35:], None], ["note"], ["1", "2"], ["1", "2", "0.5"]],
     "lineitem": [[1, 2, None], READINGS, [0.5], ["A", None], ["O"], ["2024-01-01"]],
 }
 LINEITEM = (
@@ -119,10 +121,41 @@ def _inbox(rng: random.Random, rows: int) -> list[tuple]:
     return lines
 
 
+FILE_TITLES = {
+    "purchases": ["Proveedor", "Producto", "Cantidad", "Precio Unitario", '"Fecha Orden"'],
+    "sales": ["Cliente", "Producto", "Cantidad", "Precio Unitario", "Fecha Orden", "Precio Total"],
+    "products": ["Nombre", "Categoría", "Precio", "Disponible", "Descripción"],
+    "lab": ["pH", "ph", '"a.b; `c`"', "measure", "note"],
+}
+STRAY_TITLES = ["", "Producto", "note", '"two\nlines"', '"cut']
+SPANNING_FIELDS = ['"a\nb"', '"\n"', '"\r\n\r\n,"', '"x\n""y"",1\n"', '"']
+LAB_NUMBERS = ["1", "1.0", '"2"', "-0", "0", "5e-06", "NA", ""]
+
+
+def _files(rng: random.Random, rows: int) -> list[tuple]:
+    files = []
+    for file_id in rng.sample(range(1, 10**11), rows // 3):
+        feed = rng.choice(list(FILE_TITLES))
+        titles = FILE_TITLES[feed] + rng.choices(STRAY_TITLES, k=rng.random() < 0.4)
+        titles = rng.sample(titles, len(titles) - (rng.random() < 0.2))
+        other = CSV_FIELDS if feed == "lab" else CSV_FIELDS + SPANNING_FIELDS * 2
+        lines = [titles]
+        for _ in range(rng.randrange(15)):
+            pools = [LAB_NUMBERS if each in FILE_TITLES["lab"][:4] else other for each in titles]
+            fields = [rng.choice(pool) for pool in [*pools, other]]
+            lines.append(fields[: rng.choice([-1] * 8 + [-2, 0, 99])])
+        end = rng.choice(["\n", "\r\n"])
+        text = end.join((";" if feed == "lab" else ",").join(line) for line in lines)
+        text = rng.choice(["", "", "\N{BYTE ORDER MARK}", end]) + text + rng.choice(["", end])
+        files.append((file_id, feed, f"{rng.randrange(20)}.csv", text * (rng.random() < 0.95)))
+    return files + [(-file_id, *rest) for file_id, *rest in files[:5]]
+
+
 def write(spark: SparkSession, folder: Path, rows: int, seed: int = 5) -> str:
     """Write all input tables, of about ``rows`` rows each, and return the data folder."""
     rng = random.Random(seed)
     tables = {name: _table(rng, name, rows) for name in POOLS} | {"inbox_lines": _inbox(rng, rows)}
+    tables["inbox_files"] = _files(rng, rows)
     for name, content in tables.items():
         table = frame(spark, LINEITEM if name == "lineitem" else name, content)
         table.repartition(3).write.parquet(table_path(str(folder), name))

@@ -103,3 +103,13 @@ def recorded_plans() -> Iterator[list[str]]:
 
     with mock.patch.object(DataFrameWriter, "__init__", record):
         yield plans
+
+
+def rows_read(spark: SparkSession) -> dict[int, int]:
+    """By recent stage, how many rows it read from files."""
+    context, java = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles, any_status = java.new_array(java.jvm.double, 0), java.jvm.java.util.ArrayList()
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, any_status).take(400)
+    listed = java.jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
+    return {stage.stageId(): stage.inputRecords() for stage in listed}

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tallyhouse import cli
+from tallyhouse.plans.sales import queries as sales_queries
 from tallyhouse.sources.csv_files import write_csv
+from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.tables import read_table
 
 
@@ -53,3 +55,25 @@ def test_a_stream_catches_up_and_stops(spark, run, small_dir, tmp_path):
     read_table(spark, small_dir, "wine_samples").write.parquet(str(tmp_path / "wine_samples"))
     printed = run("stream", "wine-summary", tmp_path, tmp_path / "summary", tmp_path / "progress")
     assert "|wine_summary|12|" in printed
+
+
+def test_any_files_are_profiled(run, tmp_path):
+    (tmp_path / "a.csv").write_text("x;note\n1;a\n3;b\n")
+    options = ["--separator", ";", "--histogram", "x"]
+    assert "x:mean=2.00," in run("profile", tmp_path / "a.csv", tmp_path / "report", *options)
+    assert (tmp_path / "report" / "histograms").exists()
+
+
+def test_files_are_staged_and_then_imported(run, tmp_path):
+    header = "Fecha Orden,Cliente,Producto,Cantidad,Precio Unitario"
+    (tmp_path / "a.csv").write_text(f"{header}\n,Ana,TV,1,2")
+    assert "|staged_records|1|" in run("stage", "sales", tmp_path / "a.csv", tmp_path / "staging")
+    assert "|sales|erp_partners|1|" in run("import-staged", tmp_path / "staging", tmp_path / "erp")
+
+
+def test_a_relational_star_is_verified_reported_on_and_dropped(spark, run, odd_dir, tmp_path):
+    database = Database.in_memory(spark)
+    sales_queries.database_append(spark, odd_dir, database)
+    assert "|fact_sales|true|" in run("database", "verify", database.url)
+    assert "|top_category|" in run("report-database", database.url, tmp_path)
+    assert "|fact_sales|false|" in run("database", "drop", database.url)

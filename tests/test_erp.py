@@ -7,10 +7,13 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.plans.erp import full_load, queries, tables, workflow
+from tallyhouse.plans.erp import audits, full_load, queries, tables, workflow
 from tallyhouse.plans.erp.imports import import_purchases, import_sales
 from tallyhouse.plans.erp.order_lines import PURCHASES, SALES, from_feed_table
 from tallyhouse.plans.erp.tables import open_erp
+from tallyhouse.sources.csv_files import write_csv
+from tallyhouse.sources.headers import CATALOGUE_HEADER
+from tallyhouse.sources.schemas import TEXT, columns
 from tallyhouse.sources.store import Changes
 from tallyhouse.sources.tables import read_table
 from tests.support import frame, rows_of
@@ -119,6 +122,97 @@ def test_resuming_finishes_each_order_from_where_it_stopped(half_done):
     ]
 
 
+TWO_PRICES = [(1, 1, 2, "Cable", 3, 10, 1), (2, 1, 2, "Cable", 1, 20, 1)]
+
+
+@pytest.mark.parametrize("before", [[], [workflow.confirm_orders]], ids=["draft", "confirmed"])
+def test_a_product_on_two_lines_is_received_once_and_billed_at_both_prices(spark, tmp_path, before):
+    order = {tables.ORDERS: [(1, "P1", 4, DAY, "draft")], tables.ORDER_LINES: TWO_PRICES}
+    erp = erp_with(spark, tmp_path, order)
+    for step in [*before, workflow.resume_workflow]:
+        erp.run_once(None, lambda step=step: step(erp))
+    assert rows_of(audits.three_way_match(erp)) == [(1, 4, 4, 50, 50, 0, "matched")]
+
+
+def test_short_and_excess_deliveries_fill_the_order_lines_in_turn(spark, tmp_path):
+    counted = dict(enumerate([2, 3.5, 6, -1, None]))
+    documents = {
+        tables.ORDERS: [(n, f"P{n}", 4, DAY, "purchase") for n in counted],
+        tables.ORDER_LINES: [(2 * n + k, n, *rest) for n in counted for k, _, *rest in TWO_PRICES],
+        tables.RECEIPTS: [(n, f"P{n}", "done") for n in counted],
+        tables.RECEIPT_LINES: [(n, n, 2, units) for n, units in counted.items()],
+    }
+    erp = erp_with(spark, tmp_path, documents)
+    erp.run_once(None, lambda: workflow.resume_workflow(erp))
+    assert [bill[-2] for bill in rows_of(erp[tables.BILLS])] == [20, 40, 90, -10, 0]
+
+
+def test_every_order_that_resuming_receives_and_bills_matches(spark, large_dir, tmp_path):
+    steps = queries.purchase_workflow_resume(spark, large_dir, str(tmp_path))
+    made = steps.where("receipts_created = 1 AND bills_created = 1")
+    verdicts = audits.three_way_match(open_erp(spark, str(tmp_path))).join(made, "order_id")
+    assert set(rows_of(verdicts, "verdict")) == {("matched",)}
+
+
+ORDER_HEADER = "Proveedor,Producto,Cantidad,Precio Unitario,Precio Total,Fecha Orden"
+
+
+def test_each_file_of_a_folder_is_imported_once(spark, tmp_path):
+    def deliver(name: str, vendor: str) -> None:
+        (folder / name).write_text(f"{ORDER_HEADER}\n{vendor},Cable,1,5,5,2024-03-01\n")
+
+    def stop(*_):
+        raise InterruptedError
+
+    erp, folder = erp_with(spark, tmp_path / "erp", MASTER_DATA), tmp_path / "files"
+    folder.mkdir()
+    deliver("b.csv", "Known")
+    full_load.load_csv(erp, PURCHASES, str(folder))
+    deliver("a.csv", "New")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setitem(full_load.STAGES, PURCHASES, stop)
+        full_load.load_csv(erp, PURCHASES, str(folder))
+    deliver("copy of b.csv", "Known")
+    full_load.load_csv(erp, PURCHASES, str(folder))
+    assert rows_of(erp[tables.BILLS], "bill_id", "partner_id") == [(1, 4), (2, 10), (3, 4)]
+
+
+def test_a_catalogue_with_line_breaks_loses_and_invents_no_product(spark, tmp_path):
+    descriptions = ["First line\nSecond line\nThird line", 'A,B,1,1\r\n\r\n"C",D', "\n", "Plain"]
+    products = [(f"Lumo {n}", "TV", "5", "1", text) for n, text in enumerate(descriptions)]
+    schema = columns(**dict.fromkeys(CATALOGUE_HEADER, TEXT))
+    write_csv(frame(spark, schema, products).coalesce(1), str(tmp_path / "files"), CATALOGUE_HEADER)
+    erp = open_erp(spark, str(tmp_path / "erp"))
+    full_load.load_csv(erp, "products", str(tmp_path / "files"))
+    assert rows_of(erp[tables.PRODUCTS], "name", "description") == [p[::4] for p in products]
+    assert erp[tables.QUARANTINE].isEmpty()
+
+
+def test_a_small_inbox_gives_the_documents_counted_by_hand(spark, tmp_path):
+    files = {
+        "employees": ["Ana,a@example.com,01,Clerk,Sales"] * 2 + [",nameless"],
+        "products": ["Lamp,Home,9,1,Bright", "Cable,Home,2,1,", "Sofa,Home,dear,1,"],
+        PURCHASES: ["Acme,Lamp,2,3,6,2024-03-01", "Known,Cable,1,1,1,2024-03-01", "Beta,Sofa,1,1"],
+        SALES: ["Acme,Lamp,1,9,9,2024-03-02", "Bo,Lamp,1,9,9,2024-03-02", 'Bo,"cut'],
+    }
+    lines = [(feed, "a.csv", body) for feed in files for body in ["header", *files[feed]]]
+    inbox = frame(spark, "inbox_lines", [(n, *line) for n, line in enumerate(lines)])
+    written = full_load.load_inbox(erp_with(spark, tmp_path, MASTER_DATA), inbox)
+
+    documents = [tables.ORDERS, tables.ORDER_LINES, tables.RECEIPTS, tables.RECEIPT_LINES]
+    documents.append(tables.BILLS)
+    sold = dict.fromkeys([tables.SALES_ORDERS, tables.SALES_ORDER_LINES], 2)
+    expected = {
+        "employees": {tables.EMPLOYEES: 1},
+        "products": {tables.PRODUCTS: 3, tables.CATALOGUE_LOG: 2},
+        PURCHASES: {**dict.fromkeys(documents, 2), tables.PARTNERS: 2, tables.PURCHASE_LOG: 3},
+        SALES: {**sold, tables.PARTNERS: 1, tables.SALES_LOG: 3},
+    }
+    in_each = {tables.QUARANTINE: 1, tables.LOADED_FILES: 1}
+    rows = [(feed, *count) for feed, own in expected.items() for count in (own | in_each).items()]
+    assert rows_of(written) == sorted(rows)
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import random
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -71,6 +72,28 @@ def test_types_are_inferred_past_missing_words(spark, tmp_path):
     assert rows_of(typed) == [(1, Decimal("7.5")), (None, None)]
 
 
+def test_inferred_and_declared_types_change_no_value(spark, tmp_path):
+    ids, long_id = [1234567890123456788, 1234567890123456789], 10**25 + 1
+    lines = ["id,long,short,tiny,price"]
+    lines += [f"{ids[0]},{long_id},.5,1e-100,1.239", f"{ids[1]},1,+1,2.,1.230"]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    assert rows_of(read_csv(spark, str(tmp_path)).drop("price")) == [
+        (ids[0], long_id, 0.5, 1e-100),
+        (ids[1], 1, 1.0, 2.0),
+    ]
+    prices = read_csv(spark, str(tmp_path), StructType.fromDDL("price decimal(10,2)"))
+    assert rows_of(prices) == [(Decimal("1.23"),), (None,)]
+
+
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_files_with_other_columns_are_read_by_name(spark, tmp_path, line_breaks):
+    (tmp_path / "a b.csv").write_text("x,y\n1,one\n", encoding="utf-8-sig")
+    (tmp_path / "b.csv").write_text('z.1,"y",x\r\n2.5,two,2\r\n')
+    table = read_csv(spark, str(tmp_path), line_breaks=line_breaks)
+    assert table.columns == ["x", "y", "z.1"]
+    assert rows_of(table) == [(1, "one", None), (2, "two", 2.5)]
+
+
 @pytest.mark.parametrize("split_bytes", ["700", "128m"])
 def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path, split_bytes):
     bodies = {name: [f"{name}{number}" * (number % 3) for number in range(500)] for name in "ab"}
@@ -142,6 +165,17 @@ def test_a_database_load_can_be_repeated(spark, odd_dir, database):
     assert first == second
 
 
+def test_the_star_is_verified_and_dropped_and_other_tables_stay(database):
+    budget, names = replace(DIM_REGION, name="budget"), list(STAR_TABLES)
+    database.create_tables([budget])
+    database.verify(names)
+    for _ in range(2):
+        database.drop_tables(names)
+    assert database.missing_tables([*names, "budget"]) == names
+    with pytest.raises(LookupError, match="fact_sales"):
+        database.verify(names)
+
+
 def test_an_append_that_breaks_off_sends_the_rest(spark, database, monkeypatch):
     append_missing = Database._append_missing
 

@@ -51,8 +51,8 @@ def test_each_product_is_bought_once_and_repeats_change_only_the_date(spark, odd
     assert_sound_order_lines(purchases, (50, 800))
 
 
-def test_products_are_marked_up_by_20_to_50_percent(spark, medium_dir):
-    products = complete(queries.generate_products(spark, medium_dir))
+def test_products_are_marked_up_by_20_to_50_percent(spark):
+    products = complete(Shop(spark).stocked_catalogue(4000))
     factors = (products.list_price / products.cost).astype(float).round(3)
     assert (factors.min(), factors.max()) == (1.2, 1.5)
     assert products.product_name.str.fullmatch(PRODUCT_NAME).all()

@@ -8,11 +8,13 @@ import pytest
 
 from tallyhouse.plans.erp import queries as erp
 from tallyhouse.plans.sales import queries as sales
+from tallyhouse.plans.sales.orders import judge_rows
+from tallyhouse.plans.sales.warehouse import Warehouse
 from tallyhouse.plans.wine import queries as wine
 from tallyhouse.session import default_settings
 from tallyhouse.sources import inbox
 from tallyhouse.sources.tables import read_table
-from tests.support import plan_of
+from tests.support import plan_of, recorded_plans, rows_read
 
 
 def explained(df, mode: str, capsys) -> str:
@@ -53,4 +55,21 @@ def test_a_dimension_scans_only_its_own_columns(spark, small_dir, capsys):
     ],
 )
 def test_what_grows_with_the_data_is_never_sent_to_one_place(spark, small_dir, query):
-    assert not re.search("Broadcast|Cartesian|SinglePartition", plan_of(query(spark, small_dir)))
+    with recorded_plans() as plans:
+        plans.append(plan_of(query(spark, small_dir)))
+    assert not re.search("Broadcast|Cartesian|SinglePartition", "".join(plans))
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_judging_the_sales_file_shuffles_its_text_once(spark, small_dir):
+    with recorded_plans() as plans:
+        judge_rows(read_table(spark, small_dir, "shop_orders"))
+    contest, verdicts = plans
+    assert "SortAggregate" not in contest
+    assert verdicts.count("Exchange") == 2 and verdicts.count("shop_orders.parquet") == 1
+
+
+def test_a_load_reads_each_row_fewer_than_ten_times(spark, large_dir):
+    raw, before = read_table(spark, large_dir, "shop_orders"), rows_read(spark)
+    Warehouse.scratch(spark).load(raw)
+    assert sum(n for stage, n in rows_read(spark).items() if stage not in before) < 10 * raw.count()

@@ -23,7 +23,7 @@ SAME_NAME = """
     partner_get_or_create confirm_purchase_orders receive_goods post_vendor_bills
     purchase_workflow_resume foreign_key_violations documents_by_origin billing_status
     three_way_match unknown_products products_bought_together catalog_markup_check line_total_audit
-    stock_ledger slow_moving_stock product_margins vendor_scorecard
+    stock_ledger slow_moving_stock product_margins vendor_scorecard sales_import_reconciliation
     shop_csv_scan wine_csv_scan order_csv_scan csv_schema_inference
 """.split()
 
@@ -31,6 +31,9 @@ DEFINITIONS = {name: name for name in SAME_NAME} | {
     "warehouse_load": "fact_sales",
     "warehouse_incremental_load": "warehouse_growth",
     "database_append": "star_totals",
+    "database_sales_report": "section_totals",
+    "csv_record_load": "staged_records",
+    "numeric_profile_report": "lab_file_profile",
     "database_query_scan": "lines_with_orders",
     "purchase_csv_export": "exported_purchases",
     "sales_analysis_report": "sales_findings",

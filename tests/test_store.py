@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse import files
 from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.sources.schemas import ID, columns
 from tallyhouse.sources.store import Changes, TableStore, content_id
@@ -47,6 +49,22 @@ def test_the_second_of_two_writers_is_refused(spark, open_store):
     assert open_store()["a"].count() == 1
 
 
+def test_many_runs_leave_few_folders_and_one_record_to_read(spark, open_store, monkeypatch):
+    store = open_store()
+    for number in range(30):
+        row = spark.range(-number - 1, -number, numPartitions=1)
+        store.run_once(f"run {number}", lambda row=row: Changes(append={"a": row}))
+        assert store.highest_ids(["a", "b"]) == {"a": -1, "b": 0}
+
+    read = mock.Mock(wraps=files.read_text)
+    monkeypatch.setattr(files, "read_text", read)
+    store = open_store()
+    assert read.call_count == 1
+    assert len(store["a"].inputFiles()) == 3 + 6
+    assert rows_of(store["a"]) == [(n,) for n in range(-30, 0)]
+    assert rows_of(store.run_once("run 3", pytest.fail)["a"]) == [(-4,)]
+
+
 def test_a_content_id_ignores_order_but_not_copies_or_where_nulls_stand(spark):
     def of(*rows):
         return content_id(frame(spark, "a string, b string", rows))

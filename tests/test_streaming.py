@@ -9,10 +9,11 @@ import pytest
 from tallyhouse.plans.erp import tables
 from tallyhouse.plans.sales.warehouse import QUARANTINE, Warehouse
 from tallyhouse.sources.store import Changes
-from tallyhouse.streaming import purchases, sales, wine
-from tallyhouse.streaming.replay import split_in_order
+from tallyhouse.sql_definitions import definition
+from tallyhouse.streaming import jobs, purchases, sales, wine
+from tallyhouse.streaming.replay import replay, split_in_order
 from tallyhouse.streaming.runner import read_deliveries
-from tests.support import frame, rows_of
+from tests.support import assert_matches_sql, frame, rows_of, rows_read
 
 
 class Inbox:
@@ -88,7 +89,15 @@ def test_the_star_takes_each_delivery_once(spark, inbox):
         sales.keep_warehouse_loaded(stream, warehouse, inbox.checkpoint).awaitTermination()
         inbox.lose_last_commit()
     assert rows_of(warehouse.table("fact_sales"), "order_id", "region_id") == [(1, 1), (2, 2)]
-    assert rows_of(warehouse.table(QUARANTINE), "line_no") == [(3,)]
+    assert rows_of(warehouse.table(QUARANTINE)) == []
+
+
+@pytest.mark.parametrize("deliveries", [2, 4])
+def test_the_stream_quarantines_what_one_batch_load_would(spark, medium_dir, deliveries):
+    warehouse = Warehouse.scratch(spark)
+    replay(jobs.WAREHOUSE, medium_dir, warehouse, deliveries)
+    rejects = warehouse.table(QUARANTINE).drop("file_name", "body", "load_no")
+    assert_matches_sql(rejects, medium_dir, definition("rejected_sales_rows"))
 
 
 def test_a_new_vendor_is_reused_by_later_deliveries(spark, inbox):
@@ -101,7 +110,7 @@ def test_a_new_vendor_is_reused_by_later_deliveries(spark, inbox):
         stream = inbox.deliver("purchase_feed", line)
         purchases.keep_purchases_imported(stream, erp, inbox.checkpoint).awaitTermination()
         inbox.lose_last_commit()
-    assert rows_of(erp[tables.VENDOR_TOTALS]) == [(1, "Acme", True, 2, 1, 12)]
+    assert rows_of(purchases.vendor_totals(erp)) == [(1, "Acme", True, 2, 1, 12)]
     assert rows_of(erp[tables.PARTNERS]) == [(1, "Acme", 0, 1)]
     assert rows_of(erp[tables.BILLS], "origin") == [("P00001",), ("P00002",)]
     assert rows_of(erp[tables.QUARANTINE], "line_no", "reason") == [(1, "unknown_product")]
@@ -127,6 +136,27 @@ def test_bills_find_their_orders_whichever_comes_first(spark, inbox):
         inbox.lose_last_commit()
 
 
+@pytest.mark.parametrize("job", [jobs.WAREHOUSE, jobs.PURCHASES, jobs.BILLING])
+def test_a_small_delivery_doesnt_read_a_long_history(spark, inbox, job):
+    rows = {
+        "shop_orders": lambda n: {**sale(n, "2024-03-01", n), "shipping_region": "West"},
+        "purchase_feed": lambda n: (n, "Acme", "Cable", "2", "3", None, "2024-03-01"),
+        tables.ORDERS: lambda n: (n, f"P{n}", 1, "2024-03-10", "purchase"),
+        tables.BILLS: lambda n: (n, f"P{n // 2}", 1, None, None, 5, "posted"),
+    }
+    is_star = job is jobs.WAREHOUSE
+    target = Warehouse.scratch(spark) if is_star else job.open_target(spark, inbox.output)
+    if job is jobs.PURCHASES:
+        catalogue = frame(spark, tables.PRODUCTS, [{"product_id": 1, "name": "Cable"}])
+        target.run_once(None, lambda: Changes(append={tables.PRODUCTS: catalogue}))
+    for numbers in (range(5000), [5000], [5001]):
+        for table in job.tables:
+            inbox.deliver(table, *map(rows[table], numbers))
+        before = rows_read(spark)
+        job.start(str(inbox.folder), target, inbox.checkpoint).awaitTermination()
+    assert sum(count for stage, count in rows_read(spark).items() if stage not in before) < 100
+
+
 def test_a_running_stream_updates_the_summary_with_each_delivery(spark, inbox):
     store = wine.open_summary(spark, inbox.output)
     running = wine.keep_summary(inbox.deliver("wine_samples"), store, inbox.checkpoint, "0 seconds")

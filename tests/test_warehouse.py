@@ -5,12 +5,14 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import ConstraintError, enforce
 from tallyhouse.plans.sales import warehouse as warehouse_module
 from tallyhouse.plans.sales.report import SECTIONS, write_sales_report
 from tallyhouse.plans.sales.star import STAR_TABLES, build_star
 from tallyhouse.plans.sales.warehouse import JOURNAL, QUARANTINE, Warehouse
+from tallyhouse.session import default_settings
 from tallyhouse.sources.schemas import SALES_FIELDS
 from tests.support import frame, rows_of
 
@@ -143,6 +145,20 @@ def test_new_rows_are_checked_together_with_stored_ones(spark, warehouse, table,
         enforce(list(STAR_TABLES.values()), new, warehouse.star())
 
 
+@pytest.mark.parametrize("history, broadcast", [(1000, "10m"), (3_000_000, "10m"), (1000, "-1")])
+def test_a_doubled_stored_key_has_one_outcome_at_every_size(spark, history, broadcast):
+    def regions(ids):
+        return {"dim_region": ids.select(F.col("id").alias("region_id"), F.lit("").alias("region"))}
+
+    specs, stored = [STAR_TABLES["dim_region"]], regions(spark.range(history).union(spark.range(1)))
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast}):
+        with pytest.raises(ConstraintError, match="dim_region 0: repeated key"):
+            enforce(specs, regions(spark.range(-1, 0)), stored)
+        enforce(specs, regions(spark.range(-1, 0)), stored, whole_history=False)
+        with pytest.raises(ConstraintError, match="^dim_region 5: repeated key$"):
+            enforce(specs, regions(spark.range(5, 6)), stored, whole_history=False)
+
+
 def test_a_reload_forgets_all_but_spares_other_tables(spark):
     used = loaded(spark, FIRST)
     spark.range(3).write.saveAsTable(f"{used.database}.budget")
@@ -180,7 +196,8 @@ def test_csv_files_load_with_their_bad_lines_quarantined(spark, tmp_path):
 
 
 def test_the_report_writes_every_section_and_names_its_winners(warehouse, tmp_path):
-    findings = {row.topic: row for row in write_sales_report(warehouse, str(tmp_path)).collect()}
+    report = write_sales_report(warehouse.star(), str(tmp_path))
+    findings = {row.topic: row for row in report.collect()}
     assert {path.name for path in tmp_path.iterdir()} == {*SECTIONS, "findings"}
     sentence = findings["top_region"].finding
     assert sentence == "East is the region that buys most, with sales of 25.00."
