@@ -3,16 +3,16 @@
 Only the groups are wanted, so a bucket's pairs are not listed. Documents with equal shingle sets
 are merged first. In a bucket, everyone is then verified against one hub, which unites a group of
 near copies in linear work. What remains are pairs from different groups, and a document stays in
-only if enough of its shingles occur in other groups at all. The few pairs left are all verified.
-The result is exactly that of verifying every pair in every bucket.
+only if enough of its shingles occur in other groups at all. Those left are all verified: one by one
+in small buckets, and in large ones tile by tile, where only the links that unite anything leave the
+task. The result is exactly that of verifying every pair in every bucket.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,26 +20,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import (
+    HashIndex,
     band_keys,
+    bounds_of,
     distinct_within,
     mix,
     owners_of,
     rows_to_lists,
     sums,
 )
-from tallyhouse.llm.steps import stored, tiled_join
-from tallyhouse.llm.union_find import linked_groups
+from tallyhouse.llm.steps import TILE, in_tiles, stored
+from tallyhouse.llm.union_find import linked_groups, unite
 from tallyhouse.llm.words import slices, spaced_words
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, lookup_all
 from tallyhouse.scratch import materialize
 
 # Two sums over a set's hashes stand for the set.
 _SET = ["set_low", "set_high"]
 
-# Once the open pairs are at most this many per member of a bucket, they are simply verified.
-_PAIRS_PER_MEMBER = 8
+_LINK = "a long, b long"
 
-_BLOCK = 512
+# The open pairs of a bucket with at most this many members are listed; others are cut into tiles.
+_SMALL_BUCKET = 12
+
+# One side of a tile holds about this many documents or shingles at most.
+_BLOCK_DOCUMENTS = 1024
+_BLOCK_SHINGLES = 2**20
+_SHINGLES_AT_ONCE = 2048
 
 
 def super_minhash(elements: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
@@ -116,21 +123,52 @@ class Similarity:
             rows = docs.drop_columns("text").take(owners_of(bounds))
             yield rows.append_column("shingle", pa.array(shingles.view(np.int64)))
 
+    def _each_set(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        for part in slices(texts):
+            shingles, bounds = self.sets(texts[part])
+            yield from (shingles[start:stop] for start, stop in pairwise(bounds))
+
     def confirm(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Keep the pairs ``(a, b)`` whose whole sets are similar enough."""
-
-        def each_set(texts: pa.Array) -> Iterator[np.ndarray]:
-            for part in slices(texts):
-                shingles, bounds = self.sets(texts[part])
-                yield from (shingles[start:stop] for start, stop in pairwise(bounds))
-
         for pairs in batches:
             linked = [
                 self.reached(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b))
-                for a, b in zip(each_set(pairs["text_a"]), each_set(pairs["text_b"]))
+                for a, b in zip(self._each_set(pairs["text_a"]), self._each_set(pairs["text_b"]))
             ]
             yield pairs.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
+    def confirm_tile(self, tile: pa.Table) -> pa.Table:
+        """Compare the whole sets of a tile's two sides; link each match to the root of its tree."""
+        sides = [tile.filter(pa.array(tile["side"].to_numpy() == side)) for side in (0, 1)]
+        a = b = np.zeros(0, np.int64)
+        if all(sides):
+            ours, theirs = (list(self._each_set(side["text"].combine_chunks())) for side in sides)
+            sizes = np.add.outer(list(map(len, ours)), list(map(len, theirs)))
+            a, b = self.reached(_intersections(ours, theirs), sizes).nonzero()
+        nodes, roots = unite(sides[0]["node"].to_numpy()[a], sides[1]["node"].to_numpy()[b])
+        return pa.table({"a": nodes, "b": roots})
+
+
+def _intersections(ours: list[np.ndarray], theirs: list[np.ndarray]) -> np.ndarray:
+    """The size of every intersection, as a matrix product over the shingles of both sides."""
+    both = HashIndex(np.intersect1d(np.concatenate(ours), np.concatenate(theirs)))
+
+    def strips(sets: list[np.ndarray]) -> Iterator[np.ndarray]:
+        places, columns = both.find(np.concatenate(sets))
+        order = columns.argsort()
+        rows, columns = owners_of(bounds_of(list(map(len, sets))))[places[order]], columns[order]
+        for first in range(0, len(both.hashes), _SHINGLES_AT_ONCE):
+            width = min(_SHINGLES_AT_ONCE, len(both.hashes) - first)
+            part = slice(*columns.searchsorted([first, first + width]))
+            strip = np.zeros((len(sets), width), np.float32)
+            strip[rows[part], columns[part] - first] = 1
+            yield strip
+
+    common = np.zeros((len(ours), len(theirs)))
+    for left, right in zip(strips(ours), strips(theirs)):
+        common += left @ right.T
+    return common
+
 
 @dataclass(frozen=True)
 class _Buckets:
@@ -141,46 +179,50 @@ class _Buckets:
 
     def groups(self, members: DataFrame) -> DataFrame:
         """The linked groups among ``members``, which hold a ``bucket``, ``node`` and ``size``."""
-        groups, open_pairs = None, math.inf
-        for attempt in count():
-            members = self._with_hubs(members, attempt)
-            groups = self._regroup(groups, members.where(self._may_reach_hub()), "hub", "node")
-            members = self._still_open(members, groups)
-            rows, left = members.agg(F.count("*"), F.zeroifnull(F.sum("rivals"))).first()
-            if left <= _PAIRS_PER_MEMBER * rows or left > open_pairs / 2:
-                break
-            open_pairs = left
-        return self._regroup(groups, self._rivals(members), "a", "b") if left else groups
-
-    def _with_hubs(self, members: DataFrame, attempt: int) -> DataFrame:
+        members, sizes = self._with_hubs(members), (F.col("size"), F.col("hub_size"))
+        in_reach = members.where(self.similarity.reached(F.least(*sizes), sum(sizes)))
+        groups = linked_groups(self._confirmed(in_reach.select("hub", "node")))
+        members = self._still_open(members, groups)
+        if members.isEmpty():
+            return groups
+        is_small = F.col("members") <= _SMALL_BUCKET
+        listed = self._confirmed(self._open_pairs(members.where(is_small)))
+        return linked_groups(listed.union(self._tile_links(members.where(~is_small))).union(groups))
+
+    def _with_hubs(self, members: DataFrame) -> DataFrame:
         """Take one hub out of each bucket, and name it to the others.
 
-        The smallest set has the least that is its own, so it is tried first.
+        Half the buckets take any member, which is likely to be a typical copy. The others take the
+        smallest set, which has the least of its own beside a passage that all share.
         """
-        size = F.col("size") if attempt == 0 else F.lit(0).cast("long")
-        priority = F.shiftleft(size, 32) + F.hash("node", F.lit(attempt))
+        size = F.col("size") * F.pmod("bucket", 2)
+        priority = F.shiftleft(size, 32) + F.hash("node")
         hubs = members.groupBy("bucket").agg(
             F.min_by("node", priority).alias("hub"), F.min_by("size", priority).alias("hub_size")
         )
-        named = lookup(members.select("bucket", "node", "size"), materialize(hubs), ["bucket"])
-        return named.where(F.col("node") != F.col("hub"))
+        return lookup(members, materialize(hubs), ["bucket"]).where(F.col("node") != F.col("hub"))
+
+    def _confirmed(self, pairs: DataFrame) -> DataFrame:
+        pairs = materialize(pairs.toDF("a", "b").distinct())
+        texts = [(self.texts.toDF(end, f"text_{end}"), [end]) for end in "ba"]
+        return lookup_all(pairs, texts, "inner").mapInArrow(self.similarity.confirm, _LINK)
 
-    def _may_reach_hub(self) -> Column:
-        sizes = F.col("size"), F.col("hub_size")
-        return self.similarity.reached(F.least(*sizes), sum(sizes))
+    def _tile_links(self, members: DataFrame) -> DataFrame:
+        similarity = self.similarity
 
-    def _regroup(self, groups: DataFrame | None, pairs: DataFrame, a: str, b: str) -> DataFrame:
-        """Verify the pairs, and unite the earlier ``groups`` through those that hold."""
-        pairs = materialize(pairs.select(a, b).toDF("a", "b").distinct())
-        both = lookup(pairs, self.texts.toDF("b", "text_b"), ["b"], "inner")
-        both = lookup(both, self.texts.toDF("a", "text_a"), ["a"], "inner", keyed_like=pairs)
-        links = both.mapInArrow(self.similarity.confirm, "a long, b long")
-        return linked_groups(links if groups is None else links.union(groups))
+        def confirm_tile(tile: pa.Table) -> pa.Table:
+            return similarity.confirm_tile(tile)
+
+        load = F.greatest(F.count("*") / _BLOCK_DOCUMENTS, F.sum("size") / _BLOCK_SHINGLES)
+        ours, theirs = in_tiles(members.where("outsider"), members, "bucket", F.ceil(load))
+        seats = ours.withColumn("side", F.lit(0)).unionByName(theirs.withColumn("side", F.lit(1)))
+        seated = seats.select("bucket", *TILE, "side", "node").join(self.texts, "node")
+        return seated.groupBy("bucket", *TILE).applyInArrow(confirm_tile, _LINK).distinct()
 
     def _still_open(self, members: DataFrame, groups: DataFrame) -> DataFrame:
         """The members that could yet be linked to another group in their bucket.
 
-        Those outside the bucket's largest group get the number of ``rivals`` to be compared with.
+        A member has no more in common with a rival than its ``shared`` shingles.
         """
         group = F.coalesce("component_id", "node").alias("group")
         members = members.join(groups, "node", "left").select("bucket", "node", "size", group)
@@ -203,21 +245,20 @@ class _Buckets:
         shared = lookup(shingles, materialize(spread.where("spread")), ["shingle"], "semi")
         return shared.groupBy("node").agg(F.count("*").alias("shared"))
 
-    def _rivals(self, members: DataFrame) -> DataFrame:
-        """The pairs from different groups of a bucket that the counts don't rule out."""
+    def _open_pairs(self, members: DataFrame) -> DataFrame:
+        """The pairs from different groups of a small bucket that the counts don't rule out."""
         common = F.least("ours.shared", "theirs.shared")
-        condition = (
-            (F.col("ours.group") != F.col("theirs.group"))
-            & ((F.col("theirs.rivals") == 0) | (F.col("ours.node") < F.col("theirs.node")))
-            & self.similarity.reached(common, F.col("ours.size") + F.col("theirs.size"))
-        )
-        outsiders = members.where(F.col("rivals") > 0)
-        pairs = tiled_join(outsiders, members, "bucket", condition, "inner", _BLOCK)
-        return pairs.select(F.col("ours.node").alias("a"), F.col("theirs.node").alias("b"))
+        conditions = [
+            F.col("ours.bucket") == F.col("theirs.bucket"),
+            F.col("ours.group") < F.col("theirs.group"),
+            self.similarity.reached(common, F.col("ours.size") + F.col("theirs.size")),
+        ]
+        pairs = members.alias("ours").join(members.alias("theirs"), conditions)
+        return pairs.select("ours.node", "theirs.node")
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """Keep the buckets that hold several groups; add their ``smallest`` size, and ``rivals``."""
+    """Keep the buckets that hold several groups. An ``outsider`` is not in the largest of them."""
     buckets = (
         members.groupBy("bucket", "group")
         .agg(F.count("*").alias("members"), F.min("size").alias("smallest"))
@@ -230,9 +271,9 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
         )
         .where(F.col("groups") > 1)
     )
-    rivals = F.when(F.col("group") == F.col("largest"), 0).otherwise(F.col("members") - 1)
+    outsider = (F.col("group") != F.col("largest")).alias("outsider")
     mixed = lookup(members, materialize(buckets), ["bucket"], "inner")
-    return materialize(mixed.select(*members.columns, "smallest", rivals.alias("rivals")))
+    return materialize(mixed.select(*members.columns, "members", "smallest", outsider))
 
 
 @stored
@@ -244,7 +285,7 @@ def near_duplicate_documents(docs: DataFrame, similarity: Similarity = Similarit
     and ``kept`` where that is its own id. Every link is confirmed on the whole sets.
 
     A text with fewer words than a shingle has one shingle. One that is null or has no words links
-    with nothing, and so does a row without ``doc_id``; both are kept. A repeated row gets its result
+    with nothing, as does a row without ``doc_id``; both are kept. A repeated row gets its result
     twice. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")

@@ -18,6 +18,8 @@ from tallyhouse.session import default_settings
 # Nothing reads a step's shuffle files once the step has written its table.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+TILE = ("_rows", "_columns")
+
 
 def stored(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a job of many steps leave only its result behind, as a table in the shared folder."""
@@ -51,34 +53,36 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, key: str, condition: Column, how: str, block: int
-) -> DataFrame:
-    """An ``inner`` or ``semi`` join on a ``key`` that may be hot on both sides.
+def in_tiles(
+    left: DataFrame, right: DataFrame, key: str, blocks: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Deal two tables into tiles, so that any two rows of a ``key`` meet in exactly one ``TILE``.
 
-    The rows of a hot key are dealt into blocks of about ``block``, and each pair of blocks meets
-    in a tile of its own. So a semi join may return a row once per tile. ``condition`` knows the
-    sides as ``ours`` and ``theirs``. Both are read twice and should be stored tables.
+    The aggregate ``blocks`` tells into how many blocks a side's rows of one key are cut. Each pair
+    of blocks is a tile. Both tables are read twice and should be stored ones.
     """
-    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    grids = materialize(
-        sides.groupBy(key)
-        .agg(
-            F.ceil(F.count_if("is_left") / block).alias("_rows"),
-            F.ceil(F.count_if(~F.col("is_left")) / block).alias("_columns"),
-        )
-        .where(F.col("_rows") * F.col("_columns") > 1)
-    )
+    rows, columns = (df.groupBy(key).agg(blocks.alias(n)) for df, n in zip((left, right), TILE))
+    grids = materialize(rows.join(columns, key).where(F.greatest(*TILE) > 1))
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         one = F.pmod(F.xxhash64(*side.columns), F.coalesce(own, F.lit(1)))
         every = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1))
         return lookup(side, grids, [key]).withColumn(own, one).withColumn(other, every)
 
-    ours = dealt(left, "_rows", "_columns").alias("ours")
-    theirs = dealt(right, "_columns", "_rows").alias("theirs")
-    same_tile = [F.col(f"ours.{c}") == F.col(f"theirs.{c}") for c in (key, "_rows", "_columns")]
-    return ours.join(theirs, [*same_tile, condition], how)
+    return dealt(left, *TILE), dealt(right, *reversed(TILE))
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: str, condition: Column, how: str, block: int
+) -> DataFrame:
+    """An ``inner`` or ``semi`` join on a ``key`` that may be hot on both sides.
+
+    It runs ``in_tiles`` of about ``block`` rows a side, so a semi join may return a row once per
+    tile. ``condition`` knows the sides as ``ours`` and ``theirs``.
+    """
+    ours, theirs = in_tiles(left, right, key, F.ceil(F.count("*") / block))
+    same_tile = [F.col(f"ours.{name}") == F.col(f"theirs.{name}") for name in (key, *TILE)]
+    return ours.alias("ours").join(theirs.alias("theirs"), [*same_tile, condition], how)
 
 
 def in_parts(

@@ -59,7 +59,8 @@ def test_stopping_early_leaves_the_signatures_unchanged():
 def test_the_estimate_is_unbiased_and_varies_less_than_plain_minhash():
     elements = mix(np.arange(2000 * 40, dtype=np.uint64)).reshape(2000, 40)
     bounds = bounds_of([30] * 2000)
-    a, b = (super_minhash(half.ravel(), bounds, 128) for half in (elements[:, :30], elements[:, 10:]))
+    overlapping = elements[:, :30], elements[:, 10:]
+    a, b = (super_minhash(sets.ravel(), bounds, 128) for sets in overlapping)
     estimates = (a == b).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.003)
     assert estimates.var() < 0.6 * 0.5 * 0.5 / 128
@@ -81,28 +82,49 @@ def test_links_that_no_hub_has_are_found(spark):
     assert rows_of(near_duplicate_documents(documents(spark, texts))) == expected
 
 
-@pytest.mark.usefixtures("as_on_a_cluster")
-def test_large_groups_and_a_common_passage_take_linear_work(spark, monkeypatch):
-    verified, regroup = [], minhash_dedup._Buckets._regroup
+@pytest.fixture
+def listed(monkeypatch) -> dict[str, int]:
+    """Counts the pairs that are listed for verification, and the members that go into tiles."""
+    counts = {"_confirmed": 0, "_tile_links": 0}
+
+    def counted(name: str):
+        step = getattr(minhash_dedup._Buckets, name)
+
+        def run(self, rows):
+            counts[name] += rows.distinct().count()
+            return step(self, rows)
+
+        return run
+
+    for name in counts:
+        monkeypatch.setattr(minhash_dedup._Buckets, name, counted(name))
+    return counts
 
-    def counted(self, groups, pairs, a, b):
-        verified.append(pairs.select(a, b).distinct().count())
-        return regroup(self, groups, pairs, a, b)
 
-    monkeypatch.setattr(minhash_dedup._Buckets, "_regroup", counted)
+def test_a_large_group_right_at_the_threshold_is_settled_in_tiles(spark, listed, monkeypatch):
+    monkeypatch.setattr(minhash_dedup, "_BLOCK_DOCUMENTS", 64)
+    texts = [" ".join(changed(made_up_words(175, "root"), 3, seed)) for seed in range(500)]
+    expected = groups_by_all_pairs(dict(enumerate(texts)), 5)
+    assert 1 < sum(kept for *_, kept in expected) < 400
+    assert rows_of(near_duplicate_documents(documents(spark, texts))) == expected
+    assert listed["_tile_links"] > 0 and listed["_confirmed"] < 500 * 499 / 2 / 5
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_large_groups_and_a_common_passage_take_linear_work(spark, listed):
     one = made_up_words(200, "one")
     texts = [" ".join(changed(one, 1, seed)) for seed in range(300)]
     texts += [" ".join(changed(changed(one, 7, "other"), 1, -seed)) for seed in range(1, 300)]
     texts += [f"{prose(100, 'passage')} {prose(20, seed)}" for seed in range(300)]
     found = near_duplicate_documents(documents(spark, texts))
     assert rows_of(found) == groups_by_all_pairs(dict(enumerate(texts)), 5)
-    assert sum(verified) < 12 * len(texts)
+    assert sum(listed.values()) < 12 * len(texts)
 
 
 def test_odd_texts_and_the_exact_threshold(spark):
     words, long = made_up_words(104, 1), prose(200_000, 2)
     texts = [None, None, "", " \t\n", "Two words", "two\vWORDS ", "É", "é", long, long + " more"]
-    texts += [" ".join(words), " ".join(words[:84]), " ".join(words[21:]), "a a a a a a", "a a a a a"]
+    texts += [" ".join(words), " ".join(words[:84]), " ".join(words[21:]), "a " * 6, "a " * 5]
     docs = documents(spark, texts, (4, texts[4]), (None, texts[4])).withColumn("size", F.lit("x"))
     expected = groups_by_all_pairs(dict(enumerate(texts)), 5)
     assert [row[2] for row in expected[10:13]] == [10, 10, 12]
