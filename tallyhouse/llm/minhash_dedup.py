@@ -29,7 +29,7 @@ from tallyhouse.llm.arrays import (
     rows_to_lists,
     sums,
 )
-from tallyhouse.llm.steps import TILE, in_tiles, stored
+from tallyhouse.llm.steps import TILE, in_tiles, screened, stored
 from tallyhouse.llm.union_find import linked_groups, unite
 from tallyhouse.llm.words import slices, spaced_words
 from tallyhouse.operators.joins import lookup, lookup_all
@@ -299,9 +299,10 @@ def near_duplicate_documents(docs: DataFrame, similarity: Similarity = Similarit
     )
     entries = sets.select(F.explode("buckets").alias("bucket"), "node", "size")
     shared = materialize(entries.groupBy("bucket").count().where(F.col("count") > 1).drop("count"))
-    members = materialize(lookup(entries, shared, ["bucket"], "semi"))
+    members = materialize(lookup(screened(entries, shared, "bucket"), shared, ["bucket"], "semi"))
     nodes = materialize(members.select("node").distinct())
-    texts = materialize(docs.toDF("node", "text").join(nodes, "node", "semi").distinct())
+    texts = screened(docs.toDF("node", "text"), nodes, "node")
+    texts = materialize(texts.join(nodes, "node", "semi").distinct())
 
     classes = sets.join(_Buckets(texts, similarity).groups(members), "node", "left")
     classes = classes.select(*_SET, F.coalesce("component_id", "node").alias("component_id"))

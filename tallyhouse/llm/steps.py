@@ -18,6 +18,8 @@ from tallyhouse.session import default_settings
 # Nothing reads a step's shuffle files once the step has written its table.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_FILTER_WORDS = 2**20
+
 TILE = ("_rows", "_columns")
 
 
@@ -53,6 +55,21 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def screened(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Ahead of a join, drop most ``rows`` whose ``key`` the stored table ``wanted`` doesn't have.
+
+    Its keys set two bits each in a Bloom filter, which is broadcast as a table of 64-bit words. The
+    words are limited in number; more keys only let more rows through to the join.
+    """
+    words, code = min(wanted.count() // 2 + 1, _FILTER_WORDS), F.xxhash64(key)
+    one = F.lit(1).cast("long")
+    low, high = (F.call_function("shiftleft", one, F.pmod(code, n).cast("int")) for n in (64, 61))
+    word, bits = F.pmod(F.shiftright(code, 16), words), low.bitwiseOR(high)
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = [word == F.col("_word"), F.col("_bits").bitwiseAND(bits) == bits]
+    return rows.join(F.broadcast(bloom), passes, "semi")
+
+
 def in_tiles(
     left: DataFrame, right: DataFrame, key: str, blocks: Column
 ) -> tuple[DataFrame, DataFrame]:

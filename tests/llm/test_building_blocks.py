@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.steps import in_parts, tiled_join
+from tallyhouse.llm.steps import in_parts, screened, tiled_join
 from tallyhouse.llm.union_find import linked_groups
 from tallyhouse.llm.words import bare_words, spaced_words
 from tests.llm.support import bare, lowest_reachable, runs, spaced
@@ -52,6 +52,11 @@ def test_a_tiled_join_meets_each_pair_once_and_spreads_a_hot_key(spark):
     assert max(sum(row[2] == task for row in found) for task in range(8)) < len(found) / 4
 
 
+def test_screening_keeps_every_wanted_row_and_few_others(spark):
+    passed = rows_of(screened(spark.range(20_000), spark.range(0, 20_000, 20), "id"))
+    assert {(n,) for n in range(0, 20_000, 20)} <= set(passed) and len(passed) < 1300
+
+
 def test_a_large_group_is_cut_into_parts_along_its_order(spark):
     rows = spark.range(30).withColumn("key", F.when(F.col("id") >= 25, 1))
     parts = dict(rows_of(in_parts(rows, "key", ["id"], 10, rows), "id", "part"))
