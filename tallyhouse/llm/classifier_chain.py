@@ -10,6 +10,7 @@ import numpy as np
 
 _MOST_STEPS = 200
 _REMEMBERED_STEPS = 12
+_CELLS_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
@@ -21,13 +22,20 @@ class SparseRows:
     values: np.ndarray
     shape: tuple[int, int]
 
+    def _sum_by(self, out: np.ndarray, size: int, by: np.ndarray, vector: np.ndarray) -> np.ndarray:
+        totals = np.zeros(size)
+        for start in range(0, len(self.values), _CELLS_AT_ONCE):
+            part = slice(start, start + _CELLS_AT_ONCE)
+            totals += np.bincount(out[part], self.values[part] * vector.take(by[part]), size)
+        return totals
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The product of the matrix and a vector."""
-        return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
+        return self._sum_by(self.rows, self.shape[0], self.columns, weights)
 
     def column_sums(self, factors: np.ndarray) -> np.ndarray:
         """The sum of the rows, each times its factor."""
-        return np.bincount(self.columns, self.values * factors[self.rows], self.shape[1])
+        return self._sum_by(self.columns, self.shape[1], self.rows, factors)
 
     def only(self, rows: np.ndarray, columns: np.ndarray) -> SparseRows:
         """The same shape, with all cells cleared but those in the marked rows and columns."""

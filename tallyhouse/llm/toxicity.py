@@ -1,8 +1,8 @@
 """Toxicity categories, predicted one after another by a chain of linear models.
 
-A text's features are its words and their beginnings, which carry a stem across its inflections.
-Spark counts them over the labelled texts and picks the most telling ones; the chain is fitted on
-just those, and then scores a corpus in one scan.
+A text's features are its words, their beginnings, which carry a stem across its inflections, and a
+few marks of its style. Spark counts them over the labelled texts and picks the most telling ones;
+the chain is fitted on just those, and then scores a corpus in one scan.
 """
 
 from __future__ import annotations
@@ -16,32 +16,54 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
-from tallyhouse.llm.arrays import HashIndex, distinct_within, mix, owners_of, to_lists
+from tallyhouse.llm.arrays import HashIndex, bounds_of, distinct_within, mix, owners_of, to_lists
 from tallyhouse.llm.classifier_chain import Chain, SparseRows
 from tallyhouse.llm.steps import per_text
-from tallyhouse.llm.words import bare_words, slices
+from tallyhouse.llm.words import Words, bare_words, slices, spaced_words
 from tallyhouse.operators.ranking import top_k
 from tallyhouse.scratch import materialize, scratch_scope
 
 # A word's first so many bytes are features too.
 _STEM_BYTES = (4, 5, 6, 8)
 
+# A share of a text, from none to all, is told apart in so many grades.
+_STYLE_GRADES = 10
+
 # A feature must mark at least this many texts of a category to be picked for it.
 _LEAST_TEXTS = 3
 
 _COUNTED_BYTES = 2**22
 
 
+def _style(texts: pa.Array, words: Words, hashes: np.ndarray) -> np.ndarray:
+    """Per text, a feature each for its length and its capitals, digits, signs and variety."""
+    raw, counts = spaced_words(texts, lower=False), np.diff(words.bounds)
+
+    def share(first: str, last: str) -> np.ndarray:
+        places = np.flatnonzero(raw.data - ord(first) <= ord(last) - ord(first))
+        return np.diff(places.searchsorted(raw.text_starts)) / np.diff(raw.text_starts)
+
+    variety = np.diff(distinct_within(hashes, words.bounds)[1]) / np.maximum(counts, 1)
+    shares = [share("A", "Z"), share("0", "9"), share("!", "/"), variety]
+    grades = [np.log2(counts + 1), *(each * _STYLE_GRADES for each in shares)]
+    return np.stack([mix(each.astype(np.uint64), -n - 1) for n, each in enumerate(grades)], axis=1)
+
+
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed features of the texts, with repeats, and their bounds."""
+    """The hashed features of the texts, with repeats, and their bounds. No words, no features."""
     words = bare_words(texts)
-    lengths = words.stops - words.starts
+    lengths, hashes = words.stops - words.starts, words.hashes()
     heads = words.read(words.starts, 8)
     stems = [mix(heads << 8 * (8 - size), size) for size in _STEM_BYTES]
     present = lengths[:, None] >= np.array([0, *_STEM_BYTES])
     kept = np.flatnonzero(present)
-    features = np.stack([words.hashes(), *stems], axis=1).ravel()[kept]
-    return features, kept.searchsorted(words.bounds * present.shape[1])
+    features = np.stack([hashes, *stems], axis=1).ravel()[kept]
+    bounds = kept.searchsorted(words.bounds * present.shape[1])
+
+    worded = np.diff(bounds) > 0
+    style = _style(texts, words, hashes)[worded]
+    features = np.insert(features, np.repeat(bounds[1:][worded], style.shape[1]), style.ravel())
+    return features, bounds + bounds_of(worded * style.shape[1])
 
 
 def _matrix(vocabulary: HashIndex, texts: pa.Array) -> SparseRows:
@@ -114,7 +136,8 @@ class _Sample:
         totals = self.rows.agg(self._tallies(F.lit(1))).first()[0]
         rates = F.lit([((each.positive or 0) + 1) / ((each.all or 0) + 2) for each in totals])
         rate = F.get(rates, "model")
-        excess = (F.col("positive") - F.col("all") * rate) / F.sqrt("all")
+        # Only what exceeds twice the usual odds counts, which keeps the commonest words out.
+        excess = (F.col("positive") - F.col("all") * 2 * rate / (1 + rate)) / F.sqrt("all")
         scores = (
             self.rows.mapInArrow(_count_features, "feature long, kind long, texts long")
             .groupBy("feature")

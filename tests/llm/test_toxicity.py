@@ -69,6 +69,7 @@ def test_held_out_documents_are_told_apart(spark, large_dir):
     scored = score_toxicity(docs.join(labels.where(held_out), "doc_id"), trained, ["toxic"])
     rates = dict(scored.groupBy("toxic").agg(F.avg(F.col("rejected").cast("int"))).collect())
     assert rates[1] > 0.9 and rates[0] < 0.01
+    assert scored.where("round(toxicity.junk) <> junk").count() < 0.07 * scored.count()
 
 
 def test_odd_rows_are_judged_each_by_itself_and_to_their_end(spark, model):
