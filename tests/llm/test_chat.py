@@ -150,7 +150,12 @@ def test_broken_logs_are_reported_and_lose_no_message(spark, tools):
             "b unanswered_call",
             "z result_without_call",
         ],
-        3: ["a unreadable_schema", "b unknown_tool", "c unreadable_arguments", "d $.city: required"],
+        3: [
+            "a unreadable_schema",
+            "b unknown_tool",
+            "c unreadable_arguments",
+            "d $.city: required",
+        ],
         None: [],
     }
 

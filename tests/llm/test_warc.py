@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.warc import assemble_captures, read_records, write_archives
-from tallyhouse.sources.tables import read_table
-from tests.support import frame, rows_of
+from tallyhouse.sql_definitions import definition
+from tests.support import assert_matches_sql, frame, rows_of
 
 PAGES = "page_id long, url string, html string"
 
@@ -48,8 +48,8 @@ def ids_of(captures) -> list[tuple]:
 
 
 def test_the_given_pages_come_back(spark, small_dir):
-    pages = rows_of(read_table(spark, small_dir, "pages"))
-    assert rows_of(queries.archived_pages(spark, small_dir)) == described(pages)
+    pages = queries.archived_pages(spark, small_dir)
+    assert_matches_sql(pages, small_dir, definition("archived_pages"))
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
