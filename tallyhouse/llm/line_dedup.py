@@ -20,7 +20,7 @@ from tallyhouse.llm.edit_distance import (
     probes,
     within_edits,
 )
-from tallyhouse.llm.steps import let, stored, tiled_join
+from tallyhouse.llm.steps import let, screened, stored, tiled_join
 from tallyhouse.operators.cleaning import FINGERPRINT, with_fingerprint
 from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import materialize
@@ -42,31 +42,27 @@ def _lines_of(text: Column | str) -> Column:
     return F.split(text, "\n")
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """The lines that hold more than white space, with their places and fingerprints."""
+def _hashed_lines(docs: DataFrame, edits: int, min_length: int) -> DataFrame:
+    """The place, fingerprint and probe ``keys`` of each line that holds more than white space."""
+    line, length = F.col("line"), F.col("length")
+    keys = F.array(*[probe.key(line, length) for probe in probes(edits)])
     lines = docs.dropna(subset="doc_id").select(
         "doc_id", F.posexplode_outer(_lines_of("text")).alias("line_no", "line")
     )
-    return with_fingerprint(lines.where(F.col("line").rlike(r"\S")), ["line"])
-
-
-def _distinct_lines(docs: DataFrame, edits: int, min_length: int) -> DataFrame:
-    """Each different line's ``first`` place, number of ``copies`` and probe ``keys``."""
-    line, length = F.col("line"), F.col("length")
-    keys = F.array(*[probe.key(line, length) for probe in probes(edits)])
     return (
-        _lines(docs)
+        with_fingerprint(lines.where(line.rlike(r"\S")), ["line"])
         .withColumn("length", F.length(line))
-        .select(*FINGERPRINT, *_PLACE, F.when(length >= min_length, keys).alias("keys"))
-        .groupBy(*FINGERPRINT)
-        .agg(
-            F.min(F.struct(*_PLACE)).alias("first"),
-            F.count("*").alias("copies"),
-            F.any_value("keys").alias("keys"),
-        )
+        .select(*_PLACE, *FINGERPRINT, F.when(length >= min_length, keys).alias("keys"))
     )
 
 
+def _exact_repeats(lines: DataFrame) -> DataFrame:
+    place = F.struct(*_PLACE)
+    firsts = lines.groupBy(*FINGERPRINT).agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    copied = lookup(lines.drop("keys"), materialize(firsts.where("n > 1")), FINGERPRINT, "inner")
+    return copied.where(place != F.col("first")).select(*_PLACE).distinct()
+
+
 def _meetings(entries: DataFrame, *keys: str) -> DataFrame:
     """The buckets in which a line's ``own`` segment meets anything else, with their ``size``."""
     buckets = entries.groupBy(*keys).agg(F.count("*").alias("size"), F.bool_or("own").alias("own"))
@@ -74,8 +70,8 @@ def _meetings(entries: DataFrame, *keys: str) -> DataFrame:
 
 
 def _fetch(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """The text of the lines at the ``first`` places, once each, with their parities."""
-    wanted = places.groupBy("first.doc_id").agg(F.collect_set("first.line_no").alias("wanted"))
+    """The text of the lines at the ``places``, once each, with their parities."""
+    wanted = materialize(places.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")))
 
     def picked(lines: Column) -> Column:
         return F.transform(
@@ -83,11 +79,12 @@ def _fetch(docs: DataFrame, places: DataFrame) -> DataFrame:
         )
 
     return (
-        docs.join(materialize(wanted), "doc_id")
+        screened(docs, wanted, "doc_id")
+        .join(wanted.hint("shuffle_hash"), "doc_id")
         .select("doc_id", F.inline(let(_lines_of("text"), picked)))
         .repartition(shuffle_partitions(docs.sparkSession), *_PLACE)
         .distinct()
-        .select(F.struct(*_PLACE).alias("first"), "line", parities(F.col("line")).alias("parities"))
+        .select(F.struct(*_PLACE).alias("place"), "line", parities(F.col("line")).alias("parities"))
     )
 
 
@@ -126,7 +123,7 @@ def _partition_again(members: DataFrame, edits: int) -> DataFrame:
     cores = lookup(members, materialize(frames), ["key"]).select(
         F.col("key").alias("parent"),
         F.col("size").alias("parent_size"),
-        *["first", "line", "parities", "own"],
+        *["place", "line", "parities", "own"],
         core.alias("core"),
     )
     return _probed(cores, edits).withColumn("key", F.xxhash64("parent", "key"))
@@ -152,22 +149,30 @@ def _thin_out(members: DataFrame, edits: int, crowd: int) -> DataFrame:
         members = lookup(entries.drop("parent", "parent_size"), smaller, ["key"], "inner")
 
 
-def _near_repeats(docs: DataFrame, distinct: DataFrame, edits: int, crowd: int) -> DataFrame:
-    """The first places of those distinct lines that are within reach of an earlier one."""
-    entries = distinct.select("first", F.posexplode("keys").alias("probe", "key"))
-    buckets = materialize(_meetings(entries.withColumn("own", F.col("probe") <= edits), "key"))
-    lines = materialize(_fetch(docs, lookup(entries.drop("probe"), buckets, ["key"], "semi")))
+def _near_repeats(
+    docs: DataFrame, hashed: DataFrame, copies: DataFrame, edits: int, crowd: int
+) -> DataFrame:
+    """The places of those lines, other than ``copies``, that are within reach of an earlier one."""
+
+    def distinct(lines: DataFrame) -> DataFrame:
+        return lines.join(copies.hint("shuffle_hash"), _PLACE, "anti")
+
+    keys = F.posexplode("keys").alias("probe", "key")
+    entries = distinct(hashed).select(keys).withColumn("own", F.col("probe") <= edits)
+    buckets = materialize(_meetings(entries, "key"))
+    suspects = materialize(screened(hashed.select(*_PLACE, keys), buckets, "key"))
+    lines = materialize(_fetch(docs, distinct(lookup(suspects, buckets, ["key"], "semi"))))
     entries = _probed(lines.withColumns({"core": F.col("line"), "own": F.lit(True)}), edits)
     members = _thin_out(lookup(entries, buckets, ["key"], "inner"), edits, crowd)
 
     possible = (
         (F.col("ours.own") | F.col("theirs.own"))
         & parities_allow(F.col("ours.parities"), F.col("theirs.parities"), edits)
-        & (F.col("theirs.first") < F.col("ours.first"))
+        & (F.col("theirs.place") < F.col("ours.place"))
     )
     matched = F.when(possible, within_edits(F.col("ours.line"), F.col("theirs.line"), edits))
     found = tiled_join(members, members, "key", matched, "semi", _BLOCK)
-    return found.select("first.*").distinct()
+    return found.select("place.*").distinct()
 
 
 @stored
@@ -185,16 +190,10 @@ def repeated_lines(
     if not 0 <= max_edits <= 15:
         raise ValueError("max_edits must be between 0 and 15")
     docs = docs.select("doc_id", "text")
-    distinct = materialize(_distinct_lines(docs, max_edits, min_length))
-    copied = distinct.where(F.col("copies") > 1).select(*FINGERPRINT, "first")
-    copies = (
-        lookup(materialize(_lines(docs).drop("line")), copied, FINGERPRINT, "inner")
-        .where(F.struct(*_PLACE) != F.col("first"))
-        .select(*_PLACE, F.lit(True).alias("exact"))
-        .distinct()
-    )
-    near = _near_repeats(docs, distinct, max_edits, crowd)
-    return copies.union(near.withColumn("exact", F.lit(False)))
+    lines = materialize(_hashed_lines(docs, max_edits, min_length))
+    copies = materialize(_exact_repeats(lines))
+    near = _near_repeats(docs, lines, copies, max_edits, crowd)
+    return copies.withColumn("exact", F.lit(True)).union(near.withColumn("exact", F.lit(False)))
 
 
 def remove_repeated_lines(
@@ -224,4 +223,5 @@ def remove_repeated_lines(
         .withField("near_lines_removed", F.zeroifnull(F.size(removed) - exact))
     )
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return rows.join(removals, "doc_id", "left").select(row.alias("row")).select("row.*")
+    cut = rows.join(removals.hint("shuffle_hash"), "doc_id", "left")
+    return cut.select(row.alias("row")).select("row.*")
