@@ -27,11 +27,12 @@ def stored(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a job of many steps leave only its result behind, as a table in the shared folder."""
 
     @wraps(job)
-    def run(df: DataFrame, *args: object, **options: object) -> DataFrame:
-        spark = df.sparkSession
+    def run(*args: object, **options: object) -> DataFrame:
+        given = [*args, *options.values()]
+        spark = next(each for each in given if isinstance(each, DataFrame)).sparkSession
         path = scratch_path(spark, "table")
         with scratch_scope(spark), default_settings(spark, _FREE_SHUFFLE_FILES):
-            result = job(df, *args, **options)
+            result = job(*args, **options)
             result.write.parquet(path)
         return spark.read.schema(result.schema).parquet(path)
 

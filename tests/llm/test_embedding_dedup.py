@@ -70,4 +70,4 @@ def test_odd_vectors_link_with_nothing(spark):
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert near_duplicate_vectors(frame(spark, SCHEMA, [])).isEmpty()
+    assert near_duplicate_vectors(embeddings=frame(spark, SCHEMA, [])).isEmpty()
