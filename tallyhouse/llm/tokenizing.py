@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -15,12 +16,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import bounds_of, expand, to_binary
-from tallyhouse.llm.words import slices
+from tallyhouse.llm.words import slices, spaced_words
 
 ID_TYPE = np.dtype("<u4")
 
-# Each distinct word is encoded once per this many bytes of text.
-_VOCABULARY_BYTES = 2**25
+Encoded = Iterator[tuple[np.ndarray, np.ndarray]]
+
+# A worker remembers the ids of about this many words, and then starts afresh.
+_MEMO_WORDS = 1_500_000
+_BYTES_AT_ONCE = 2**24
 _WORDS_PER_CALL = 512
 
 # Tells whether a tokenizer drops white space, and never looks across it.
@@ -32,7 +36,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
     """The ids and bounds of the texts, slice by slice."""
     for part in slices(texts):
         encoded = tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
@@ -40,24 +44,65 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.nd
         yield ids, bounds_of([len(each) for each in encoded])
 
 
-def _encode_by_word(
-    tokenizer: Tokenizer, texts: pa.Array
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The same, several times faster, for a tokenizer that encodes each word by itself."""
-    lists = pc.ascii_split_whitespace(texts)
-    words, word_bounds = lists.flatten().dictionary_encode(), lists.offsets.to_numpy()
-    ids, sizes = [np.zeros(0, ID_TYPE)], [np.zeros(0, np.int64)]
-    for start in range(0, len(words.dictionary), _WORDS_PER_CALL):
-        some = words.dictionary[start : start + _WORDS_PER_CALL].to_pylist()
-        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoded.ids, ID_TYPE))
-        sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-    ids, bounds = np.concatenate(ids), bounds_of(np.concatenate(sizes))
-    for part in slices(texts):
-        edges = word_bounds[part.start : part.stop + 1]
-        used = words.indices[edges[0] : edges[-1]].to_numpy()
-        starts, stops = bounds[used], bounds[used + 1]
-        yield ids[expand(starts, stops)[1]], bounds_of(stops - starts)[edges - edges[0]]
+def _words_and_marks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts after each word, and before the full stop or comma that follows its last letter."""
+    words = spaced_words(texts, lower=False)
+    data, stops = words.data, words.stops.astype(np.int32)
+    last = stops[np.isin(data[stops - 1], list(b".,"))] - 1
+    marks = last[(data[last - 1] | 0x20) - ord("a") < 26]
+    edges = np.sort(np.concatenate([np.zeros(1, np.int32), stops, marks]), kind="stable")
+    bounds = edges[1:].searchsorted(words.text_starts, "right")
+    return to_binary(data, edges).view(pa.string()), bounds
+
+
+class _WordMemo:
+    """Encodes each distinct word once, for a tokenizer that takes every word by itself."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer = tokenizer
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.ids = pa.array([], pa.string()), np.zeros(0, ID_TYPE)
+        self.sizes = np.zeros(0, np.int64)
+
+    def _places(self, distinct: pa.Array) -> np.ndarray:
+        """Where the memo has each of the words, after encoding those that it lacked."""
+        if len(self.words) > _MEMO_WORDS or self.words.nbytes > 16 * _MEMO_WORDS:
+            self._forget()
+        places = pc.index_in(distinct, self.words).fill_null(-1).to_numpy().copy()
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self.words) + np.arange(len(new))
+        ids, sizes = [self.ids], [self.sizes]
+        for start in range(0, len(new), _WORDS_PER_CALL):
+            some = new[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoded.ids, ID_TYPE))
+            sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids, self.sizes = np.concatenate(ids), np.concatenate(sizes)
+        return places
+
+    def encode(self, texts: pa.Array) -> Encoded:
+        """The ids and bounds of the texts, slice by slice."""
+        words, word_bounds = _words_and_marks(texts)
+        words = words.dictionary_encode()
+        places, bounds = self._places(words.dictionary), bounds_of(self.sizes)
+        for part in slices(texts):
+            edges = word_bounds[part.start : part.stop + 1]
+            used = places[words.indices[edges[0] : edges[-1]].to_numpy()]
+            starts, stops = bounds[used], bounds[used + 1]
+            yield self.ids[expand(starts, stops)[1]], bounds_of(stops - starts)[edges - edges[0]]
+
+
+def _encoder(definition: str) -> Callable[[pa.Array], Encoded]:
+    """Encode word by word, which is several times faster, if that gives the same ids."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    whole, by_word = partial(_encode_whole, tokenizer), _WordMemo(tokenizer).encode
+    probed = [next(way(pa.array([_PROBE])))[0] for way in (whole, by_word)]
+    return by_word if np.array_equal(*probed) else whole
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, longest: int) -> pa.RecordBatch:
@@ -84,18 +129,16 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, longest: int
     file of the ``tokenizers`` library where the application starts; it is sent to the tasks.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    # A worker keeps a broadcast value from task to task, and with it the encoder and its memo.
+    kept = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        ways = _encode_whole, _encode_by_word
-        probed = [next(way(tokenizer, pa.array([_PROBE])))[0] for way in ways]
-        encode = _encode_by_word if np.array_equal(*probed) else _encode_whole
+        if "encode" not in kept.value:
+            kept.value["encode"] = _encoder(kept.value["definition"])
         for batch in batches:
             texts, done = batch["text"].fill_null(""), 0
-            for part in slices(texts, _VOCABULARY_BYTES):
-                for ids, bounds in encode(tokenizer, texts[part]):
+            for part in slices(texts, _BYTES_AT_ONCE):
+                for ids, bounds in kept.value["encode"](texts[part]):
                     ended = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
                     yield _cut(batch["doc_id"][done:], *ended, longest)
                     done += len(bounds) - 1

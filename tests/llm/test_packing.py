@@ -100,6 +100,7 @@ def test_the_given_documents_are_packed_whole_and_tightly(spark, medium_dir):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_odd_texts_come_back_from_their_sequences(spark, name):
     texts = [None, "", " \n", "a " * 63, "a " * 64, prose(3000, 1), "<|endoftext|>x e ́ İ\x1c😀"]
+    texts += ["It's, it'd. [. @, !. 5. é. a.. ,a .", ".", "z,"]
     rows = [*enumerate(texts), (6, texts[6]), (None, "no id")]
     docs = documents(spark, [], *rows).withColumn("length", F.lit("x"))
     packed = pack(token_pieces(docs, tokenizer_file(name), 1, 64).withColumn("key", F.lit(0)), 64)
