@@ -15,7 +15,7 @@ from tallyhouse.operators.cleaning import (
     with_fingerprint,
 )
 from tallyhouse.operators.constraints import Rule, first_broken_rule, length_rules
-from tallyhouse.operators.joins import lookup, narrowed_to
+from tallyhouse.operators.joins import fits_broadcast, lookup, narrowed_to
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.schemas import SALES_FIELDS
 
@@ -141,19 +141,23 @@ def judge_rows(raw: DataFrame, stored: DataFrame | None = None) -> tuple[DataFra
 
     Accepted is the first row of each order id among those that keep the column rules, unless the
     ``stored`` facts have that id. Its repeats are neither. Ids are contested on narrow columns,
-    so the rows themselves are shuffled once at most.
+    so the rows of a large file are shuffled once at most.
     """
+    rows = raw.select("line_no", *FILE_COLUMNS)
+    if fits_broadcast(rows):
+        # A small file is read by one task, and costs less to spread than to parse there.
+        rows = rows.repartition("line_no")
     rows = (
-        with_fingerprint(raw.select("line_no", *FILE_COLUMNS), FILE_COLUMNS)
-        .withColumn("filled_id", F.coalesce("order_id", F.lit(0)))
+        rows.withColumn("filled_id", F.coalesce("order_id", F.lit(0)))
         .withColumn("day", parse_day_first(F.col("purchase_date")))
         .withColumn("reason", first_broken_rule(column_rules(F.col("day"))))
     )
     lost = F.col("claims").isNotNull() & ~F.col("line_no").eqNullSafe(F.col("winner"))
     repeat = lost & F.col("winner").isNotNull() & (F.struct(*FINGERPRINT) == F.col("won"))
     reason = F.coalesce("reason", F.when(lost, "order_id: repeated_key"))
+    contested = materialize(_contested_ids(with_fingerprint(rows, FILE_COLUMNS), stored))
     judged = materialize(
-        lookup(rows, materialize(_contested_ids(rows, stored)), ["filled_id"])
+        with_fingerprint(lookup(rows, contested, ["filled_id"]), FILE_COLUMNS)
         .where(~repeat)
         .select("line_no", *FILE_COLUMNS, "day", reason.alias("reason"))
         .withColumn("ok", F.isnull("reason")),
