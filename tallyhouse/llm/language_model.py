@@ -34,6 +34,7 @@ from tallyhouse.llm.steps import stored
 from tallyhouse.llm.words import slices, spaced_words
 from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import materialize, scratch_scope
+from tallyhouse.session import default_settings
 
 # Added to every token's count, and to that of one unknown token.
 SMOOTHING = 0.1
@@ -44,8 +45,9 @@ END = 1024
 # Training reads a text in stretches of this many tokens, so its memory doesn't follow their length.
 _STRETCH = 256
 _TOKENS_AT_ONCE = 2**17
-_COUNTED_BYTES = 2**24
-_SCORED_BYTES = 2**22
+_COUNTED_BYTES = 2**23
+_SCORED_BYTES = 2**20
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_COUNTED_BYTES - 2**18)}
 _SYMBOL = np.dtype("<u2")
 
 
@@ -172,11 +174,12 @@ def train_language_model(
     """
     if END + most_words > np.iinfo(_SYMBOL).max:
         raise ValueError(f"At most {np.iinfo(_SYMBOL).max - END} words can have own emissions")
-    texts = docs.select("text")
-    vocabulary = _vocabulary(texts)
+    spark, texts = docs.sparkSession, docs.select("text")
+    with default_settings(spark, _SMALL_BATCHES):
+        vocabulary = _vocabulary(texts)
     alphabet = _alphabet(vocabulary, texts.count(), most_words, least_count)
     model = HiddenMarkov.initial(alphabet.tokens, states, seed)
-    with scratch_scope(docs.sparkSession):
+    with scratch_scope(spark), default_settings(spark, _SMALL_BATCHES):
         stretches = materialize(texts.mapInArrow(alphabet.stretches, "symbols binary"))
         for _ in range(passes):
             model = _baum_welch_step(stretches, model)
@@ -221,11 +224,12 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     schema = "doc_id long, n_tokens long, known long, log_counts double, likelihood double"
     score_symbols = partial(_score_symbols, model.alphabet, model.states)
-    scored = materialize(
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .mapInArrow(score_symbols, schema + ", rare array<long>")
-        .withColumn("row", F.monotonically_increasing_id())
-    )
+    with default_settings(docs.sparkSession, _SMALL_BATCHES):
+        scored = materialize(
+            docs.select(F.col("doc_id").cast("long"), "text")
+            .mapInArrow(score_symbols, schema + ", rare array<long>")
+            .withColumn("row", F.monotonically_increasing_id())
+        )
     rare = (
         lookup(scored.select("row", F.explode("rare").alias("word")), model.vocabulary, ["word"])
         .groupBy("row")
