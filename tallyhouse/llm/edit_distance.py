@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.steps import let
 
 
+def _plus(value: Column, constant: int) -> Column:
+    return value + constant if constant else value
+
+
 @dataclass(frozen=True)
 class Probe:
     """A substring of a text that could be an untouched segment of a text within reach.
@@ -34,9 +38,14 @@ class Probe:
         return self.shorter_by == self.shift == 0
 
     def _span(self, length: Column) -> tuple[Column, Column]:
+        # All probes share one generated method, which the JVM compiles only while it is short.
         def boundary(segment: int) -> Column:
-            share = (length - self.shorter_by).cast("long") * segment / (self.edits + 1)
-            return share.cast("int") + self.shift
+            if segment == 0:
+                return F.lit(self.shift)
+            if segment > self.edits:
+                return _plus(length, self.shift - self.shorter_by)
+            share = _plus(length, -self.shorter_by) * float(segment) / (self.edits + 1)
+            return _plus(share.cast("int"), self.shift)
 
         return boundary(self.segment), boundary(self.segment + 1)
 
@@ -44,7 +53,7 @@ class Probe:
         """A hash of the supposed length, the segment's number and the substring."""
         start, stop = self._span(length)
         substring = text.substr(start + 1, stop - start)
-        return F.xxhash64(length - self.shorter_by, F.lit(self.segment), substring)
+        return F.xxhash64(_plus(length, -self.shorter_by), F.lit(self.segment), substring)
 
     def rest(self, text: Column, length: Column) -> Column:
         """The text without the substring; null if the text is too short to have it."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import line_dedup
 from tallyhouse.llm.edit_distance import parities, parities_allow, within_edits
 from tallyhouse.llm.line_dedup import remove_repeated_lines, repeated_lines
+from tallyhouse.scratch import materialize
 from tests.llm.support import documents, prose
 from tests.support import frame, recorded_plans, rows_of
 
@@ -93,5 +94,12 @@ def test_odd_rows_keep_their_place_and_no_python_runs(spark):
     ]
 
 
+def test_the_scan_is_short_enough_for_the_jvm_to_compile(spark, capsys):
+    docs = materialize(documents(spark, [prose(20, 1)]))
+    line_dedup._hashed_lines(docs, line_dedup.MAX_EDITS, line_dedup.MIN_LENGTH).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8000
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
