@@ -58,3 +58,8 @@ def line_total(quantity: Column, unit_price: Column) -> Column:
 def markup_price(cost: Column, factor: Column) -> Column:
     """Cost times a decimal factor, rounded to cents with halves away from zero."""
     return F.round(cost * factor, 2).cast(DecimalType(12, 2))
+
+
+def bit_of(number: Column) -> Column:
+    """The 64-bit word in which only the bit at a whole ``number`` modulo 64 is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))

@@ -6,7 +6,7 @@ from collections.abc import Sequence, Set
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.sketches import frequent_values
@@ -16,10 +16,18 @@ from tallyhouse.session import shuffle_partitions
 _SLICES_PER_PARTITION = 4
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are turned off."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def _size(df: DataFrame) -> int:
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Tell whether Spark puts ``df`` within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return _size(df) <= broadcast_limit(df.sparkSession)
 
 
 def hot_key_hashes(df: DataFrame, *key_hashes: Column) -> list[set[int]]:

@@ -16,6 +16,7 @@ from tallyhouse.operators.cleaning import (
 )
 from tallyhouse.operators.constraints import Rule, first_broken_rule, length_rules
 from tallyhouse.operators.joins import fits_broadcast, lookup, narrowed_to
+from tallyhouse.operators.screening import screen, worth_screening
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.schemas import SALES_FIELDS
 
@@ -136,33 +137,61 @@ def _contested_ids(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
     )
 
 
-def judge_rows(raw: DataFrame, stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Part the file into accepted orders, and distinct rejected rows as they came, with a reason.
-
-    Accepted is the first row of each order id among those that keep the column rules, unless the
-    ``stored`` facts have that id. Its repeats are neither. Ids are contested on narrow columns,
-    so the rows of a large file are shuffled once at most.
-    """
-    rows = raw.select("line_no", *FILE_COLUMNS)
-    if fits_broadcast(rows):
-        # A small file is read by one task, and costs less to spread than to parse there.
-        rows = rows.repartition("line_no")
-    rows = (
-        rows.withColumn("filled_id", F.coalesce("order_id", F.lit(0)))
-        .withColumn("day", parse_day_first(F.col("purchase_date")))
-        .withColumn("reason", first_broken_rule(column_rules(F.col("day"))))
+def _shared_ids(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The order ids that occur more than once, and whether each ``is_stored``."""
+    ids = rows.select(_filled_id().alias("order_id"), F.lit(False).alias("is_stored"))
+    if stored is not None:
+        ids = ids.union(stored.select("order_id", F.lit(True)))
+    return (
+        ids.groupBy("order_id")
+        .agg(F.count("*").alias("claims"), F.bool_or("is_stored").alias("is_stored"))
+        .where(F.col("claims") > 1)
+        .drop("claims")
     )
+
+
+def _filled_id() -> Column:
+    return F.coalesce("order_id", F.lit(0).cast("long"))
+
+
+def _with_reason(rows: DataFrame) -> DataFrame:
+    """Add each row's ``day``, and as ``reason`` the first column rule that it breaks."""
+    rows = rows.withColumn("day", parse_day_first(F.col("purchase_date")))
+    return rows.withColumn("reason", first_broken_rule(column_rules(F.col("day"))))
+
+
+def _after_contest(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """``_with_reason``, also for rows that lose their order id, and without a winner's repeats."""
+    rows = _with_reason(rows).withColumn("filled_id", _filled_id())
     lost = F.col("claims").isNotNull() & ~F.col("line_no").eqNullSafe(F.col("winner"))
     repeat = lost & F.col("winner").isNotNull() & (F.struct(*FINGERPRINT) == F.col("won"))
     reason = F.coalesce("reason", F.when(lost, "order_id: repeated_key"))
     contested = materialize(_contested_ids(with_fingerprint(rows, FILE_COLUMNS), stored))
-    judged = materialize(
+    return (
         with_fingerprint(lookup(rows, contested, ["filled_id"]), FILE_COLUMNS)
         .where(~repeat)
         .select("line_no", *FILE_COLUMNS, "day", reason.alias("reason"))
-        .withColumn("ok", F.isnull("reason")),
-        split_by="ok",
     )
+
+
+def judge_rows(raw: DataFrame, stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Part the file into accepted orders, and distinct rejected rows as they came, with a reason.
+
+    Accepted is the first row of each order id among those that keep the column rules, unless the
+    ``stored`` facts have that id. Its repeats are neither. Of a large file only the ids are
+    shuffled, and the rows that may share theirs.
+    """
+    rows = raw.select("line_no", *FILE_COLUMNS)
+    if worth_screening(rows):
+        shared = materialize(_shared_ids(rows, stored))
+        rivals, alone = screen(rows, _filled_id(), shared)
+        taken = None if stored is None else shared.where("is_stored")
+        judged = _with_reason(alone).union(_after_contest(materialize(rivals), taken))
+    else:
+        # A small file is read by one task, and costs less to spread than to parse there.
+        rows = rows.repartition("line_no") if fits_broadcast(rows) else rows
+        judged = _after_contest(rows, stored)
+    judged = materialize(judged.withColumn("ok", F.isnull("reason")), split_by="ok", compact=True)
     accepted = judged.where("ok").withColumn("purchase_date", F.col("day"))
     return (
         fill_with_zero(accepted.select("line_no", *FILE_COLUMNS)).withColumnsRenamed(STAR_NAMES),

@@ -15,7 +15,13 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.files import TemporaryFolder
-from tallyhouse.session import runs_in_one_process
+from tallyhouse.session import default_settings, runs_in_one_process
+
+# With one file open per value, a task needn't sort all its rows to split them.
+_SPLIT_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
+# Version 2 stores rising numbers as their differences.
+_COMPACT_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
 _application_folders: dict[str, TemporaryFolder] = {}
@@ -41,14 +47,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{folder.path}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, split_by: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, split_by: str | None = None, compact: bool = False) -> DataFrame:
     """Compute ``df`` now, once, and return it as a table with no lineage behind it.
 
     A later filter on ``split_by``, a column of a few values, reads only the rows that it keeps.
+    ``compact`` suits large tables. It would make a small one look fitter to broadcast than it is.
     """
     spark = df.sparkSession
     path = scratch_path(spark, "table")
-    df.write.parquet(path, partitionBy=split_by)
+    writer = df.write.options(**(_COMPACT_OPTIONS if compact else {}))
+    with default_settings(spark, _SPLIT_SETTINGS if split_by else {}):
+        writer.parquet(path, partitionBy=split_by)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -105,11 +105,23 @@ def recorded_plans() -> Iterator[list[str]]:
         yield plans
 
 
-def rows_read(spark: SparkSession) -> dict[int, int]:
-    """By recent stage, how many rows it read from files."""
+def _recent_stages(spark: SparkSession) -> Iterable:
     context, java = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
     context.listenerBus().waitUntilEmpty()
     no_quantiles, any_status = java.new_array(java.jvm.double, 0), java.jvm.java.util.ArrayList()
     stages = context.statusStore().stageList(None, False, False, no_quantiles, any_status).take(400)
-    listed = java.jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
-    return {stage.stageId(): stage.inputRecords() for stage in listed}
+    return java.jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
+
+
+def rows_read(spark: SparkSession) -> dict[int, int]:
+    """By recent stage, how many rows it read from files."""
+    return {stage.stageId(): stage.inputRecords() for stage in _recent_stages(spark)}
+
+
+@contextmanager
+def recorded_stages(spark: SparkSession) -> Iterator[list]:
+    """Collect the figures of the stages that run inside the block, once it has ended."""
+    stages: list = []
+    last = max((stage.stageId() for stage in _recent_stages(spark)), default=-1)
+    yield stages
+    stages.extend(stage for stage in _recent_stages(spark) if stage.stageId() > last)
