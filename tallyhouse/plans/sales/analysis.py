@@ -16,10 +16,13 @@ from tallyhouse.operators.ranking import leader, top_k
 from tallyhouse.operators.summaries import statistics_table
 from tallyhouse.plans.sales.orders import NO_CUSTOMER, dated
 from tallyhouse.scratch import materialize
+from tallyhouse.session import partitions_for
 from tallyhouse.sources.schemas import TOTAL
 
 MEASURES = ["age", "unit_price", "quantity", "order_total"]
 
+CUBE_AXES = ["category", "region", "month_start"]
+
 BEST_SELLERS = 10
 
 CLASS_A_SHARE, CLASS_B_SHARE = 0.8, 0.95
@@ -130,18 +133,47 @@ def outlying_orders(orders: DataFrame) -> DataFrame:
     return outliers(totals, boxes, ["gender"]).drop("measure", "value")
 
 
+def _first_of_customer() -> dict[int, Column]:
+    """By the cube's grouping id: whether a cell is its customer's first in the group.
+
+    Every subset of the three axes begins one of their rotations, so three sorts serve all eight.
+    """
+    firsts: dict[int, Column] = {0: F.lit(True)}
+    for turn in range(len(CUBE_AXES)):
+        axes = CUBE_AXES[turn:] + CUBE_AXES[:turn]
+        in_order = Window.partitionBy("customer_id").orderBy(*axes)
+        grouping, is_first = 2 ** len(axes) - 1, F.lag(F.lit(True)).over(in_order).isNull()
+        firsts.setdefault(grouping, is_first)
+        for axis in axes[:-1]:
+            grouping -= 2 ** CUBE_AXES[::-1].index(axis)
+            is_first = is_first | ~F.lag(axis).over(in_order).eqNullSafe(F.col(axis))
+            firsts[grouping] = is_first
+    return {grouping: first & F.isnotnull("customer_id") for grouping, first in firsts.items()}
+
+
 def cube(orders: DataFrame) -> DataFrame:
-    """Sales at every combination of category, region and month; null stands for all."""
+    """Sales at every combination of category, region and month; null stands for all.
+
+    A group counts each customer in one of its cells only. So all figures add up, and just the
+    finest cells are rolled up, not the orders. No window holds more than one row per cell.
+    """
+    parts, visit = partitions_for(orders), ["customer_id", *CUBE_AXES]
+    firsts = {f"first_{number}": first for number, first in sorted(_first_of_customer().items())}
+    sums = [F.sum(name).alias(name) for name in ("order_count", "units", "total")]
+    customers = F.get(F.array(*map(F.sum, firsts)), F.grouping_id().cast("int"))
     return (
         dated(orders)
         .withColumn("month_start", month_start("purchase_date"))
-        .cube("category", "region", "month_start")
-        .agg(
-            F.count("*").alias("order_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
-            _units(),
-            F.sum("order_total").alias("total"),
-        )
+        .repartition(parts, *visit)
+        .groupBy(*visit)
+        .agg(*_count_and_total(), _units())
+        .repartition(parts, "customer_id")
+        .withColumns(firsts)
+        .groupBy(*CUBE_AXES)
+        .agg(*sums, *[F.count_if(name).alias(name) for name in firsts])
+        .cube(*CUBE_AXES)
+        .agg(*sums, customers.alias("customer_count"))
+        .select(*CUBE_AXES, "order_count", "customer_count", "units", F.col("total").cast(TOTAL))
     )
 
 

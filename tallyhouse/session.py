@@ -17,6 +17,10 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Compressed columns grow some twentyfold when a task holds them as rows.
+_STORED_BYTES_PER_TASK = 4 * 2**20
+_UNKNOWN_SIZE = 2**63 - 1
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -51,6 +55,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(df: DataFrame) -> int:
+    """Enough shuffle partitions that each task can hold its share of the tables behind ``df``."""
+    sources = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size())]
+    stored = sum(size for size in sizes if size < _UNKNOWN_SIZE)
+    return max(shuffle_partitions(df.sparkSession), stored // _STORED_BYTES_PER_TASK)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the user has left unset."""
