@@ -12,7 +12,7 @@ from tallyhouse.functions.dates import calendar_parts
 from tallyhouse.functions.numbers import MONEY
 from tallyhouse.operators.cleaning import where_equal
 from tallyhouse.operators.constraints import TableSpec
-from tallyhouse.operators.joins import lookup_all, unseen
+from tallyhouse.operators.joins import lookup_all, lookup_common_first, unseen
 from tallyhouse.operators.numbering import surrogate_keys
 from tallyhouse.plans.sales.orders import MAX_LENGTHS, customers_of
 from tallyhouse.scratch import materialize
@@ -123,7 +123,7 @@ def _first_lines(accepted: DataFrame) -> dict[str, DataFrame]:
 def build_star(accepted: DataFrame, stored: Star | None = None) -> Star:
     """Split accepted orders into the rows that each table adds to the ``stored`` star, if any.
 
-    ``accepted`` is read once for all dimensions and once for the facts, so pass a stored table.
+    ``accepted`` is read once for all dimensions and again for the facts, so pass a stored table.
     """
     stored, firsts = stored or {}, _first_lines(accepted)
     added = side_by_side(
@@ -136,8 +136,10 @@ def build_star(accepted: DataFrame, stored: Star | None = None) -> Star:
         members = stored[name].unionByName(added[name]) if stored else added[name]
         return members.select(DIMENSIONS[name].key, *NATURAL_KEYS[name])
 
-    lookups = [(ids(name), keys) for name, keys in NATURAL_KEYS.items()]
-    facts = lookup_all(accepted, lookups, nulls_match=True)
+    lookups = {name: (ids(name), keys) for name, keys in NATURAL_KEYS.items()}
+    products = lookups.pop(DIM_PRODUCT.name)
+    facts = lookup_all(accepted, list(lookups.values()), nulls_match=True)
+    facts = lookup_common_first(facts, *products, nulls_match=True, keyed_like=accepted)
     return {**added, FACT_SALES.name: materialize(facts.select(*FACT_SALES.schema.names))}
 
 

@@ -12,10 +12,12 @@ from tallyhouse.operators.joins import (
     hot_key_hashes,
     lookup,
     lookup_as_of,
+    lookup_common_first,
     narrowed_to,
     unseen,
     with_children,
 )
+from tallyhouse.session import default_settings
 from tests.support import frame, plan_of, rows_of
 
 
@@ -55,6 +57,16 @@ def test_only_keys_above_a_fair_share_are_hot(rows):
     assert ids == set()
 
 
+@pytest.mark.parametrize("how, nulls_match", [("left", True), ("left", False), ("inner", False)])
+def test_a_partly_broadcast_lookup_equals_the_plain_join(spark, rows, table, how, nulls_match):
+    table = table.union(table.where("key < 10"))
+    same_key = rows.key.eqNullSafe(table.key) if nulls_match else rows.key == table.key
+    expected = rows_of(rows.join(table, same_key, how).drop(table.key))
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        found = lookup_common_first(rows, table, ["key"], how, nulls_match=nulls_match)
+        assert rows_of(found) == expected
+
+
 def test_a_small_table_is_broadcast(rows, table):
     assert "BroadcastHashJoin" in plan_of(lookup(rows, table, ["key"]))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import screening
 from tallyhouse.plans.sales import queries as sales
 from tallyhouse.plans.sales.orders import judge_rows
+from tallyhouse.plans.sales.star import build_star
 from tallyhouse.session import default_settings, partitions_for
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.sql_definitions import definition
@@ -72,3 +73,12 @@ def test_the_cube_doesnt_shuffle_a_row_per_order_and_grouping(spark, sales_dir):
 
 def test_partitions_grow_with_the_input(spark):
     assert [partitions_for(spark.range(rows)) for rows in (10, 2**24, 2**27)] == [8, 32, 256]
+
+
+def test_orders_of_common_products_get_their_keys_unshuffled(spark, sales_dir):
+    with broadcasts_up_to(spark, "8k"):
+        accepted, _ = judge_rows(read_table(spark, sales_dir, "shop_orders"))
+        with recorded_stages(spark) as stages:
+            facts = build_star(accepted)["fact_sales"]
+    assert max(stage.shuffleWriteRecords() for stage in stages) < ROWS / 2
+    assert_matches_sql(facts, sales_dir, definition("fact_sales"))
