@@ -12,7 +12,7 @@ from tallyhouse.functions.dates import calendar_parts
 from tallyhouse.functions.numbers import MONEY
 from tallyhouse.operators.cleaning import where_equal
 from tallyhouse.operators.constraints import TableSpec
-from tallyhouse.operators.joins import lookup_all, lookup_common_first, unseen
+from tallyhouse.operators.joins import lookup, lookup_all, lookup_common_first, unseen
 from tallyhouse.operators.numbering import surrogate_keys
 from tallyhouse.plans.sales.orders import MAX_LENGTHS, customers_of
 from tallyhouse.scratch import materialize
@@ -148,6 +148,9 @@ def join_star(star: Star) -> DataFrame:
 
     Customers and products may need a shuffle, so they are joined while the rows are narrow.
     """
-    in_order = DIM_CUSTOMER, DIM_PRODUCT, DIM_DATE, DIM_PAYMENT_METHOD, DIM_REGION
-    lookups = [(star[spec.name], [spec.key]) for spec in in_order]
-    return lookup_all(star[FACT_SALES.name], lookups, "inner").select(*WIDE_COLUMNS)
+    facts = star[FACT_SALES.name]
+    wide = lookup(facts, star[DIM_CUSTOMER.name], [DIM_CUSTOMER.key], "inner")
+    products = star[DIM_PRODUCT.name]
+    wide = lookup_common_first(wide, products, [DIM_PRODUCT.key], "inner", keyed_like=facts)
+    lookups = [(star[spec.name], [spec.key]) for spec in (DIM_DATE, DIM_PAYMENT_METHOD, DIM_REGION)]
+    return lookup_all(wide, lookups, "inner", keyed_like=facts).select(*WIDE_COLUMNS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import screening
 from tallyhouse.plans.sales import queries as sales
 from tallyhouse.plans.sales.orders import judge_rows
-from tallyhouse.plans.sales.star import build_star
+from tallyhouse.plans.sales.star import build_star, join_star
 from tallyhouse.session import default_settings, partitions_for
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.sql_definitions import definition
@@ -82,3 +82,10 @@ def test_orders_of_common_products_get_their_keys_unshuffled(spark, sales_dir):
             facts = build_star(accepted)["fact_sales"]
     assert max(stage.shuffleWriteRecords() for stage in stages) < ROWS / 2
     assert_matches_sql(facts, sales_dir, definition("fact_sales"))
+
+
+def test_facts_of_common_products_meet_them_unshuffled(spark, sales_dir):
+    star = build_star(judge_rows(read_table(spark, sales_dir, "shop_orders"))[0])
+    with broadcasts_up_to(spark, "16k"), recorded_stages(spark) as stages:
+        assert_matches_sql(join_star(star), sales_dir, definition("star_join"))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < ROWS / 2
