@@ -8,9 +8,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
-from tallyhouse.operators.joins import lookup, narrowed_to
+from tallyhouse.functions.numbers import bit_of
+from tallyhouse.operators.joins import fits_broadcast, lookup, narrowed_to
 
 _EXAMPLES_IN_ERROR = 10
 
@@ -102,13 +103,30 @@ def dangling_references(specs: Sequence[TableSpec], tables: Mapping[str, DataFra
     return reduce(DataFrame.unionByName, checks)
 
 
+def _each_has_one_row(mentions: DataFrame) -> bool:
+    """Tell whether every whole-number key that is mentioned has exactly one row.
+
+    Each key is a bit in a word of 64 neighbours, so that ids which count up shuffle few rows.
+    """
+    key = F.col("key").cast("long")
+    words = mentions.groupBy("table_name", F.shiftright(key, 6).alias("word")).agg(
+        F.sum("rows").alias("rows"),
+        F.bit_or(F.when(F.col("rows") == 1, bit_of(key)).otherwise(0)).alias("held"),
+        F.bit_or(bit_of(key)).alias("used"),
+    )
+    return words.where("word IS NULL OR rows <> bit_count(held) OR used <> held").count() == 0
+
+
 def _key_faults(
     specs: Sequence[TableSpec],
     new: Mapping[str, DataFrame],
     stored: Mapping[str, DataFrame],
     whole_history: bool,
 ) -> DataFrame:
-    """Check all keys and references in one aggregation: each key in use needs exactly one row."""
+    """Check all keys and references at once: each key in use needs exactly one row.
+
+    Whole-number keys are grouped one by one only if there is a fault to name.
+    """
     key = ["table_name", "key"]
 
     def mentions(df: DataFrame, spec: TableSpec, references: Mapping[str, str]) -> DataFrame:
@@ -119,12 +137,17 @@ def _key_faults(
         stacked = df.select(F.stack(F.lit(len(references) + 1), *cells).alias(*key, "rows"))
         return stacked.where((F.col("rows") == 1) | F.col("key").isNotNull())
 
-    keys = reduce(DataFrame.union, [mentions(new[s.name], s, s.references) for s in specs])
+    added = reduce(DataFrame.union, [mentions(new[s.name], s, s.references) for s in specs])
+    keys = covering = added
     if stored:
         taken = reduce(DataFrame.union, [mentions(stored[s.name], s, {}) for s in specs])
+        keys = covering = added.union(taken)
         if not whole_history:
-            taken = narrowed_to(taken, keys, key).withColumn("rows", F.lit(1))
-        keys = keys.union(taken)
+            keys = added.union(narrowed_to(taken, added, key).withColumn("rows", F.lit(1)))
+            # Narrowing to a large delivery takes a shuffle, which costs more than it spares.
+            covering = keys if fits_broadcast(added) else covering
+    if isinstance(keys.schema["key"].dataType, IntegralType) and _each_has_one_row(covering):
+        keys = keys.limit(0)
     fault = (
         F.when(F.col("key").isNull(), "null key")
         .when(F.sum("rows") > 1, "repeated key")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import screening
+from tallyhouse.operators.constraints import ConstraintError, TableSpec, enforce
 from tallyhouse.plans.sales import queries as sales
 from tallyhouse.plans.sales.orders import judge_rows
 from tallyhouse.plans.sales.star import build_star, join_star
@@ -89,3 +90,20 @@ def test_facts_of_common_products_meet_them_unshuffled(spark, sales_dir):
     with broadcasts_up_to(spark, "16k"), recorded_stages(spark) as stages:
         assert_matches_sql(join_star(star), sales_dir, definition("star_join"))
     assert sum(stage.shuffleWriteRecords() for stage in stages) < ROWS / 2
+
+
+def test_stored_keys_are_checked_without_shuffling_each(spark):
+    stored = {"things": spark.range(-ROWS, ROWS)}
+    specs = [TableSpec("things", stored["things"].schema)]
+    with recorded_stages(spark) as stages:
+        enforce(specs, {"things": spark.range(ROWS, 2 * ROWS)}, stored)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < ROWS / 10
+    for key in (-1, 0, 63):
+        with pytest.raises(ConstraintError, match=f"^things {key}: repeated key$"):
+            enforce(specs, {"things": spark.range(key, key + 1)}, stored)
+
+
+def test_large_deliveries_grow_the_star_as_defined(spark, sales_dir):
+    with broadcasts_up_to(spark, "16k"):
+        growth = sales.warehouse_incremental_load(spark, sales_dir)
+    assert_matches_sql(growth, sales_dir, definition("warehouse_growth"))
