@@ -140,7 +140,8 @@ def build_star(accepted: DataFrame, stored: Star | None = None) -> Star:
     products = lookups.pop(DIM_PRODUCT.name)
     facts = lookup_all(accepted, list(lookups.values()), nulls_match=True)
     facts = lookup_common_first(facts, *products, nulls_match=True, keyed_like=accepted)
-    return {**added, FACT_SALES.name: materialize(facts.select(*FACT_SALES.schema.names))}
+    facts = materialize(facts.select(*FACT_SALES.schema.names), compact=True)
+    return {**added, FACT_SALES.name: facts}
 
 
 def join_star(star: Star) -> DataFrame:

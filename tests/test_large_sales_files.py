@@ -107,3 +107,11 @@ def test_large_deliveries_grow_the_star_as_defined(spark, sales_dir):
     with broadcasts_up_to(spark, "16k"):
         growth = sales.warehouse_incremental_load(spark, sales_dir)
     assert_matches_sql(growth, sales_dir, definition("warehouse_growth"))
+
+
+def test_facts_wait_for_their_check_in_compact_files(spark, sales_dir, tmp_path):
+    facts = build_star(judge_rows(read_table(spark, sales_dir, "shop_orders"))[0])["fact_sales"]
+    facts.write.parquet(str(tmp_path / "plain"))
+    plain = sum(path.stat().st_size for path in tmp_path.glob("plain/*.parquet"))
+    held = spark.read.format("binaryFile").load(facts.inputFiles()).agg(F.sum("length"))
+    assert held.first()[0] < 0.8 * plain
