@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import row_hash
 from tallyhouse.functions.dates import parse_day_first
 from tallyhouse.operators.cleaning import (
     FINGERPRINT,
@@ -47,8 +48,16 @@ MAX_LENGTHS = {
 
 
 def distinct_rows(raw: DataFrame) -> DataFrame:
-    """The file without rows that were merely sent again; each keeps its first ``line_no``."""
-    return drop_repeats(raw, FILE_COLUMNS, "line_no")
+    """The file without rows that were merely sent again; each keeps its first ``line_no``.
+
+    Of a large file, only the rows whose hash may recur are held and compared in full.
+    """
+    rows, code = raw.select("line_no", *FILE_COLUMNS), row_hash(FILE_COLUMNS)
+    if not worth_screening(rows):
+        return drop_repeats(rows, FILE_COLUMNS, "line_no")
+    recurring = rows.groupBy(code.alias("code")).count().where(F.col("count") > 1)
+    alike, single = screen(rows, code, materialize(recurring.select("code")))
+    return single.union(drop_repeats(alike, FILE_COLUMNS, "line_no"))
 
 
 def fill_and_parse(rows: DataFrame) -> DataFrame:

@@ -115,3 +115,10 @@ def test_facts_wait_for_their_check_in_compact_files(spark, sales_dir, tmp_path)
     plain = sum(path.stat().st_size for path in tmp_path.glob("plain/*.parquet"))
     held = spark.read.format("binaryFile").load(facts.inputFiles()).agg(F.sum("length"))
     assert held.first()[0] < 0.8 * plain
+
+
+def test_only_rows_that_may_recur_are_compared_in_full(spark, sales_dir):
+    with broadcasts_up_to(spark, "8k"), recorded_stages(spark) as stages:
+        cleaned = sales.clean_shop_orders(spark, sales_dir)
+        assert_matches_sql(cleaned, sales_dir, definition("clean_shop_orders"))
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 25 * ROWS
