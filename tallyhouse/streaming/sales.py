@@ -10,7 +10,7 @@ from tallyhouse.functions.dates import month_start
 from tallyhouse.operators.cleaning import FINGERPRINT, with_fingerprint
 from tallyhouse.plans.sales.orders import FILE_COLUMNS, as_orders, dated
 from tallyhouse.plans.sales.warehouse import Warehouse
-from tallyhouse.scratch import materialize, scratch_scope
+from tallyhouse.scratch import scratch_path, scratch_scope
 from tallyhouse.sources.schemas import COUNT, DAY, SALES_FIELDS, TEXT, TOTAL, columns
 from tallyhouse.sources.store import Changes, TableStore
 from tallyhouse.streaming.runner import batch_id, first_arrivals, start, start_storing
@@ -50,7 +50,10 @@ def keep_warehouse_loaded(
 
     def load(rows: DataFrame, number: int) -> None:
         with scratch_scope(warehouse.spark):
-            delivery = materialize(rows)
+            # A stream's own session runs without adaptive execution, so ours does the loading.
+            path = scratch_path(warehouse.spark, "delivery")
+            rows.write.parquet(path)
+            delivery = warehouse.spark.read.schema(rows.schema).parquet(path)
             warehouse.load(delivery, batch_id(rows, number), whole_history=False)
 
     warehouse.create()

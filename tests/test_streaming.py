@@ -92,6 +92,18 @@ def test_the_star_takes_each_delivery_once(spark, inbox):
     assert rows_of(warehouse.table(QUARANTINE)) == []
 
 
+def test_a_delivery_is_loaded_with_adaptive_execution(spark, inbox, monkeypatch):
+    warehouse, adaptive = Warehouse.scratch(spark), []
+
+    def load(delivery, *_, **__):
+        adaptive.append(delivery.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    monkeypatch.setattr(warehouse, "load", load)
+    stream = inbox.deliver("shop_orders", *SALES_DELIVERIES[0])
+    sales.keep_warehouse_loaded(stream, warehouse, inbox.checkpoint).awaitTermination()
+    assert adaptive == ["true"]
+
+
 @pytest.mark.parametrize("deliveries", [2, 4])
 def test_the_stream_quarantines_what_one_batch_load_would(spark, medium_dir, deliveries):
     warehouse = Warehouse.scratch(spark)
